@@ -11,6 +11,8 @@ SETTINGS = {
     # Beyond 2,000 shuffle partitions map tasks report only an average size for blocks under
     # 100 MB, which hides a hot key from the skew join. This keeps the outliers exact.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Micro-batches repeat the same plans; the default cache of 100 classes keeps recompiling them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
