@@ -61,10 +61,9 @@ def retry_not_found(
 
 def _record(outcomes: DataFrame, attempt: int, table: UpsertTable, comments_path: str) -> int:
     """Store an attempt's outcomes once, then append the comments that they still lack."""
-    repeated = table.next_version() == attempt
-    table.upsert(outcomes.withColumn("attempts", F.lit(attempt)), version=attempt - 1)
+    is_new = table.upsert(outcomes.withColumn("attempts", F.lit(attempt)), version=attempt - 1)
     due = successes(table.uncombined().where(F.col("attempts") == attempt))
-    if repeated:
+    if not is_new:
         stored = read_table_or_empty(table.spark, comments_path, COMMENTS)
         due = due.join(stored.select("request_id").distinct(), "request_id", "left_anti")
     return append_comments(due, comments_path)

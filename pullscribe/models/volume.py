@@ -44,13 +44,19 @@ class Backtest:
     baseline_error: float | None
 
 
-def hourly_volume(requests: DataFrame) -> DataFrame:
-    """The ``actual`` requests of every ``hour`` since the epoch on the days that requests span."""
+def hourly_volume(requests: DataFrame, min_hours: int = 0) -> DataFrame:
+    """The ``actual`` requests of every ``hour`` since the epoch on the days that requests span.
+
+    A span of less than ``min_hours`` is extended backwards with empty hours.
+    """
     hour = F.unix_date(F.to_date("requested_at")) * DAY + F.hour("requested_at")
     counts = requests.groupBy(hour.alias("hour")).agg(F.count("*").alias("actual"))
     counts = materialize(counts, "hours")
     first, last = counts.agg(F.min("hour"), F.max("hour")).first()
-    start, end = (0, 0) if first is None else (first // DAY * DAY, (last // DAY + 1) * DAY)
+    start = end = 0
+    if first is not None:
+        end = (last // DAY + 1) * DAY
+        start = min(first // DAY * DAY, end - min_hours)
     calendar = requests.sparkSession.range(start, end).toDF("hour")
     return calendar.join(counts, "hour", "left").fillna(0, ["actual"])
 
@@ -118,7 +124,7 @@ def backtest_last_week(requests: DataFrame) -> Backtest:
 
     The baseline repeats the count of the same hour one week earlier.
     """
-    hours = hourly_volume(requests)
+    hours = hourly_volume(requests, min_hours=WEEK)
     hour = F.col("hour")
     is_test = hour > F.lit(hours.agg(F.max(hour) - WEEK).first()[0])
     rhythm = fit_rhythm(hours.where(~is_test))

@@ -93,6 +93,8 @@ def estimate_hot_targets(requests: DataFrame, share: float = 0.002) -> DataFrame
         .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total_requests"))
+        # Without a grouping key an empty partition would emit an empty sketch, which Spark rejects.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total_requests").alias("total_requests"))
         .select(F.inline(top), "total_requests")
         .where(F.col("count") >= 0.75 * share * F.col("total_requests"))

@@ -38,33 +38,32 @@ def nearest_repositories(requests: DataFrame, pull_requests: DataFrame) -> DataF
     unknown = slugs.where(~F.col("known") & F.col("slug").isNotNull())
     known = slugs.where("known").select(F.col("slug").alias("suggestion"))
 
-    distance = F.levenshtein("slug", "suggestion", MAX_DISTANCE).alias("distance")
-    near = (
-        _probes(_spread(unknown.select("slug")))
-        .join(_index(_spread(known)), "signature")
-        .select("slug", "suggestion", distance)
-        .where(F.col("distance") >= 0)
+    # Spark gives -1 beyond the limit. Ranking that last, and not filtering it, measures once.
+    distance = F.levenshtein("slug", "suggestion", MAX_DISTANCE)
+    measured = (
+        _candidates(unknown.select("slug"), known)
+        .withColumn("distance", distance)
+        .withColumn("too_far", F.col("distance") < 0)
+    )
+    nearest = keep_first(measured, ["slug"], ["too_far", "distance", "suggestion"])
+    return unknown.join(nearest.where("not too_far"), "slug", "left").select(
+        "slug", "requests", "suggestion", "distance"
     )
-    nearest = keep_first(near, ["slug"], ["distance", "suggestion"])
-    return unknown.select("slug", "requests").join(nearest, "slug", "left")
-
-
-def _spread(slugs: DataFrame) -> DataFrame:
-    # A slug turns into hundreds of signatures, so input sizes say little about the work ahead.
-    return slugs.repartition(int(slugs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
 
-def _index(known: DataFrame) -> DataFrame:
-    length = F.length("suggestion")
-    ordinary = _deletions(known.where(length <= _ORDINARY_LENGTH), "suggestion")
-    return ordinary.unionByName(_parts(known.where(length > _ORDINARY_LENGTH), "suggestion", 0))
 
+def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs of ``slug`` and ``suggestion`` that share a signature.
 
-def _probes(unknown: DataFrame) -> DataFrame:
-    length = F.length("slug")
-    ordinary = unknown.where(length <= _ORDINARY_LENGTH + MAX_DISTANCE)
-    long = unknown.where(length > _ORDINARY_LENGTH - MAX_DISTANCE)
-    return _deletions(ordinary, "slug").unionByName(_parts(long, "slug", MAX_DISTANCE))
+    Spark's size estimates ignore how many signatures a slug has, so broadcasts are ruled out.
+    """
+    length, is_long = F.length("slug"), F.length("suggestion") > _ORDINARY_LENGTH
+    ordinary = _deletions(unknown.where(length <= _ORDINARY_LENGTH + MAX_DISTANCE), "slug").join(
+        _deletions(known.where(~is_long), "suggestion").hint("merge"), "signature"
+    )
+    long = _parts(unknown.where(length > _ORDINARY_LENGTH - MAX_DISTANCE), "slug", MAX_DISTANCE).join(
+        _parts(known.where(is_long), "suggestion", 0).hint("merge"), "signature"
+    )
+    return ordinary.drop("signature").unionByName(long.drop("signature").distinct())
 
 
 def _each(first: Column | int, last: Column | int) -> Column:
@@ -76,8 +75,11 @@ def _deletions(slugs: DataFrame, column: str) -> DataFrame:
     def without(text: str, position: str) -> Column:
         return F.overlay(text, F.lit(""), position, 1)
 
+    # A slug turns into hundreds of rows, so the input's size says little about the tasks needed.
+    tasks = int(slugs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        slugs.withColumn("first", _each(1, F.length(column) + 1))
+        slugs.repartition(tasks, column)
+        .withColumn("first", _each(1, F.length(column) + 1))
         .withColumn("shorter", without(column, "first"))
         .withColumn("second", _each(F.col("first"), F.length("shorter") + 1))
         .select(column, F.xxhash64(without("shorter", "second")).alias("signature"))

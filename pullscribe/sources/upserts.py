@@ -81,8 +81,8 @@ class UpsertTable:
         """The stored rows as they are, for callers that narrow them down before combining."""
         return self._union(current_parts(self.spark, self.path))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add ``rows`` as the next upsert.
+    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+        """Add ``rows`` as the next upsert, and return whether they were written.
 
         A caller that numbers its upserts from 0, as a stream does its batches, may repeat the
         latest one after a stop and it is stored once. Any other number out of turn means that
@@ -99,6 +99,7 @@ class UpsertTable:
         while (version + 1) % (span * MERGE_EVERY) == 0:
             span *= MERGE_EVERY
         self.merge(since=version + 1 - span)
+        return version == expected
 
     def merge(self, since: int = 0) -> None:
         """Combine the parts from upsert ``since`` on into one. A single part reads as a scan."""

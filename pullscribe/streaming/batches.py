@@ -15,7 +15,7 @@ def triggered(writer: DataStreamWriter, checkpoint: str, interval: str | None) -
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], path: str, interval: str | None
+    stream: DataFrame, handle: Callable[[DataFrame, int], object], path: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query that passes each micro-batch and its number to ``handle``.
 

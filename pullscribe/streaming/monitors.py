@@ -59,8 +59,15 @@ def count_hourly(outcomes: DataFrame, path: str, interval: str | None = None) ->
         .withColumn("hour_start", F.col("window.start"))
     )
     spark = outcomes.sparkSession
+    table = hourly_counts_table(spark, path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not table.upsert(batch, batch_id):
+            # The table has this batch already, but the state advances only if it is evaluated.
+            batch.write.format("noop").mode("append").save()
+
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(_HOURLY_STATE_STORES)}):
-        return for_each_batch(counts, hourly_counts_table(spark, path).upsert, path, interval)
+        return for_each_batch(counts, handle, path, interval)
 
 
 def _add_up_steps(counts: DataFrame) -> DataFrame:
