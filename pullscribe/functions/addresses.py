@@ -18,19 +18,15 @@ def is_given(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def segment(text: Column, index: int) -> Column:
-    """The ``/``-separated segment at a zero-based index: empty if empty, null if absent."""
-    return F.get(F.split(text, "/", index + 2), index)
-
-
 def owner_of(repository: Column) -> Column:
-    """The first segment of a slug, unchanged."""
-    return segment(repository, 0)
+    """The first ``/``-separated segment of a slug, unchanged and possibly empty."""
+    return F.substring_index(repository, "/", 1)
 
 
 def repo_of(repository: Column) -> Column:
-    """The second segment of a slug, unchanged. Further segments mean nothing."""
-    return segment(repository, 1)
+    """The second segment of a slug, or null if there is none. Further segments mean nothing."""
+    first_two = F.substring_index(repository, "/", 2)
+    return F.when(repository.contains("/"), F.substring_index(first_two, "/", -1))
 
 
 def slug_of(owner: Column | str, repo: Column | str) -> Column:

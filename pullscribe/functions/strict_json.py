@@ -19,7 +19,8 @@ def with_json_object(df: DataFrame, source: str, target: str) -> DataFrame:
     text, sealed = F.col(source), F.col(target)
     seal = F.xxhash64(text)
     array = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = F.when(text.rlike(r"^[ \t\r\n]*+\{"), F.try_parse_json(array))
+    opens_object = text.startswith("{") | text.rlike(r"^[ \t\r\n]++\{")
+    parsed = F.when(opens_object, F.try_parse_json(array))
     whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
     return df.withColumn(target, parsed).withColumn(target, F.when(whole, value_at(sealed, "$[0]")))
 
@@ -31,14 +32,11 @@ def value_at(document: Column, path: str) -> Column:
 
 def string_at(document: Column, path: str) -> Column:
     """The decoded JSON string at a path; null for any other JSON type."""
-    return _typed_at(document, path, "STRING")
+    # Every JSON value can be cast to a string, but only a JSON string can be cast to binary.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The 64-bit JSON integer at a path; null for ``1.0``, ``1e3``, ``"1"`` and the like."""
-    return _typed_at(document, path, "BIGINT")
-
-
-def _typed_at(document: Column, path: str, sql_type: str) -> Column:
-    has_type = F.schema_of_variant(value_at(document, path)) == sql_type
-    return F.when(has_type, F.try_variant_get(document, path, sql_type))
+    is_integer = F.schema_of_variant(value_at(document, path)) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(document, path, "bigint"))

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pullscribe.functions.addresses import ref_kind, segment
+from pullscribe.functions.addresses import ref_kind
 from pullscribe.operators.keyed import look_up
 from pullscribe.operators.responses import parse_post_responses
 from pullscribe.schemas import BIGINT, DOUBLE, STRING, schema_of
@@ -44,7 +44,8 @@ def label_posts(requests: DataFrame, post_responses: DataFrame) -> DataFrame:
 def describe(requests: DataFrame) -> DataFrame:
     """Replace each request's ``ref`` and ``body`` by the traits that the model looks at."""
     ref, body = F.col("ref"), F.col("body")
-    pull_side = F.when(segment(ref, 3).isin("merge", "head"), segment(ref, 3))
+    ending = F.substring_index(ref, "/", -1)
+    pull_side = F.when(ending.isin("merge", "head"), ending)
     magnitude = F.floor(F.log(16.0, F.length(body))).cast("string")
     body_shape = F.when(body.isNull(), "default").when(~body.rlike(r"\S"), "blank")
     traits = {

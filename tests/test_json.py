@@ -6,6 +6,7 @@ from pullscribe import comment_receipts, extract_subject_ids
 from pullscribe.operators.intake import parse_request_lines
 from pullscribe.operators.responses import parse_post_responses
 from pullscribe.schemas import COMMENTS
+from pullscribe.session import session_settings
 from tests.support import at, frame
 
 FOUND = '{"repository":{"pullRequest":{"id":"PR_1"}}}'
@@ -17,6 +18,10 @@ LOOKUPS = {
     '{"repository":{"pullRequest":{"id":"null"}}}': "null",
     '{"repository":{"pullRequest":{"id":null}}}': None,
     '{"repository":{"pullRequest":{"id":7}}}': None,
+    '{"repository":{"pullRequest":{"id":1.5}}}': None,
+    '{"repository":{"pullRequest":{"id":true}}}': None,
+    '{"repository":{"pullRequest":{"id":["PR_1"]}}}': None,
+    '{"repository":{"pullRequest":{"id":{"id":"PR_1"}}}}': None,
     '{"repository":{"pullRequest":{"ID":"PR_1"}}}': None,
     '{"repository":{"pullRequest":null}}': None,
     '{"repository":null}': None,
@@ -75,7 +80,9 @@ LINES = {
 
 def test_a_lookup_gives_an_id_only_if_it_is_whole(spark):
     responses = frame(spark, "text string, response string", [(text, text) for text in LOOKUPS])
-    assert dict(extract_subject_ids(responses).collect()) == LOOKUPS
+    for ansi in ("true", "false"):
+        with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+            assert dict(extract_subject_ids(responses).collect()) == LOOKUPS
 
 
 def test_each_line_gets_its_first_reason_and_rejected_ones_no_fields(spark):
