@@ -21,14 +21,14 @@ from pullscribe.operators.requests import DEFAULT_BODY
 from pullscribe.operators.responses import logged_lookups
 from pullscribe.schemas import RESPONSES
 from pullscribe.sources.comments import append_comments
-from pullscribe.sources.scratch import cached, materialize
+from pullscribe.sources.scratch import materialize
 from pullscribe.sources.snapshots import read_checked_snapshot
 from pullscribe.sources.tables import append_table, read_request_files, read_requests, read_table
 
 
 @dataclass(frozen=True)
 class AnnotationRun:
-    """What a run stored. ``outcomes`` is lazy and has one row per request."""
+    """What a run stored: how many comments and failures, and one outcome per request."""
 
     posted: int
     failed: int
@@ -41,10 +41,13 @@ class AnnotationRun:
 
 
 def store_outcomes(outcomes: DataFrame, comments_path: str, failures_path: str) -> AnnotationRun:
-    """Append the successes to the comments table and the rest to the failures table."""
-    with cached(outcomes):
-        posted = append_comments(outcomes, comments_path)
-        failed = append_table(request_failures(outcomes), failures_path)
+    """Append the successes to the comments table and the rest to the failures table.
+
+    The outcomes are decided once, before either append, so the two tables cannot disagree.
+    """
+    outcomes = materialize(outcomes, "outcomes")
+    posted = append_comments(outcomes, comments_path)
+    failed = append_table(request_failures(outcomes), failures_path)
     return AnnotationRun(posted, failed, outcomes)
 
 

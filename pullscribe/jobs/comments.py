@@ -33,7 +33,9 @@ from pullscribe.sources.upserts import UpsertTable
 ARCHIVED_COMMENTS = schema_of(COUNTED_COMMENTS, reason=STRING)
 
 
-def _outcomes(spark: SparkSession, requests_path: str, snapshot_path: str, default: str) -> DataFrame:
+def _outcomes(
+    spark: SparkSession, requests_path: str, snapshot_path: str, default: str
+) -> DataFrame:
     pull_requests = read_checked_snapshot(spark, snapshot_path)
     return annotate(read_requests(spark, requests_path), pull_requests, default)
 

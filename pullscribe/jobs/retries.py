@@ -41,7 +41,11 @@ def first_attempt(
 
 
 def retry_not_found(
-    spark: SparkSession, snapshot_path: str, outcomes_path: str, comments_path: str, attempt: int = 2
+    spark: SparkSession,
+    snapshot_path: str,
+    outcomes_path: str,
+    comments_path: str,
+    attempt: int = 2,
 ) -> int:
     """Look up the stored ``not_found`` outcomes again. Returns the comments appended.
 

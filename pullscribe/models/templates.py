@@ -27,6 +27,8 @@ _VARIABLE = "|".join(
 _FILLER = rf"<\*>|{_WORD}"
 # A pass finds slots that differ alone; the second finds those that only varied beside another.
 _PASSES = 2
+# A word that fills its place this often is part of the template, whatever strays appear there too.
+_DOMINANT_SHARE = 0.9
 
 
 def mask_variables(body: Column) -> Column:
@@ -47,36 +49,47 @@ def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
     token_hashes = F.transform("tokens", lambda token, position: F.xxhash64(position, token))
     line_hash = F.aggregate(token_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     hashed = lines.withColumn("tokens", tokens).withColumn("line_hash", line_hash)
+    opened = F.transform(
+        "tokens", lambda token, at: F.when(F.array_contains("slots", at), SLOT).otherwise(token)
+    )
+    return look_up(hashed, _find_slots(hashed, min_variants), ["line_hash"]).select(
+        "line", "comments", F.array_join(opened, "").alias("pattern")
+    )
 
+
+def _find_slots(hashed: DataFrame, min_variants: int) -> DataFrame:
+    """The positions to open, as ``slots``, per ``line_hash``. A line's only word stays."""
     rest = F.col("line_hash").bitwiseXOR(F.xxhash64("position", "token"))
+    words = F.regexp_count("pattern", F.lit(_WORD)).alias("words")
     fillers = (
-        hashed.dropDuplicates(["line_hash"])
-        .select("line_hash", F.posexplode("tokens").alias("position", "token"))
+        hashed.groupBy("line_hash", "tokens", words)
+        .agg(F.sum("comments").alias("comments"))
+        .select("line_hash", "words", "comments", F.posexplode("tokens").alias("position", "token"))
         .where(F.col("token").rlike(_FILLER))
         .withColumn("context", F.xxhash64(rest, "position"))
     )
-    variable = (
-        fillers.groupBy("context")
-        .agg(((F.count("*") >= min_variants) | F.bool_or(F.col("token") == SLOT)).alias("is_slot"))
-        .where("is_slot")
+    varies = (F.count("*") >= min_variants) | F.bool_or(F.col("token") == SLOT)
+    contexts = fillers.groupBy("context").agg(
+        varies.alias("varies"), F.sum("comments").alias("in_context")
     )
-    slots = (
-        look_up(fillers, variable, ["context"], "left_semi")
+    return (
+        look_up(fillers, contexts.where("varies"), ["context"], "inner")
+        .where((F.col("words") > 1) & (F.col("comments") < _DOMINANT_SHARE * F.col("in_context")))
         .groupBy("line_hash")
         .agg(F.collect_list("position").alias("slots"))
     )
-    opened = F.transform(
-        "tokens", lambda token, at: F.when(F.array_contains("slots", at), SLOT).otherwise(token)
-    )
-    return look_up(hashed, slots, ["line_hash"]).select(
-        "line", F.array_join(opened, "").alias("pattern")
-    )
 
 
 def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """Map each distinct masked text, its ``shape``, to its ``template``."""
-    lines = shapes.select(F.explode(_lines("shape")).alias("line")).distinct()
-    patterns = lines.withColumn("pattern", F.col("line"))
+    """Give each distinct masked text, a ``shape`` with its number of ``comments``, a ``template``.
+
+    The only lists collected are the positions of one line and the lines of one text.
+    """
+    patterns = (
+        shapes.select(F.explode(_lines("shape")).alias("line"), "comments")
+        .groupBy("line")
+        .agg(F.sum("comments").alias("comments"), F.col("line").alias("pattern"))
+    )
     for _ in range(_PASSES):
         patterns = materialize(_open_slots(patterns, min_variants), "patterns")
 
@@ -98,8 +111,8 @@ def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
 def summarize_templates(comments: DataFrame, min_variants: int = 5) -> DataFrame:
     """One row per template, with how widely and how heavily it is used.
 
-    Every comment counts for exactly one template; a one-off text is its own. ``most_on_one_subject``
-    shows flooding, and ``example`` is the template's shortest comment. A place needs
+    Every comment counts for exactly one template; a one-off text is its own. Flooding shows in
+    ``most_on_one_subject``, and ``example`` is the template's shortest comment. A place needs
     ``min_variants`` different words to become a slot, which keeps "passed" and "failed" apart.
     """
 
@@ -120,7 +133,8 @@ def summarize_templates(comments: DataFrame, min_variants: int = 5) -> DataFrame
         F.col("body").alias("example"),
     )
     uses = materialize(singles.groupBy("shape", "subject_id").agg(*usage()), "shapes")
-    templates = learn_templates(uses.select("shape").distinct(), min_variants)
+    shapes = uses.groupBy("shape").agg(F.sum("comments").alias("comments"))
+    templates = learn_templates(shapes, min_variants)
     spread = F.count("*").alias("subjects"), F.max("comments").alias("most_on_one_subject")
     share = (F.col("comments") / uses.agg(F.sum("comments")).scalar()).alias("share")
     return (

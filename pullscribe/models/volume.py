@@ -23,7 +23,7 @@ _TINY = 1e-9
 
 @dataclass(frozen=True)
 class Rhythm:
-    """The usual count of each hour of the week around hour ``midpoint``, and its growth per hour."""
+    """The usual count of each hour of the week at hour ``midpoint``, and its growth per hour."""
 
     levels: list[float]
     midpoint: float
@@ -141,8 +141,8 @@ def backtest_last_week(requests: DataFrame) -> Backtest:
 def forecast_next_week(requests: DataFrame) -> DataFrame:
     """The ``predicted`` requests per hour of the seven days after the latest request's day."""
     hours = hourly_volume(requests)
-    upcoming = hours.agg(F.explode(F.sequence(F.max("hour") + 1, F.max("hour") + WEEK)).alias("hour"))
-    hour = F.col("hour")
+    hour, last = F.col("hour"), F.max("hour")
+    upcoming = hours.agg(F.explode(F.sequence(last + 1, last + WEEK)).alias("hour"))
     return upcoming.select(
         _start_of(hour).alias("hour_start"), fit_rhythm(hours).predict(hour).alias("predicted")
     )

@@ -1,12 +1,21 @@
 """Compare what was asked for with what the hosting service's logs say happened."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pullscribe.operators.requests import DEFAULT_BODY, bind_body
+from pullscribe.operators.comments import unseen_comments
+from pullscribe.operators.keyed import keep_last
+from pullscribe.operators.outcomes import to_outcomes
+from pullscribe.operators.requests import DEFAULT_BODY, address_requests, bind_body
 from pullscribe.operators.responses import extract_subject_ids, parse_post_responses
+from pullscribe.schemas import KEY
+from pullscribe.sources.scratch import materialize
+
+# The refusals that say nothing about the request itself, so that a later post can succeed.
+TRANSIENT_ERRORS = ("TOO_FAST",)
 
 
 def find_drift(resolved: DataFrame, lookups: DataFrame) -> DataFrame:
@@ -68,3 +77,44 @@ def trace_runs(
     )
     runs = rows.groupBy("request_id").agg(*facts)
     return runs.select("request_id", status.alias("status"), "subject_id")
+
+
+def propose_patches(requests: DataFrame, lookups: DataFrame, pull_requests: DataFrame) -> DataFrame:
+    """The keys for which the service last named another subject than the snapshot holds, if any.
+
+    Each row is an upsert that would have spared requests a miss or a wrong subject. Only answers
+    with an id count: one without may as well be a damaged log row.
+    """
+    answers = lookups.where(F.col("subject_id").isNotNull())
+    sightings = address_requests(requests.join(answers, "request_id")).dropna(subset=KEY)
+    latest = keep_last(sightings, KEY, ["logged_at", "request_id"])
+    held = pull_requests.select(*KEY, F.col("subject_id").alias("snapshot_subject_id"))
+    return (
+        latest.join(held, KEY, "left")
+        .where(~F.col("subject_id").eqNullSafe(F.col("snapshot_subject_id")))
+        .select(*KEY, "subject_id", "snapshot_subject_id", F.col("logged_at").alias("seen_at"))
+    )
+
+
+def find_resendable(
+    requests: DataFrame,
+    lookups: DataFrame,
+    post_responses: DataFrame,
+    transient_errors: Sequence[str] = TRANSIENT_ERRORS,
+    default: str = DEFAULT_BODY,
+) -> DataFrame:
+    """The comments that were refused for a passing reason and are safe to send again.
+
+    A lost or unreadable answer is not a refusal: that post may have gone through. A text that some
+    other run got onto the pull request is left out, and one refused several times is listed once.
+    """
+    posts = parse_post_responses(post_responses)
+    posts = materialize(posts.select("request_id", "subject_id", "body", "error_type"), "posts")
+    is_transient = F.col("error_type").isin(*transient_errors)
+    refused = posts.where(is_transient).select("request_id").distinct()
+    candidates = (
+        to_outcomes(requests, default)
+        .join(refused, "request_id")
+        .join(lookups.where(F.col("subject_id").isNotNull()), "request_id")
+    )
+    return unseen_comments(candidates, posts)

@@ -15,10 +15,7 @@ def unseen_comments(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The earliest candidate for each exact text that its pull request does not have yet."""
     text = ["subject_id", "body"]
     earliest = keep_first(candidates.select(COMMENTS.names), text, ["created_at", "request_id"])
-    # An outer join, because Spark would move an anti join below the reduction of the candidates,
-    # where a text that is requested over and over still fills one task.
-    known = stored.select(text).distinct().withColumn("known", F.lit(True))
-    return earliest.join(known, text, "left").where(F.col("known").isNull()).select(COMMENTS.names)
+    return earliest.join(stored.select(text).distinct(), text, "left_anti").select(COMMENTS.names)
 
 
 def collapse_copies(comments: DataFrame) -> DataFrame:
@@ -26,8 +23,8 @@ def collapse_copies(comments: DataFrame) -> DataFrame:
 
     Rows that already have a count from an earlier compaction contribute that count.
     """
-    earlier = F.col("copies") if "copies" in comments.columns else F.lit(None)
-    return comments.groupBy(COMMENTS.names).agg(F.sum(F.coalesce(earlier, F.lit(1))).alias("copies"))
+    copies = F.coalesce("copies", F.lit(1)) if "copies" in comments.columns else F.lit(1)
+    return comments.groupBy(COMMENTS.names).agg(F.sum(copies).alias("copies"))
 
 
 def repeated_texts(comments: DataFrame) -> DataFrame:
@@ -74,7 +71,8 @@ def lay_out_threads(comments: DataFrame, pull_requests: DataFrame) -> DataFrame:
     ``gap_us`` is the pause since the previous comment. The address is null for a subject that
     the snapshot does not know.
     """
-    numbered = number_rows(comments.select(COMMENTS.names).distinct(), ["subject_id"], READING_ORDER)
+    distinct = comments.select(COMMENTS.names).distinct()
+    numbered = number_rows(distinct, ["subject_id"], READING_ORDER)
     return look_up(numbered, pull_requests.select("subject_id", *KEY), ["subject_id"]).select(
         "subject_id",
         F.col("position").alias("thread_position"),

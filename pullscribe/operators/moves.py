@@ -54,7 +54,7 @@ def redirect_moved(requests: DataFrame, pull_requests: DataFrame, moves: DataFra
     moved = look_up(former, current_names(moves), ["old_repository"], "inner")
     missed = resolve_subjects(moved, pull_requests).where(F.col("error_code") == "not_found")
     name = F.col("current_repository")
-    renamed = missed.drop("subject_id").withColumns({"owner": owner_of(name), "repo": repo_of(name)})
-    return look_up(renamed, pull_requests, KEY).select(
+    renamed = missed.withColumns({"owner": owner_of(name), "repo": repo_of(name)})
+    return look_up(renamed.drop("subject_id"), pull_requests, KEY).select(
         "request_id", "current_repository", "pull_number", "subject_id"
     )

@@ -7,6 +7,7 @@ from pullscribe.operators.keyed import look_up
 from pullscribe.operators.ordered import as_of_join
 from pullscribe.operators.requests import DEFAULT_BODY, ERROR_MESSAGES, address_requests, bind_body
 from pullscribe.schemas import KEY
+from pullscribe.sources.scratch import materialize
 
 
 def _not_found() -> Column:
@@ -39,19 +40,28 @@ def resolve_from_lookups(requests: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def revise_as_of_request(resolved: DataFrame, key_states: DataFrame) -> DataFrame:
-    """Correct resolved requests by the last change to their key at or before ``requested_at``."""
+def resolve_as_of_request(
+    addressed: DataFrame, pull_requests: DataFrame, key_states: DataFrame
+) -> DataFrame:
+    """As :func:`resolve_subjects`, against the pull requests as they stood at ``requested_at``.
+
+    The last change to the key at or before that time decides, and without one the snapshot. Most
+    keys never change, so the lookup also tells which requests need the costlier as-of join.
+    """
+    first_changes = key_states.groupBy(*KEY).agg(F.min("changed_at").alias("first_change"))
+    known = pull_requests.select(*KEY, "subject_id").join(first_changes, KEY, "full")
+    changed = F.coalesce(F.col("requested_at") >= F.col("first_change"), F.lit(False))
+    found = materialize(look_up(addressed, known, KEY).withColumn("changed", changed), "found")
     timeline = key_states.select(
         *KEY, F.col("changed_at").alias("requested_at"), "change_id", "subject_id"
     )
-    subject = F.when(F.col("match").isNull(), F.col("subject_id"))
-    invalid = F.nullif("error_code", F.lit("not_found"))
-    return (
-        as_of_join(resolved, timeline, KEY, "requested_at")
-        .withColumn("subject_id", F.coalesce("match.subject_id", subject))
-        .withColumn("error_code", F.coalesce(invalid, _not_found()))
+    revised = (
+        as_of_join(found.where("changed").select(addressed.columns), timeline, KEY, "requested_at")
+        .withColumn("subject_id", F.col("match.subject_id"))
         .drop("match")
     )
+    resolved = found.where("not changed").select(revised.columns).unionByName(revised)
+    return resolved.withColumn("error_code", F.coalesce("error_code", _not_found()))
 
 
 def to_outcomes(resolved: DataFrame, default: str = DEFAULT_BODY) -> DataFrame:

@@ -97,8 +97,7 @@ def explain_misses(requests: DataFrame, pull_requests: DataFrame) -> DataFrame:
         .dropna(subset=KEY)
         .groupBy(*KEY)
         .agg(F.count("*").alias("requests"), F.min("requested_at").alias("first_at"))
-        .join(pull_requests, KEY, "left")
-        .where(F.col("subject_id").isNull())
+        .join(pull_requests, KEY, "left_anti")
         .withColumns(loose)
         .transform(look_up, spellings, loose_key)
         .transform(look_up, repositories, ["owner", "repo"])

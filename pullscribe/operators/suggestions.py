@@ -56,14 +56,21 @@ def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     Spark's size estimates ignore how many signatures a slug has, so broadcasts are ruled out.
     """
-    length, is_long = F.length("slug"), F.length("suggestion") > _ORDINARY_LENGTH
-    ordinary = _deletions(unknown.where(length <= _ORDINARY_LENGTH + MAX_DISTANCE), "slug").join(
-        _deletions(known.where(~is_long), "suggestion").hint("merge"), "signature"
+
+    def sharing(probes: DataFrame, index: DataFrame) -> DataFrame:
+        return probes.join(index.hint("merge"), "signature").drop("signature")
+
+    # Near the border between the two kinds of signature, an unknown slug needs both.
+    maybe_ordinary = unknown.where(F.length("slug") <= _ORDINARY_LENGTH + MAX_DISTANCE)
+    maybe_long = unknown.where(F.length("slug") > _ORDINARY_LENGTH - MAX_DISTANCE)
+    is_long = F.length("suggestion") > _ORDINARY_LENGTH
+    ordinary = sharing(
+        _deletions(maybe_ordinary, "slug"), _deletions(known.where(~is_long), "suggestion")
     )
-    long = _parts(unknown.where(length > _ORDINARY_LENGTH - MAX_DISTANCE), "slug", MAX_DISTANCE).join(
-        _parts(known.where(is_long), "suggestion", 0).hint("merge"), "signature"
+    long = sharing(
+        _parts(maybe_long, "slug", MAX_DISTANCE), _parts(known.where(is_long), "suggestion", 0)
     )
-    return ordinary.drop("signature").unionByName(long.drop("signature").distinct())
+    return ordinary.unionByName(long.distinct())
 
 
 def _each(first: Column | int, last: Column | int) -> Column:

@@ -132,9 +132,12 @@ def annotate_daily_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annotate_as_of_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve each request against the pull requests as they stood when it was made."""
-    states = changed_states(load_table(spark, data_dir, "pull_request_changes"))
-    resolved = resolve_folder(spark, data_dir).select(*RESOLVED.names, "requested_at")
-    return outcomes.revise_as_of_request(resolved, states).select(RESOLVED.names)
+    addressed = requests.address_requests(load_table(spark, data_dir, "comment_requests"))
+    return outcomes.resolve_as_of_request(
+        addressed.select("request_id", *KEY, "requested_at", "error_code"),
+        load_table(spark, data_dir, "pull_requests"),
+        changed_states(load_table(spark, data_dir, "pull_request_changes")),
+    ).select(RESOLVED.names)
 
 
 def resubmit_not_found(spark: SparkSession, data_dir: str) -> DataFrame:

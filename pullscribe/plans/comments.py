@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pullscribe.jobs.comments import append_batch, append_unseen, compact, purge_orphans, read_archive
+from pullscribe.jobs.comments import (
+    append_batch,
+    append_unseen,
+    compact,
+    purge_orphans,
+    read_archive,
+)
 from pullscribe.operators.comments import (
     lay_out_threads,
     orphaned_subjects,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pullscribe.jobs.exchange import export_payloads, load_lines, load_receipts, read_payloads
 from pullscribe.operators import responses
-from pullscribe.operators.audits import find_drift, trace_runs
+from pullscribe.operators.audits import find_drift, find_resendable, propose_patches, trace_runs
 from pullscribe.plans.inputs import resolve_folder
 from pullscribe.sources import tables
 from pullscribe.sources.scratch import scratch_folder
@@ -64,3 +64,21 @@ def reconcile_posts(spark: SparkSession, data_dir: str) -> DataFrame:
         load_table(spark, data_dir, "lookup_responses"),
         load_table(spark, data_dir, "post_responses"),
     )
+
+
+def snapshot_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upserts that would bring the snapshot in line with the latest logged lookups."""
+    return propose_patches(
+        load_table(spark, data_dir, "comment_requests"),
+        responses.logged_lookups(load_table(spark, data_dir, "lookup_responses")),
+        load_table(spark, data_dir, "pull_requests"),
+    )
+
+
+def posts_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comments that only a rate limit kept from their pull request."""
+    return find_resendable(
+        load_table(spark, data_dir, "comment_requests"),
+        responses.logged_lookups(load_table(spark, data_dir, "lookup_responses")),
+        load_table(spark, data_dir, "post_responses"),
+    )

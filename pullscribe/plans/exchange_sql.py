@@ -1,6 +1,7 @@
 """DuckDB SQL for the results of :mod:`pullscribe.plans.exchange`."""
 
 from pullscribe.plans.inputs_sql import (
+    ADDRESSED_REQUESTS,
     LOOKUP_LOG,
     NEW_COMMENTS,
     RESOLVED_REQUESTS,
@@ -92,3 +93,26 @@ FROM comment_requests r
 FULL JOIN (SELECT DISTINCT * FROM ({LOOKUP_LOG})) l USING (request_id)
 FULL JOIN ({POST_VERDICTS}) p USING (request_id)
 """
+
+SNAPSHOT_PATCHES = f"""
+WITH latest AS (
+    SELECT * FROM ({ADDRESSED_REQUESTS}) JOIN ({LOOKUP_LOG}) USING (request_id)
+    WHERE invalid IS NULL AND subject_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY owner, repo, pull_number
+                               ORDER BY logged_at DESC, request_id DESC) = 1)
+SELECT owner, repo, pull_number, l.subject_id, p.subject_id AS snapshot_subject_id,
+       logged_at AS seen_at
+FROM latest l LEFT JOIN pull_requests p USING (owner, repo, pull_number)
+WHERE l.subject_id IS DISTINCT FROM p.subject_id
+"""
+
+RESENDABLE_COMMENTS = f"""
+WITH posts AS ({POST_VERDICTS}),
+refused AS (
+    SELECT request_id, l.subject_id, coalesce(r.body, 'Some Comment') AS body,
+           requested_at AS created_at
+    FROM comment_requests r JOIN posts USING (request_id) JOIN ({LOOKUP_LOG}) l USING (request_id)
+    WHERE error_type = 'TOO_FAST' AND l.subject_id IS NOT NULL)
+SELECT * FROM refused ANTI JOIN posts USING (subject_id, body)
+QUALIFY row_number() OVER (PARTITION BY subject_id, body ORDER BY created_at, request_id) = 1
+"""

@@ -8,11 +8,13 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is judged by compressed size, and the rows of a hot key compress far better than others.
+    # Spark compares compressed sizes, and the rows of a hot key compress far better than others.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Beyond 2,000 shuffle partitions map tasks report only an average size for blocks under
     # 100 MB, which hides a hot key from the skew join. This keeps the outliers exact.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # If all snapshot partitions measure less than this, hash them and leave the requests unsorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Micro-batches repeat the same plans; the default cache of 100 classes keeps recompiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

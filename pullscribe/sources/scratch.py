@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pullscribe.session import session_settings
 from pullscribe.sources.folders import locate
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
@@ -65,8 +66,11 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached while a block uses it several times. Lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
+    # Compressing a cache costs more than a few reads of it save.
+    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+    with session_settings(df.sparkSession, uncompressed):
+        df.persist()
+        try:
+            yield df
+        finally:
+            df.unpersist()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pullscribe.operators.changes import changed_states
 from pullscribe.operators.keyed import keep_last, look_up
-from pullscribe.operators.outcomes import resolve_subjects, revise_as_of_request
+from pullscribe.operators.outcomes import resolve_as_of_request
 from pullscribe.operators.requests import address_requests
 from pullscribe.operators.snapshots import require_unique_keys
 from pullscribe.schemas import BIGINT, DATE, KEY, KEY_STATES, RESOLVED, TIME, schema_of
@@ -61,23 +61,24 @@ def resolve_with_changes(
             states = batch.where(F.col("change_id").isNotNull())
             seen_states.upsert(states, batch_id)
             new = batch.where(F.col("change_id").isNull()).select(addressed.columns)
-            resolved = resolve_subjects(new, pull_requests)
-            overtaken = _overtaken(outcomes, states).select(resolved.columns)
-            with cached(resolved.unionByName(overtaken)) as due:
-                history = look_up(seen_states.uncombined(), due.select(KEY).distinct(), KEY, "semi")
-                revised = revise_as_of_request(due, history).withColumns(
-                    {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
+            with cached(new.unionByName(_overtaken(outcomes, states).select(new.columns))) as due:
+                keys = due.select(KEY).distinct()
+                resolved = resolve_as_of_request(
+                    due,
+                    look_up(pull_requests, keys, KEY, "left_semi"),
+                    look_up(seen_states.uncombined(), keys, KEY, "left_semi"),
                 )
-                outcomes.upsert(revised, batch_id)
+                stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
+                outcomes.upsert(resolved.withColumns(stamps), batch_id)
 
     both = addressed.unionByName(changed_states(changes), allowMissingColumns=True)
     return for_each_batch(both, handle, path, interval)
 
 
 def _overtaken(outcomes: UpsertTable, states: DataFrame) -> DataFrame:
-    """The stored outcomes of requests that were made at or after a new change to their key."""
+    """The stored requests that were made at or after a new change to their key, reopened."""
     first_day = states.agg(F.to_date(F.min("changed_at"))).first()[0]
     recent = outcomes.uncombined().where(F.col("request_day") >= F.lit(first_day))
     first_changes = states.groupBy(*KEY).agg(F.min("changed_at").alias("changed_at"))
     affected = look_up(recent, first_changes, KEY, "inner").where("requested_at >= changed_at")
-    return outcomes.combine(affected)
+    return outcomes.combine(affected).withColumn("error_code", F.lit(None).cast("string"))

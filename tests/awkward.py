@@ -26,7 +26,8 @@ ODD_REFS = [
     "refs/pull/\x853",
     "refs/pull/2147483648/merge",
 ]
-BODIES = [None, None, "", " ", "ok", "Ok", "ok ", "\u00e9", "e\u0301", 'say "\\"\r\n\u2028😀', "null"]
+TEXTS = ["", " ", "ok", "Ok", "ok ", "\u00e9", "e\u0301", 'say "\\"\r\n\u2028😀', "null"]
+BODIES = [None, None, *TEXTS]
 NOT_OBJECTS = ["", " \t", "17", "null", "[]", "<html>", "{", "{'request_id': 1}", '{"a":1,}']
 
 
@@ -98,6 +99,7 @@ def _post(random: Random, request: tuple) -> tuple:
         {"commentEdge": None, "subject": {"id": "S1"}, "errors": [{"type": "LATE"}]},
         {"commentEdge": edge, "subject": {"id": 5}},
         {"errors": [{"type": "DENIED"}, {"type": "SECOND"}]},
+        {"errors": [{"type": "TOO_FAST"}]},
         {"errors": [None]},
         {"errors": []},
         {"errors": {"type": "DENIED"}},
@@ -118,13 +120,14 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         (*_key(random), random.choice([None, *subjects]), _time(random), n, random.choice(kinds))
         for n in range(90)
     ]
+    relisted = [(*_key(random), random.choice(subjects)) for _ in range(20)]
     listings = [
         tuple(None if random.random() < 0.05 else value for value in row)
-        for row in pull_requests[:12] + [(*_key(random), random.choice(subjects)) for _ in range(20)]
+        for row in pull_requests[:12] + relisted
     ]
     moves = [(n, *random.choices(slugs, k=2), at(days=random.randrange(6))) for n in range(25)]
     comments = [
-        (random.randrange(40), random.choice(subjects), random.choice(BODIES[2:]), _time(random))
+        (random.randrange(40), random.choice(subjects), random.choice(TEXTS), _time(random))
         for _ in range(250)
     ]
     return {

@@ -19,12 +19,15 @@ def data_dir(out):
 
 @pytest.fixture
 def inputs(data_dir):
-    requests, snapshot = (table_path(data_dir, name) for name in ("comment_requests", "pull_requests"))
-    return {"requests": requests, "snapshot": snapshot}
+    return {
+        "requests": table_path(data_dir, "comment_requests"),
+        "snapshot": table_path(data_dir, "pull_requests"),
+    }
 
 
 def run(command: str, **options: str) -> int:
-    return main([command, *[f"--{name.replace('_', '-')}={value}" for name, value in options.items()]])
+    flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
+    return main([command, *flags])
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -43,13 +46,15 @@ def test_failed_requests_fail_only_the_fixed_comment_job(spark, out, inputs, cap
 
 
 def test_dates_are_parsed(spark, out, inputs, capsys):
-    run("annotate-daily", **inputs, outcomes=f"{out}/o", finished_days=f"{out}/d", last_day="2025-03-09")
+    outputs = {"outcomes": f"{out}/outcomes", "finished_days": f"{out}/days"}
+    run("annotate-daily", **inputs, **outputs, last_day="2025-03-09")
     assert json.loads(capsys.readouterr().out) == ["2025-03-09"]
 
 
 def test_a_monitor_follows_the_annotation_stream(spark, out, inputs):
     sources = {"requests": inputs["requests"], "pull_requests": inputs["snapshot"]}
-    assert run("annotate-stream", **sources, path=f"{out}/outcomes", checkpoint=f"{out}/progress") == 0
+    outputs = {"path": f"{out}/outcomes", "checkpoint": f"{out}/progress"}
+    assert run("annotate-stream", **sources, **outputs) == 0
     assert run("raise-alerts", outcomes=f"{out}/outcomes", path=f"{out}/alerts") == 0
     assert list(Path(out, "alerts", "counts").glob("upserts-*/*.parquet"))
 

@@ -12,7 +12,9 @@ from pullscribe.schemas import CHANGES, COMMENTS, PULL_REQUESTS, REQUEST_LINES,
 from pullscribe.sources.upserts import UpsertTable
 from tests.support import START, Stop, at, change, deliver, files_under, request, rows_of, stop
 
-GOOD_LINE = '{"request_id":1,"repository":"a/b","ref":"//1","requested_at":"2025-03-09T01:50:00.000001"}'
+GOOD_LINE = json.dumps(
+    {"request_id": 1, "repository": "a/b", "ref": "//1", "requested_at": at(0.000001).isoformat()}
+)
 # Deliberately damaged lines, made up for the tests.
 BAD_LINES = {"": "blank", GOOD_LINE[:-1]: "malformed", '{"request_id":"x"}': "bad_id"}
 
@@ -37,7 +39,8 @@ class TestAnnotation:
         paths = requests, snapshot, f"{out}/comments", f"{out}/failures"
         run = annotation.annotate_batch(spark, *paths, default="Hello")
         assert (run.posted, run.failed, run.ok) == (2, 2, False)
-        assert stored(spark, f"{out}/comments") == [(1, "S1", "hi", START), (2, "S2", "Hello", START)]
+        posted = stored(spark, f"{out}/comments")
+        assert posted == [(1, "S1", "hi", START), (2, "S2", "Hello", START)]
         failures = stored(spark, f"{out}/failures", "request_id", "error_code")
         assert failures == [(3, "not_found"), (4, "missing_repository")]
         annotation.annotate_batch(spark, *paths)
@@ -55,9 +58,10 @@ class TestAnnotation:
         assert stored(spark, f"{out}/c", "body") == [("Some Comment",)] * 2
 
     def test_unreadable_lines_are_quarantined_with_their_text(self, spark, out, snapshot):
-        Path(out, "inbox").mkdir()
-        Path(out, "inbox", "day.jsonl").write_text("\n".join([*BAD_LINES, GOOD_LINE + "\r", GOOD_LINE]))
-        annotation.annotate_files(spark, f"{out}/inbox", snapshot, f"{out}/c", f"{out}/f", f"{out}/q")
+        inbox = Path(out, "inbox")
+        inbox.mkdir()
+        (inbox / "day.jsonl").write_text("\n".join([*BAD_LINES, GOOD_LINE + "\r", GOOD_LINE]))
+        annotation.annotate_files(spark, str(inbox), snapshot, f"{out}/c", f"{out}/f", f"{out}/q")
         assert stored(spark, f"{out}/c") == [(1, "S1", "Some Comment", at(0.000001))] * 2
         assert stored(spark, f"{out}/q") == sorted(("day.jsonl", *bad) for bad in BAD_LINES.items())
 
@@ -162,7 +166,9 @@ class TestCommentsTable:
         copies = stored(spark, f"{out}/second", "request_id", "copies")
         assert copies == [(1, 2), (2, 2), (7, 2), (8, 1), (9, 1)]
 
-    def test_a_stopped_purge_loses_and_doubles_nothing(self, spark, out, table, snapshot, monkeypatch):
+    def test_a_stopped_purge_loses_and_doubles_nothing(
+        self, spark, out, table, snapshot, monkeypatch
+    ):
         changes = deliver(f"{out}/changes", CHANGES, [change(1, None, START)])
         before = files_under(table)
         with monkeypatch.context() as patch, pytest.raises(Stop):
@@ -172,7 +178,8 @@ class TestCommentsTable:
         assert comments.purge_orphans(spark, table, snapshot, changes, f"{out}/purged") == 3
         assert files_under(table) == before
         assert rows_of(read_comments(spark, f"{out}/purged/comments"), "request_id") == [(8,)]
-        assert rows_of(comments.read_archive(spark, f"{out}/purged"), *COMMENTS.names, "reason") == [
+        archive = comments.read_archive(spark, f"{out}/purged")
+        assert rows_of(archive, *COMMENTS.names, "reason") == [
             (7, "S1", "hi", START, "withdrawn"),
             (7, "S1", "hi", START, "withdrawn"),
             (9, "GONE", "", START, "unknown"),
@@ -214,14 +221,16 @@ class TestSnapshots:
 class TestExchange:
     def test_lines_go_to_the_request_table_or_the_quarantine(self, spark, out):
         rows = [(n, "day.jsonl", text) for n, text in enumerate([*BAD_LINES, GOOD_LINE])]
-        exchange.load_lines(spark, deliver(f"{out}/in", REQUEST_LINES, rows), f"{out}/r", f"{out}/q")
+        lines = deliver(f"{out}/lines", REQUEST_LINES, rows)
+        exchange.load_lines(spark, lines, f"{out}/r", f"{out}/q")
         assert stored(spark, f"{out}/r", "request_id", "requested_at") == [(1, at(0.000001))]
         assert stored(spark, f"{out}/q") == [(*row, BAD_LINES[row[2]]) for row in rows[:-1]]
 
     def test_a_sender_can_decode_every_payload(self, spark, out, snapshot):
-        bodies = ["", "  ", 'a "b" \\ c\r\n\t\x00 😀', "null", "é" * 150_000]
+        bodies = ["", "  ", 'a "b" \\ c\r\n\t\x00\u2028😀', "null", "é" * 150_000]
         rows = [request(n, body=body) for n, body in enumerate(bodies)] + [request(9, number=9)]
-        exchange.export_payloads(spark, deliver(f"{out}/in", REQUESTS, rows), snapshot, f"{out}/box")
+        requests = deliver(f"{out}/requests", REQUESTS, rows)
+        exchange.export_payloads(spark, requests, snapshot, f"{out}/box")
         text = b"".join(file.read_bytes() for file in Path(out, "box").glob("*.json"))
         sent = sorted(map(json.loads, text.splitlines()), key=lambda line: line["request_id"])
         assert sent == [
@@ -236,7 +245,9 @@ class TestExchange:
         complete = json.dumps({"commentEdge": {"node": node}, "subject": {"id": "S1"}})
         # Made-up answers: an incomplete receipt, an error page and a refusal.
         answers = [complete, '{"subject":{"id":"S2"}}', "<html>", '{"errors":[{}]}']
-        log = deliver(f"{out}/log", RESPONSES, [(n, text, START) for n, text in enumerate(answers)] * 2)
+        rows = [(n, text, START) for n, text in enumerate(answers)]
+        log = deliver(f"{out}/log", RESPONSES, rows * 2)
         exchange.load_receipts(spark, log, f"{out}/c", f"{out}/q")
         assert stored(spark, f"{out}/c") == [(0, "S1", "", START)]
-        assert stored(spark, f"{out}/q", "request_id", "response") == [(1, answers[1]), (2, "<html>")]
+        quarantined = stored(spark, f"{out}/q", "request_id", "response")
+        assert quarantined == [(1, answers[1]), (2, "<html>")]

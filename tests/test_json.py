@@ -51,7 +51,7 @@ LINES = {
     line(str(-(2**63)), more=',"unknown":{"request_id":"x"}'): None,
     "": "blank",
     " \t ": "blank",
-    " ": "malformed",
+    "\u00a0": "malformed",
     "17": "malformed",
     "null": "malformed",
     line() + line(): "malformed",
@@ -89,7 +89,8 @@ def test_each_line_gets_its_first_reason_and_rejected_ones_no_fields(spark):
     parsed = parse_request_lines(frame(spark, "raw_line string", [(text,) for text in LINES]))
     rows = parsed.collect()
     assert {row.raw_line: row.reject_reason for row in rows} == LINES
-    assert {(row.request_id, row.requested_at) for row in rows if row.reject_reason} == {(None, None)}
+    rejected = [row for row in rows if row.reject_reason]
+    assert {(row.request_id, row.requested_at) for row in rejected} == {(None, None)}
 
 
 def test_accepted_lines_are_decoded_but_not_trimmed_or_defaulted(spark):
@@ -101,9 +102,10 @@ def test_accepted_lines_are_decoded_but_not_trimmed_or_defaulted(spark):
 
 def test_post_responses_are_receipts_refusals_or_unreadable(spark):
     edge = '"commentEdge":{"node":{"createdAt":"2025-03-09T02:30:00Z","body":"hi"}}'
+    undated = edge.replace("03-09", "02-30")
     verdicts = {
         f'{{{edge},"subject":{{"id":"S"}}}}': ("posted", "hi", datetime(2025, 3, 9, 2, 30), None),
-        f'{{{edge.replace("03-09", "02-30")},"subject":{{"id":"S"}}}}': ("posted", "hi", None, None),
+        f'{{{undated},"subject":{{"id":"S"}}}}': ("posted", "hi", None, None),
         '{"subject":{"id":"S"},"errors":[{"type":"LATE"}]}': ("posted", None, None, None),
         f'{{{edge},"errors":[{{"type":"A"}},{{"type":"B"}}]}}': ("refused", None, None, "A"),
         '{"errors":[null,{"type":"B"}]}': ("refused", None, None, None),

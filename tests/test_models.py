@@ -43,10 +43,12 @@ class TestVolume:
         test = backtest_forecast(spark, requests, f"{out}/report")
         hours = test.hours.collect()
         assert len({row.hour_start for row in hours}) == len(hours) == 168
-        assert test.model_error == pytest.approx(np.mean([abs(r.actual - r.predicted) for r in hours]))
+        errors = [abs(row.actual - row.predicted) for row in hours]
+        assert test.model_error == pytest.approx(np.mean(errors))
         assert test.model_error < test.baseline_error
         quality = spark.read.json(f"{out}/report/quality").first()
-        assert (quality.model_error, quality.baseline_error) == (test.model_error, test.baseline_error)
+        assert quality.model_error == test.model_error
+        assert quality.baseline_error == test.baseline_error
 
     def test_a_weekly_job_is_learned_and_a_single_burst_is_not(self, spark):
         counts = np.random.default_rng(0).poisson(weekly_rhythm(4))
@@ -60,7 +62,8 @@ class TestVolume:
     def test_the_test_week_does_not_affect_predictions(self, spark):
         counts = np.random.default_rng(1).poisson(weekly_rhythm(4))
         first = backtest_last_week(requests_per_hour(spark, counts))
-        assert first.baseline_error == pytest.approx(np.abs(counts[-168:] - counts[-336:-168]).mean())
+        week_on_week = counts[-168:] - counts[-336:-168]
+        assert first.baseline_error == pytest.approx(np.abs(week_on_week).mean())
         counts[-168:] = [0] * 150 + [1] + [0] * 17
         second = backtest_last_week(requests_per_hour(spark, counts).repartition(3))
         columns = "hour_start", "predicted"
@@ -90,16 +93,14 @@ class TestPostRisk:
 
     def test_answers_of_the_test_week_do_not_affect_the_risk(self, spark):
         random = Random(7)
-        rows = [
-            request(n, random.choice(["a/good", "a/bad", None]), random.choice([1, None]), body, time)
-            for n in range(400)
-            for body, time in [(random.choice([None, "", "text"]), at(days=n // 20))]
-        ]
+        choices = ["a/good", "a/bad", None], [1, None], [None, "", "text"]
+        rows = [request(n, *map(random.choice, choices), at(days=n // 20)) for n in range(400)]
+        requests = frame(spark, REQUESTS, rows)
 
         def scores(last_week_answer):
             answers = [REFUSAL if row[1] == "a/bad" else RECEIPT for row in rows[:260]]
             log = [(n, text, START) for n, text in enumerate(answers + [last_week_answer] * 140)]
-            test = evaluate_on_last_week(frame(spark, REQUESTS, rows), frame(spark, RESPONSES, log * 2))
+            test = evaluate_on_last_week(requests, frame(spark, RESPONSES, log * 2))
             assert test.model_auc is None
             return rows_of(test.scores, "request_id", "risk")
 
@@ -123,23 +124,39 @@ class TestTemplates:
         names = ["api", "web-shop", "docs", "core_old", "größe", "billing.next", "queue"]
 
         def findings() -> str:
-            lines = [f"\r\n* `{name}` in {name}" for name in random.sample(names, random.randint(1, 5))]
-            return "Findings:" + "".join(lines)
+            listed = random.sample(names, random.randint(1, 5))
+            return "Findings:" + "".join(f"\r\n* `{name}` in {name}" for name in listed)
 
         makers = {
             "Deployed <*> to <*> in <*> s.": lambda: (
-                f"Deployed {random.choice(names)} to {random.choice(names)} in {random.random():.2f} s."
+                f"Deployed {random.choice(names)} to {random.choice(names)} "
+                f"in {random.random():.2f} s."
+            ),
+            "Run <*> passed: <*>": lambda: (
+                f"Run {random.randrange(999)} passed: https://x.invalid/1"
+            ),
+            "Run <*> failed: <*>": lambda: (
+                f" Run 4f{random.randrange(99)}a  failed: http://y.invalid"
             ),
-            "Run <*> passed: <*>": lambda: f"Run {random.randrange(999)} passed: https://x.invalid/1",
-            "Run <*> failed: <*>": lambda: f" Run 4f{random.randrange(99)}a  failed: http://y.invalid",
             "Findings:\n* <*> in <*>": findings,
             "Looks good": lambda: "Looks good",
             "": lambda: random.choice(["", " \n"]),
         }
-        rows = [(n, f"S{n % 4 // 3}", make(), at(n)) for make in makers.values() for n in range(100)]
+        rows = [
+            (n, f"S{n % 4 // 3}", make(), at(n)) for make in makers.values() for n in range(100)
+        ]
         summary = summarize_templates(frame(spark, COMMENTS, rows))
         columns = "template", "comments", "subjects", "most_on_one_subject", "first_at", "last_at"
-        assert rows_of(summary, *columns) == [(t, 100, 2, 75, at(0), at(99)) for t in sorted(makers)]
+        expected = [(template, 100, 2, 75, at(0), at(99)) for template in sorted(makers)]
+        assert rows_of(summary, *columns) == expected
+
+    def test_strays_and_single_words_open_no_slot_in_a_template(self, spark):
+        strays = [f"All checks are {word}." for word in ("gren", "greeen", "ok", "fine", "done")]
+        words = ["Thanks", "Done", "Ping", "Bump", "Why", "Yes"]
+        bodies = ["All checks are green."] * 100 + strays + words + ["42"]
+        summary = summarize_templates(frame(spark, COMMENTS, [(1, "S", b, START) for b in bodies]))
+        expected = {"All checks are green.": 100, "All checks are <*>.": 5, "<*>": 1}
+        assert dict(rows_of(summary, "template", "comments")) == expected | dict.fromkeys(words, 1)
 
     def test_long_texts_count_to_their_end(self, spark):
         filler = "a-" * 20_000 + " word" * 20_000

@@ -44,6 +44,8 @@ SQL_OF = {
     exchange.load_logged_receipts: exchange_sql.POST_VERDICTS,
     exchange.lookup_drift: exchange_sql.LOOKUP_DRIFT,
     exchange.reconcile_posts: exchange_sql.RUN_TRACES,
+    exchange.snapshot_patches: exchange_sql.SNAPSHOT_PATCHES,
+    exchange.posts_to_resend: exchange_sql.RESENDABLE_COMMENTS,
     snapshots.check_lookup_keys: snapshots_sql.FAULTY_KEYS,
     snapshots.snapshot_diff: snapshots_sql.SNAPSHOT_DIFFERENCES,
     snapshots.refresh_pull_requests: snapshots_sql.REFRESHED_SNAPSHOT,

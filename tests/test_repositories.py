@@ -25,15 +25,17 @@ def suggest_by_trying_all(repositories: list[str | None], known: set[str]) -> li
     suggestions = []
     for slug in sorted(set(slugs) - known):
         near = [name for name in known if abs(len(name) - len(slug)) <= 2]
-        distance, name = min(((edit_distance(slug, name), name) for name in near), default=(3, None))
-        suggestions.append((slug, slugs[slug], *((name, distance) if distance <= 2 else (None, None))))
+        distances = [(edit_distance(slug, name), name) for name in near]
+        distance, name = min((pair for pair in distances if pair[0] <= 2), default=(None, None))
+        suggestions.append((slug, slugs[slug], name, distance))
     return suggestions
 
 
 def mistype(random: Random, text: str, edits: int) -> str:
     for _ in range(edits):
         place = random.choice([0, len(text), random.randrange(len(text) + 1)])
-        text = text[:place] + random.choice(["", "a", "B", "😀"]) + text[place + random.randrange(2) :]
+        inserted, removed = random.choice(["", "a", "B", "😀"]), random.randrange(2)
+        text = text[:place] + inserted + text[place + removed :]
     return text
 
 
@@ -41,7 +43,7 @@ def test_suggestions_equal_trying_all_known_slugs(spark):
     random = Random(3)
     lengths = [0, 1, 2, 3, 4, 5, 6, 9, 14] * 4 + [156, 157, 158, 159, 160, 200]
     names = {
-        (random.choice("ab"), "".join(random.choices("abé😀￮ ", k=length))) for length in lengths
+        (random.choice("ab"), "".join(random.choices("abé😀\uffee ", k=length))) for length in lengths
     }
     known = {"/".join(name) for name in names}
     asked = [mistype(random, slug, edits) for slug in sorted(known) for edits in (0, 1, 2, 2, 3, 4)]

@@ -40,10 +40,10 @@ REFS = {
     "refs/pull/" + "0" * 40 + "7": 7,
     "refs/pull/1e3/merge": 1,
     "refs/pull/ \t8/merge": 8,
-    "refs/pull/ ﻿ 8/merge": 8,
+    "refs/pull/\u00a0\ufeff\u20288/merge": 8,
     "refs/pull/\u00858/merge": None,
-    "refs/pull/​8/merge": None,
-    "refs/pull/٨/merge": None,
+    "refs/pull/\u200b8/merge": None,
+    "refs/pull/\u0668/merge": None,
     "refs/pull/+5/merge": 5,
     "refs/pull/-5/merge": -5,
     "refs/pull/- 5/merge": None,
@@ -72,7 +72,7 @@ def pull_numbers(spark, refs) -> dict:
 
 
 def leading_integer(text: str) -> int | None:
-    while text and (text[0] in "\t\n\v\f\r﻿" or unicodedata.category(text[0])[0] == "Z"):
+    while text and (text[0] in "\t\n\v\f\r\ufeff" or unicodedata.category(text[0])[0] == "Z"):
         text = text[1:]
     sign = -1 if text.startswith("-") else 1
     text = text[1:] if text.startswith(("+", "-")) else text
@@ -94,7 +94,7 @@ def test_pull_numbers_with_ansi_mode_on_and_off(spark):
             assert pull_numbers(spark, REFS) == REFS
 
 
-_PIECES = st.sampled_from(["0x", "0X", "-", "+", " ", "　", "0", "7", "99999", "f", "/", "\n"])
+_PIECES = st.sampled_from(["0x", "0X", "-", "+", " ", "\u3000", "0", "7", "99999", "f", "/", "\n"])
 
 
 @settings(max_examples=15, deadline=None, database=None)

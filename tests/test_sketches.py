@@ -93,7 +93,8 @@ def test_hot_targets_among_far_more_than_the_sketch_tracks(spark):
     targets = [target for target, count in counts.items() for _ in range(count)] + [("a/b", None)]
     Random(6).shuffle(targets)
     requests = [request(n, *target) for n, target in enumerate(targets)]
-    check_hot_targets(estimate_hot_targets(frame(spark, REQUESTS, requests).repartition(3)), requests)
+    estimated = estimate_hot_targets(frame(spark, REQUESTS, requests).repartition(3))
+    check_hot_targets(estimated, requests)
 
 
 def test_estimates_on_the_sample_tables(spark, data_root):

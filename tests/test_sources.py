@@ -30,7 +30,7 @@ def test_requests_are_read_back_exactly(spark, out, format):
     rows = [
         request(1, None, None, None, at(1800.000001)),
         request(2, "", "", "", at(0.5)),
-        request(3, " a/b", 1, '"\\\r\n \x00😀' * 20_000),
+        request(3, " a/b", 1, '"\\\r\n\u2028\x00😀' * 20_000),
     ]
     write_requests(frame(spark, REQUESTS, rows), out, format)
     assert rows_of(read_requests(spark, out, format)) == rows

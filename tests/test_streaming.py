@@ -1,6 +1,7 @@
 """The streaming jobs under any arrival order, small batches, restarts and replayed batches."""
 
 from collections.abc import Callable
+from functools import partial
 from random import Random
 from typing import NamedTuple
 
@@ -122,8 +123,11 @@ def test_order_restarts_and_a_replayed_batch_do_not_matter(
             deliver(f"{out}/{stream}", TABLES[stream], shuffled[quarter::4])
 
     def run() -> None:
-        inputs = [stream_table(spark, f"{out}/{s}", TABLES[s], bytes_per_batch=1) for s in job.streams]
-        job.start(*inputs, lambda table: load_table(spark, data_dir, table), target).awaitTermination()
+        inputs = [
+            stream_table(spark, f"{out}/{stream}", TABLES[stream], bytes_per_batch=1)
+            for stream in job.streams
+        ]
+        job.start(*inputs, partial(load_table, spark, data_dir), target).awaitTermination()
 
     def upsert_then_stop(*arguments, upsert=UpsertTable.upsert, **options) -> None:
         upsert(*arguments, **options)
@@ -168,7 +172,8 @@ def test_late_successes_correct_and_then_withdraw_an_alert(spark, out, pull_requ
     midnight = -6600
     failures = [request(n, number=9, time=at(midnight)) for n in range(5)]
     assert alerts_after(failures) == [(at(midnight - back), 5) for back in (1200, 600, 0)]
-    late = [request(10 + n, time=at(midnight - back)) for n, back in enumerate([1, 1, 601, 601, 601])]
+    earlier = [at(midnight - back) for back in (1, 1, 601, 601, 601)]
+    late = [request(n, time=time) for n, time in enumerate(earlier, 10)]
     assert alerts_after(late) == [(at(midnight - 600), 7), (at(midnight), 5)]
 
 
