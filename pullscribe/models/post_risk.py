@@ -7,6 +7,7 @@ live in a table that is joined in.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -151,8 +152,9 @@ def _fit_weights(pooled: DataFrame, total: int) -> dict[str, float]:
     fitted = GeneralizedLinearRegression(
         family="binomial", weightCol="posts", regParam=_PENALTY / total, tol=1e-3
     ).fit(rows)
-    slopes = dict(zip(["record_odds", *terms], fitted.coefficients.toArray().tolist()))
-    return {"intercept": fitted.intercept, **slopes}
+    # The last digits depend on the order in which tasks finish; without them the fit is repeatable.
+    weights = np.around([fitted.intercept, *fitted.coefficients], 5).tolist()
+    return dict(zip(["intercept", "record_odds", *terms], weights))
 
 
 @dataclass(frozen=True)

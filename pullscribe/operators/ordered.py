@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -22,6 +23,11 @@ def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
 
 
+def _task_per_slice(sliced: DataFrame) -> DataFrame:
+    # Left to itself a window would hash the slices, which puts several of them into some tasks.
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
+
+
 def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys, _SLICE).orderBy(*order)
 
@@ -58,7 +64,7 @@ def _slices_with_carry(
     carry = summaries.withColumns(
         {name: aggregate(name).over(earlier) for name, (aggregate, _) in carried.items()}
     ).dropna(how="all", subset=list(carried))
-    return sliced.join(F.broadcast(carry), [*keys, _SLICE], "left")
+    return _task_per_slice(sliced).join(F.broadcast(carry), [*keys, _SLICE], "left")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -113,7 +119,7 @@ def collapse_runs(
     window = _in_slice(keys, order)
     point = F.struct(*order)
     pieces = (
-        _slices(rows.select(*keys, *order, value), keys, order)
+        _task_per_slice(_slices(rows.select(*keys, *order, value), keys, order))
         .withColumn("_starts", (F.row_number().over(window) == 1) | _changes(value, window))
         .withColumn("next", F.lead(point).over(window))
         .withColumn("_piece", F.count_if("_starts").over(_so_far(window)))
@@ -164,7 +170,7 @@ def running_peak(
 
     offset = F.coalesce(F.sum("_net").over(_earlier_slices(keys)), F.lit(0))
     return (
-        _slices(steps.select(*keys, on, step, *totals), keys, [on])
+        _task_per_slice(_slices(steps.select(*keys, on, step, *totals), keys, [on]))
         .withColumn("_level", F.sum(step).over(_so_far(_in_slice(keys, [on]))))
         .groupBy(*keys, _SLICE)
         .agg(F.sum(step).alias("_net"), *summary(on))

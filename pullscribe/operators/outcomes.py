@@ -74,7 +74,7 @@ def annotate(
 ) -> DataFrame:
     """Exactly one outcome per request of a table or stream; a null ``error_code`` is a success.
 
-    The result is lazy and keeps the request's other columns.
+    Nothing is stored, and the request's other columns are kept.
     """
     return to_outcomes(resolve_requests(requests, pull_requests), default)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pullscribe.functions.addresses import slug_of
 from pullscribe.operators.keyed import keep_first
 from pullscribe.operators.requests import split_repository
+from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
 MAX_DISTANCE = 2
@@ -83,9 +84,8 @@ def _deletions(slugs: DataFrame, column: str) -> DataFrame:
         return F.overlay(text, F.lit(""), position, 1)
 
     # A slug turns into hundreds of rows, so the input's size says little about the tasks needed.
-    tasks = int(slugs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        slugs.repartition(tasks, column)
+        slugs.repartition(shuffle_partitions(slugs.sparkSession), column)
         .withColumn("first", _each(1, F.length(column) + 1))
         .withColumn("shorter", without(column, "first"))
         .withColumn("second", _each(F.col("first"), F.length("shorter") + 1))

@@ -1,9 +1,9 @@
-"""The Spark session that the jobs are tuned for."""
+"""The Spark session that the jobs are tuned for, and what operators ask of any session."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -34,6 +34,20 @@ def build_session(
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fits_one_task(df: DataFrame) -> bool:
+    """Whether all that ``df`` reads is within the size that the session aims at for one task."""
+    spark = df.sparkSession
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    aim = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return size <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(aim)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

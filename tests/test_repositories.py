@@ -42,9 +42,8 @@ def mistype(random: Random, text: str, edits: int) -> str:
 def test_suggestions_equal_trying_all_known_slugs(spark):
     random = Random(3)
     lengths = [0, 1, 2, 3, 4, 5, 6, 9, 14] * 4 + [156, 157, 158, 159, 160, 200]
-    names = {
-        (random.choice("ab"), "".join(random.choices("abé😀\uffee ", k=length))) for length in lengths
-    }
+    letters = "abé😀\uffee "
+    names = {(random.choice("ab"), "".join(random.choices(letters, k=n))) for n in lengths}
     known = {"/".join(name) for name in names}
     asked = [mistype(random, slug, edits) for slug in sorted(known) for edits in (0, 1, 2, 2, 3, 4)]
     asked += [None, "", "plain", "/", "a/ab/more", "a/ab/else"]

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pullscribe import annotate
+from pullscribe import annotate, annotate_stream
 from pullscribe.operators.changes import apply_changes
 from pullscribe.operators.comments import lay_out_threads
+from pullscribe.operators.keyed import look_up
 from pullscribe.plans.catalog import NAMED_QUERIES
 from pullscribe.schemas import CHANGES
 from pullscribe.session import session_settings
-from tests.support import START, change, frame
+from pullscribe.sources.tables import stream_table
+from tests.support import START, change, frame, rows_of
 
 ROWS = 120_000
 
@@ -72,11 +74,32 @@ def test_also_against_a_snapshot_that_is_grouped_by_key(cluster, requests, pull_
     assert largest_task_share(annotate(requests, refreshed), "subject_id") < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_changes_no_result(cluster, how):
+    # Three hot keys: one that the table has, one that it lacks, and null.
+    turn = F.col("id") % 4
+    key = F.when(turn < 2, turn).when(turn == 2, F.col("id") % 999).alias("key")
+    rows = cluster.range(ROWS, numPartitions=7).select("id", key)
+    table = cluster.range(1, 500).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    salted, plain = look_up(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert salted.toArrow().sort_by("id").equals(plain.toArrow().sort_by("id"))
+
+
+def test_the_annotation_stream_splits_a_hot_key(cluster, out, requests, pull_requests):
+    requests.write.parquet(f"{out}/inbox")
+    with session_settings(cluster, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        stream = stream_table(cluster, f"{out}/inbox", requests.schema)
+        annotate_stream(stream, pull_requests, f"{out}/table", f"{out}/progress").awaitTermination()
+    per_file = cluster.read.parquet(f"{out}/table").groupBy("_metadata.file_name").count()
+    assert per_file.agg(F.sum("count"), F.max("count") < 0.1 * ROWS).first() == (ROWS, True)
+
+
 def test_a_long_thread_is_numbered_by_many_tasks(requests, pull_requests):
     threads = lay_out_threads(annotate(requests, pull_requests), F.broadcast(pull_requests))
     assert largest_task_share(threads, "thread_position") < 0.1
-    hot = threads.where("subject_id = 'S1'")
-    assert hot.where("thread_position != request_id / 3 + 1").isEmpty()
+    hot_ids = [n for n in range(ROWS) if n % 3 == 0 or n % 5000 == 0]
+    hot_thread = rows_of(threads.where("subject_id = 'S1'"), "thread_position", "request_id")
+    assert hot_thread == list(enumerate(hot_ids, 1))
 
 
 @pytest.mark.parametrize(
