@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from pullscribe.operators.outcomes import annotate
 from pullscribe.operators.requests import DEFAULT_BODY
-from pullscribe.schemas import DATE, STORED_OUTCOMES, schema_of
+from pullscribe.schemas import DATE, REQUESTS, STORED_OUTCOMES, schema_of
+from pullscribe.sources.folders import list_names
 from pullscribe.sources.snapshots import read_checked_snapshot
-from pullscribe.sources.tables import append_table, read_requests, read_table_or_empty
+from pullscribe.sources.tables import append_table, read_table, read_table_or_empty
 
 DAILY_OUTCOMES = schema_of(STORED_OUTCOMES, arrival_day=DATE, request_day=DATE)
 FINISHED_DAYS = schema_of(arrival_day=DATE)
@@ -27,15 +28,15 @@ def annotate_daily(
     """Store the outcomes of the unfinished arrival days up to a last day, and return those days.
 
     A finished day is never read again, so ``last_day`` should be over; without it all days are
-    taken. Days are recorded after their outcomes are written. A run that finds outcomes of an
-    unrecorded day was stopped in between, and writes only those that are still missing.
+    taken. If the requests lie in ``arrival_day=`` folders, only those that are due are opened.
+    Days are recorded after their outcomes are written. A run that finds outcomes of an unrecorded
+    day was stopped in between, and writes only those that are still missing.
     """
     arrival_day = F.col("arrival_day")
-    requests = read_requests(spark, requests_path).withColumns(
-        {"arrival_day": F.to_date("received_at"), "request_day": F.to_date("requested_at")}
-    )
+    requests = _read_by_arrival(spark, requests_path)
     finished = _days(read_table_or_empty(spark, finished_days_path, FINISHED_DAYS))
-    due = sorted(day for day in _days(requests) - finished if day <= (last_day or date.max))
+    is_due = ~arrival_day.isin(finished) & (arrival_day <= (last_day or date.max))
+    due = _days(requests.where(is_due))
     if not due:
         return []
 
@@ -52,8 +53,15 @@ def annotate_daily(
     return due
 
 
-def _days(rows: DataFrame) -> set[date]:
-    return {row.arrival_day for row in rows.select("arrival_day").distinct().collect()}
+def _read_by_arrival(spark: SparkSession, path: str) -> DataFrame:
+    requests = read_table(spark, path, schema_of(REQUESTS, arrival_day=DATE))
+    if not list_names(spark, path, "arrival_day=*"):
+        requests = requests.withColumn("arrival_day", F.to_date("received_at"))
+    return requests.withColumn("request_day", F.to_date("requested_at"))
+
+
+def _days(rows: DataFrame) -> list[date]:
+    return sorted(row.arrival_day for row in rows.select("arrival_day").distinct().collect())
 
 
 def read_daily_outcomes(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Train, store and apply the models, and record how well they do."""
 
+import logging
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,11 @@ from pullscribe.schemas import RESPONSES
 from pullscribe.sources.folders import publish
 from pullscribe.sources.tables import append_table, read_requests, read_table
 
+log = logging.getLogger(__name__)
+
 
-def _write_quality(spark: SparkSession, path: str, **figures: float | None) -> None:
+def _report_quality(spark: SparkSession, path: str, **figures: float | None) -> None:
+    log.info("held-out quality: %s", figures)
     columns = [F.lit(value).cast("double").alias(name) for name, value in figures.items()]
     spark.range(1, numPartitions=1).select(columns).write.json(path, ignoreNullFields=False)
 
@@ -21,7 +26,7 @@ def backtest_forecast(spark: SparkSession, requests_path: str, report_path: str)
     errors = {"model_error": test.model_error, "baseline_error": test.baseline_error}
     with publish(spark, report_path) as staging:
         test.hours.write.parquet(f"{staging}/hours")
-        _write_quality(spark, f"{staging}/quality", **errors)
+        _report_quality(spark, f"{staging}/quality", **errors)
     return test
 
 
@@ -34,7 +39,7 @@ def train_post_risk(
     areas = {"model_auc": test.model_auc, "baseline_auc": test.baseline_auc}
     with publish(spark, model_path) as staging:
         test.model.save(staging)
-        _write_quality(spark, f"{staging}/quality", **areas)
+        _report_quality(spark, f"{staging}/quality", **areas)
     return test
 
 

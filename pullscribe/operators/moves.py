@@ -11,6 +11,7 @@ from pullscribe.operators.ordered import as_of_join
 from pullscribe.operators.outcomes import resolve_subjects
 from pullscribe.operators.requests import address_requests
 from pullscribe.schemas import KEY, MOVES
+from pullscribe.sources.scratch import materialize
 
 
 def current_names(moves: DataFrame) -> DataFrame:
@@ -50,8 +51,10 @@ def redirect_moved(requests: DataFrame, pull_requests: DataFrame, moves: DataFra
     A request that matches the snapshot as it is stays untouched, even if its slug was once left.
     ``subject_id`` is null if the current name does not help either.
     """
-    former = address_requests(requests).withColumn("old_repository", slug_of("owner", "repo"))
-    moved = look_up(former, current_names(moves), ["old_repository"], "inner")
+    slug = slug_of("owner", "repo").alias("old_repository")
+    former = address_requests(requests).select("request_id", *KEY, "error_code", slug)
+    names = current_names(moves).select("old_repository", "current_repository")
+    moved = materialize(look_up(former, names, ["old_repository"], "inner"), "moved")
     missed = resolve_subjects(moved, pull_requests).where(F.col("error_code") == "not_found")
     name = F.col("current_repository")
     renamed = missed.withColumns({"owner": owner_of(name), "repo": repo_of(name)})

@@ -13,6 +13,7 @@ from pullscribe.operators.ordered import collapse_runs
 from pullscribe.operators.outcomes import resolve_requests, successes
 from pullscribe.operators.requests import address_requests, request_faults
 from pullscribe.schemas import KEY
+from pullscribe.sources.scratch import materialize
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -98,6 +99,9 @@ def explain_misses(requests: DataFrame, pull_requests: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.count("*").alias("requests"), F.min("requested_at").alias("first_at"))
         .join(pull_requests, KEY, "left_anti")
+    )
+    clues = (
+        materialize(misses, "misses")
         .withColumns(loose)
         .transform(look_up, spellings, loose_key)
         .transform(look_up, repositories, ["owner", "repo"])
@@ -110,7 +114,7 @@ def explain_misses(requests: DataFrame, pull_requests: DataFrame) -> DataFrame:
         .when(F.col("owned").isNotNull(), "unknown_repo")
         .otherwise("unknown_owner")
     )
-    return misses.select(*KEY, "requests", "first_at", cause.alias("cause"))
+    return clues.select(*KEY, "requests", "first_at", cause.alias("cause"))
 
 
 def find_failure_streaks(resolved: DataFrame, min_failures: int = 3) -> DataFrame:

@@ -71,14 +71,15 @@ FROM ({RESOLVED_REQUESTS}) GROUP BY ALL
 """
 
 RESOLVED_AS_OF_REQUEST = f"""
-WITH decided AS (
+WITH effective AS (
+    SELECT * FROM ({USABLE_CHANGES})
+    QUALIFY change_id = max(change_id) OVER (PARTITION BY owner, repo, pull_number, changed_at)),
+decided AS (
     SELECT request_id, r.owner, r.repo, r.pull_number, invalid,
            CASE WHEN change_id IS NULL THEN r.subject_id ELSE c.subject_id END AS subject_id
     FROM ({RESOLVED_REQUESTS}) r
-    LEFT JOIN ({USABLE_CHANGES}) c ON c.owner = r.owner AND c.repo = r.repo
-         AND c.pull_number = r.pull_number AND changed_at <= requested_at
-    QUALIFY row_number() OVER (PARTITION BY request_id
-                               ORDER BY changed_at DESC, change_id DESC) = 1)
+    ASOF LEFT JOIN effective c ON c.owner = r.owner AND c.repo = r.repo
+         AND c.pull_number = r.pull_number AND requested_at >= changed_at)
 SELECT * EXCLUDE (invalid),
        coalesce(invalid, CASE WHEN subject_id IS NULL THEN 'not_found' END) AS error_code
 FROM decided

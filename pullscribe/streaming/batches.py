@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -26,8 +26,8 @@ def for_each_batch(
     return triggered(writer, f"{path}/_checkpoint", interval).start()
 
 
-def days_near(rows: DataFrame, time: str, margin: timedelta) -> list[date]:
+def days_near(rows: DataFrame, time: Column, margin: timedelta) -> list[date]:
     """The calendar days within ``margin``, at most a day, of any row's ``time``."""
-    edges = [F.col(time) - margin, F.col(time), F.col(time) + margin]
+    edges = [time - margin, time, time + margin]
     days = rows.select(F.explode(F.array(*map(F.to_date, edges))).alias("day")).distinct()
     return [row.day for row in days.collect()]

@@ -65,7 +65,7 @@ def resolve_with_changes(
                 keys = due.select(KEY).distinct()
                 resolved = resolve_as_of_request(
                     due,
-                    look_up(pull_requests, keys, KEY, "left_semi"),
+                    pull_requests.join(keys, KEY, "left_semi"),
                     look_up(seen_states.uncombined(), keys, KEY, "left_semi"),
                 )
                 stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,13 +19,14 @@ from pullscribe.streaming.batches import days_near, for_each_batch
 # A response counts if it was logged from the time of the request to this much later.
 PATIENCE = timedelta(minutes=10)
 
-_EVENTS = schema_of(request_id=BIGINT, at=TIME, day=DATE, subject_id=STRING)
-MATCHES = schema_of(_EVENTS, status=STRING, wait_us=BIGINT)
+# What is known of a run: its request, its response, or both. ``day`` is the request's if known.
+_RUNS = schema_of(request_id=BIGINT, requested_at=TIME, logged_at=TIME, subject_id=STRING, day=DATE)
+MATCHES = schema_of(_RUNS, status=STRING, wait_us=BIGINT)
 
 
 def matches_table(spark: SparkSession, path: str) -> UpsertTable:
     """Each request's ``status``: ``resolved``, ``unresolved`` (no id) or so far ``unanswered``."""
-    answered_wins = partial(keep_last, keys=["request_id"], order=["wait_us"])
+    answered_wins = partial(keep_last, keys=["request_id"], order=["logged_at"])
     return UpsertTable(spark, f"{path}/matches", MATCHES, answered_wins, "day")
 
 
@@ -41,47 +42,47 @@ def match_lookups(
     """
     spark = requests.sparkSession
     matches = matches_table(spark, path)
-    early_answers = UpsertTable(spark, f"{path}/early_answers", _EVENTS, DataFrame.distinct, "day")
+    early_answers = UpsertTable(spark, f"{path}/early_answers", _RUNS, DataFrame.distinct, "day")
+    has_request = F.col("requested_at").isNotNull()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            nearby = F.col("day").isin(days_near(batch, "at", PATIENCE))
-            asked = batch.where("is_request").select("request_id", "at", "day")
-            answered = batch.where("not is_request").select(_EVENTS.names)
-            answered = answered.dropDuplicates(["request_id"])
-            waiting = (
-                matches.uncombined()
-                .where(nearby & (F.col("status") == "unanswered"))
-                .join(answered, "request_id", "left_semi")
-                .select(asked.columns)
-            )
-            answers = answered.unionByName(early_answers.uncombined().where(nearby))
-            matches.upsert(_match(asked.unionByName(waiting), answers), batch_id)
-            early_answers.upsert(answered.join(asked, "request_id", "left_anti"), batch_id)
-
-    asks = requests.where(names_target()).select(
-        "request_id", F.col("requested_at").alias("at"), F.lit(True).alias("is_request")
-    )
-    replies = extract_subject_ids(lookup_responses).select(
-        "request_id", F.col("logged_at").alias("at"), F.lit(False).alias("is_request"), "subject_id"
-    )
-    events = asks.unionByName(replies, allowMissingColumns=True).withColumn("day", F.to_date("at"))
-    return for_each_batch(events, handle, path, interval)
+        with cached(_unite(batch)) as arrived:
+            nearby = F.col("day").isin(days_near(arrived, _event_time(), PATIENCE))
+            unanswered = matches.uncombined().where(F.col("logged_at").isNull())
+            waiting = early_answers.uncombined().unionByName(unanswered.select(_RUNS.names))
+            partners = waiting.where(nearby).join(arrived, "request_id", "left_semi")
+            with cached(_unite(arrived.unionByName(partners))) as runs:
+                matches.upsert(_with_status(runs.where(has_request)), batch_id)
+                early_answers.upsert(runs.where(~has_request), batch_id)
+
+    asked = requests.where(names_target()).select("request_id", "requested_at")
+    answered = extract_subject_ids(lookup_responses).select("request_id", "logged_at", "subject_id")
+    both = asked.unionByName(answered, allowMissingColumns=True)
+    return for_each_batch(both, handle, path, interval)
+
+
+def _event_time() -> Column:
+    return F.coalesce("requested_at", "logged_at")
+
+
+def _unite(sides: DataFrame) -> DataFrame:
+    """One row per run. A run has one request, and its responses are copies of each other."""
+    known = [F.max(name).alias(name) for name in ("requested_at", "logged_at", "subject_id")]
+    return sides.groupBy("request_id").agg(*known).withColumn("day", F.to_date(_event_time()))
 
 
-def _match(asked: DataFrame, answers: DataFrame) -> DataFrame:
-    once = answers.select("request_id", F.col("at").alias("logged_at"), "subject_id")
-    at, logged_at = F.col("at"), F.col("logged_at")
-    in_time = logged_at.between(at, at + PATIENCE)
+def _with_status(runs: DataFrame) -> DataFrame:
+    requested_at, logged_at = F.col("requested_at"), F.col("logged_at")
+    in_time = logged_at.between(requested_at, requested_at + PATIENCE)
     status = (
         F.when(in_time & F.col("subject_id").isNotNull(), "resolved")
         .when(in_time, "unresolved")
         .otherwise("unanswered")
     )
-    return asked.join(once.dropDuplicates(["request_id"]), "request_id", "left").withColumns(
+    return runs.withColumns(
         {
             "status": status,
             "subject_id": F.when(in_time, F.col("subject_id")),
-            "wait_us": F.when(in_time, micros_between(at, logged_at)),
+            "wait_us": F.when(in_time, micros_between(requested_at, logged_at)),
         }
     )

@@ -106,7 +106,7 @@ def raise_alerts(outcomes: DataFrame, path: str, interval: str | None = None) ->
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(_add_up_steps(batch)) as fresh:
             steps.upsert(fresh, batch_id)
-            nearby = F.col("day").isin(days_near(fresh, "step", ALERT_PERIOD))
+            nearby = F.col("day").isin(days_near(fresh, F.col("step"), ALERT_PERIOD))
             recounted = (
                 _with_periods(steps.uncombined().where(nearby))
                 .join(_with_periods(fresh), period, "left_semi")

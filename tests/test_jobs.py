@@ -96,6 +96,15 @@ class TestDailyRuns:
         assert run() == []
         assert files_under(out) == before
 
+    def test_folders_of_finished_arrival_days_are_not_opened(self, spark, out, snapshot):
+        paths = f"{out}/by_day", snapshot, f"{out}/outcomes", f"{out}/days"
+        first_day = deliver(f"{out}/by_day/arrival_day=2025-03-09", REQUESTS, [request(1)])
+        daily.annotate_daily(spark, *paths)
+        Path(first_day, "unreadable.parquet").write_text("A file damaged for the test.")
+        deliver(f"{out}/by_day/arrival_day=2025-03-10", REQUESTS, [request(2, received=at(days=1))])
+        assert daily.annotate_daily(spark, *paths) == [date(2025, 3, 10)]
+        assert stored(spark, f"{out}/outcomes", "request_id") == [(1,), (2,)]
+
     def test_a_stop_before_recording_doubles_nothing(self, spark, out, run, monkeypatch):
         append = daily.append_table
 
