@@ -1,36 +1,26 @@
 """Joins and reductions by key that stay parallel when one key holds most of the rows."""
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullscribe.session import fits_one_task, shuffle_partitions
+from pullscribe.operators.hot_keys import salts_per_hot_key
 
 _SALT, _BUCKET = "_salt", "_bucket"
 
-# Hot keys are looked for in this share of the rows, and must be seen this often to be believed.
-_SAMPLE_SHARE = 0.01
-_MIN_SIGHTINGS = 20
-# Any further key holds under a thousandth of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 1_000
-# Salted pieces land on tasks at random, on top of their other rows, so they are kept small.
-_PIECES_PER_TASK = 8
-
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which keys may be hot, to a ``table`` that holds each key once.
 
-    The rows of a hot key are salted over as many tasks as their share needs, and only its table
-    row is copied. Finding those keys takes one pass over the key columns when this is called.
-    That is skipped for a small input and for a stream, where adaptive execution splits large
-    partitions instead. Broadcasting is left to Spark, which checks the table's size.
+    Spark broadcasts the table if its size allows. Otherwise ``rows`` is sampled when this is
+    called: the rows of each hot key are salted over as many tasks as their share needs, and only
+    that key's table row is copied. In a stream, adaptive execution splits large partitions instead.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     digest = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
-    hot = {} if rows.isStreaming or fits_one_task(rows) else _salts_per_hot_key(rows, digest)
+    hot = salts_per_hot_key(rows, table, digest)
     bucket = digest
     if hot:
         salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
@@ -45,16 +35,6 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right, [_BUCKET, *keys], how).drop(_BUCKET)
 
 
-def _salts_per_hot_key(rows: DataFrame, digest: Column) -> dict[int, int]:
-    """Into how many pieces to cut each key that is too large for one, by digest."""
-    counts = rows.sample(_SAMPLE_SHARE, seed=0).rollup(digest.alias("digest")).count()
-    frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"))
-    sightings = dict(frequent.take(_MAX_HOT_KEYS + 1))
-    total = sightings.pop(None, 0)
-    piece = total / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK)
-    return {key: math.ceil(seen / piece) for key, seen in sightings.items() if seen > piece}
-
-
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by ``order``. Rows are reduced before they are shuffled."""
     return _keep(rows, keys, order, F.min_by)
