@@ -1,8 +1,12 @@
-"""Follow linked rows to the end of their chain, in logarithmically many joins."""
+"""Follow linked rows along their chains, in logarithmically many joins.
+
+``links`` has one row per ``node`` with its ``successor``, null where a chain ends. Chains may merge
+but not loop. In every pass a node adopts its successor's successor, which doubles its reach.
+"""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pullscribe.operators.keyed import look_up
@@ -10,41 +14,60 @@ from pullscribe.sources.scratch import materialize
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
-    """For each ``node``, find the ``last_node`` of its chain and the ``length`` in nodes.
-
-    ``links`` has one row per ``node`` with its ``successor``, null where a chain ends. Chains may
-    merge but not loop. In every pass an unfinished node adopts the whole stretch that its
-    successor has covered, which doubles its reach; finished nodes are not written again.
-    """
+    """For each ``node``, find the ``last_node`` of its chain and the ``length`` in nodes."""
     stretches = links.select(
         "node",
         F.col("node").alias("last_node"),
         F.lit(1).cast("bigint").alias("length"),
         "successor",
     )
+    goes_on = F.col("successor").isNotNull()
     finished: list[DataFrame] = []
     while True:
-        progress = Observation()
-        counts = F.count("*").alias("nodes"), F.count("successor").alias("unfinished")
-        stretches = materialize(stretches.observe(progress, *counts), "chains")
-        finished.append(stretches.where(F.col("successor").isNull()))
-        if progress.get["unfinished"] == 0:
+        stretches, is_done = _store_pass(stretches, goes_on)
+        finished.append(stretches.where(~goes_on))
+        if is_done:
             return reduce(DataFrame.unionByName, finished).drop("successor")
-        # Without a loop, the unfinished node nearest to an end finishes in the next pass.
-        if progress.get["unfinished"] == progress.get["nodes"]:
-            raise ValueError("the links contain a loop")
-        unfinished = stretches.where(F.col("successor").isNotNull())
-        stretches = _extend(unfinished, reduce(DataFrame.unionByName, finished[:-1], stretches))
+        # Finished nodes are not written again, but can still be reached.
+        everything = reduce(DataFrame.unionByName, finished[:-1], stretches)
+        stretches = _with_onward(stretches.where(goes_on), everything).select(
+            "node",
+            "onward.last_node",
+            (F.col("length") + F.col("onward.length")).alias("length"),
+            "onward.successor",
+        )
 
 
-def _extend(unfinished: DataFrame, stretches: DataFrame) -> DataFrame:
-    onward = stretches.select(
-        F.col("node").alias("successor"),
-        F.struct("last_node", "length", "successor").alias("onward"),
-    )
-    return look_up(unfinished, onward, ["successor"]).select(
-        "node",
-        "onward.last_node",
-        (F.col("length") + F.col("onward.length")).alias("length"),
-        "onward.successor",
+def visit_chains(links: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every ``node`` on the chains that begin at the nodes in ``starts``."""
+    goes_on = F.col("visited") & F.col("successor").isNotNull()
+    jumps, arrivals = links.select("node", "successor", F.lit(False).alias("visited")), starts
+    found: list[DataFrame] = []
+    while True:
+        arrived = arrivals.select("node").distinct()
+        found.append(arrived)
+        jumps = jumps.join(arrived.withColumn("arrived", F.lit(True)), "node", "left")
+        visited = F.coalesce("arrived", "visited").alias("visited")
+        jumps, is_done = _store_pass(jumps.select("node", "successor", visited), goes_on)
+        if is_done:
+            return reduce(DataFrame.unionByName, found).distinct()
+        arrivals = jumps.where(goes_on).select(F.col("successor").alias("node"))
+        jumps = _with_onward(jumps.dropna(), jumps).select("node", "onward.successor", "visited")
+
+
+def _with_onward(nodes: DataFrame, everything: DataFrame) -> DataFrame:
+    onward = everything.select(
+        F.col("node").alias("successor"), F.struct(everything.drop("node").columns).alias("onward")
     )
+    return look_up(nodes, onward, ["successor"])
+
+
+def _store_pass(nodes: DataFrame, goes_on: Column) -> tuple[DataFrame, bool]:
+    """Cut the lineage after a pass, and tell whether no row ``goes_on``."""
+    progress = Observation()
+    counts = F.count_if(goes_on).alias("open"), F.count_if(F.isnull("successor")).alias("ended")
+    stored = materialize(nodes.observe(progress, *counts), "chains")
+    # Without a loop, some node reaches the end of its chain in every pass.
+    if progress.get["open"] and not progress.get["ended"]:
+        raise ValueError("the links contain a loop")
+    return stored, not progress.get["open"]

@@ -1,11 +1,8 @@
 """Order-dependent calculations over groups of any size.
 
-A window partitioned by key sends each group to one task, and one pull request may hold a third
-of all rows. Here the rows are instead cut into *slices*: equally large ranges of (key, order).
-Windows run inside a slice, and what crosses a cut is repaired from one or two summary rows per
-slice. Because the cuts follow the data, neither a hot key nor a burst in time makes a slice large.
-
-Keys are expected to be non-null and ``order`` to tell the rows of a group apart.
+Windows run inside :mod:`slices <pullscribe.operators.slices>`, and what crosses a cut is repaired
+from one or two summary rows per slice. Keys are expected to be non-null, and ``order`` to tell the
+rows of a group apart.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,33 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pullscribe.session import shuffle_partitions
+from pullscribe.operators.slices import SLICE, cut_slices, earlier_slices, in_slice, task_per_slice
 from pullscribe.sources.scratch import materialize
 
-_SLICE = "_slice"
-
-
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    return rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-
-
-def _task_per_slice(sliced: DataFrame) -> DataFrame:
-    # Left to itself a window would hash the slices, which puts several of them into some tasks.
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), _SLICE)
-
-
-def _in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys, _SLICE).orderBy(*order)
-
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-
-
 def _slices_with_carry(
     rows: DataFrame,
     keys: Sequence[str],
@@ -50,21 +28,20 @@ def _slices_with_carry(
 
     Each aggregate must be applicable to its own results, as ``sum`` and ``max`` are.
     """
-    # The cuts come from a sample, so they are stored before the slices are read more than once.
-    sliced = materialize(_slices(rows, keys, order), "slices")
+    sliced = materialize(cut_slices(rows, keys, order), "slices")
     # Only the group that opens a slice can have earlier ones. Both broadcasts therefore hold at
     # most one row per shuffle partition, however many rows there are.
-    openers = sliced.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    openers = sliced.groupBy(SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
     summaries = (
         sliced.join(F.broadcast(openers), list(keys), "left_semi")
-        .groupBy(*keys, _SLICE)
+        .groupBy(*keys, SLICE)
         .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in carried.items()])
     )
-    earlier = _earlier_slices(keys)
+    earlier = earlier_slices(keys)
     carry = summaries.withColumns(
         {name: aggregate(name).over(earlier) for name, (aggregate, _) in carried.items()}
     ).dropna(how="all", subset=list(carried))
-    return _task_per_slice(sliced).join(F.broadcast(carry), [*keys, _SLICE], "left")
+    return task_per_slice(sliced).join(F.broadcast(carry), [*keys, SLICE], "left")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -75,7 +52,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     sliced = _slices_with_carry(
         rows, keys, order, _before=(F.sum, F.lit(1)), _latest=(F.max, F.col(order[0]))
     )
-    window = _in_slice(keys, order)
+    window = in_slice(keys, order)
     return sliced.select(
         *rows.columns,
         (F.coalesce("_before", F.lit(0)) + F.row_number().over(window)).alias("position"),
@@ -100,9 +77,9 @@ def as_of_join(
     timed_match = F.when(F.col("match").isNotNull(), F.struct(on, "match"))
     timeline = probes.unionByName(events, allowMissingColumns=True)
     sliced = _slices_with_carry(timeline, keys, order, _carried=(F.max, timed_match))
-    in_slice = F.last("match", ignorenulls=True).over(_so_far(_in_slice(keys, order)))
+    latest = F.last("match", ignorenulls=True).over(_so_far(in_slice(keys, order)))
     return (
-        sliced.withColumn("match", F.coalesce(in_slice, "_carried.match"))
+        sliced.withColumn("match", F.coalesce(latest, "_carried.match"))
         .where(F.col("_side") != 0)
         .select(*left.columns, "match")
     )
@@ -116,22 +93,22 @@ def collapse_runs(
     Besides the keys and the value, which may be null, a run has a ``length`` and three structs of
     the ``order`` columns: its ``first`` row, its ``last`` row and the ``next`` row after it.
     """
-    window = _in_slice(keys, order)
+    window = in_slice(keys, order)
     point = F.struct(*order)
     pieces = (
-        _task_per_slice(_slices(rows.select(*keys, *order, value), keys, order))
+        task_per_slice(cut_slices(rows.select(*keys, *order, value), keys, order))
         .withColumn("_starts", (F.row_number().over(window) == 1) | _changes(value, window))
         .withColumn("next", F.lead(point).over(window))
         .withColumn("_piece", F.count_if("_starts").over(_so_far(window)))
-        .groupBy(*keys, _SLICE, "_piece", value)
+        .groupBy(*keys, SLICE, "_piece", value)
         .agg(*_run_summary(point, point, F.lit(1)))
     )
     # Only the first and last piece of a slice can belong to a run that crosses a cut. They meet
     # in their group's null lane; all other pieces are whole runs and stay apart by slice.
     is_whole = (F.col("_piece") > 1) & F.col("next").isNotNull()
-    lane = Window.partitionBy(*keys, "_lane").orderBy(_SLICE, "_piece")
+    lane = Window.partitionBy(*keys, "_lane").orderBy(SLICE, "_piece")
     return (
-        pieces.withColumn("_lane", F.when(is_whole, F.col(_SLICE)))
+        pieces.withColumn("_lane", F.when(is_whole, F.col(SLICE)))
         .withColumn("_starts", (F.col("_piece") > 1) | _changes(value, lane))
         .withColumn("next", F.coalesce("next", F.lead("first").over(lane)))
         .withColumn("_run", F.count_if("_starts").over(_so_far(lane)))
@@ -168,11 +145,11 @@ def running_peak(
         sums = [F.sum(name).alias(name) for name in totals]
         return [F.max("_level").alias("peak"), first_at_top.alias("peak_at"), *sums]
 
-    offset = F.coalesce(F.sum("_net").over(_earlier_slices(keys)), F.lit(0))
+    offset = F.coalesce(F.sum("_net").over(earlier_slices(keys)), F.lit(0))
     return (
-        _task_per_slice(_slices(steps.select(*keys, on, step, *totals), keys, [on]))
-        .withColumn("_level", F.sum(step).over(_so_far(_in_slice(keys, [on]))))
-        .groupBy(*keys, _SLICE)
+        task_per_slice(cut_slices(steps.select(*keys, on, step, *totals), keys, [on]))
+        .withColumn("_level", F.sum(step).over(_so_far(in_slice(keys, [on]))))
+        .groupBy(*keys, SLICE)
         .agg(F.sum(step).alias("_net"), *summary(on))
         .withColumn("_level", F.col("peak") + offset)
         .groupBy(*keys)

@@ -1,20 +1,31 @@
-"""Let at most one comment per interval through to each pull request."""
+"""Let at most one comment per interval through to each pull request.
+
+Each decision depends on the one before, so no window expresses it: requests are scanned in order.
+A subject of ordinary size is one scan. A larger one is cut into slices that are scanned side by
+side, each starting from the last request accepted before it.
+"""
 
 from collections.abc import Iterator
 from datetime import timedelta
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullscribe.functions.times import MICROSECOND, epoch_micros
-from pullscribe.operators.chains import follow_chains
+from pullscribe.operators.chains import visit_chains
 from pullscribe.operators.keyed import keep_first, look_up
 from pullscribe.operators.ordered import as_of_join
+from pullscribe.operators.slices import SLICE, cut_slices, earlier_slices, task_per_slice
+from pullscribe.schemas import BIGINT, schema_of
 from pullscribe.sources.scratch import materialize
 
 # A subject with more requests than this is not scanned by one task.
-SCAN_LIMIT = 2_000_000
+SCAN_LIMIT = 250_000
+
+_SUBJECT = ["subject_id"]
+_ORDER = ["at", "request_id"]
 
 
 def throttle(
@@ -22,24 +33,22 @@ def throttle(
 ) -> DataFrame:
     """Accept a comment only if ``interval`` has passed since its subject's last accepted one.
 
-    Held comments do not extend the wait, and name the accepted request in ``held_by``. Each
-    decision depends on the one before, so a subject of ordinary size is scanned in order. Subjects
-    with more than ``scan_limit`` comments get the same answer from joins that spread over the
-    cluster. Request ids must be unique.
+    Held comments do not extend the wait, and name the accepted request in ``held_by``. Request
+    ids must be unique. ``scan_limit`` affects only how the work is spread.
     """
     if interval <= timedelta(0):
         raise ValueError("the interval must be positive")
     wait = interval // MICROSECOND
     at = epoch_micros(F.col("created_at")).alias("at")
     timed = materialize(comments.select("subject_id", at, "request_id"), "throttle")
-    sizes = timed.groupBy("subject_id").count()
-    crowded = sizes.where(F.col("count") > scan_limit).select("subject_id")
+    crowded = timed.groupBy(_SUBJECT).count().where(F.col("count") > scan_limit)
     if crowded.isEmpty():
-        led = _lead_by_scan(timed, wait)
+        led = _scan_subjects(timed, wait)
     else:
-        ordinary = _lead_by_scan(look_up(timed, crowded, ["subject_id"], "left_anti"), wait)
-        hot = _lead_by_chains(look_up(timed, crowded, ["subject_id"], "left_semi"), wait)
-        led = ordinary.unionByName(hot)
+        crowded = materialize(crowded, "throttle")
+        ordinary = _scan_subjects(look_up(timed, crowded, _SUBJECT, "left_anti"), wait)
+        hot = _scan_slices(look_up(timed, crowded, _SUBJECT, "left_semi"), wait)
+        led = ordinary.unionByName(hot.select(ordinary.columns))
     return led.select(
         "request_id",
         "subject_id",
@@ -48,40 +57,78 @@ def throttle(
     )
 
 
-def _lead_by_scan(timed: DataFrame, wait: int) -> DataFrame:
-    """Add each request's ``leader``: the last accepted request up to and including itself."""
+def _scan(grouped: DataFrame, group: list[str], wait: int) -> DataFrame:
+    """Add each request's ``leader``: the last accepted one of its group, which may be itself."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, leader, open_at = None, None, None
         for batch in batches:
+            columns = batch.select([*group, *_ORDER]).columns
+            *keys, times, ids = (values.to_numpy(False).tolist() for values in columns)
             leaders = []
-            columns = (batch[name].to_numpy(zero_copy_only=False).tolist() for name in order)
-            for subject, at, request_id in zip(*columns):
-                if subject != current or at >= open_at:
-                    current, leader, open_at = subject, request_id, at + wait
+            for key, at, request_id in zip(zip(*keys), times, ids):
+                if key != current or at >= open_at:
+                    current, leader, open_at = key, request_id, at + wait
                 leaders.append(leader)
             yield batch.append_column("leader", pa.array(leaders, pa.int64()))
 
-    order = ("subject_id", "at", "request_id")
-    in_order = timed.select(*order).repartition("subject_id").sortWithinPartitions(*order)
-    return in_order.mapInArrow(scan, "subject_id string, at long, request_id long, leader long")
+    in_order = grouped.sortWithinPartitions(*group, *_ORDER)
+    return in_order.mapInArrow(lead, schema_of(grouped.schema, leader=BIGINT))
+
 
+def _scan_subjects(timed: DataFrame, wait: int) -> DataFrame:
+    return _scan(timed.repartition(*_SUBJECT), _SUBJECT, wait)
+
+
+def _scan_slices(timed: DataFrame, wait: int) -> DataFrame:
+    group = [*_SUBJECT, SLICE]
+    sliced = materialize(cut_slices(timed, _SUBJECT, _ORDER), "throttle")
+    exits = materialize(_possible_exits(sliced, wait), "throttle")
+    # A copy of the last request accepted before a slice starts that slice's scan.
+    latest = F.max(F.struct(*_ORDER)).over(earlier_slices(_SUBJECT))
+    seeds = (
+        exits.select(group)
+        .distinct()
+        .join(_actual_exits(exits, wait), group, "left")
+        .withColumn("seed", latest)
+        .select(*group, "seed.*", F.lit(True).alias("is_seed"))
+        .dropna()
+    )
+    seeded = task_per_slice(sliced.unionByName(seeds, allowMissingColumns=True))
+    return _scan(seeded, group, wait).where(F.col("is_seed").isNull())
 
-def _lead_by_chains(timed: DataFrame, wait: int) -> DataFrame:
-    """The same as :func:`_lead_by_scan`, without bringing a subject's requests together.
 
-    Link every request to the latest one that is at least ``wait`` older. Its chain is then a
-    largest set of well-spaced requests up to its time, and so is what the scan accepts up to
-    that time. The chain's length therefore rises exactly at the accepted requests: each is the
-    first with its length, and holds the others that share it.
+def _possible_exits(sliced: DataFrame, wait: int) -> DataFrame:
+    """The requests that can be the last accepted in their slice, whatever came before it.
+
+    A slice's first accepted request is one of those in its first ``wait``, or the next, and decides
+    all the others. ``entered_by`` is the latest such request's time that leads to this exit.
     """
-    cutoffs = timed.select("subject_id", (F.col("at") - wait).alias("at"), "request_id")
-    links = as_of_join(cutoffs, timed, ["subject_id"], "at").select(
-        F.col("request_id").alias("node"), F.col("match.request_id").alias("successor")
+
+    def exits_of(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in _ORDER])
+        times, first_rows = np.unique(rows["at"].to_numpy(), return_index=True)
+        following = np.searchsorted(times, times + wait)
+        last = np.where(following < len(times), following, np.arange(len(times)))
+        while not np.array_equal(last, last[last]):
+            last = last[last]
+        reached = last[: following[0] + 1]
+        entries = np.flatnonzero(np.diff(reached, append=-1))
+        return rows.take(first_rows[reached[entries]]).append_column("entered_by", [times[entries]])
+
+    slices = task_per_slice(sliced).groupBy(*_SUBJECT, SLICE)
+    return slices.applyInArrow(exits_of, schema_of(sliced.schema, entered_by=BIGINT))
+
+
+def _actual_exits(exits: DataFrame, wait: int) -> DataFrame:
+    """The exits that are taken: the first, then always the first that can still be entered."""
+    exits = exits.withColumn("node", F.col("request_id"))
+    # With times and slices negated, the as-of join finds the first later exit.
+    reopenings = exits.select(*_SUBJECT, (-F.col("at") - wait).alias("time"), "node")
+    entries = exits.select(
+        *_SUBJECT, (-F.col("entered_by")).alias("time"), (-F.col(SLICE)).alias("tie"), "node"
     )
-    lengths = follow_chains(links).select(F.col("node").alias("request_id"), "length")
-    measured = materialize(timed.join(lengths, "request_id"), "throttle")
-    turn = ["subject_id", "length"]
-    leaders = keep_first(measured, turn, ["at", "request_id"])
-    leader_ids = leaders.select(*turn, F.col("request_id").alias("leader"))
-    return look_up(measured, leader_ids, turn).drop("length")
+    links = as_of_join(reopenings, entries, _SUBJECT, "time")
+    first = keep_first(exits, _SUBJECT, ["entered_by", SLICE])
+    taken = visit_chains(links.withColumn("successor", F.col("match.node")), first)
+    return exits.join(taken, "node", "left_semi")

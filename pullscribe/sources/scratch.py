@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pullscribe.session import session_settings
 from pullscribe.sources.folders import locate
 
+_CACHE_SETTINGS = {
+    # Compressing a cache costs more than a few reads of it save.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Otherwise a small cached result keeps, and writes, one partition per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -66,9 +73,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached while a block uses it several times. Lost blocks are recomputed."""
-    # Compressing a cache costs more than a few reads of it save.
-    uncompressed = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
-    with session_settings(df.sparkSession, uncompressed):
+    with session_settings(df.sparkSession, _CACHE_SETTINGS):
         df.persist()
         try:
             yield df
