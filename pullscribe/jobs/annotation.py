@@ -109,7 +109,6 @@ def annotate_logged(
     default: str = DEFAULT_BODY,
 ) -> AnnotationRun:
     """Annotate without a snapshot, taking each subject from the run's logged lookup response."""
-    lookups = logged_lookups(read_table(spark, lookups_path, RESPONSES)).drop("logged_at")
-    requests = read_requests(spark, requests_path)
-    resolved = resolve_from_lookups(requests, materialize(lookups, "lookups"))
+    lookups = logged_lookups(read_table(spark, lookups_path, RESPONSES))
+    resolved = resolve_from_lookups(read_requests(spark, requests_path), lookups)
     return store_outcomes(to_outcomes(resolved, default), comments_path, failures_path)

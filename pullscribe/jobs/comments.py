@@ -18,10 +18,10 @@ from pullscribe.operators.sketches import (
 )
 from pullscribe.schemas import CHANGES, COMMENTS, STRING, schema_of
 from pullscribe.sources.comments import (
-    COUNTED_COMMENTS,
     append_comments,
     is_by_day,
     read_comments,
+    read_comments_whole,
     write_comments,
 )
 from pullscribe.sources.folders import publish
@@ -30,7 +30,7 @@ from pullscribe.sources.snapshots import read_checked_snapshot, read_snapshot
 from pullscribe.sources.tables import append_table, read_requests, read_table, read_table_or_empty
 from pullscribe.sources.upserts import UpsertTable
 
-ARCHIVED_COMMENTS = schema_of(COUNTED_COMMENTS, reason=STRING)
+ARCHIVED_COMMENTS = schema_of(COMMENTS, reason=STRING)
 
 
 def _outcomes(
@@ -72,7 +72,7 @@ def append_unseen(
 
 def compact(spark: SparkSession, comments_path: str, target_path: str) -> int:
     """Rewrite a comments table by day, with one row per distinct comment. Returns the rows."""
-    comments = read_table(spark, comments_path, COUNTED_COMMENTS)
+    comments = read_comments_whole(spark, comments_path)
     with publish(spark, target_path) as staging:
         return write_comments(collapse_copies(comments), staging, by_day=True)
 
@@ -87,7 +87,7 @@ def purge_orphans(
     """
     before = read_snapshot(spark, snapshot_path)
     after = apply_changes(before, read_table(spark, changes_path, CHANGES))
-    marked = mark_orphans(read_table(spark, comments_path, COUNTED_COMMENTS), before, after)
+    marked = mark_orphans(read_comments_whole(spark, comments_path), before, after)
     is_orphan = F.col("reason").isNotNull()
     with publish(spark, target_path) as staging, cached(marked):
         kept = marked.where(~is_orphan).drop("reason")
@@ -113,4 +113,4 @@ def sketch_subjects(
     Batches are numbered from 0. Repeating the latest one after a stop does not count it twice.
     """
     daily = sketch_subjects_by_day(read_comments(spark, comments_path))
-    sketches_table(spark, sketches_path).upsert(daily, version=batch)
+    sketches_table(spark, sketches_path).upsert(daily, version=batch, unique=True)

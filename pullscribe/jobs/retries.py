@@ -33,7 +33,8 @@ def first_attempt(
 ) -> int:
     """Annotate a batch, keeping its outcomes for retries. Returns the comments appended.
 
-    ``outcomes_path`` belongs to this one batch. Running it again completes a stopped run.
+    ``outcomes_path`` belongs to this one batch, whose request ids must be unique. Running it again
+    completes a stopped run.
     """
     pull_requests = read_checked_snapshot(spark, snapshot_path)
     outcomes = annotate(read_requests(spark, requests_path), pull_requests, default)
@@ -65,7 +66,8 @@ def retry_not_found(
 
 def _record(outcomes: DataFrame, attempt: int, table: UpsertTable, comments_path: str) -> int:
     """Store an attempt's outcomes once, then append the comments that they still lack."""
-    is_new = table.upsert(outcomes.withColumn("attempts", F.lit(attempt)), version=attempt - 1)
+    counted = outcomes.withColumn("attempts", F.lit(attempt))
+    is_new = table.upsert(counted, version=attempt - 1, unique=True)
     due = successes(table.uncombined().where(F.col("attempts") == attempt))
     if not is_new:
         stored = read_table_or_empty(table.spark, comments_path, COMMENTS)

@@ -20,6 +20,7 @@ from pullscribe.sources.scratch import materialize
 
 MAX_DISTANCE = 2
 _ORDINARY_LENGTH = 160
+_MIN_SLUGS_PER_TASK = 500
 
 
 def nearest_repositories(requests: DataFrame, pull_requests: DataFrame) -> DataFrame:
@@ -36,6 +37,9 @@ def nearest_repositories(requests: DataFrame, pull_requests: DataFrame) -> DataF
         .agg(F.count("*").alias("requests"), F.bool_or("known").alias("known")),
         "slugs",
     )
+    # A slug turns into hundreds of signatures, so its bytes say little about the tasks needed.
+    tasks = min(slugs.count() // _MIN_SLUGS_PER_TASK + 1, shuffle_partitions(slugs.sparkSession))
+    slugs = slugs.repartition(tasks, "slug")
     unknown = slugs.where(~F.col("known") & F.col("slug").isNotNull())
     known = slugs.where("known").select(F.col("slug").alias("suggestion"))
 
@@ -83,10 +87,8 @@ def _deletions(slugs: DataFrame, column: str) -> DataFrame:
     def without(text: str, position: str) -> Column:
         return F.overlay(text, F.lit(""), position, 1)
 
-    # A slug turns into hundreds of rows, so the input's size says little about the tasks needed.
     return (
-        slugs.repartition(shuffle_partitions(slugs.sparkSession), column)
-        .withColumn("first", _each(1, F.length(column) + 1))
+        slugs.withColumn("first", _each(1, F.length(column) + 1))
         .withColumn("shorter", without(column, "first"))
         .withColumn("second", _each(F.col("first"), F.length("shorter") + 1))
         .select(column, F.xxhash64(without("shorter", "second")).alias("signature"))

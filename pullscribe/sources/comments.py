@@ -8,7 +8,6 @@ from pullscribe.sources.folders import list_names
 from pullscribe.sources.tables import append_table, read_table
 
 # Compaction replaces equal rows by one that says how many there were. Other rows lack the count.
-COUNTED_COMMENTS = schemas.schema_of(schemas.COMMENTS, copies=schemas.BIGINT)
 COMPACTED_COMMENTS = schemas.schema_of(
     schemas.COMMENTS, created_day=schemas.DATE, copies=schemas.BIGINT
 )
@@ -19,6 +18,13 @@ def read_comments(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.COMMENTS)
 
 
+def read_comments_whole(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_comments`, with the ``copies`` of a compacted table, for rewriting it."""
+    if not is_by_day(spark, path):
+        return read_comments(spark, path)
+    return read_table(spark, path, COMPACTED_COMMENTS).drop("created_day")
+
+
 def is_by_day(spark: SparkSession, path: str) -> bool:
     """Whether the comments table at ``path`` has one folder per day."""
     return bool(list_names(spark, path, "created_day=*"))

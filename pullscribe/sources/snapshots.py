@@ -28,7 +28,7 @@ def store_snapshot(pull_requests: DataFrame, path: str) -> None:
     if table.next_version():
         raise FileExistsError(f"{path} already holds a snapshot")
     require_unique_keys(pull_requests)
-    table.upsert(initial_states(pull_requests))
+    table.upsert(initial_states(pull_requests), unique=True)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +40,9 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_checked_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """As :func:`read_snapshot`, but refuse a snapshot that repeats a lookup key."""
+    """As :func:`read_snapshot`, but refuse a plain table that repeats a lookup key."""
     pull_requests = read_snapshot(spark, path)
-    require_unique_keys(pull_requests)
+    is_maintained = snapshot_table(spark, path).next_version() > 0
+    if not is_maintained:
+        require_unique_keys(pull_requests)
     return pull_requests

@@ -81,18 +81,19 @@ class UpsertTable:
         """The stored rows as they are, for callers that narrow them down before combining."""
         return self._union(current_parts(self.spark, self.path))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> bool:
+    def upsert(self, rows: DataFrame, version: int | None = None, unique: bool = False) -> bool:
         """Add ``rows`` as the next upsert, and return whether they were written.
 
         A caller that numbers its upserts from 0, as a stream does its batches, may repeat the
         latest one after a stop and it is stored once. Any other number out of turn means that
-        caller and table are out of step, and is refused.
+        caller and table are out of step, and is refused. ``unique`` promises that ``rows`` holds
+        each key once, which saves the shuffle that combines them.
         """
         expected = self.next_version()
         version = expected if version is None else version
         if version == expected:
             with publish(self.spark, Part(version, version).under(self.path)) as staging:
-                self._combined(rows).write.parquet(staging)
+                (self._conformed(rows) if unique else self._combined(rows)).write.parquet(staging)
         elif version < 0 or version != expected - 1:
             raise ValueError(f"{self.path} expects upsert {expected}, not {version}")
         span = 1
@@ -113,7 +114,10 @@ class UpsertTable:
             rows.write.parquet(staging, partitionBy=self.day_column)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows.select(self.schema.names)).to(self.schema)
+        return self._conformed(self.combine(self._conformed(rows)))
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema)
 
     def _union(self, parts: list[Part]) -> DataFrame:
         if not parts:

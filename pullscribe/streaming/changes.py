@@ -69,7 +69,7 @@ def resolve_with_changes(
                     look_up(seen_states.uncombined(), keys, KEY, "left_semi"),
                 )
                 stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
-                outcomes.upsert(resolved.withColumns(stamps), batch_id)
+                outcomes.upsert(resolved.withColumns(stamps), batch_id, unique=True)
 
     both = addressed.unionByName(changed_states(changes), allowMissingColumns=True)
     return for_each_batch(both, handle, path, interval)

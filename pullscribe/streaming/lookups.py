@@ -52,8 +52,8 @@ def match_lookups(
             waiting = early_answers.uncombined().unionByName(unanswered.select(_RUNS.names))
             partners = waiting.where(nearby).join(arrived, "request_id", "left_semi")
             with cached(_unite(arrived.unionByName(partners))) as runs:
-                matches.upsert(_with_status(runs.where(has_request)), batch_id)
-                early_answers.upsert(runs.where(~has_request), batch_id)
+                matches.upsert(_with_status(runs.where(has_request)), batch_id, unique=True)
+                early_answers.upsert(runs.where(~has_request), batch_id, unique=True)
 
     asked = requests.where(names_target()).select("request_id", "requested_at")
     answered = extract_subject_ids(lookup_responses).select("request_id", "logged_at", "subject_id")

@@ -62,7 +62,7 @@ def count_hourly(outcomes: DataFrame, path: str, interval: str | None = None) ->
     table = hourly_counts_table(spark, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.upsert(batch, batch_id):
+        if not table.upsert(batch, batch_id, unique=True):
             # The table has this batch already, but the state advances only if it is evaluated.
             batch.write.format("noop").mode("append").save()
 
@@ -105,15 +105,16 @@ def raise_alerts(outcomes: DataFrame, path: str, interval: str | None = None) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with cached(_add_up_steps(batch)) as fresh:
-            steps.upsert(fresh, batch_id)
+            steps.upsert(fresh, batch_id, unique=True)
             nearby = F.col("day").isin(days_near(fresh, F.col("step"), ALERT_PERIOD))
-            recounted = (
+            troubled = (
                 _with_periods(steps.uncombined().where(nearby))
                 .join(_with_periods(fresh), period, "left_semi")
                 .groupBy(period)
                 .agg(F.sum("requests").alias("requests"), F.sum("failures").alias("failures"))
+                .where(F.col("failures") >= ALERT_MIN_FAILURES)
             )
-            alerts.upsert(recounted.where(F.col("failures") >= ALERT_MIN_FAILURES), batch_id)
+            alerts.upsert(troubled, batch_id, unique=True)
 
     attempts = outcomes.where(F.col("repository") != "").select(
         "repository",

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pullscribe import annotate, annotate_stream, read_snapshot
 from pullscribe.plans import annotation_sql, replays_sql, snapshots_sql
 from pullscribe.schemas import CHANGES, OUTCOMES, PULL_REQUESTS, REQUEST_LINES, REQUESTS, TABLES
+from pullscribe.sources import upserts
 from pullscribe.sources.snapshots import store_snapshot
 from pullscribe.sources.tables import load_table, stream_table
 from pullscribe.sources.upserts import UpsertTable
@@ -114,6 +115,8 @@ def test_order_restarts_and_a_replayed_batch_do_not_matter(
     spark, out, tables, data_dir, monkeypatch, name
 ):
     job, target = JOBS[name], f"{out}/target"
+    # The four batches then leave each table with a merged part and a plain one.
+    monkeypatch.setattr(upserts, "MERGE_EVERY", 3)
     if name == "maintain_snapshot":
         store_snapshot(load_table(spark, data_dir, "pull_requests"), target)
 
@@ -188,6 +191,19 @@ def test_a_late_request_unites_two_bursts(spark, out):
     assert bursts_after([request(3, time=at(600))]) == [(at(0), at(1200), 3, 2)]
 
 
+def test_with_an_interval_a_job_keeps_running(spark, out):
+    requests = arriving(spark, f"{out}/inbox", REQUESTS, [request(1)])
+    query = bursts.group_bursts(requests, f"{out}/bursts", interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        frame(spark, REQUESTS, [request(2)]).write.mode("append").parquet(f"{out}/inbox")
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    assert rows_of(bursts.bursts_table(spark, f"{out}/bursts").read(), "requests") == [(2,)]
+
+
 def test_a_late_change_revises_only_the_requests_that_it_precedes(spark, out, pull_requests):
     def outcomes_after(new_requests, new_changes):
         requests = arriving(spark, f"{out}/requests", REQUESTS, new_requests)
