@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job survives large, skewed tables."""
 
 import re
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pullscribe import annotate, annotate_stream
 from pullscribe.operators.changes import apply_changes
 from pullscribe.operators.comments import lay_out_threads
 from pullscribe.operators.keyed import look_up
+from pullscribe.operators.outcomes import resolve_requests
+from pullscribe.operators.reports import find_failure_streaks
 from pullscribe.plans.catalog import NAMED_QUERIES
 from pullscribe.schemas import CHANGES
 from pullscribe.session import session_settings
@@ -102,6 +105,23 @@ def test_a_long_thread_is_numbered_by_many_tasks(requests, pull_requests):
     assert hot_thread == list(enumerate(hot_ids, 1))
 
 
+@pytest.mark.parametrize(
+    "step", [lambda resolved: resolved, find_failure_streaks], ids=["salted", "sliced"]
+)
+def test_losing_all_shuffle_output_halfway_changes_nothing(cluster, requests, pull_requests, step):
+    few_found = pull_requests.where("pull_number % 10 = 0")
+    result = step(resolve_requests(requests.drop("body"), few_found))
+    expected = set(step(resolve_requests(requests.drop("body"), F.broadcast(few_found))).collect())
+
+    partition_by_partition = result.toLocalIterator()
+    rows = list(islice(partition_by_partition, len(expected) // 2))
+    environment = cluster._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    rows += partition_by_partition
+    assert len(rows) == len(expected) > 1000
+    assert set(rows) == expected
+
+
 @pytest.mark.parametrize(
     "name",
     [
