@@ -61,6 +61,7 @@ def _read_by_arrival(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _days(rows: DataFrame) -> list[date]:
+    """The arrival days that occur: a list that grows with the calendar and not with the rows."""
     return sorted(row.arrival_day for row in rows.select("arrival_day").distinct().collect())
 
 

@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pullscribe.operators.changes import changed_states, unusable_changes
+from pullscribe.operators.changes import changed_states
 from pullscribe.operators.snapshots import faulty_keys
 from pullscribe.schemas import CHANGES, PULL_REQUESTS
-from pullscribe.sources.snapshots import existing_snapshot_table, store_snapshot
-from pullscribe.sources.tables import append_table, read_table, read_table_or_empty
+from pullscribe.sources.snapshots import existing_snapshot_table, quarantine_changes, store_snapshot
+from pullscribe.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,3 @@ def refresh_snapshot(
     table.upsert(changed_states(changes))
     table.merge()
     return quarantined
-
-
-def quarantine_changes(changes: DataFrame, path: str) -> int:
-    """Append the unusable changes that the quarantine does not hold yet; return their number."""
-    held = read_table_or_empty(changes.sparkSession, path, CHANGES).select("change_id")
-    return append_table(unusable_changes(changes).distinct().join(held, "change_id", "anti"), path)

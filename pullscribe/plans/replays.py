@@ -49,10 +49,11 @@ def annotate_stream_with_changes(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_refresh_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot as a stream of changes leaves it."""
-    snapshot = scratch_folder(spark, "snapshot")
+    out = scratch_folder(spark, "stream-refresh")
+    snapshot = f"{out}/snapshot"
     store_snapshot(load_table(spark, data_dir, "pull_requests"), snapshot)
     for feed in _arriving(spark, data_dir, "pull_request_changes"):
-        changes.maintain_snapshot(feed, snapshot).awaitTermination()
+        changes.maintain_snapshot(feed, snapshot, f"{out}/quarantine").awaitTermination()
     return read_snapshot(spark, snapshot)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pullscribe import schemas
-from pullscribe.operators.changes import initial_states, latest_states, live_keys
+from pullscribe.operators.changes import initial_states, latest_states, live_keys, unusable_changes
 from pullscribe.operators.snapshots import require_unique_keys
-from pullscribe.sources.tables import read_table
+from pullscribe.sources.tables import append_table, read_table, read_table_or_empty
 from pullscribe.sources.upserts import UpsertTable
 
 
@@ -46,3 +46,9 @@ def read_checked_snapshot(spark: SparkSession, path: str) -> DataFrame:
     if not is_maintained:
         require_unique_keys(pull_requests)
     return pull_requests
+
+
+def quarantine_changes(changes: DataFrame, path: str) -> int:
+    """Append the unusable changes that the quarantine does not hold yet; return their number."""
+    held = read_table_or_empty(changes.sparkSession, path, schemas.CHANGES).select("change_id")
+    return append_table(unusable_changes(changes).distinct().join(held, "change_id", "anti"), path)

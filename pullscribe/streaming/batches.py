@@ -27,7 +27,10 @@ def for_each_batch(
 
 
 def days_near(rows: DataFrame, time: Column, margin: timedelta) -> list[date]:
-    """The calendar days within ``margin``, at most a day, of any row's ``time``."""
+    """The calendar days within ``margin``, at most a day, of any row's ``time``.
+
+    The list grows with the calendar and not with the rows.
+    """
     edges = [time - margin, time, time + margin]
     days = rows.select(F.explode(F.array(*map(F.to_date, edges))).alias("day")).distinct()
     return [row.day for row in days.collect()]

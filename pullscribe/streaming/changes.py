@@ -13,22 +13,29 @@ from pullscribe.operators.requests import address_requests
 from pullscribe.operators.snapshots import require_unique_keys
 from pullscribe.schemas import BIGINT, DATE, KEY, KEY_STATES, RESOLVED, TIME, schema_of
 from pullscribe.sources.scratch import cached, scratch_scope
-from pullscribe.sources.snapshots import existing_snapshot_table
+from pullscribe.sources.snapshots import existing_snapshot_table, quarantine_changes
 from pullscribe.sources.upserts import UpsertTable
 from pullscribe.streaming.batches import for_each_batch
 
 RESOLUTIONS = schema_of(RESOLVED, requested_at=TIME, request_day=DATE, revision=BIGINT)
 
 
-def maintain_snapshot(changes: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
-    """Apply changes to a started snapshot as they arrive.
+def maintain_snapshot(
+    changes: DataFrame, path: str, quarantine_path: str, interval: str | None = None
+) -> StreamingQuery:
+    """Apply changes to a started snapshot as they arrive, and quarantine the unusable ones.
 
     The latest change of a key wins whenever it comes, so a late or replayed one neither overrides
     a newer change nor revives a deleted key.
     """
     table = existing_snapshot_table(changes.sparkSession, path)
-    states = changed_states(changes)
-    return for_each_batch(states, lambda batch, _: table.upsert(batch), path, interval)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        quarantine_changes(batch, quarantine_path)
+        # Not numbered by batch, so that batch refreshes can take turns with the stream.
+        table.upsert(changed_states(batch))
+
+    return for_each_batch(changes, handle, path, interval)
 
 
 def resolutions_table(spark: SparkSession, path: str) -> UpsertTable:

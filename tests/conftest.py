@@ -7,11 +7,10 @@ from pullscribe import build_session, scratch_scope
 
 
 @pytest.fixture(scope="session")
-def session(tmp_path_factory):
+def session():
     spark = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Small inputs must still be cut into several partitions, or no group would be split.
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

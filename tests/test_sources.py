@@ -1,6 +1,7 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,8 +84,10 @@ def test_merging_keeps_the_rows_and_spares_running_readers(spark, totals):
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     outer = materialize(spark.range(2), "outer")
     with scratch_scope(spark):
-        file = materialize(spark.range(3), "inner").inputFiles()[0].removeprefix("file://")
-        assert Path(file).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        file = urlparse(materialize(spark.range(3), "inner").inputFiles()[0]).path
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        shared = urlparse(named or spark.sparkContext.getCheckpointDir()).path
+        assert Path(file).is_relative_to(shared)
     assert not Path(file).exists()
     assert outer.count() == 2
 

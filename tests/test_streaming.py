@@ -50,7 +50,7 @@ JOBS = {
     ),
     "maintain_snapshot": Job(
         ["pull_request_changes"],
-        lambda c, table, out: changes.maintain_snapshot(c, out),
+        lambda c, table, out: changes.maintain_snapshot(c, out, f"{out}-quarantine"),
         read_snapshot,
         snapshots_sql.REFRESHED_SNAPSHOT,
     ),
@@ -218,6 +218,16 @@ def test_a_late_change_revises_only_the_requests_that_it_precedes(spark, out, pu
     assert second == [(1, "S1", None, 0), (2, None, "not_found", 1), (3, "NEW", None, 1)]
 
 
+def test_a_late_change_revives_nothing_and_a_bad_one_is_kept_once(spark, out, pull_requests):
+    store_snapshot(pull_requests, f"{out}/live")
+    unusable = ("a", "b", 1, "S1", at(9), 3, "locked")
+    for rows in ([change(1, None, at(5)), unusable], [change(2, "OLD", at(4)), unusable]):
+        feed = arriving(spark, f"{out}/inbox", CHANGES, rows)
+        changes.maintain_snapshot(feed, f"{out}/live", f"{out}/quarantine").awaitTermination()
+        assert read_snapshot(spark, f"{out}/live").isEmpty()
+    assert rows_of(spark.read.parquet(f"{out}/quarantine"), "reject_reason") == [("unknown_kind",)]
+
+
 def test_each_rejected_line_is_quarantined_once(spark, out):
     # Damaged lines, made up for the test.
     first, second = (1, "a.jsonl", "{"), (2, "a.jsonl", "")
