@@ -10,17 +10,24 @@ from pullscribe.operators.hot_keys import salts_per_hot_key
 _SALT, _BUCKET = "_salt", "_bucket"
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    typical: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, in which keys may be hot, to a ``table`` that holds each key once.
 
     Spark broadcasts the table if its size allows. Otherwise ``rows`` is sampled when this is
     called: the rows of each hot key are salted over as many tasks as their share needs, and only
-    that key's table row is copied. In a stream, adaptive execution splits large partitions instead.
+    that key's table row is copied. A stream cannot be sampled, so its hot keys are taken from
+    ``typical``, a table of like rows; others are left for adaptive execution to split.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     digest = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
-    hot = salts_per_hot_key(rows, table, digest)
+    hot = salts_per_hot_key(rows if typical is None else typical, table, digest)
     bucket = digest
     if hot:
         salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))

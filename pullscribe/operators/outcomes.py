@@ -14,12 +14,16 @@ def _not_found() -> Column:
     return F.when(F.col("subject_id").isNull(), "not_found")
 
 
-def resolve_subjects(addressed: DataFrame, pull_requests: DataFrame) -> DataFrame:
+def resolve_subjects(
+    addressed: DataFrame, pull_requests: DataFrame, typical_requests: DataFrame | None = None
+) -> DataFrame:
     """Add the ``subject_id`` of each request's exact key, and mark valid misses ``not_found``.
 
     The snapshot must hold each key once, or requests are multiplied. The jobs check that first.
+    For a stream, a table of ``typical_requests`` tells which keys are hot.
     """
-    found = look_up(addressed, pull_requests.select(*KEY, "subject_id"), KEY)
+    typical = None if typical_requests is None else address_requests(typical_requests)
+    found = look_up(addressed, pull_requests.select(*KEY, "subject_id"), KEY, typical=typical)
     return found.withColumn("error_code", F.coalesce("error_code", _not_found()))
 
 
@@ -70,13 +74,17 @@ def to_outcomes(resolved: DataFrame, default: str = DEFAULT_BODY) -> DataFrame:
 
 
 def annotate(
-    requests: DataFrame, pull_requests: DataFrame, default: str = DEFAULT_BODY
+    requests: DataFrame,
+    pull_requests: DataFrame,
+    default: str = DEFAULT_BODY,
+    typical_requests: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one outcome per request of a table or stream; a null ``error_code`` is a success.
 
     Nothing is stored, and the request's other columns are kept.
     """
-    return to_outcomes(resolve_requests(requests, pull_requests), default)
+    resolved = resolve_subjects(address_requests(requests), pull_requests, typical_requests)
+    return to_outcomes(resolved, default)
 
 
 def successes(outcomes: DataFrame) -> DataFrame:

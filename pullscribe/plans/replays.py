@@ -25,14 +25,23 @@ def _arriving(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFra
     return replay(load_table(spark, data_dir, name), _ARRIVAL[name])
 
 
+def _arriving_outcomes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
+    pull_requests = read_checked_snapshot(spark, table_path(data_dir, "pull_requests"))
+    history = load_table(spark, data_dir, "comment_requests")
+    for requests in _arriving(spark, data_dir, "comment_requests"):
+        yield annotate(requests, pull_requests, typical_requests=history)
+
+
 def annotate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes stored by the whole job over a stream of requests."""
     out = scratch_folder(spark, "annotate-stream")
-    stored, checkpoint = f"{out}/outcomes", f"{out}/checkpoint"
     pull_requests = load_table(spark, data_dir, "pull_requests")
+    history = load_table(spark, data_dir, "comment_requests")
     for requests in _arriving(spark, data_dir, "comment_requests"):
-        annotation.annotate_stream(requests, pull_requests, stored, checkpoint).awaitTermination()
-    return annotation.read_outcomes(spark, stored).select(OUTCOMES.names)
+        annotation.annotate_stream(
+            requests, pull_requests, f"{out}/outcomes", f"{out}/progress", typical_requests=history
+        ).awaitTermination()
+    return annotation.read_outcomes(spark, f"{out}/outcomes").select(OUTCOMES.names)
 
 
 def annotate_stream_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,31 +96,25 @@ def stream_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of posted, failed and late requests, kept behind the annotation stream."""
+    """Hourly counts of the streaming requests that were posted, failed or came late."""
     out = scratch_folder(spark, "hourly")
-    stored, checkpoint, counts = f"{out}/outcomes", f"{out}/checkpoint", f"{out}/counts"
-    pull_requests = load_table(spark, data_dir, "pull_requests")
-    for requests in _arriving(spark, data_dir, "comment_requests"):
-        annotation.annotate_stream(requests, pull_requests, stored, checkpoint).awaitTermination()
-        monitors.count_hourly(annotation.follow_outcomes(spark, stored), counts).awaitTermination()
-    return monitors.hourly_counts_table(spark, counts).read()
+    for outcomes in _arriving_outcomes(spark, data_dir):
+        monitors.count_hourly(outcomes, out).awaitTermination()
+    return monitors.hourly_counts_table(spark, out).read()
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours in which most of a repository's streaming requests failed."""
     out = scratch_folder(spark, "alerts")
-    pull_requests = read_checked_snapshot(spark, table_path(data_dir, "pull_requests"))
-    for requests in _arriving(spark, data_dir, "comment_requests"):
-        monitors.raise_alerts(annotate(requests, pull_requests), out).awaitTermination()
+    for outcomes in _arriving_outcomes(spark, data_dir):
+        monitors.raise_alerts(outcomes, out).awaitTermination()
     return monitors.read_alerts(spark, out)
 
 
 def stream_latest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull request's newest comment and comment count after the requests streamed in."""
     out = scratch_folder(spark, "latest-comments")
-    pull_requests = read_checked_snapshot(spark, table_path(data_dir, "pull_requests"))
     comments = load_table(spark, data_dir, "stored_comments")
-    for requests in _arriving(spark, data_dir, "comment_requests"):
-        outcomes = annotate(requests, pull_requests)
+    for outcomes in _arriving_outcomes(spark, data_dir):
         monitors.track_latest_comments(outcomes, comments, out).awaitTermination()
     return monitors.latest_comments_table(spark, out).read()

@@ -18,15 +18,17 @@ def annotate_stream(
     checkpoint: str,
     default: str = DEFAULT_BODY,
     interval: str | None = None,
+    typical_requests: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append one outcome per arriving request to a Parquet table, exactly once.
 
     Comments and failures are the ``successes`` and ``request_failures`` of that one table, so they
     cannot disagree. The table belongs to the stream: readers miss files that batch jobs add to it.
+    The keys that are hot in ``typical_requests``, such as yesterday's, are salted in the lookup.
     """
     require_unique_keys(pull_requests)
-    writer = annotate(requests, pull_requests, default).writeStream.format("parquet")
-    return triggered(writer, checkpoint, interval).start(path)
+    outcomes = annotate(requests, pull_requests, default, typical_requests)
+    return triggered(outcomes.writeStream.format("parquet"), checkpoint, interval).start(path)
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:

@@ -49,7 +49,8 @@ def count_hourly(outcomes: DataFrame, path: str, interval: str | None = None) ->
     """Keep counts of all and of late requests per clock hour and outcome.
 
     The state grows with the calendar and not with the traffic, so no watermark has to drop late
-    rows. Prefer stored outcomes as input: Spark does not split a skewed join in a stateful query.
+    rows. Spark does not split a skewed join in a stateful query, so pass stored outcomes, or ones
+    annotated with ``typical_requests``.
     """
     outcome = F.coalesce("error_code", F.lit("posted")).alias("outcome")
     is_late = F.col("received_at") > F.col("created_at") + LATE_AFTER

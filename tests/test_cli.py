@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from pullscribe.cli import JOBS, main
+from pullscribe.schemas import REQUESTS
 from pullscribe.sources.tables import table_path
-from tests.support import request, rows_of, write_data_folder
+from pullscribe.streaming.monitors import hourly_counts_table
+from tests.support import at, deliver, request, rows_of, write_data_folder
 
 
 @pytest.fixture
@@ -51,10 +53,16 @@ def test_dates_are_parsed(spark, out, inputs, capsys):
     assert json.loads(capsys.readouterr().out) == ["2025-03-09"]
 
 
-def test_a_monitor_follows_the_annotation_stream(spark, out, inputs):
+def test_monitors_follow_the_annotation_stream(spark, out, inputs):
     sources = {"requests": inputs["requests"], "pull_requests": inputs["snapshot"]}
     outputs = {"path": f"{out}/outcomes", "checkpoint": f"{out}/progress"}
     assert run("annotate-stream", **sources, **outputs) == 0
+    assert run("count-hourly", outcomes=f"{out}/outcomes", path=f"{out}/counts") == 0
+    deliver(inputs["requests"], REQUESTS, [request(3, received=at(days=1))])
+    assert run("annotate-stream", **sources, **outputs, typical_requests=inputs["requests"]) == 0
+    assert run("count-hourly", outcomes=f"{out}/outcomes", path=f"{out}/counts") == 0
+    counts = hourly_counts_table(spark, f"{out}/counts").read().drop("hour_start")
+    assert rows_of(counts) == [("not_found", 1, 0), ("posted", 2, 1)]
     assert run("raise-alerts", outcomes=f"{out}/outcomes", path=f"{out}/alerts") == 0
     assert list(Path(out, "alerts", "counts").glob("upserts-*/*.parquet"))
 

@@ -88,11 +88,21 @@ def test_salting_changes_no_result(cluster, how):
     assert salted.toArrow().sort_by("id").equals(plain.toArrow().sort_by("id"))
 
 
-def test_the_annotation_stream_splits_a_hot_key(cluster, out, requests, pull_requests):
+@pytest.mark.parametrize("salted", [False, True], ids=["adaptively", "by typical requests"])
+def test_the_annotation_stream_splits_a_hot_key(cluster, out, requests, pull_requests, salted):
     requests.write.parquet(f"{out}/inbox")
-    with session_settings(cluster, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        stream = stream_table(cluster, f"{out}/inbox", requests.schema)
-        annotate_stream(stream, pull_requests, f"{out}/table", f"{out}/progress").awaitTermination()
+    settings = {
+        "spark.sql.files.maxPartitionBytes": "1m",
+        "spark.sql.adaptive.skewJoin.enabled": str(not salted),
+    }
+    with session_settings(cluster, settings):
+        annotate_stream(
+            stream_table(cluster, f"{out}/inbox", requests.schema),
+            pull_requests,
+            f"{out}/table",
+            f"{out}/progress",
+            typical_requests=requests if salted else None,
+        ).awaitTermination()
     per_file = cluster.read.parquet(f"{out}/table").groupBy("_metadata.file_name").count()
     assert per_file.agg(F.sum("count"), F.max("count") < 0.1 * ROWS).first() == (ROWS, True)
 
