@@ -78,7 +78,7 @@ _OPENERS = {
     "comments": read_comments,
     "typical_requests": read_requests,
 }
-_OPTION_TYPES = {int: int, date | None: date.fromisoformat}
+_OPTION_TYPES = {int: int, int | None: int, date | None: date.fromisoformat}
 
 
 def build_parser() -> argparse.ArgumentParser:

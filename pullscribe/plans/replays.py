@@ -32,8 +32,8 @@ def _arriving_outcomes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame
         yield annotate(requests, pull_requests, typical_requests=history)
 
 
-def annotate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes stored by the whole job over a stream of requests."""
+def _annotating(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """Drain the annotation stream after each instalment, and yield where its outcomes are."""
     out = scratch_folder(spark, "annotate-stream")
     pull_requests = load_table(spark, data_dir, "pull_requests")
     history = load_table(spark, data_dir, "comment_requests")
@@ -41,7 +41,13 @@ def annotate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         annotation.annotate_stream(
             requests, pull_requests, f"{out}/outcomes", f"{out}/progress", typical_requests=history
         ).awaitTermination()
-    return annotation.read_outcomes(spark, f"{out}/outcomes").select(OUTCOMES.names)
+        yield f"{out}/outcomes"
+
+
+def annotate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes stored by the whole job over a stream of requests."""
+    *_, stored = _annotating(spark, data_dir)
+    return annotation.read_outcomes(spark, stored).select(OUTCOMES.names)
 
 
 def annotate_stream_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +102,11 @@ def stream_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly counts of the streaming requests that were posted, failed or came late."""
+    """Hourly counts of posted, failed and late requests, kept behind the annotation stream."""
     out = scratch_folder(spark, "hourly")
-    for outcomes in _arriving_outcomes(spark, data_dir):
-        monitors.count_hourly(outcomes, out).awaitTermination()
+    for stored in _annotating(spark, data_dir):
+        outcomes = annotation.follow_outcomes(spark, stored)
+        monitors.count_hourly(outcomes, out, partitions=2).awaitTermination()
     return monitors.hourly_counts_table(spark, out).read()
 
 

@@ -16,7 +16,7 @@ from pullscribe.operators.comments import READING_ORDER
 from pullscribe.operators.keyed import keep_last
 from pullscribe.operators.outcomes import successes
 from pullscribe.schemas import BIGINT, COMMENTS, DATE, STRING, TIME, schema_of
-from pullscribe.session import session_settings
+from pullscribe.session import session_settings, shuffle_partitions
 from pullscribe.sources.scratch import cached
 from pullscribe.sources.upserts import UpsertTable
 from pullscribe.streaming.batches import days_near, for_each_batch
@@ -35,9 +35,6 @@ LATEST_COMMENTS = schema_of(
 )
 _STEP_COUNTS = schema_of(repository=STRING, step=TIME, day=DATE, requests=BIGINT, failures=BIGINT)
 
-# The hourly state is a handful of rows per hour, so it needs few state stores on any cluster.
-_HOURLY_STATE_STORES = 2
-
 
 def hourly_counts_table(spark: SparkSession, path: str) -> UpsertTable:
     """Requests per hour and outcome. Totals only grow, so the greatest is the current one."""
@@ -45,12 +42,14 @@ def hourly_counts_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, HOURLY_COUNTS, current)
 
 
-def count_hourly(outcomes: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def count_hourly(
+    outcomes: DataFrame, path: str, interval: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Keep counts of all and of late requests per clock hour and outcome.
 
     The state grows with the calendar and not with the traffic, so no watermark has to drop late
-    rows. Spark does not split a skewed join in a stateful query, so pass stored outcomes, or ones
-    annotated with ``typical_requests``.
+    rows. ``partitions`` replaces the session's shuffle partitions for the whole query: a couple
+    suffice for stored outcomes, but not for a stream that still has its lookup ahead.
     """
     outcome = F.coalesce("error_code", F.lit("posted")).alias("outcome")
     is_late = F.col("received_at") > F.col("created_at") + LATE_AFTER
@@ -67,7 +66,8 @@ def count_hourly(outcomes: DataFrame, path: str, interval: str | None = None) ->
             # The table has this batch already, but the state advances only if it is evaluated.
             batch.write.format("noop").mode("append").save()
 
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(_HOURLY_STATE_STORES)}):
+    partitions = partitions or shuffle_partitions(spark)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
         return for_each_batch(counts, handle, path, interval)
 
 
