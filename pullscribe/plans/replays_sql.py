@@ -27,7 +27,7 @@ WITH paused AS (
     ) + INTERVAL 600 SECOND AS after_pause
     FROM comment_requests WHERE repository <> '' AND ref <> ''),
 numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (
+    SELECT *, sum(CASE WHEN after_pause THEN 1 ELSE 0 END) OVER (
         PARTITION BY repository, ref ORDER BY requested_at, request_id) AS burst
     FROM paused)
 SELECT repository, ref, min(requested_at) AS started_at, max(requested_at) AS ended_at,
