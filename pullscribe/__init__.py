@@ -3,6 +3,10 @@
 The steps of the core job are importable from here. The subpackages hold the rest.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from pullscribe.operators.outcomes import annotate, request_failures, resolve_subjects, successes
 from pullscribe.operators.requests import (
     DEFAULT_BODY,
@@ -20,6 +24,9 @@ from pullscribe.sources.snapshots import read_checked_snapshot, read_snapshot
 from pullscribe.sources.tables import read_requests
 from pullscribe.streaming.annotation import annotate_stream
 
+# Functions that run in tasks travel with their code, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "DEFAULT_BODY",
     "RepeatedKeyError",

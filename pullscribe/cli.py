@@ -18,7 +18,7 @@ from pullscribe.session import build_session
 from pullscribe.sources.comments import read_comments
 from pullscribe.sources.scratch import scratch_scope
 from pullscribe.sources.snapshots import read_snapshot
-from pullscribe.sources.tables import read_requests, stream_table
+from pullscribe.sources.tables import stream_table
 from pullscribe.sources.upserts import superseded_folders
 from pullscribe.streaming import bursts, changes, intake, lookups, monitors
 from pullscribe.streaming.annotation import annotate_stream, follow_outcomes
@@ -76,7 +76,6 @@ _OPENERS = {
     "outcomes": follow_outcomes,
     "pull_requests": read_snapshot,
     "comments": read_comments,
-    "typical_requests": read_requests,
 }
 _OPTION_TYPES = {int: int, int | None: int, date | None: date.fromisoformat}
 
@@ -127,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     for name, parameter in inspect.signature(job).parameters.items():
         if parameter.annotation is SparkSession:
             arguments[name] = spark
-        elif name in _OPENERS and arguments[name] is not None:
+        elif name in _OPENERS:
             arguments[name] = _OPENERS[name](spark, arguments[name])
     with scratch_scope(spark):
         result = job(**arguments)

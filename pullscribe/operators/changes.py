@@ -12,6 +12,7 @@ from pullscribe import schemas
 from pullscribe.operators.keyed import keep_last
 from pullscribe.operators.ordered import collapse_runs
 from pullscribe.schemas import KEY
+from pullscribe.sources.scratch import materialize
 
 
 def _reject_reason() -> Column:
@@ -66,7 +67,7 @@ def key_history(pull_requests: DataFrame, changes: DataFrame) -> DataFrame:
     exclusive and null while the period lasts. Of simultaneous changes only the last counts.
     """
     effective = keep_last(changed_states(changes), [*KEY, "changed_at"], ["change_id"])
-    states = initial_states(pull_requests).unionByName(effective)
+    states = initial_states(pull_requests).unionByName(materialize(effective, "changes"))
     periods = collapse_runs(states, KEY, ["changed_at"], "subject_id")
     return periods.where(F.col("subject_id").isNotNull()).select(
         *KEY,

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from pullscribe.functions.times import micros_between
 from pullscribe.operators.keyed import keep_first, look_up
-from pullscribe.operators.ordered import number_rows
+from pullscribe.operators.ordered import number_sliced
+from pullscribe.operators.slices import SLICE, Slicing
 from pullscribe.schemas import COMMENTS, KEY
 
 READING_ORDER = ["created_at", "request_id", "body"]
@@ -69,11 +70,15 @@ def lay_out_threads(comments: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """Number each pull request's distinct comments in reading order.
 
     ``gap_us`` is the pause since the previous comment. The address is null for a subject that
-    the snapshot does not know.
+    the snapshot does not know. Bodies are shuffled once: copies meet in their slice, and each
+    address is sent to the slices of its subject.
     """
-    distinct = comments.select(COMMENTS.names).distinct()
-    numbered = number_rows(distinct, ["subject_id"], READING_ORDER)
-    return look_up(numbered, pull_requests.select("subject_id", *KEY), ["subject_id"]).select(
+    comments = comments.select(COMMENTS.names)
+    slicing = Slicing(comments, ["subject_id"], ["created_at", "request_id"])
+    distinct = slicing.deal(comments).distinct()
+    numbered = number_sliced(slicing, distinct, READING_ORDER, labelled=distinct)
+    addresses = slicing.deal_copies(pull_requests.select("subject_id", *KEY))
+    return numbered.join(addresses, ["subject_id", SLICE], "left").select(
         "subject_id",
         F.col("position").alias("thread_position"),
         "request_id",

@@ -1,50 +1,38 @@
-"""Find the keys that would overload a task of a shuffled join."""
+"""Work out, inside the plan, over how many tasks each key of a join must be spread."""
 
-import math
-
-from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullscribe.session import shuffle_partitions
 
-# The sample covers about this much of the input, and never less than this share of it.
-_SAMPLE_BYTES = 4 * 2**20
-_MIN_SAMPLE_SHARE = 0.001
-_MIN_SIGHTINGS = 20
-# Any further key holds under a thousandth of the rows, and is joined without salt.
-_MAX_HOT_KEYS = 1_000
+# Keys are counted in hash cells, so the counts take the same room however many keys there are.
+_CELLS_PER_TASK = 64
 # Salted pieces land on tasks at random, on top of their other rows, so they are kept small.
 _PIECES_PER_TASK = 8
 
 
-def salts_per_hot_key(rows: DataFrame, table: DataFrame, digest: Column) -> dict[int, int]:
-    """Into how many pieces to cut each hot key of ``rows``, by ``digest``, to join ``table``.
+def salts_of(rows: DataFrame, digest: Column) -> Column:
+    """Into how many pieces to cut the key with this ``digest``, given its share of ``rows``.
 
-    This takes one pass over the key columns. It is skipped, and no key counts as hot, for a stream
-    and where Spark's size limit for broadcasts admits the table or everything that ``rows`` reads.
-    A key that the sample misses makes the join slower, never wrong.
+    The answer is 1 unless the key's hash cell holds more than an eighth of a task's fair share.
+    It comes from a subquery that yields one number per cell, so nothing runs until the result is
+    used, and its size follows from the number of shuffle partitions alone. The counts are exact,
+    which makes every use of the column agree, also after a task was lost.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if rows.isStreaming or _estimated_bytes(_plan(table)) <= limit:
-        return {}
-    inputs = _plan(rows).collectLeaves()
-    input_bytes = sum(_estimated_bytes(inputs.apply(index)) for index in range(inputs.size()))
-    if input_bytes <= max(limit, 0):
-        return {}
-
-    share = min(max(_SAMPLE_BYTES / input_bytes, _MIN_SAMPLE_SHARE), 1.0)
-    counts = rows.sample(share, seed=0).rollup(digest.alias("digest")).count()
-    frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS).orderBy(F.desc("count"))
-    sightings = dict(frequent.take(_MAX_HOT_KEYS + 1))
-    total = sightings.pop(None, 0)
-    piece = total / (shuffle_partitions(rows.sparkSession) * _PIECES_PER_TASK)
-    return {key: math.ceil(seen / piece) for key, seen in sightings.items() if seen > piece}
-
-
-def _plan(df: DataFrame) -> JavaObject:
-    return df._jdf.queryExecution().optimizedPlan()
-
-
-def _estimated_bytes(plan: JavaObject) -> int:
-    return int(plan.stats().sizeInBytes())
+    spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
+    cells = tasks * _CELLS_PER_TASK
+    cell = F.pmod(digest, F.lit(cells)).cast("int")
+    every_cell = spark.range(cells, numPartitions=1).select(F.col("id").cast("int"), F.lit(0))
+    loads = (
+        rows.select(cell.alias("cell"), F.lit(1).alias("load"))
+        .union(every_cell)
+        .groupBy("cell")
+        .agg(F.sum("load").alias("load"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("cell", "load"))).alias("cells"),
+            F.greatest(F.sum("load") / (tasks * _PIECES_PER_TASK), F.lit(1.0)).alias("piece"),
+        )
+    )
+    salts = F.transform("cells.load", lambda load: (load / F.col("piece")).cast("int") + 1)
+    return F.coalesce(F.get(loads.select(salts).scalar(), cell), F.lit(1))

@@ -5,9 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullscribe.operators.hot_keys import salts_per_hot_key
+from pullscribe.operators.hot_keys import salts_of
 
-_SALT, _BUCKET = "_salt", "_bucket"
+_SALTS, _SALT, _BUCKET = "_salts", "_salt", "_bucket"
+# The bitmap with which a table is narrowed has at most this many 64-bit words.
+_FILTER_WORDS = 2**20
 
 
 def look_up(
@@ -15,33 +17,51 @@ def look_up(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    typical: DataFrame | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which keys may be hot, to a ``table`` that holds each key once.
 
-    Spark broadcasts the table if its size allows. Otherwise ``rows`` is sampled when this is
-    called: the rows of each hot key are salted over as many tasks as their share needs, and only
-    that key's table row is copied. A stream cannot be sampled, so its hot keys are taken from
-    ``typical``, a table of like rows; others are left for adaptive execution to split.
+    The plan is lazy and the same at every size. The rows of a hot key are salted over as many
+    tasks as their share needs, and only the table rows of its hash cell are copied. Finding those
+    keys reads the key columns of ``rows`` a second time; where that is costly, pass as ``like`` a
+    cheaper table or a repeatable sample whose keys are spread alike.
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A stream cannot be counted and
+    gets no salts, which is why the streaming jobs call this on each micro-batch.
     """
-    digest = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
-    hot = salts_per_hot_key(rows if typical is None else typical, table, digest)
-    bucket = digest
-    if hot:
-        salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-        salts = F.when(digest.isin(list(hot)), salts_of[digest]).otherwise(1)
-        # Unlike a random salt, the partition is the same when a lost task is run again.
-        rows = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        bucket = digest.bitwiseXOR(F.col(_SALT))
-    # Even without salt the bucket is worth joining on: it keeps a nearby aggregation by the same
-    # keys from sharing the join's shuffle, which would forbid splitting its partitions.
-    left, right = (side.withColumn(_BUCKET, bucket).drop(_SALT) for side in (rows, table))
+    digest = _digest(table, keys)
+    salts = F.lit(1) if rows.isStreaming else salts_of(rows if like is None else like, digest)
+    # Unlike a random salt, the partition is the same when a lost task is run again.
+    one_salt = F.spark_partition_id() % F.col(_SALTS)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+    left, right = (
+        side.withColumn(_SALTS, salts)
+        .withColumn(_SALT, salt)
+        .withColumn(_BUCKET, digest.bitwiseXOR(F.col(_SALT)))
+        .drop(_SALTS, _SALT)
+        for side, salt in ((rows, one_salt), (table, every_salt))
+    )
     return left.join(right, [_BUCKET, *keys], how).drop(_BUCKET)
 
 
+def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``rows``, and a few others, without a shuffle.
+
+    The keys of ``rows`` are broadcast as a bitmap of their hashes, whose size is bounded. A join
+    that follows then costs as much as ``rows`` does, and not as much as the table.
+    """
+    digest = _digest(table, keys)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return table.join(F.broadcast(bitmap), is_marked, "left_semi")
+
+
+def _digest(table: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key by ``order``. Rows are reduced before they are shuffled."""
     return _keep(rows, keys, order, F.min_by)

@@ -2,7 +2,8 @@
 
 Windows run inside :mod:`slices <pullscribe.operators.slices>`, and what crosses a cut is repaired
 from one or two summary rows per slice. Keys are expected to be non-null, and ``order`` to tell the
-rows of a group apart.
+rows of a group apart. Rows are shuffled once, but their key and order columns are read several
+times, so pass a table or a materialized result.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,38 +11,30 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pullscribe.operators.slices import SLICE, cut_slices, earlier_slices, in_slice, task_per_slice
-from pullscribe.sources.scratch import materialize
+from pullscribe.operators.slices import SLICE, Slicing, earlier_slices, in_slice, task_per_slice
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _slices_with_carry(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    **carried: tuple[Callable[..., Column], Column],
+def _carry(
+    slicing: Slicing, labelled: DataFrame, **carried: tuple[Callable[..., Column], Column]
 ) -> DataFrame:
-    """Slice the rows and add ``name = aggregate(value)`` over their group's earlier slices.
+    """``name = aggregate(value)`` over the earlier slices of each group that crosses a cut.
 
-    Each aggregate must be applicable to its own results, as ``sum`` and ``max`` are.
+    Each aggregate must be applicable to its own results, as ``sum`` and ``max`` are. One group
+    crosses each cut, so the broadcast holds at most one row per shuffle partition.
     """
-    sliced = materialize(cut_slices(rows, keys, order), "slices")
-    # Only the group that opens a slice can have earlier ones. Both broadcasts therefore hold at
-    # most one row per shuffle partition, however many rows there are.
-    openers = sliced.groupBy(SLICE).agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    keys = slicing.keys
     summaries = (
-        sliced.join(F.broadcast(openers), list(keys), "left_semi")
-        .groupBy(*keys, SLICE)
+        labelled.where(slicing.continues())
+        .groupBy(*keys, (F.col(SLICE) + 1).alias(SLICE))
         .agg(*[aggregate(value).alias(name) for name, (aggregate, value) in carried.items()])
     )
-    earlier = earlier_slices(keys)
-    carry = summaries.withColumns(
-        {name: aggregate(name).over(earlier) for name, (aggregate, _) in carried.items()}
-    ).dropna(how="all", subset=list(carried))
-    return task_per_slice(sliced).join(F.broadcast(carry), [*keys, SLICE], "left")
+    so_far = _so_far(Window.partitionBy(*keys).orderBy(SLICE))
+    totals = {name: aggregate(name).over(so_far) for name, (aggregate, _) in carried.items()}
+    return F.broadcast(summaries.withColumns(totals))
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,12 +42,23 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
 
     ``previous`` is the first ``order`` column of the row before, or null for the first row.
     """
-    sliced = _slices_with_carry(
-        rows, keys, order, _before=(F.sum, F.lit(1)), _latest=(F.max, F.col(order[0]))
-    )
-    window = in_slice(keys, order)
-    return sliced.select(
-        *rows.columns,
+    slicing = Slicing(rows, keys, order)
+    labelled = slicing.label(rows)
+    numbered = number_sliced(slicing, task_per_slice(labelled), order, labelled)
+    return numbered.select(*rows.columns, "position", "previous")
+
+
+def number_sliced(
+    slicing: Slicing, dealt: DataFrame, order: Sequence[str], labelled: DataFrame
+) -> DataFrame:
+    """As :func:`number_rows`, for rows that are ``dealt`` to their slices already.
+
+    ``labelled`` holds the same rows, in whichever form is cheapest to count.
+    """
+    carry = _carry(slicing, labelled, _before=(F.sum, F.lit(1)), _latest=(F.max, F.col(order[0])))
+    window = in_slice(slicing.keys, order)
+    return dealt.join(carry, [*slicing.keys, SLICE], "left").select(
+        *dealt.columns,
         (F.coalesce("_before", F.lit(0)) + F.row_number().over(window)).alias("position"),
         F.coalesce(F.lag(order[0]).over(window), "_latest").alias("previous"),
     )
@@ -74,13 +78,17 @@ def as_of_join(
     probes = left.withColumns({"_side": F.lit(-1 if strict else 1), "_spread": F.xxhash64("*")})
     events = right.select(*keys, on, F.lit(0).alias("_side"), F.struct(*values).alias("match"))
     order = [on, "_side", "match", "_spread"]
-    timed_match = F.when(F.col("match").isNotNull(), F.struct(on, "match"))
     timeline = probes.unionByName(events, allowMissingColumns=True)
-    sliced = _slices_with_carry(timeline, keys, order, _carried=(F.max, timed_match))
+    slicing = Slicing(timeline, keys, order)
+    labelled = slicing.label(timeline)
+    is_event = F.col("_side") == 0
+    carry = _carry(slicing, labelled, _carried=(F.max, F.when(is_event, F.struct(on, "match"))))
     latest = F.last("match", ignorenulls=True).over(_so_far(in_slice(keys, order)))
     return (
-        sliced.withColumn("match", F.coalesce(latest, "_carried.match"))
-        .where(F.col("_side") != 0)
+        task_per_slice(labelled)
+        .join(carry, [*keys, SLICE], "left")
+        .withColumn("match", F.coalesce(latest, "_carried.match"))
+        .where(~is_event)
         .select(*left.columns, "match")
     )
 
@@ -96,7 +104,8 @@ def collapse_runs(
     window = in_slice(keys, order)
     point = F.struct(*order)
     pieces = (
-        task_per_slice(cut_slices(rows.select(*keys, *order, value), keys, order))
+        Slicing(rows, keys, order)
+        .deal(rows.select(*keys, *order, value))
         .withColumn("_starts", (F.row_number().over(window) == 1) | _changes(value, window))
         .withColumn("next", F.lead(point).over(window))
         .withColumn("_piece", F.count_if("_starts").over(_so_far(window)))
@@ -147,7 +156,8 @@ def running_peak(
 
     offset = F.coalesce(F.sum("_net").over(earlier_slices(keys)), F.lit(0))
     return (
-        task_per_slice(cut_slices(steps.select(*keys, on, step, *totals), keys, [on]))
+        Slicing(steps, keys, [on])
+        .deal(steps.select(*keys, on, step, *totals))
         .withColumn("_level", F.sum(step).over(_so_far(in_slice(keys, [on]))))
         .groupBy(*keys, SLICE)
         .agg(F.sum(step).alias("_net"), *summary(on))

@@ -9,21 +9,25 @@ from pullscribe.operators.requests import DEFAULT_BODY, ERROR_MESSAGES, address_
 from pullscribe.schemas import KEY
 from pullscribe.sources.scratch import materialize
 
+# Hot keys show in one request of this many, so the others are not parsed a second time.
+_REQUESTS_PER_SAMPLE = 32
+
 
 def _not_found() -> Column:
     return F.when(F.col("subject_id").isNull(), "not_found")
 
 
-def resolve_subjects(
-    addressed: DataFrame, pull_requests: DataFrame, typical_requests: DataFrame | None = None
-) -> DataFrame:
+def _look_up_keys(addressed: DataFrame, table: DataFrame) -> DataFrame:
+    sample = addressed.where(F.xxhash64("request_id") % _REQUESTS_PER_SAMPLE == 0)
+    return look_up(addressed, table, KEY, like=sample)
+
+
+def resolve_subjects(addressed: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """Add the ``subject_id`` of each request's exact key, and mark valid misses ``not_found``.
 
     The snapshot must hold each key once, or requests are multiplied. The jobs check that first.
-    For a stream, a table of ``typical_requests`` tells which keys are hot.
     """
-    typical = None if typical_requests is None else address_requests(typical_requests)
-    found = look_up(addressed, pull_requests.select(*KEY, "subject_id"), KEY, typical=typical)
+    found = _look_up_keys(addressed, pull_requests.select(*KEY, "subject_id"))
     return found.withColumn("error_code", F.coalesce("error_code", _not_found()))
 
 
@@ -55,7 +59,7 @@ def resolve_as_of_request(
     first_changes = key_states.groupBy(*KEY).agg(F.min("changed_at").alias("first_change"))
     known = pull_requests.select(*KEY, "subject_id").join(first_changes, KEY, "full")
     changed = F.coalesce(F.col("requested_at") >= F.col("first_change"), F.lit(False))
-    found = materialize(look_up(addressed, known, KEY).withColumn("changed", changed), "found")
+    found = materialize(_look_up_keys(addressed, known).withColumn("changed", changed), "found")
     timeline = key_states.select(
         *KEY, F.col("changed_at").alias("requested_at"), "change_id", "subject_id"
     )
@@ -74,17 +78,13 @@ def to_outcomes(resolved: DataFrame, default: str = DEFAULT_BODY) -> DataFrame:
 
 
 def annotate(
-    requests: DataFrame,
-    pull_requests: DataFrame,
-    default: str = DEFAULT_BODY,
-    typical_requests: DataFrame | None = None,
+    requests: DataFrame, pull_requests: DataFrame, default: str = DEFAULT_BODY
 ) -> DataFrame:
     """Exactly one outcome per request of a table or stream; a null ``error_code`` is a success.
 
-    Nothing is stored, and the request's other columns are kept.
+    This is one lazy plan: nothing runs or is stored. The request's other columns are kept.
     """
-    resolved = resolve_subjects(address_requests(requests), pull_requests, typical_requests)
-    return to_outcomes(resolved, default)
+    return to_outcomes(resolve_requests(requests, pull_requests), default)
 
 
 def successes(outcomes: DataFrame) -> DataFrame:

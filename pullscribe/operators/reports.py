@@ -119,10 +119,11 @@ def explain_misses(requests: DataFrame, pull_requests: DataFrame) -> DataFrame:
 
 def find_failure_streaks(resolved: DataFrame, min_failures: int = 3) -> DataFrame:
     """Unbroken runs of failed requests per raw repository text, and the success that ends each."""
-    attempts = resolved.where(F.col("repository") != "").withColumn(
-        "failed", F.col("error_code").isNotNull()
+    order = ["requested_at", "request_id"]
+    attempts = resolved.where(F.col("repository") != "").select(
+        "repository", *order, F.col("error_code").isNotNull().alias("failed")
     )
-    runs = collapse_runs(attempts, ["repository"], ["requested_at", "request_id"], "failed")
+    runs = collapse_runs(materialize(attempts, "attempts"), ["repository"], order, "failed")
     return runs.where(F.col("failed") & (F.col("length") >= min_failures)).select(
         "repository",
         F.col("first.request_id").alias("first_request_id"),

@@ -3,30 +3,78 @@
 A window partitioned by key sends each group to one task, and one pull request may hold a third
 of all rows. *Slices* are instead equally large ranges of (key, order), one per shuffle partition.
 Because the cuts follow the data, neither a hot key nor a burst in time makes a slice large.
+
+A row's slice is known before it is shuffled, so one shuffle serves all windows over the slices.
+The cuts come from a sample by hash and are the same in every evaluation.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pullscribe.session import shuffle_partitions
 
 SLICE = "_slice"
 
+_CUTS, _FIRST = "_cuts", "_first_slice"
+_SAMPLES_PER_SLICE = 50
+
+
+class Slicing:
+    """The cuts through the (key, order) values of ``rows``, as a lazy subquery."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys = list(keys)
+        self._point = F.struct(*keys, *order)
+        self._slices = shuffle_partitions(rows.sparkSession)
+        stride = rows.agg(F.floor(F.count("*") / (self._slices * _SAMPLES_PER_SLICE)) + 1).scalar()
+        sample = rows.where(F.xxhash64(self._point) % stride == 0).agg(
+            F.sort_array(F.collect_set(self._point)).alias("points")
+        )
+        starts = F.transform(
+            F.sequence(F.lit(0), F.lit(self._slices - 1)),
+            lambda number: F.get("points", (number / self._slices * F.size("points")).cast("int")),
+        )
+        # Cut n is the first point of slice n. Slice 0 also takes all that precedes its cut.
+        self._cuts = sample.select(F.array_distinct(starts)).scalar()
+
+    def label(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's slice, which rises with (key, order)."""
+        return self._search(rows, SLICE, lambda cut: cut <= self._point)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Label the rows and give each slice its own task."""
+        return task_per_slice(self.label(rows))
+
+    def deal_copies(self, table: DataFrame) -> DataFrame:
+        """Send each row of a table by key to every slice that may hold that key."""
+        key = F.struct(*self.keys)
+        first = self._search(table, _FIRST, lambda cut: self._key_of(cut) < key)
+        last = self._search(first, SLICE, lambda cut: self._key_of(cut) <= key)
+        copies = last.withColumn(SLICE, F.explode(F.sequence(_FIRST, SLICE)))
+        return task_per_slice(copies.drop(_FIRST))
+
+    def continues(self) -> Column:
+        """Whether a labelled row's group goes on in the next slice."""
+        return self._key_of(F.get(self._cuts, F.col(SLICE) + 1)) == F.struct(*self.keys)
 
-def cut_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add the number of each row's slice, which rises with (key, order).
+    def _key_of(self, cut: Column) -> Column:
+        return F.when(cut.isNotNull(), F.struct(*[cut[key].alias(key) for key in self.keys]))
 
-    The cuts come from a sample and differ between evaluations. Materialize the result before
-    reading it twice.
-    """
-    return rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
+    def _search(self, rows: DataFrame, name: str, passed: Callable[[Column], Column]) -> DataFrame:
+        """Add the number of the last cut that a row has ``passed``, by unrolled binary search."""
+        rows = rows.withColumns({_CUTS: self._cuts, name: F.lit(0)})
+        for bit in reversed(range((self._slices - 1).bit_length())):
+            probe = F.col(name) + 2**bit
+            further = F.when(passed(F.get(_CUTS, probe)), probe).otherwise(F.col(name))
+            rows = rows.withColumn(name, further)
+        return rows.drop(_CUTS)
 
 
-def task_per_slice(sliced: DataFrame) -> DataFrame:
+def task_per_slice(labelled: DataFrame) -> DataFrame:
     """Give each slice its own task. Hashing them, as a window would, doubles some up."""
-    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), SLICE)
+    return labelled.repartitionById(shuffle_partitions(labelled.sparkSession), SLICE)
 
 
 def in_slice(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -1,55 +1,45 @@
 """Let at most one comment per interval through to each pull request.
 
-Each decision depends on the one before, so no window expresses it: requests are scanned in order.
-A subject of ordinary size is one scan. A larger one is cut into slices that are scanned side by
-side, each starting from the last request accepted before it.
+Each decision depends on the one before, so no window expresses it. All requests are cut into
+slices that are scanned side by side. A subject that crosses a cut starts its next slice from the
+last request accepted before it, which is found without scanning the slices in turn.
 """
 
-from collections.abc import Iterator
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pullscribe.functions.times import MICROSECOND, epoch_micros
 from pullscribe.operators.chains import visit_chains
-from pullscribe.operators.keyed import keep_first, look_up
+from pullscribe.operators.keyed import keep_first
 from pullscribe.operators.ordered import as_of_join
-from pullscribe.operators.slices import SLICE, cut_slices, earlier_slices, task_per_slice
+from pullscribe.operators.slices import SLICE, Slicing, task_per_slice
 from pullscribe.schemas import BIGINT, schema_of
 from pullscribe.sources.scratch import materialize
 
-# A subject with more requests than this is not scanned by one task.
-SCAN_LIMIT = 250_000
-
 _SUBJECT = ["subject_id"]
 _ORDER = ["at", "request_id"]
 
 
-def throttle(
-    comments: DataFrame, interval: timedelta = timedelta(minutes=10), scan_limit: int = SCAN_LIMIT
-) -> DataFrame:
+def throttle(comments: DataFrame, interval: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Accept a comment only if ``interval`` has passed since its subject's last accepted one.
 
     Held comments do not extend the wait, and name the accepted request in ``held_by``. Request
-    ids must be unique. ``scan_limit`` affects only how the work is spread.
+    ids must be unique.
     """
     if interval <= timedelta(0):
         raise ValueError("the interval must be positive")
     wait = interval // MICROSECOND
     at = epoch_micros(F.col("created_at")).alias("at")
     timed = materialize(comments.select("subject_id", at, "request_id"), "throttle")
-    crowded = timed.groupBy(_SUBJECT).count().where(F.col("count") > scan_limit)
-    if crowded.isEmpty():
-        led = _scan_subjects(timed, wait)
-    else:
-        crowded = materialize(crowded, "throttle")
-        ordinary = _scan_subjects(look_up(timed, crowded, _SUBJECT, "left_anti"), wait)
-        hot = _scan_slices(look_up(timed, crowded, _SUBJECT, "left_semi"), wait)
-        led = ordinary.unionByName(hot.select(ordinary.columns))
-    return led.select(
+    slicing = Slicing(timed, _SUBJECT, _ORDER)
+    labelled = slicing.label(timed)
+    seeds = _seeds(labelled.where(slicing.continues()), wait).withColumn("is_seed", F.lit(True))
+    led = _scan(labelled.unionByName(seeds, allowMissingColumns=True), wait)
+    return led.where(F.col("is_seed").isNull()).select(
         "request_id",
         "subject_id",
         (F.col("leader") == F.col("request_id")).alias("accepted"),
@@ -57,48 +47,45 @@ def throttle(
     )
 
 
-def _scan(grouped: DataFrame, group: list[str], wait: int) -> DataFrame:
-    """Add each request's ``leader``: the last accepted one of its group, which may be itself."""
+def _in_order(rows: pa.Table) -> pa.Table:
+    return rows.sort_by([(name, "ascending") for name in (*_SUBJECT, *_ORDER)])
 
-    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, leader, open_at = None, None, None
-        for batch in batches:
-            columns = batch.select([*group, *_ORDER]).columns
-            *keys, times, ids = (values.to_numpy(False).tolist() for values in columns)
-            leaders = []
-            for key, at, request_id in zip(zip(*keys), times, ids):
-                if key != current or at >= open_at:
-                    current, leader, open_at = key, request_id, at + wait
-                leaders.append(leader)
-            yield batch.append_column("leader", pa.array(leaders, pa.int64()))
 
-    in_order = grouped.sortWithinPartitions(*group, *_ORDER)
-    return in_order.mapInArrow(lead, schema_of(grouped.schema, leader=BIGINT))
+def _scan(labelled: DataFrame, wait: int) -> DataFrame:
+    """Add each request's ``leader``: the last accepted one of its subject, which may be itself."""
 
+    def lead(rows: pa.Table) -> pa.Table:
+        rows = _in_order(rows)
+        subjects = rows["subject_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        # On a clock that puts a full wait between subjects, all accepted requests form one chain.
+        gaps = np.where(np.diff(subjects), wait, np.minimum(np.diff(rows["at"].to_numpy()), wait))
+        clock = np.concatenate([[0], np.cumsum(gaps)])
+        jump = np.append(np.searchsorted(clock, clock + wait), len(rows))
+        accepted = np.array([0])
+        while accepted[-1] < len(rows):
+            accepted, jump = np.append(accepted, jump[accepted]), jump[jump]
+        leaders = np.repeat(accepted[:-1], np.diff(accepted))
+        return rows.append_column("leader", rows["request_id"].take(leaders))
 
-def _scan_subjects(timed: DataFrame, wait: int) -> DataFrame:
-    return _scan(timed.repartition(*_SUBJECT), _SUBJECT, wait)
+    slices = task_per_slice(labelled).groupBy(SLICE)
+    return slices.applyInArrow(lead, schema_of(labelled.schema, leader=BIGINT))
 
 
-def _scan_slices(timed: DataFrame, wait: int) -> DataFrame:
+def _seeds(crossing: DataFrame, wait: int) -> DataFrame:
+    """For each slice that continues a subject, a copy of the last request accepted before it."""
     group = [*_SUBJECT, SLICE]
-    sliced = materialize(cut_slices(timed, _SUBJECT, _ORDER), "throttle")
-    exits = materialize(_possible_exits(sliced, wait), "throttle")
-    # A copy of the last request accepted before a slice starts that slice's scan.
-    latest = F.max(F.struct(*_ORDER)).over(earlier_slices(_SUBJECT))
-    seeds = (
+    exits = materialize(_possible_exits(crossing, wait), "throttle")
+    latest = F.max(F.struct(*_ORDER)).over(Window.partitionBy(*_SUBJECT).orderBy(SLICE))
+    return (
         exits.select(group)
         .distinct()
         .join(_actual_exits(exits, wait), group, "left")
         .withColumn("seed", latest)
-        .select(*group, "seed.*", F.lit(True).alias("is_seed"))
-        .dropna()
+        .select(*_SUBJECT, (F.col(SLICE) + 1).alias(SLICE), "seed.*")
     )
-    seeded = task_per_slice(sliced.unionByName(seeds, allowMissingColumns=True))
-    return _scan(seeded, group, wait).where(F.col("is_seed").isNull())
 
 
-def _possible_exits(sliced: DataFrame, wait: int) -> DataFrame:
+def _possible_exits(crossing: DataFrame, wait: int) -> DataFrame:
     """The requests that can be the last accepted in their slice, whatever came before it.
 
     A slice's first accepted request is one of those in its first ``wait``, or the next, and decides
@@ -106,7 +93,7 @@ def _possible_exits(sliced: DataFrame, wait: int) -> DataFrame:
     """
 
     def exits_of(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in _ORDER])
+        rows = _in_order(rows)
         times, first_rows = np.unique(rows["at"].to_numpy(), return_index=True)
         following = np.searchsorted(times, times + wait)
         last = np.where(following < len(times), following, np.arange(len(times)))
@@ -116,8 +103,8 @@ def _possible_exits(sliced: DataFrame, wait: int) -> DataFrame:
         entries = np.flatnonzero(np.diff(reached, append=-1))
         return rows.take(first_rows[reached[entries]]).append_column("entered_by", [times[entries]])
 
-    slices = task_per_slice(sliced).groupBy(*_SUBJECT, SLICE)
-    return slices.applyInArrow(exits_of, schema_of(sliced.schema, entered_by=BIGINT))
+    slices = task_per_slice(crossing).groupBy(SLICE)
+    return slices.applyInArrow(exits_of, schema_of(crossing.schema, entered_by=BIGINT))
 
 
 def _actual_exits(exits: DataFrame, wait: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pullscribe.operators.ordered import running_peak
 from pullscribe.operators.requests import names_target
+from pullscribe.sources.scratch import materialize
 
 _BASELINE_DAYS = 7
 
@@ -27,9 +28,8 @@ def call_peaks(resolved: DataFrame, period: timedelta = timedelta(hours=1)) -> D
         .groupBy("owner", "at")
         .agg(F.sum("step").alias("step"), F.sum(F.greatest("step", F.lit(0))).alias("total_calls"))
     )
-    return running_peak(steps, ["owner"], "at", "step", totals=["total_calls"]).select(
-        "owner", "total_calls", F.col("peak").alias("peak_calls"), "peak_at"
-    )
+    peaks = running_peak(materialize(steps, "steps"), ["owner"], "at", "step", ["total_calls"])
+    return peaks.select("owner", "total_calls", F.col("peak").alias("peak_calls"), "peak_at")
 
 
 def volume_spikes(requests: DataFrame, min_requests: int = 20, factor: int = 5) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pullscribe.operators.outcomes import annotate
 from pullscribe.schemas import OUTCOMES, RESOLVED
 from pullscribe.sources.replay import replay
 from pullscribe.sources.scratch import scratch_folder
@@ -25,25 +24,24 @@ def _arriving(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFra
     return replay(load_table(spark, data_dir, name), _ARRIVAL[name])
 
 
-def _arriving_outcomes(spark: SparkSession, data_dir: str) -> Iterator[DataFrame]:
-    pull_requests = read_checked_snapshot(spark, table_path(data_dir, "pull_requests"))
-    history = load_table(spark, data_dir, "comment_requests")
-    for requests in _arriving(spark, data_dir, "comment_requests"):
-        yield annotate(requests, pull_requests, typical_requests=history)
-
-
-def _annotating(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def _annotating(spark: SparkSession, data_dir: str, with_texts: bool = True) -> Iterator[str]:
     """Drain the annotation stream after each instalment, and yield where its outcomes are."""
     out = scratch_folder(spark, "annotate-stream")
     pull_requests = load_table(spark, data_dir, "pull_requests")
-    history = load_table(spark, data_dir, "comment_requests")
     for requests in _arriving(spark, data_dir, "comment_requests"):
+        if not with_texts:
+            requests = requests.withColumn("body", F.lit(None).cast("string"))
         annotation.annotate_stream(
-            requests, pull_requests, f"{out}/outcomes", f"{out}/progress", typical_requests=history
+            requests, pull_requests, f"{out}/outcomes", f"{out}/progress"
         ).awaitTermination()
         yield f"{out}/outcomes"
 
 
+def _arriving_outcomes(spark: SparkSession, data_dir: str, with_texts: bool) -> Iterator[DataFrame]:
+    for stored in _annotating(spark, data_dir, with_texts):
+        yield annotation.follow_outcomes(spark, stored)
+
+
 def annotate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes stored by the whole job over a stream of requests."""
     *_, stored = _annotating(spark, data_dir)
@@ -104,8 +102,7 @@ def stream_request_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of posted, failed and late requests, kept behind the annotation stream."""
     out = scratch_folder(spark, "hourly")
-    for stored in _annotating(spark, data_dir):
-        outcomes = annotation.follow_outcomes(spark, stored)
+    for outcomes in _arriving_outcomes(spark, data_dir, with_texts=False):
         monitors.count_hourly(outcomes, out, partitions=2).awaitTermination()
     return monitors.hourly_counts_table(spark, out).read()
 
@@ -113,7 +110,7 @@ def stream_hourly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours in which most of a repository's streaming requests failed."""
     out = scratch_folder(spark, "alerts")
-    for outcomes in _arriving_outcomes(spark, data_dir):
+    for outcomes in _arriving_outcomes(spark, data_dir, with_texts=False):
         monitors.raise_alerts(outcomes, out).awaitTermination()
     return monitors.read_alerts(spark, out)
 
@@ -122,6 +119,6 @@ def stream_latest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull request's newest comment and comment count after the requests streamed in."""
     out = scratch_folder(spark, "latest-comments")
     comments = load_table(spark, data_dir, "stored_comments")
-    for outcomes in _arriving_outcomes(spark, data_dir):
+    for outcomes in _arriving_outcomes(spark, data_dir, with_texts=True):
         monitors.track_latest_comments(outcomes, comments, out).awaitTermination()
     return monitors.latest_comments_table(spark, out).read()

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Sorted names of a folder's entries that match a glob; none if the folder is absent."""
     file_system, location = locate(spark, f"{folder}/{pattern}")

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pullscribe.session import session_settings
 from pullscribe.sources.folders import locate
@@ -18,6 +19,9 @@ _CACHE_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
+# Once a result is stored nothing reads its shuffles again, so Spark may free that disk at once.
+_MATERIALIZE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -64,9 +68,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     Unlike an RDD checkpoint, Parquet lets later steps prune columns and gives the planner
     true sizes.
     """
+    return store(df, scratch_folder(df.sparkSession, label))
+
+
+def materialize_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, with the number of rows, which is counted while writing."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")), label)
+    return stored, written.get["rows"]
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new Parquet folder and read it back."""
     spark = df.sparkSession
-    path = scratch_folder(spark, label)
-    df.write.parquet(path)
+    with session_settings(spark, _MATERIALIZE_SETTINGS):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pullscribe.operators.keyed import narrow
 from pullscribe.operators.outcomes import annotate
-from pullscribe.operators.requests import DEFAULT_BODY
+from pullscribe.operators.requests import DEFAULT_BODY, address_requests
 from pullscribe.operators.snapshots import require_unique_keys
-from pullscribe.schemas import STORED_OUTCOMES
+from pullscribe.schemas import KEY, STORED_OUTCOMES
+from pullscribe.sources.folders import exists, make_folder, publish
 from pullscribe.sources.tables import read_table, stream_table
 from pullscribe.streaming.batches import triggered
 
@@ -18,17 +20,26 @@ def annotate_stream(
     checkpoint: str,
     default: str = DEFAULT_BODY,
     interval: str | None = None,
-    typical_requests: DataFrame | None = None,
 ) -> StreamingQuery:
     """Append one outcome per arriving request to a Parquet table, exactly once.
 
     Comments and failures are the ``successes`` and ``request_failures`` of that one table, so they
-    cannot disagree. The table belongs to the stream: readers miss files that batch jobs add to it.
-    The keys that are hot in ``typical_requests``, such as yesterday's, are salted in the lookup.
+    cannot disagree. Each micro-batch is published whole, as a folder named by its number, so the
+    table belongs to this stream and its checkpoint. A micro-batch finds its own hot keys and
+    shuffles only the part of the snapshot that it may need.
     """
     require_unique_keys(pull_requests)
-    outcomes = annotate(requests, pull_requests, default, typical_requests)
-    return triggered(outcomes.writeStream.format("parquet"), checkpoint, interval).start(path)
+    spark = requests.sparkSession
+    make_folder(spark, path)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        folder = f"{path}/batch={batch_id}"
+        if not exists(spark, folder):
+            needed = narrow(pull_requests, address_requests(batch), KEY)
+            with publish(spark, folder) as staging:
+                annotate(batch, needed, default).write.parquet(staging)
+
+    return triggered(requests.writeStream.foreachBatch(handle), checkpoint, interval).start()
 
 
 def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
@@ -38,4 +49,4 @@ def read_outcomes(spark: SparkSession, path: str) -> DataFrame:
 
 def follow_outcomes(spark: SparkSession, path: str) -> DataFrame:
     """Those outcomes as a stream, so that any number of monitors share one lookup."""
-    return stream_table(spark, path, STORED_OUTCOMES)
+    return stream_table(spark, f"{path}/batch=*", STORED_OUTCOMES).select(STORED_OUTCOMES.names)

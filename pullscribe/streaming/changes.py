@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pullscribe.operators.changes import changed_states
-from pullscribe.operators.keyed import keep_last, look_up
+from pullscribe.operators.keyed import keep_last, look_up, narrow
 from pullscribe.operators.outcomes import resolve_as_of_request
 from pullscribe.operators.requests import address_requests
 from pullscribe.operators.snapshots import require_unique_keys
 from pullscribe.schemas import BIGINT, DATE, KEY, KEY_STATES, RESOLVED, TIME, schema_of
-from pullscribe.sources.scratch import cached, scratch_scope
+from pullscribe.sources.scratch import cached, materialize, scratch_scope
 from pullscribe.sources.snapshots import existing_snapshot_table, quarantine_changes
 from pullscribe.sources.upserts import UpsertTable
 from pullscribe.streaming.batches import for_each_batch
@@ -55,7 +55,8 @@ def resolve_with_changes(
 
     A request is resolved at once from the snapshot and the changes seen so far. A change that
     comes after requests it precedes has those, and only those, resolved again, so it does not
-    matter which stream runs ahead.
+    matter which stream runs ahead. Snapshot, changes and stored outcomes are narrowed to the keys
+    of the micro-batch as they are read, so only what the batch touches is shuffled.
     """
     require_unique_keys(pull_requests)
     spark = requests.sparkSession
@@ -69,12 +70,8 @@ def resolve_with_changes(
             seen_states.upsert(states, batch_id)
             new = batch.where(F.col("change_id").isNull()).select(addressed.columns)
             with cached(new.unionByName(_overtaken(outcomes, states).select(new.columns))) as due:
-                keys = due.select(KEY).distinct()
-                resolved = resolve_as_of_request(
-                    due,
-                    pull_requests.join(keys, KEY, "left_semi"),
-                    look_up(seen_states.uncombined(), keys, KEY, "left_semi"),
-                )
+                history = materialize(narrow(seen_states.uncombined(), due, KEY), "history")
+                resolved = resolve_as_of_request(due, narrow(pull_requests, due, KEY), history)
                 stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
                 outcomes.upsert(resolved.withColumns(stamps), batch_id, unique=True)
 
@@ -87,5 +84,6 @@ def _overtaken(outcomes: UpsertTable, states: DataFrame) -> DataFrame:
     first_day = states.agg(F.to_date(F.min("changed_at"))).first()[0]
     recent = outcomes.uncombined().where(F.col("request_day") >= F.lit(first_day))
     first_changes = states.groupBy(*KEY).agg(F.min("changed_at").alias("changed_at"))
-    affected = look_up(recent, first_changes, KEY, "inner").where("requested_at >= changed_at")
+    touched = look_up(narrow(recent, states, KEY), first_changes, KEY, "inner", like=recent)
+    affected = touched.where("requested_at >= changed_at")
     return outcomes.combine(affected).withColumn("error_code", F.lit(None).cast("string"))

@@ -1,7 +1,7 @@
 """Live tables over a stream of outcomes: hourly counts, failure alerts and newest comments.
 
-Pass ``follow_outcomes(...)`` to subscribe to a running annotation stream, or ``annotate(...)`` of
-a request stream to run a monitor on its own.
+Pass ``follow_outcomes(...)`` to subscribe to an annotation stream, which has done the lookup and
+split its hot keys.
 """
 
 from datetime import timedelta

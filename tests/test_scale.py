@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pullscribe import annotate, annotate_stream
 from pullscribe.operators.changes import apply_changes
 from pullscribe.operators.comments import lay_out_threads
-from pullscribe.operators.keyed import look_up
+from pullscribe.operators.keyed import look_up, narrow
 from pullscribe.operators.outcomes import resolve_requests
 from pullscribe.operators.reports import find_failure_streaks
 from pullscribe.plans.catalog import NAMED_QUERIES
-from pullscribe.schemas import CHANGES
+from pullscribe.schemas import CHANGES, KEY
 from pullscribe.session import session_settings
 from pullscribe.sources.tables import stream_table
 from tests.support import START, change, frame, rows_of
@@ -88,27 +88,34 @@ def test_salting_changes_no_result(cluster, how):
     assert salted.toArrow().sort_by("id").equals(plain.toArrow().sort_by("id"))
 
 
-@pytest.mark.parametrize("salted", [False, True], ids=["adaptively", "by typical requests"])
-def test_the_annotation_stream_splits_a_hot_key(cluster, out, requests, pull_requests, salted):
+def test_building_the_core_job_starts_no_spark_job(cluster, requests, pull_requests):
+    jobs = cluster.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs())
+    annotate(requests, pull_requests)
+    assert set(jobs()) <= before
+
+
+def test_narrowing_keeps_the_needed_keys_and_few_others(cluster, pull_requests):
+    wanted = pull_requests.where("pull_number % 100 = 0")
+    kept = set(rows_of(narrow(pull_requests, wanted, KEY)))
+    assert set(rows_of(wanted)) <= kept and len(kept) < 55
+
+
+def test_the_annotation_stream_splits_a_hot_key(cluster, out, requests, pull_requests):
     requests.write.parquet(f"{out}/inbox")
     settings = {
         "spark.sql.files.maxPartitionBytes": "1m",
-        "spark.sql.adaptive.skewJoin.enabled": str(not salted),
+        "spark.sql.adaptive.skewJoin.enabled": "false",
     }
     with session_settings(cluster, settings):
-        annotate_stream(
-            stream_table(cluster, f"{out}/inbox", requests.schema),
-            pull_requests,
-            f"{out}/table",
-            f"{out}/progress",
-            typical_requests=requests if salted else None,
-        ).awaitTermination()
+        inbox = stream_table(cluster, f"{out}/inbox", requests.schema)
+        annotate_stream(inbox, pull_requests, f"{out}/table", f"{out}/progress").awaitTermination()
     per_file = cluster.read.parquet(f"{out}/table").groupBy("_metadata.file_name").count()
     assert per_file.agg(F.sum("count"), F.max("count") < 0.1 * ROWS).first() == (ROWS, True)
 
 
 def test_a_long_thread_is_numbered_by_many_tasks(requests, pull_requests):
-    threads = lay_out_threads(annotate(requests, pull_requests), F.broadcast(pull_requests))
+    threads = lay_out_threads(annotate(requests, pull_requests), pull_requests)
     assert largest_task_share(threads, "thread_position") < 0.1
     hot_ids = [n for n in range(ROWS) if n % 3 == 0 or n % 5000 == 0]
     hot_thread = rows_of(threads.where("subject_id = 'S1'"), "thread_position", "request_id")
@@ -153,9 +160,33 @@ def test_reports_read_no_texts_and_form_no_cross_products(spark, data_root, caps
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan)
 
 
+def shuffles_of(df, column: str, capsys) -> int:
+    """How many shuffles of the plan, its subqueries included, carry a column."""
+    exchanges = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(df, capsys), re.MULTILINE)
+    return sum(f"{column}#" in exchange for exchange in exchanges)
+
+
 def test_the_core_job_shuffles_each_input_once(cluster, data_root, capsys):
-    plan = plan_of(NAMED_QUERIES["annotate"](cluster, str(data_root / "sf0.001")), capsys)
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == 2
+    outcomes = NAMED_QUERIES["annotate"](cluster, str(data_root / "sf0.001"))
+    assert [shuffles_of(outcomes, name, capsys) for name in ("body", "subject_id")] == [1, 1]
+
+
+def test_threads_shuffle_all_bodies_once_and_those_at_a_cut_twice(cluster, data_root, capsys):
+    threads = NAMED_QUERIES["comment_threads"](cluster, str(data_root / "sf0.001"))
+    assert [shuffles_of(threads, name, capsys) for name in ("body", "owner")] == [2, 1]
+
+
+@pytest.mark.parametrize(
+    ("name", "column"),
+    [
+        ("failure_streaks", "request_id"),
+        ("pull_request_history", "changed_at"),
+        ("api_call_peaks", "step"),
+    ],
+)
+def test_ordered_work_shuffles_its_rows_once(cluster, data_root, capsys, name, column):
+    result = NAMED_QUERIES[name](cluster, str(data_root / "sf0.001"))
+    assert shuffles_of(result, column, capsys) == 1
 
 
 def test_each_response_is_parsed_once(spark, data_root, capsys):
