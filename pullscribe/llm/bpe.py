@@ -28,6 +28,8 @@ from pullscribe.llm.merges import MergeTable
 # Packed ids are little-endian unsigned 32-bit integers, one after the other.
 PACKED_ID = np.dtype("<u4")
 
+# The larger a portion, the fewer of its words are distinct and need merging.
+_PORTION_BYTES = 8 * 2**20
 # The word pattern that a byte-level vocabulary implies unless it names its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Latin, Cyrillic, punctuation, kana and Han characters that NFC leaves alone and on whose case and
@@ -209,7 +211,7 @@ def encode_documents(documents: DataFrame, codec: Codec, packed: bool = False) -
     """
 
     def encode(batches: Batches) -> Batches:
-        for batch in arrays.portions(batches):
+        for batch in arrays.portions(batches, limit=_PORTION_BYTES):
             ids = codec.encode(batch["text"])
             if packed:
                 values = ids.values.to_numpy().astype(PACKED_ID)

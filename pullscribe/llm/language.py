@@ -43,7 +43,7 @@ def character_classes() -> np.ndarray:
     return np.fromiter((classes.get(category, _OTHER) for category in categories), np.uint8)
 
 
-def _spectra(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spectra_of(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which hashed n-grams are present in each lower-cased text, and whether it has a letter.
 
     Every run of other characters than letters and marks counts as one space.
@@ -98,7 +98,7 @@ class LandmarkKernel:
         for portion in arrays.portions(batches, limit=_PORTION_BYTES):
             for start in range(0, len(portion), _TEXTS_PER_PRODUCT):
                 batch = portion.slice(start, _TEXTS_PER_PRODUCT)
-                spectra, has_letter = _spectra(batch["text"].to_pylist(), self.classes)
+                spectra, has_letter = spectra_of(batch["text"].to_pylist(), self.classes)
                 yield batch, self.against(spectra), has_letter
 
 
@@ -125,7 +125,7 @@ def _sample(labelled: DataFrame, limit: int) -> tuple[DataFrame, list[str]]:
 def _landmark_spectra(landmarks: DataFrame, classes: np.ndarray) -> np.ndarray:
     def pack(batches: Batches) -> Batches:
         for batch in arrays.portions(batches, limit=_PORTION_BYTES):
-            spectra = np.packbits(_spectra(batch["text"].to_pylist(), classes)[0], axis=1)
+            spectra = np.packbits(spectra_of(batch["text"].to_pylist(), classes)[0], axis=1)
             yield pa.record_batch({"spectrum": [spectrum.tobytes() for spectrum in spectra]})
 
     rows = landmarks.select("text").mapInArrow(pack, "spectrum binary").collect()
