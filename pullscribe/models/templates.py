@@ -49,6 +49,7 @@ def _open_slots(lines: DataFrame, min_variants: int) -> DataFrame:
     token_hashes = F.transform("tokens", lambda token, position: F.xxhash64(position, token))
     line_hash = F.aggregate(token_hashes, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseXOR(b))
     hashed = lines.withColumn("tokens", tokens).withColumn("line_hash", line_hash)
+    hashed = materialize(hashed, "tokens")
     opened = F.transform(
         "tokens", lambda token, at: F.when(F.array_contains("slots", at), SLOT).otherwise(token)
     )

@@ -9,6 +9,12 @@ from pullscribe.session import shuffle_partitions
 _CELLS_PER_TASK = 64
 # Salted pieces land on tasks at random, on top of their other rows, so they are kept small.
 _PIECES_PER_TASK = 8
+_NARROWER = 16
+
+
+def in_few_tasks(summary: DataFrame) -> DataFrame:
+    """Finish an aggregation whose rows are a few bytes each in a fraction of the usual tasks."""
+    return summary.coalesce(shuffle_partitions(summary.sparkSession) // _NARROWER + 1)
 
 
 def salts_of(rows: DataFrame, digest: Column) -> Column:
@@ -29,6 +35,7 @@ def salts_of(rows: DataFrame, digest: Column) -> Column:
         .union(every_cell)
         .groupBy("cell")
         .agg(F.sum("load").alias("load"))
+        .transform(in_few_tasks)
         .agg(
             F.sort_array(F.collect_list(F.struct("cell", "load"))).alias("cells"),
             F.greatest(F.sum("load") / (tasks * _PIECES_PER_TASK), F.lit(1.0)).alias("piece"),

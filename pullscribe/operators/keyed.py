@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pullscribe.operators.hot_keys import salts_of
+from pullscribe.operators.hot_keys import in_few_tasks, salts_of
 
 _SALTS, _SALT, _BUCKET = "_salts", "_salt", "_bucket"
 # The bitmap with which a table is narrowed has at most this many 64-bit words.
@@ -55,7 +55,7 @@ def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
     bitmap = rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
     is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return table.join(F.broadcast(bitmap), is_marked, "left_semi")
+    return table.join(F.broadcast(in_few_tasks(bitmap)), is_marked, "left_semi")
 
 
 def _digest(table: DataFrame, keys: Sequence[str]) -> Column:
