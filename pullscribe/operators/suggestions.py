@@ -1,26 +1,32 @@
 """Suggest the nearest known repository for a mistyped slug.
 
-Slugs are never compared all with all. Each gets *signatures* such that two slugs at most two
-edits apart are sure to share one, and only those that do are measured.
-
-* For a slug of ordinary length they are its texts with up to two characters deleted. Sharing one
-  takes near equality, so the many repositories of one owner do not become candidates together.
-* The number of deletions is quadratic in the length, so a longer slug is cut into three parts
-  instead. Two edits leave one part intact and shift it by at most two places.
+Slugs are never compared all with all. A known slug is cut into eight blocks, of which two edits
+damage at most two. For each choice of two, the other six make a *signature*, and a mistyped slug
+tries each way in which those two blocks may have grown or shrunk. Only slugs that share a signature
+are measured.
+
+Where many share one, as the repositories of a long owner do, the two blocks that were left out are
+still at most two edits apart, and are cut and signed in the same way. Each such level quarters the
+text, so slugs of any length take the same path and none is missed.
 """
 
+from functools import reduce
+from itertools import combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullscribe.functions.addresses import slug_of
-from pullscribe.operators.keyed import keep_first
+from pullscribe.operators.keyed import keep_first, look_up, narrow
 from pullscribe.operators.requests import split_repository
 from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
 MAX_DISTANCE = 2
-_ORDINARY_LENGTH = 160
-_MIN_SLUGS_PER_TASK = 500
+_BLOCKS = 8
+# A signature is crowded if more than this many slugs share it on both sides.
+_FEW = 16
+_GROWTHS = [pair for pair in product(range(-2, 3), repeat=2) if sum(map(abs, pair)) <= MAX_DISTANCE]
 
 
 def nearest_repositories(requests: DataFrame, pull_requests: DataFrame) -> DataFrame:
@@ -34,74 +40,82 @@ def nearest_repositories(requests: DataFrame, pull_requests: DataFrame) -> DataF
     slugs = materialize(
         mentions.unionByName(pull_requests.select(slug, F.lit(True).alias("known")))
         .groupBy("slug")
-        .agg(F.count("*").alias("requests"), F.bool_or("known").alias("known")),
+        .agg(F.count("*").alias("requests"), F.bool_or("known").alias("known"))
+        .dropna(subset=["slug"])
+        .withColumn("id", F.monotonically_increasing_id()),
         "slugs",
     )
-    # A slug turns into hundreds of signatures, so its bytes say little about the tasks needed.
-    tasks = min(slugs.count() // _MIN_SLUGS_PER_TASK + 1, shuffle_partitions(slugs.sparkSession))
-    slugs = slugs.repartition(tasks, "slug")
-    unknown = slugs.where(~F.col("known") & F.col("slug").isNotNull())
-    known = slugs.where("known").select(F.col("slug").alias("suggestion"))
+    unknown = slugs.where("not known")
+    known = slugs.where("known").select(F.col("id").alias("near"), F.col("slug").alias("suggestion"))
+    pairs = candidate_pairs(slugs)
 
     # Spark gives -1 beyond the limit. Ranking that last, and not filtering it, measures once.
-    distance = F.levenshtein("slug", "suggestion", MAX_DISTANCE)
     measured = (
-        _candidates(unknown.select("slug"), known)
-        .withColumn("distance", distance)
-        .withColumn("too_far", F.col("distance") < 0)
+        pairs.join(known, "near")
+        .join(unknown, "id")
+        .select("id", "suggestion", F.levenshtein("slug", "suggestion", MAX_DISTANCE).alias("edits"))
+        .withColumn("too_far", F.col("edits") < 0)
     )
-    nearest = keep_first(measured, ["slug"], ["too_far", "distance", "suggestion"])
-    return unknown.join(nearest.where("not too_far"), "slug", "left").select(
-        "slug", "requests", "suggestion", "distance"
+    nearest = keep_first(measured, ["id"], ["too_far", "edits", "suggestion"])
+    return unknown.join(nearest.where("not too_far"), "id", "left").select(
+        "slug", "requests", "suggestion", F.col("edits").alias("distance")
     )
 
 
-def _candidates(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """The pairs of ``slug`` and ``suggestion`` that share a signature.
-
-    Spark's size estimates ignore how many signatures a slug has, so broadcasts are ruled out.
-    """
+def candidate_pairs(slugs: DataFrame) -> DataFrame:
+    """The ``id`` of an unknown slug with that of each known one that may be ``near``, once."""
+    return reduce(DataFrame.union, signature_matches(slugs)).distinct()
 
-    def sharing(probes: DataFrame, index: DataFrame) -> DataFrame:
-        return probes.join(index.hint("merge"), "signature").drop("signature")
 
-    # Near the border between the two kinds of signature, an unknown slug needs both.
-    maybe_ordinary = unknown.where(F.length("slug") <= _ORDINARY_LENGTH + MAX_DISTANCE)
-    maybe_long = unknown.where(F.length("slug") > _ORDINARY_LENGTH - MAX_DISTANCE)
-    is_long = F.length("suggestion") > _ORDINARY_LENGTH
-    ordinary = sharing(
-        _deletions(maybe_ordinary, "slug"), _deletions(known.where(~is_long), "suggestion")
-    )
-    long = sharing(
-        _parts(maybe_long, "slug", MAX_DISTANCE), _parts(known.where(is_long), "suggestion", 0)
-    )
-    return ordinary.unionByName(long.distinct())
+def signature_matches(slugs: DataFrame) -> list[DataFrame]:
+    """Level by level, one pair of ids for each signature that two slugs share and few others do."""
+    texts = slugs.select("id", "known", F.lit(0).alias("signature"), F.col("slug").alias("rest"))
+    known, matches = F.col("known"), []
+    while True:
+        # A text turns into many signatures, so its bytes say little about the tasks needed.
+        signed = _sign(texts.repartition(shuffle_partitions(slugs.sparkSession), "id"))
+        fewer = F.least(F.count_if(known), F.count_if(~known)).alias("fewer")
+        shared = materialize(signed.groupBy("signature").agg(fewer).where("fewer > 0"), "signatures")
+        met = look_up(narrow(signed, shared, ["signature"]), shared, ["signature"], "inner")
+        is_crowded = (F.col("fewer") > _FEW) & ~F.col("is_finest")
+        met = materialize(met.withColumn("rest", F.when(is_crowded, F.col("rest"))), "signatures")
+        settled = met.where(F.isnull("rest"))
+        index = settled.where(known).select("signature", F.col("id").alias("near"))
+        matches.append(settled.where(~known).join(index, "signature").select("id", "near"))
+        texts = met.dropna(subset=["rest"]).select(texts.columns)
+        if texts.isEmpty():
+            return matches
+        texts = texts.distinct()
 
 
-def _each(first: Column | int, last: Column | int) -> Column:
-    return F.explode(F.sequence(F.lit(first), F.lit(last)))
+def _each_pair(pairs: list[tuple[int, int]], first: str, second: str) -> Column:
+    return F.inline(F.arrays_zip(*[F.lit(list(side)) for side in zip(*pairs)])).alias(first, second)
 
 
-def _deletions(slugs: DataFrame, column: str) -> DataFrame:
-    # Deleting just past the end deletes nothing, which covers the cases of one and no deletion.
-    def without(text: str, position: str) -> Column:
-        return F.overlay(text, F.lit(""), position, 1)
+def _sign(texts: DataFrame) -> DataFrame:
+    """Extend each ``signature`` by six blocks of ``rest``, and leave the other two as the rest."""
 
-    return (
-        slugs.withColumn("first", _each(1, F.length(column) + 1))
-        .withColumn("shorter", without(column, "first"))
-        .withColumn("second", _each(F.col("first"), F.length("shorter") + 1))
-        .select(column, F.xxhash64(without("shorter", "second")).alias("signature"))
-    )
+    def edge(block: Column) -> Column:
+        return (block * F.col("length") / _BLOCKS).cast("int")
 
+    def part(start: Column, end: Column) -> Column:
+        return F.substring("rest", start + 1, end - start)
 
-def _parts(slugs: DataFrame, column: str, slack: int) -> DataFrame:
-    """Sign the parts of any slug whose length and offsets differ by up to ``slack``."""
-    size = (F.col("length") / (MAX_DISTANCE + 1)).cast("int")
-    text = F.substring(column, F.col("part") * size + F.col("shift") + 1, size)
+    early, late, grown = F.col("early"), F.col("late"), F.col("early_growth")
+    both = grown + F.col("late_growth")
+    a, b, c, d = edge(early), edge(early + 1) + grown, edge(late) + grown, edge(late + 1) + both
+    intact = part(F.lit(0), a), part(b, c), part(d, F.length("rest"))
     return (
-        slugs.withColumn("length", _each(F.length(column) - slack, F.length(column) + slack))
-        .withColumn("part", _each(0, MAX_DISTANCE))
-        .withColumn("shift", _each(-slack, slack))
-        .select(column, F.xxhash64("length", "part", text).alias("signature"))
+        texts.select("*", _each_pair(_GROWTHS, "early_growth", "late_growth"))
+        .where(~F.col("known") | ((grown == 0) & (both == 0)))
+        .withColumn("length", (F.length("rest") - both).cast("bigint"))
+        .select("*", _each_pair(list(combinations(range(_BLOCKS), 2)), "early", "late"))
+        .where((F.col("length") >= 0) & (a <= b) & (c <= d))
+        .select(
+            "id",
+            "known",
+            F.xxhash64("signature", "length", early, late, *intact).alias("signature"),
+            F.concat(part(a, b), part(c, d)).alias("rest"),
+            (F.col("length") <= _BLOCKS).alias("is_finest"),
+        )
     )

@@ -4,7 +4,7 @@ from collections import Counter
 from random import Random
 
 from pullscribe.operators.moves import current_names, redirect_moved
-from pullscribe.operators.suggestions import nearest_repositories
+from pullscribe.operators.suggestions import nearest_repositories, signature_matches
 from pullscribe.plans.reports import suggest_repositories
 from pullscribe.schemas import MOVES, PULL_REQUESTS, REQUESTS
 from pullscribe.sources.tables import load_table
@@ -62,6 +62,35 @@ def test_a_huge_slug_is_compared_whole(spark):
     assert rows_of(found, "slug", "distance") == [(asked[0], 1), (asked[1], None)]
 
 
+def signature_rows(spark, unknown: list[str], known: list[str]) -> int:
+    slugs = [(n, n >= len(unknown), slug) for n, slug in enumerate(unknown + known)]
+    levels = signature_matches(frame(spark, "id long, known boolean, slug string", slugs))
+    return sum(level.count() for level in levels)
+
+
+def test_repeated_characters_make_few_candidates(spark):
+    assert 0 < signature_rows(spark, ["o/" + "a" * 97 + "b"], ["o/" + "a" * 98]) < 100
+
+
+def test_the_repositories_of_one_long_owner_are_not_all_paired(spark):
+    random = Random(4)
+    slugs = [f"{'owner' * 30}/{''.join(random.choices('abcdefgh', k=20))}" for _ in range(2000)]
+    assert signature_rows(spark, slugs[:1000], slugs[1000:]) < 1000
+
+
+def test_crowded_signatures_lose_no_suggestion(spark):
+    random = Random(5)
+    owner = "a-rather-long-owner-name" * 2
+    names = {(owner, "".join(random.choices("abc", k=random.randrange(4, 8)))) for _ in range(40)}
+    known = {"/".join(name) for name in names}
+    asked = [f"{owner}/{mistype(random, repo, 3)}" for _, repo in sorted(names)]
+    asked += [f"{mistype(random, owner, 1)}/{mistype(random, repo, 1)}" for _, repo in sorted(names)]
+    requests = frame(spark, REQUESTS, [request(n, text) for n, text in enumerate(asked)])
+    pull_requests = frame(spark, PULL_REQUESTS, [(*name, 1, "S") for name in names])
+    found = rows_of(nearest_repositories(requests, pull_requests))
+    assert found == suggest_by_trying_all(asked, known)
+
+
 def test_suggestions_on_the_sample_tables(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     asked = [row.repository for row in load_table(spark, data_dir, "comment_requests").collect()]
