@@ -1,6 +1,6 @@
 """Forecast hourly request volume from its daily and weekly rhythm."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 import numpy as np
@@ -18,6 +18,11 @@ WEEK = 7 * DAY
 # than this many Poisson deviations plus this share, which leaves room for growth.
 _OUTLIER_DEVIATIONS = 3
 _OUTLIER_SHARE = 0.15
+# A day counts in full if it is at least this share as busy as its weekday has lately been.
+_ACTIVE_SHARE = 0.5
+# How much of its weight a week keeps per week of age: for the shape, and for the level.
+_SHAPE_MEMORY = 0.85
+_LEVEL_MEMORY = 0.3
 _TINY = 1e-9
 
 
@@ -64,33 +69,74 @@ def hourly_volume(requests: DataFrame, min_hours: int = 0) -> DataFrame:
 def fit_rhythm(hours: DataFrame) -> Rhythm:
     """Learn the rhythm from whole days of hourly counts. Without any it predicts zero.
 
-    Bursts are replaced by their hour's median, so that one runaway workflow is not expected back
-    next week. Spark reduces the history to one row per hour of the week, at most 168 in all.
+    The shape is learned from all days, each weighted by how active it was, so a stray early request
+    or a long quiet start does not flatten it. The level follows the most recent weeks, quiet or
+    not. Spark reduces the history to one row per hour of the week, at most 168 in all.
     """
-    actual, usual = F.col("actual"), F.col("usual")
+    history = materialize(_weigh_hours(hours), "hours")
+    shape = _fit_shape(history)
+    recency = F.pow(_LEVEL_MEMORY, F.col("age"))
+    seen = F.col("activity") * F.col("calm") + (1 - F.col("activity")) * F.least("actual", "calm")
+    fitted = shape.predict(F.col("hour"))
+    totals = _per_cell(history, seen=recency * seen, fitted=recency * fitted).sum()
+    factor = totals.seen / totals.fitted if totals.fitted > 0 else 0.0
+    return replace(shape, levels=[float(level * factor) for level in shape.levels])
+
+
+def _weigh_hours(hours: DataFrame) -> DataFrame:
+    """Add each hour's ``age`` in weeks, its day's ``activity`` and ``weight``, and a ``calm`` count.
+
+    A burst is replaced by the weighted median of its hour of the week, so that one runaway workflow
+    is not expected back next week.
+    """
+    hour, actual, usual = F.col("hour"), F.col("actual"), F.col("usual")
+    whole = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day, cell = whole.partitionBy(F.floor(hour / DAY)), whole.partitionBy("cell")
+    memory, busy = F.pow(_SHAPE_MEMORY, F.col("age")), F.col("busy") + _TINY
+    lately = F.sum(memory * busy * busy).over(cell) / F.sum(memory * busy).over(cell)
+    activity = F.least(busy / (_ACTIVE_SHARE * lately), F.lit(1.0)) ** 4
+    votes = F.ceil(1e6 * F.col("weight"))
     tolerance = _OUTLIER_DEVIATIONS * F.sqrt(usual + 1) + _OUTLIER_SHARE * usual
-    summary = (
-        hours.withColumn("cell", F.pmod("hour", F.lit(WEEK)))
-        .withColumn("usual", F.median(actual).over(Window.partitionBy("cell")))
+    return (
+        hours.withColumn("cell", F.pmod(hour, F.lit(WEEK)))
+        .withColumn("age", F.floor((F.max(hour).over(cell) - hour) / WEEK))
+        # Logarithms keep one burst from making the other days look quiet.
+        .withColumn("busy", F.sum(F.log1p(actual)).over(day))
+        .withColumn("activity", activity)
+        .withColumn("weight", memory * F.col("activity"))
+        .withColumn("usual", F.percentile(actual, 0.5, votes).over(cell))
         .withColumn("calm", F.when(F.abs(actual - usual) > tolerance, usual).otherwise(actual))
-        # A fixed order of summation makes the result repeatable to the last bit.
-        .sortWithinPartitions("cell", "hour")
-        .groupBy("cell")
-        .agg(
-            F.count("*").alias("weeks"),
-            F.avg("calm").alias("level"),
-            F.var_pop("calm").alias("level_variance"),
-            F.avg("hour").alias("hour"),
-            F.var_pop("hour").alias("hour_variance"),
-            F.covar_pop("hour", "calm").alias("covariance"),
-        )
     )
-    cells = pd.DataFrame(sorted(summary.collect()), columns=summary.columns)
+
+
+def _per_cell(history: DataFrame, **terms: Column) -> pd.DataFrame:
+    """Sums per hour of the week. A fixed order of summation makes them repeatable to the bit."""
+    in_order = history.repartition("cell").sortWithinPartitions("cell", "hour")
+    sums = in_order.groupBy("cell").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    return pd.DataFrame(sorted(sums.collect()), columns=sums.columns)
+
+
+def _fit_shape(history: DataFrame) -> Rhythm:
+    weight, calm, before = F.col("weight"), F.col("calm"), F.col("age") * WEEK
+    sums = _per_cell(
+        history,
+        weeks=weight,
+        level=weight * calm,
+        hour=weight * F.col("hour"),
+        before=weight * before,
+        level_square=weight * calm * calm,
+        before_square=weight * before * before,
+        product=weight * before * calm,
+    )
+    cells = sums.div(sums.weeks, axis=0).assign(cell=sums.cell, weeks=sums.weeks)
     if not cells.level.any():
         return Rhythm([0.0] * WEEK, 0.0, 0.0)
+    cells["level_variance"] = cells.level_square - cells.level**2
+    cells["hour_variance"] = (cells.before_square - cells.before**2).clip(lower=0)
+    cells["covariance"] = cells.before * cells.level - cells["product"]
 
     # How many times more the counts scatter from week to week than Poisson counts would.
-    repeats = (cells.level * (cells.weeks - 1)).sum()
+    repeats = (cells.level * (cells.weeks - 1).clip(lower=0)).sum()
     noise = max((cells.level_variance * cells.weeks).sum() / repeats, 1) if repeats else 1
     growth = _growth(cells, noise)
     midpoint = np.average(cells.hour, weights=cells.weeks)

@@ -69,6 +69,20 @@ class TestVolume:
         columns = "hour_start", "predicted"
         assert rows_of(first.hours, *columns) == rows_of(second.hours, *columns)
 
+    @pytest.mark.parametrize(
+        "start",
+        [[1] + [0] * 5 * 168, [1] + [0] * 13 * 168, [1, 0, 0] * 20 * 56 + [1]],
+        ids=["stray 5 weeks early", "stray 13 weeks early", "long quiet start"],
+    )
+    def test_a_quiet_start_does_not_flatten_the_forecast(self, spark, start):
+        active = np.random.default_rng(2).poisson(weekly_rhythm(4))
+        requests = requests_per_hour(spark, [*start[:-1], *active])
+        test = backtest_last_week(requests)
+        undisturbed = backtest_last_week(requests_per_hour(spark, active))
+        assert test.model_error < min(test.baseline_error, 1.02 * undisturbed.model_error)
+        predicted = sum(row.predicted for row in forecast_next_week(requests).collect())
+        assert predicted == pytest.approx(active[-168:].sum(), rel=0.05)
+
     @pytest.mark.parametrize(("days", "expected"), [(1, 0.0), (7, 0.0), (8, 2.0), (10, 2.0)])
     def test_short_histories(self, spark, days, expected):
         hours = backtest_last_week(requests_per_hour(spark, [2] * 24 * days)).hours.collect()
