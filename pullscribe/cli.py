@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
 from datetime import date
 from functools import partial
+from types import NoneType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +44,7 @@ JOBS = [
     snapshots.check_listing,
     snapshots.start_snapshot,
     snapshots.refresh_snapshot,
+    snapshots.adopt_listing,
     comments.append_batch,
     comments.append_unseen,
     comments.compact,
@@ -64,9 +66,6 @@ JOBS = [
     query,
 ]
 
-# These jobs give a verdict, and exit with status 1 if it is negative.
-_VERDICT_JOBS = {annotation.annotate_fixed, snapshots.check_listing}
-
 # How a path on the command line becomes the DataFrame that a streaming job's parameter takes.
 _OPENERS = {
     "requests": partial(stream_table, schema=schemas.REQUESTS),
@@ -98,9 +97,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_option(
     command: argparse.ArgumentParser, parameter: inspect.Parameter, job: Callable
 ) -> None:
+    option = "--" + parameter.name.removesuffix("_path").replace("_", "-")
+    if parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
+        return
     required = parameter.default is parameter.empty
     command.add_argument(
-        "--" + parameter.name.removesuffix("_path").replace("_", "-"),
+        option,
         dest=parameter.name,
         type=_OPTION_TYPES.get(parameter.annotation, str),
         choices=sorted(NAMED_QUERIES) if job is query and parameter.name == "name" else None,
@@ -114,7 +117,7 @@ def _summary(result: object) -> object:
     """A job's result without the tables in it."""
     if is_dataclass(result):
         figures = vars(result).items()
-        return {name: value for name, value in figures if isinstance(value, int | float | None)}
+        return {name: value for name, value in figures if type(value) in (int, float, NoneType)}
     return result.count() if isinstance(result, DataFrame) else result
 
 
@@ -134,4 +137,4 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.awaitTermination()
         elif result is not None:
             print(json.dumps(_summary(result), default=str))
-    return 1 if job in _VERDICT_JOBS and not result.ok else 0
+    return getattr(result, "exit_status", 0)

@@ -13,12 +13,13 @@ from pullscribe.operators.intake import (
 )
 from pullscribe.operators.outcomes import (
     annotate,
+    error_message,
     request_failures,
     resolve_from_lookups,
     to_outcomes,
 )
 from pullscribe.operators.requests import DEFAULT_BODY
-from pullscribe.operators.responses import logged_lookups
+from pullscribe.operators.responses import logged_lookups, receipt_of_comment
 from pullscribe.schemas import RESPONSES
 from pullscribe.sources.comments import append_comments
 from pullscribe.sources.scratch import materialize
@@ -33,14 +34,29 @@ class AnnotationRun:
     posted: int
     failed: int
     outcomes: DataFrame
+    fail_on_error: bool = False
 
     @property
     def ok(self) -> bool:
         """Whether every request got its comment."""
         return self.failed == 0
 
+    @property
+    def exit_status(self) -> int:
+        """1 if a request failed and the run was told to fail on that, else 0."""
+        return int(self.fail_on_error and not self.ok)
+
+    @property
+    def receipts(self) -> DataFrame:
+        """For each request the ``receipt`` of the comment that this run stored, or its failure."""
+        receipt = F.when(F.col("error_code").isNull(), receipt_of_comment())
+        message = error_message().alias("message")
+        return self.outcomes.select("request_id", receipt.alias("receipt"), "error_code", message)
 
-def store_outcomes(outcomes: DataFrame, comments_path: str, failures_path: str) -> AnnotationRun:
+
+def store_outcomes(
+    outcomes: DataFrame, comments_path: str, failures_path: str, fail_on_error: bool = False
+) -> AnnotationRun:
     """Append the successes to the comments table and the rest to the failures table.
 
     The outcomes are decided once, before either append, so the two tables cannot disagree.
@@ -48,7 +64,7 @@ def store_outcomes(outcomes: DataFrame, comments_path: str, failures_path: str)
     outcomes = materialize(outcomes, "outcomes")
     posted = append_comments(outcomes, comments_path)
     failed = append_table(request_failures(outcomes), failures_path)
-    return AnnotationRun(posted, failed, outcomes)
+    return AnnotationRun(posted, failed, outcomes, fail_on_error)
 
 
 def annotate_batch(
@@ -59,6 +75,7 @@ def annotate_batch(
     failures_path: str,
     default: str = DEFAULT_BODY,
     format: str = "parquet",
+    fail_on_error: bool = False,
 ) -> AnnotationRun:
     """Store a comment or a failure for every request.
 
@@ -66,7 +83,7 @@ def annotate_batch(
     """
     pull_requests = read_checked_snapshot(spark, snapshot_path)
     outcomes = annotate(read_requests(spark, requests_path, format), pull_requests, default)
-    return store_outcomes(outcomes, comments_path, failures_path)
+    return store_outcomes(outcomes, comments_path, failures_path, fail_on_error)
 
 
 def annotate_fixed(
@@ -79,7 +96,8 @@ def annotate_fixed(
     """Put the default text on each request's pull request, whatever text the request holds."""
     pull_requests = read_checked_snapshot(spark, snapshot_path)
     requests = read_requests(spark, requests_path).withColumn("body", F.lit(DEFAULT_BODY))
-    return store_outcomes(annotate(requests, pull_requests), comments_path, failures_path)
+    outcomes = annotate(requests, pull_requests)
+    return store_outcomes(outcomes, comments_path, failures_path, fail_on_error=True)
 
 
 def annotate_files(
@@ -90,6 +108,7 @@ def annotate_files(
     failures_path: str,
     quarantine_path: str,
     default: str = DEFAULT_BODY,
+    fail_on_error: bool = False,
 ) -> AnnotationRun:
     """Annotate from a folder of raw JSON Lines files, quarantining the unreadable lines."""
     pull_requests = read_checked_snapshot(spark, snapshot_path)
@@ -97,7 +116,7 @@ def annotate_files(
     lines = materialize(without_accepted_text(parsed), "lines")
     append_table(rejected_lines(lines), quarantine_path)
     outcomes = annotate(accepted_lines(lines), pull_requests, default)
-    return store_outcomes(outcomes, comments_path, failures_path)
+    return store_outcomes(outcomes, comments_path, failures_path, fail_on_error)
 
 
 def annotate_logged(
@@ -107,8 +126,10 @@ def annotate_logged(
     comments_path: str,
     failures_path: str,
     default: str = DEFAULT_BODY,
+    fail_on_error: bool = False,
 ) -> AnnotationRun:
     """Annotate without a snapshot, taking each subject from the run's logged lookup response."""
     lookups = logged_lookups(read_table(spark, lookups_path, RESPONSES))
     resolved = resolve_from_lookups(read_requests(spark, requests_path), lookups)
-    return store_outcomes(to_outcomes(resolved, default), comments_path, failures_path)
+    outcomes = to_outcomes(resolved, default)
+    return store_outcomes(outcomes, comments_path, failures_path, fail_on_error)

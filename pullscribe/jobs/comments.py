@@ -7,7 +7,7 @@ appears whole or not at all, so a stop loses nothing and a rerun starts clean.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pullscribe.operators.changes import apply_changes
+from pullscribe.operators.changes import merge_changes
 from pullscribe.operators.comments import collapse_copies, mark_orphans, unseen_comments
 from pullscribe.operators.outcomes import annotate, successes
 from pullscribe.operators.requests import DEFAULT_BODY
@@ -26,7 +26,7 @@ from pullscribe.sources.comments import (
 )
 from pullscribe.sources.folders import publish
 from pullscribe.sources.scratch import cached, materialize
-from pullscribe.sources.snapshots import read_checked_snapshot, read_snapshot
+from pullscribe.sources.snapshots import read_checked_snapshot, read_key_states, read_snapshot
 from pullscribe.sources.tables import append_table, read_requests, read_table, read_table_or_empty
 from pullscribe.sources.upserts import UpsertTable
 
@@ -86,7 +86,8 @@ def purge_orphans(
     ``reason``, as ``archive``. Both appear in the same instant.
     """
     before = read_snapshot(spark, snapshot_path)
-    after = apply_changes(before, read_table(spark, changes_path, CHANGES))
+    changes = read_table(spark, changes_path, CHANGES)
+    after = merge_changes(read_key_states(spark, snapshot_path), changes)
     marked = mark_orphans(read_comments_whole(spark, comments_path), before, after)
     is_orphan = F.col("reason").isNotNull()
     with publish(spark, target_path) as staging, cached(marked):

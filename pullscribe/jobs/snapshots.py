@@ -3,12 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pullscribe.operators.changes import changed_states
-from pullscribe.operators.snapshots import faulty_keys
-from pullscribe.schemas import CHANGES, PULL_REQUESTS
+from pullscribe.operators.changes import changed_states, live_keys
+from pullscribe.operators.snapshots import (
+    adopted_states,
+    faulty_keys,
+    judge_repositories,
+    mark_origins,
+)
+from pullscribe.schemas import CHANGES, PULL_REQUESTS, STRING, schema_of
+from pullscribe.sources.scratch import materialize
 from pullscribe.sources.snapshots import existing_snapshot_table, quarantine_changes, store_snapshot
-from pullscribe.sources.tables import read_table
+from pullscribe.sources.tables import append_table, read_table, read_table_or_empty
+
+HELD_LISTINGS = schema_of(PULL_REQUESTS, reason=STRING)
 
 
 @dataclass(frozen=True)
@@ -23,6 +32,11 @@ class KeyCheck:
         """Whether every row is complete and no key comes twice."""
         return self.faulty_keys == 0
 
+    @property
+    def exit_status(self) -> int:
+        """1 for a candidate that fails, else 0."""
+        return int(not self.ok)
+
 
 def check_listing(spark: SparkSession, listing_path: str, report_path: str) -> KeyCheck:
     """Pass or fail a candidate snapshot, and write its faulty keys to a new report."""
@@ -51,3 +65,27 @@ def refresh_snapshot(
     table.upsert(changed_states(changes))
     table.merge()
     return quarantined
+
+
+def adopt_listing(
+    spark: SparkSession, listing_path: str, snapshot_path: str, quarantine_path: str
+) -> DataFrame:
+    """Replace each soundly listed repository of a started snapshot by its listing.
+
+    Faulty repositories keep their rows, and the listing rows that are not adopted are quarantined
+    with a reason. Returns each listed repository's verdict. Readers see the old or the new snapshot
+    whole, also after a stop, and adopting the same listing again changes nothing.
+    """
+    table = existing_snapshot_table(spark, snapshot_path)
+    states, listings = table.read(), read_table(spark, listing_path, PULL_REQUESTS)
+    verdicts = materialize(judge_repositories(live_keys(states), listings), "verdicts")
+    rejected = (
+        mark_origins(listings, verdicts)
+        .where("origin <> 'listing'")
+        .withColumn("reason", F.coalesce("fault", F.lit("no_repository")))
+        .select(HELD_LISTINGS.names)
+    )
+    held = read_table_or_empty(spark, quarantine_path, HELD_LISTINGS)
+    append_table(rejected.subtract(held), quarantine_path)
+    table.upsert(adopted_states(states, listings, verdicts), unique=True)
+    return verdicts

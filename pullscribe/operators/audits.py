@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pullscribe.operators.comments import unseen_comments
-from pullscribe.operators.keyed import keep_last
+from pullscribe.operators.keyed import look_up
 from pullscribe.operators.outcomes import to_outcomes
 from pullscribe.operators.requests import DEFAULT_BODY, address_requests, bind_body
 from pullscribe.operators.responses import extract_subject_ids, parse_post_responses
@@ -79,21 +79,56 @@ def trace_runs(
     return runs.select("request_id", status.alias("status"), "subject_id")
 
 
-def propose_patches(requests: DataFrame, lookups: DataFrame, pull_requests: DataFrame) -> DataFrame:
+def _disagreements(requests: DataFrame, lookups: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """The keys for which the service last named another subject than the snapshot holds, if any.
 
-    Each row is an upsert that would have spared requests a miss or a wrong subject. Only answers
+    The service ignores case and follows moves, so several keys may lead to one subject. Its ``home``
+    is the key that the snapshot has for it. Failing that it is one of those asked for: a key of a
+    known repository before others, then the one asked for most, then the greatest. Only answers
     with an id count: one without may as well be a damaged log row.
     """
     answers = lookups.where(F.col("subject_id").isNotNull())
-    sightings = address_requests(requests.join(answers, "request_id")).dropna(subset=KEY)
-    latest = keep_last(sightings, KEY, ["logged_at", "request_id"])
+    latest = (
+        address_requests(requests.join(answers, "request_id"))
+        .dropna(subset=KEY)
+        .groupBy(*KEY)
+        .agg(
+            F.max_by("subject_id", F.struct("logged_at", "request_id")).alias("subject_id"),
+            F.max("logged_at").alias("seen_at"),
+            F.count("*").alias("lookups"),
+        )
+    )
     held = pull_requests.select(*KEY, F.col("subject_id").alias("snapshot_subject_id"))
-    return (
-        latest.join(held, KEY, "left")
-        .where(~F.col("subject_id").eqNullSafe(F.col("snapshot_subject_id")))
-        .select(*KEY, "subject_id", "snapshot_subject_id", F.col("logged_at").alias("seen_at"))
+    differs = ~F.col("subject_id").eqNullSafe(F.col("snapshot_subject_id"))
+    differing = materialize(latest.join(held, KEY, "left").where(differs), "disagreements")
+
+    repositories = pull_requests.select("owner", "repo", F.lit(True).alias("known")).distinct()
+    proposed = (
+        look_up(differing, repositories, ["owner", "repo"])
+        .groupBy("subject_id")
+        .agg(F.max_by(F.struct(*KEY), F.struct("known", "lookups", *KEY)).alias("proposed"))
+        .join(pull_requests.select("subject_id", F.struct(*KEY).alias("held")), "subject_id", "left")
     )
+    homes = proposed.select("subject_id", F.coalesce("held", "proposed").alias("home"))
+    return look_up(differing, homes, ["subject_id"])
+
+
+def propose_patches(requests: DataFrame, lookups: DataFrame, pull_requests: DataFrame) -> DataFrame:
+    """The upserts that would have spared requests a miss or a wrong subject.
+
+    Applying them keeps keys and subjects unique: see :func:`find_aliases` for the keys left out.
+    """
+    found = _disagreements(requests, lookups, pull_requests)
+    patches = found.where(F.col("home") == F.struct(*KEY))
+    return patches.select(*KEY, "subject_id", "snapshot_subject_id", "seen_at")
+
+
+def find_aliases(requests: DataFrame, lookups: DataFrame, pull_requests: DataFrame) -> DataFrame:
+    """The keys that the service resolved to a subject whose home is another key, and that key."""
+    found = _disagreements(requests, lookups, pull_requests)
+    home = [F.col("home")[name].alias(f"home_{name}") for name in KEY]
+    aliases = found.where(F.col("home") != F.struct(*KEY))
+    return aliases.select(*KEY, "subject_id", *home, "lookups")
 
 
 def find_resendable(
@@ -107,14 +142,15 @@ def find_resendable(
 
     A lost or unreadable answer is not a refusal: that post may have gone through. A text that some
     other run got onto the pull request is left out, and one refused several times is listed once.
+    A receipt may echo its text trimmed or not at all, so it also vouches for the text requested.
     """
     posts = parse_post_responses(post_responses)
     posts = materialize(posts.select("request_id", "subject_id", "body", "error_type"), "posts")
-    is_transient = F.col("error_type").isin(*transient_errors)
-    refused = posts.where(is_transient).select("request_id").distinct()
-    candidates = (
-        to_outcomes(requests, default)
-        .join(refused, "request_id")
-        .join(lookups.where(F.col("subject_id").isNotNull()), "request_id")
-    )
-    return unseen_comments(candidates, posts)
+    posted = F.col("subject_id").isNotNull()
+    verdicts = posts.where(posted | F.col("error_type").isin(*transient_errors))
+    verdicts = verdicts.select("request_id", "subject_id").distinct()
+    runs = to_outcomes(requests, default).join(verdicts, "request_id")
+    found = lookups.where(F.col("subject_id").isNotNull())
+    candidates = runs.where(~posted).drop("subject_id").join(found, "request_id")
+    text = ["subject_id", "body"]
+    return unseen_comments(candidates, runs.select(text).union(posts.select(text)).where(posted))

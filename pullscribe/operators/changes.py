@@ -56,8 +56,12 @@ def live_keys(key_states: DataFrame) -> DataFrame:
 
 def apply_changes(pull_requests: DataFrame, changes: DataFrame) -> DataFrame:
     """The snapshot after all usable changes, with the ``changed_at`` of the winning one."""
-    states = initial_states(pull_requests).unionByName(changed_states(changes))
-    return live_keys(latest_states(states))
+    return merge_changes(initial_states(pull_requests), changes)
+
+
+def merge_changes(key_states: DataFrame, changes: DataFrame) -> DataFrame:
+    """As :func:`apply_changes`, from stored states, each of which outlasts any older change."""
+    return live_keys(latest_states(key_states.unionByName(changed_states(changes))))
 
 
 def key_history(pull_requests: DataFrame, changes: DataFrame) -> DataFrame:

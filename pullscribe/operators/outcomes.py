@@ -92,12 +92,16 @@ def successes(outcomes: DataFrame) -> DataFrame:
     return outcomes.where(F.col("error_code").isNull())
 
 
+def error_message() -> Column:
+    """The message for a row's ``error_code``; null for a success."""
+    messages = F.create_map(*[F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry])
+    return messages[F.col("error_code")]
+
+
 def request_failures(outcomes: DataFrame) -> DataFrame:
     """The error channel: each failed request's raw address, error code and message."""
-    messages = F.create_map(*[F.lit(text) for entry in ERROR_MESSAGES.items() for text in entry])
-    code = F.col("error_code")
-    return outcomes.where(code.isNotNull()).select(
-        "request_id", "repository", "ref", "error_code", messages[code].alias("message")
+    return outcomes.where(F.col("error_code").isNotNull()).select(
+        "request_id", "repository", "ref", "error_code", error_message().alias("message")
     )
 
 

@@ -1,6 +1,6 @@
 """The messages exchanged with the hosting service: post payloads, lookup answers and receipts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullscribe.functions.strict_json import string_at, value_at, with_json_object
@@ -13,14 +13,18 @@ def post_payloads(comments: DataFrame) -> DataFrame:
     return comments.select("request_id", payload.alias("payload"))
 
 
-def comment_receipts(comments: DataFrame) -> DataFrame:
-    """Each stored comment as the nested receipt that the service gives for a post."""
+def receipt_of_comment() -> Column:
+    """A row's comment as the nested receipt that the service gives for a post."""
     node = F.struct(F.col("created_at").alias("createdAt"), "body")
-    receipt = F.struct(
+    return F.struct(
         F.struct(node.alias("node")).alias("commentEdge"),
         F.struct(F.col("subject_id").alias("id")).alias("subject"),
     )
-    return comments.select("request_id", receipt.alias("receipt"))
+
+
+def comment_receipts(comments: DataFrame) -> DataFrame:
+    """The ``receipt`` of each stored comment."""
+    return comments.select("request_id", receipt_of_comment().alias("receipt"))
 
 
 def extract_subject_ids(lookup_responses: DataFrame) -> DataFrame:

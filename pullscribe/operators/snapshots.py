@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pullscribe.functions.times import MICROSECOND
 from pullscribe.operators.keyed import look_up
 from pullscribe.schemas import KEY
 
+_REPOSITORY = ["owner", "repo"]
+
 
 class RepeatedKeyError(ValueError):
     """A snapshot holds a lookup key more than once, which would multiply comments."""
@@ -56,8 +59,8 @@ def diff_snapshot(pull_requests: DataFrame, listings: DataFrame) -> DataFrame:
         F.when(lowest == highest, lowest).alias("new_subject_id"),
         (lowest != highest).alias("ambiguous"),
     )
-    repositories = complete.select("owner", "repo").distinct()
-    covered = look_up(pull_requests, repositories, ["owner", "repo"], "left_semi")
+    repositories = complete.select(_REPOSITORY).distinct()
+    covered = look_up(pull_requests, repositories, _REPOSITORY, "left_semi")
     old, new = F.col("old_subject_id"), F.col("new_subject_id")
     difference = (
         F.when(F.col("ambiguous"), "ambiguous")
@@ -71,3 +74,60 @@ def diff_snapshot(pull_requests: DataFrame, listings: DataFrame) -> DataFrame:
         .select(*KEY, difference.alias("difference"), old, new)
         .dropna(subset=["difference"])
     )
+
+
+def judge_repositories(pull_requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each listed repository with the ``fault`` that holds its listing back, or null.
+
+    It is the first that applies: ``null_value``, ``repeated_number``, ``repeated_subject``, or
+    ``foreign_subject`` if either table has one of its subjects under another or no repository.
+    Repeated listing rows count once.
+    """
+    claim = [*_REPOSITORY, "subject_id"]
+    claims = pull_requests.select(claim).union(listings.select(claim)).dropna(subset=["subject_id"])
+    holder = F.struct(*_REPOSITORY)
+    disputed = claims.groupBy("subject_id").agg((F.min(holder) != F.max(holder)).alias("disputed"))
+    entangled = look_up(claims, disputed.where("disputed"), ["subject_id"], "inner")
+    rows = F.count("*")
+    fault = (
+        F.when((F.count("pull_number") < rows) | (F.count("subject_id") < rows), "null_value")
+        .when(F.count_distinct("pull_number") < rows, "repeated_number")
+        .when(F.count_distinct("subject_id") < rows, "repeated_subject")
+    )
+    foreign = F.when(F.col("disputed"), "foreign_subject")
+    return (
+        listings.dropna(subset=_REPOSITORY)
+        .distinct()
+        .groupBy(_REPOSITORY)
+        .agg(fault.alias("fault"))
+        .join(entangled.drop("subject_id").distinct(), _REPOSITORY, "left")
+        .select(*_REPOSITORY, F.coalesce("fault", foreign).alias("fault"))
+    )
+
+
+def mark_origins(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Add the ``fault`` and ``origin`` of each row's repository, given the listing's verdicts.
+
+    The origin is ``listing`` if it was adopted, ``held_back`` if not, and ``snapshot`` if unlisted.
+    """
+    origin = F.when(F.col("fault").isNull(), "listing").otherwise("held_back")
+    marked = look_up(rows, verdicts.withColumn("origin", origin), _REPOSITORY)
+    return marked.fillna("snapshot", ["origin"])
+
+
+def adopted_states(key_states: DataFrame, listings: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The key states that make each sound repository equal its listing; none if it does already.
+
+    Each comes just after the state that it replaces, so any change that is newer still wins.
+    """
+    old, new = (
+        mark_origins(rows, verdicts).where("origin = 'listing'").select(rows.columns)
+        for rows in (key_states.withColumnRenamed("subject_id", "held"), listings)
+    )
+    return (
+        old.join(new.distinct(), KEY, "full")
+        .where(~F.col("subject_id").eqNullSafe(F.col("held")))
+        .withColumn("changed_at", F.col("changed_at") + MICROSECOND)
+        .withColumn("change_id", F.coalesce("change_id", F.lit(0)) + 1)
+        .drop("held")
+    )

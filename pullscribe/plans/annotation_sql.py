@@ -93,3 +93,12 @@ SELECT request_id, s.subject_id, CASE WHEN s.subject_id IS NULL THEN 'not_found'
 FROM ({RESOLVED_REQUESTS}) LEFT JOIN ({REFRESHED_SNAPSHOT}) s USING (owner, repo, pull_number)
 WHERE error_code = 'not_found'
 """
+
+RUN_RECEIPTS = f"""
+SELECT request_id,
+       CASE WHEN o.error_code IS NULL
+            THEN {{'commentEdge': {{'node': {{'createdAt': created_at, 'body': body}}}},
+                   'subject': {{'id': subject_id}}}} END AS receipt,
+       o.error_code, message, CAST(count(o.error_code) OVER () > 0 AS INT) AS exit_status
+FROM ({OUTCOMES}) o LEFT JOIN ({FAILURES}) USING (request_id)
+"""

@@ -1,7 +1,9 @@
 """The comments table: appends, rewrites, and what it holds."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pullscribe.jobs.annotation import annotate_batch
 from pullscribe.jobs.comments import (
     append_batch,
     append_unseen,
@@ -37,6 +39,19 @@ def append_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_comments(spark, comments)
 
 
+def run_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a run that must fail on errors hands its caller: receipts, messages and exit status."""
+    run = annotate_batch(
+        spark,
+        table_path(data_dir, "comment_requests"),
+        table_path(data_dir, "pull_requests"),
+        _writable_comments(spark, data_dir),
+        scratch_folder(spark, "failures"),
+        fail_on_error=True,
+    )
+    return run.receipts.withColumn("exit_status", F.lit(run.exit_status))
+
+
 def append_unseen_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the texts that are new to their pull request to a copy of the stored comments."""
     comments = _writable_comments(spark, data_dir)

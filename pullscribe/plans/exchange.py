@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pullscribe.jobs.exchange import export_payloads, load_lines, load_receipts, read_payloads
-from pullscribe.operators import responses
-from pullscribe.operators.audits import find_drift, find_resendable, propose_patches, trace_runs
+from pullscribe.operators import audits, responses
 from pullscribe.plans.inputs import resolve_folder
 from pullscribe.sources import tables
 from pullscribe.sources.scratch import scratch_folder
@@ -54,30 +53,39 @@ def load_logged_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for which the snapshot gives another answer than the live service gave."""
     lookups = responses.logged_lookups(load_table(spark, data_dir, "lookup_responses"))
-    return find_drift(resolve_folder(spark, data_dir), lookups)
+    return audits.find_drift(resolve_folder(spark, data_dir), lookups)
 
 
 def reconcile_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's text reached the right pull request, according to the logs."""
-    return trace_runs(
+    return audits.trace_runs(
         load_table(spark, data_dir, "comment_requests"),
         load_table(spark, data_dir, "lookup_responses"),
         load_table(spark, data_dir, "post_responses"),
     )
 
 
-def snapshot_patches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The upserts that would bring the snapshot in line with the latest logged lookups."""
-    return propose_patches(
+def _requests_lookups_and_snapshot(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [
         load_table(spark, data_dir, "comment_requests"),
         responses.logged_lookups(load_table(spark, data_dir, "lookup_responses")),
         load_table(spark, data_dir, "pull_requests"),
-    )
+    ]
+
+
+def snapshot_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upserts that would bring the snapshot in line with the latest logged lookups."""
+    return audits.propose_patches(*_requests_lookups_and_snapshot(spark, data_dir))
+
+
+def snapshot_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The miscased and former keys that workflows still use, and the key that each stands for."""
+    return audits.find_aliases(*_requests_lookups_and_snapshot(spark, data_dir))
 
 
 def posts_to_resend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments that only a rate limit kept from their pull request."""
-    return find_resendable(
+    return audits.find_resendable(
         load_table(spark, data_dir, "comment_requests"),
         responses.logged_lookups(load_table(spark, data_dir, "lookup_responses")),
         load_table(spark, data_dir, "post_responses"),

@@ -94,16 +94,34 @@ FULL JOIN (SELECT DISTINCT * FROM ({LOOKUP_LOG})) l USING (request_id)
 FULL JOIN ({POST_VERDICTS}) p USING (request_id)
 """
 
-SNAPSHOT_PATCHES = f"""
+_DISAGREEMENTS = f"""
 WITH latest AS (
-    SELECT * FROM ({ADDRESSED_REQUESTS}) JOIN ({LOOKUP_LOG}) USING (request_id)
+    SELECT *, count(DISTINCT request_id) OVER (PARTITION BY owner, repo, pull_number) AS lookups
+    FROM ({ADDRESSED_REQUESTS}) JOIN ({LOOKUP_LOG}) USING (request_id)
     WHERE invalid IS NULL AND subject_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY owner, repo, pull_number
-                               ORDER BY logged_at DESC, request_id DESC) = 1)
-SELECT owner, repo, pull_number, l.subject_id, p.subject_id AS snapshot_subject_id,
-       logged_at AS seen_at
-FROM latest l LEFT JOIN pull_requests p USING (owner, repo, pull_number)
-WHERE l.subject_id IS DISTINCT FROM p.subject_id
+                               ORDER BY logged_at DESC, request_id DESC) = 1),
+differing AS (
+    SELECT struct_pack(owner, repo, pull_number) AS asked, l.subject_id, lookups,
+           p.subject_id AS snapshot_subject_id, logged_at AS seen_at,
+           EXISTS (FROM pull_requests k WHERE k.owner = l.owner AND k.repo = l.repo) AS known
+    FROM latest l LEFT JOIN pull_requests p USING (owner, repo, pull_number)
+    WHERE l.subject_id IS DISTINCT FROM p.subject_id)
+SELECT *, coalesce(held, first_value(asked) OVER (
+    PARTITION BY subject_id ORDER BY known DESC, lookups DESC, asked DESC)) AS home
+FROM differing
+LEFT JOIN (SELECT subject_id, struct_pack(owner, repo, pull_number) AS held FROM pull_requests)
+USING (subject_id)
+"""
+
+SNAPSHOT_PATCHES = f"""
+SELECT asked.*, subject_id, snapshot_subject_id, seen_at FROM ({_DISAGREEMENTS}) WHERE asked = home
+"""
+
+KEY_ALIASES = f"""
+SELECT asked.*, subject_id, home.owner AS home_owner, home.repo AS home_repo,
+       home.pull_number AS home_pull_number, lookups
+FROM ({_DISAGREEMENTS}) WHERE asked <> home
 """
 
 RESENDABLE_COMMENTS = f"""
@@ -112,7 +130,11 @@ refused AS (
     SELECT request_id, l.subject_id, coalesce(r.body, 'Some Comment') AS body,
            requested_at AS created_at
     FROM comment_requests r JOIN posts USING (request_id) JOIN ({LOOKUP_LOG}) l USING (request_id)
-    WHERE error_type = 'TOO_FAST' AND l.subject_id IS NOT NULL)
-SELECT * FROM refused ANTI JOIN posts USING (subject_id, body)
+    WHERE error_type = 'TOO_FAST' AND l.subject_id IS NOT NULL),
+received AS (
+    SELECT subject_id, unnest([p.body, coalesce(r.body, 'Some Comment')]) AS body
+    FROM posts p JOIN comment_requests r USING (request_id)
+    UNION SELECT subject_id, body FROM posts)
+SELECT * FROM refused ANTI JOIN received USING (subject_id, body)
 QUALIFY row_number() OVER (PARTITION BY subject_id, body ORDER BY created_at, request_id) = 1
 """

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pullscribe.jobs.snapshots import check_listing, refresh_snapshot, start_snapshot
+from pullscribe.jobs import snapshots as jobs
 from pullscribe.operators.changes import key_history
 from pullscribe.operators.moves import current_names, redirect_moved
-from pullscribe.operators.snapshots import diff_snapshot
+from pullscribe.operators.snapshots import diff_snapshot, mark_origins
+from pullscribe.schemas import PULL_REQUESTS
 from pullscribe.sources.scratch import scratch_folder
 from pullscribe.sources.snapshots import read_snapshot
 from pullscribe.sources.tables import load_table, table_path
@@ -14,7 +15,7 @@ from pullscribe.sources.tables import load_table, table_path
 def check_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that make the newer listing unfit as a snapshot; none if it passes."""
     listing = table_path(data_dir, "pull_request_listings")
-    return check_listing(spark, listing, scratch_folder(spark, "key-check")).report
+    return jobs.check_listing(spark, listing, scratch_folder(spark, "key-check")).report
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +27,22 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change feed into a stored copy of the snapshot, and read it back."""
     out = scratch_folder(spark, "refresh")
-    start_snapshot(spark, table_path(data_dir, "pull_requests"), f"{out}/snapshot")
+    jobs.start_snapshot(spark, table_path(data_dir, "pull_requests"), f"{out}/snapshot")
     changes = table_path(data_dir, "pull_request_changes")
-    refresh_snapshot(spark, changes, f"{out}/snapshot", f"{out}/quarantine")
+    jobs.refresh_snapshot(spark, changes, f"{out}/snapshot", f"{out}/quarantine")
     return read_snapshot(spark, f"{out}/snapshot")
 
 
+def adopt_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adopt the newer listing into a stored copy of the snapshot, and read it back with origins."""
+    out = scratch_folder(spark, "adopt")
+    jobs.start_snapshot(spark, table_path(data_dir, "pull_requests"), f"{out}/snapshot")
+    listing = table_path(data_dir, "pull_request_listings")
+    verdicts = jobs.adopt_listing(spark, listing, f"{out}/snapshot", f"{out}/quarantine")
+    marked = mark_origins(read_snapshot(spark, f"{out}/snapshot"), verdicts)
+    return marked.select(*PULL_REQUESTS.names, "origin")
+
+
 def pull_request_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each lookup key led to each subject."""
     changes = load_table(spark, data_dir, "pull_request_changes")

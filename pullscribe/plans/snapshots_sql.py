@@ -84,3 +84,22 @@ LEFT JOIN pull_requests p ON p.owner = string_split(current_repository, '/')[1]
      AND p.repo = string_split(current_repository, '/')[2] AND p.pull_number = r.pull_number
 WHERE error_code = 'not_found'
 """
+
+ADOPTED_SNAPSHOT = """
+WITH listing AS (SELECT DISTINCT owner, repo, pull_number, subject_id FROM pull_request_listings),
+claims AS (FROM listing UNION SELECT owner, repo, pull_number, subject_id FROM pull_requests),
+faulty AS (
+    SELECT owner, repo FROM listing WHERE pull_number IS NULL OR subject_id IS NULL
+    UNION SELECT owner, repo FROM listing GROUP BY owner, repo, pull_number HAVING count(*) > 1
+    UNION SELECT owner, repo FROM listing GROUP BY owner, repo, subject_id HAVING count(*) > 1
+    UNION SELECT a.owner, a.repo FROM claims a JOIN claims b USING (subject_id)
+          WHERE a.owner IS DISTINCT FROM b.owner OR a.repo IS DISTINCT FROM b.repo),
+listed AS (
+    SELECT DISTINCT l.owner, l.repo, if(f.owner IS NULL, 'listing', 'held_back') AS origin
+    FROM listing l LEFT JOIN faulty f USING (owner, repo)
+    WHERE l.owner IS NOT NULL AND l.repo IS NOT NULL)
+SELECT * FROM listing JOIN listed USING (owner, repo) WHERE origin = 'listing'
+UNION ALL
+SELECT owner, repo, pull_number, subject_id, coalesce(origin, 'snapshot')
+FROM pull_requests LEFT JOIN listed USING (owner, repo) WHERE origin IS DISTINCT FROM 'listing'
+"""

@@ -39,6 +39,12 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, schemas.PULL_REQUESTS)
 
 
+def read_key_states(spark: SparkSession, path: str) -> DataFrame:
+    """The state of each key at ``path``. A maintained snapshot gives its deleted keys too."""
+    table = snapshot_table(spark, path)
+    return table.read() if table.next_version() else initial_states(read_snapshot(spark, path))
+
+
 def read_checked_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """As :func:`read_snapshot`, but refuse a plain table that repeats a lookup key."""
     pull_requests = read_snapshot(spark, path)

@@ -6,17 +6,20 @@ on, so a table has few folders to read and a row is rewritten only a few times i
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from pullscribe.sources.folders import list_names, publish
+from pullscribe.sources.folders import list_names, locate, publish
 from pullscribe.sources.tables import empty_table, read_table
 
 MERGE_EVERY = 16
+# With this setting true, a job removes the folders that it wrote itself once it has merged them.
+# A reader that opened the table before such a merge must then start again.
+EXPIRE_SETTING = "spark.pullscribe.upserts.expire"
 
 
 class Part(NamedTuple):
@@ -46,7 +49,8 @@ def current_parts(spark: SparkSession, path: str) -> list[Part]:
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """List the folders of an upserted table that new readers no longer open.
 
-    They are left in place for queries that are still running; expire them as you see fit.
+    They are left in place for queries that are still running; expire them as you see fit, or let
+    long-running jobs do so with :data:`EXPIRE_SETTING`.
     """
     superseded = set(_all_parts(spark, path)) - set(current_parts(spark, path))
     return [part.under(path) for part in sorted(superseded)]
@@ -66,6 +70,7 @@ class UpsertTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     day_column: str | None = None
+    _written: set[Part] = field(default_factory=set, init=False, compare=False)
 
     def next_version(self) -> int:
         """The number of upserts so far."""
@@ -94,6 +99,7 @@ class UpsertTable:
         if version == expected:
             with publish(self.spark, Part(version, version).under(self.path)) as staging:
                 (self._conformed(rows) if unique else self._combined(rows)).write.parquet(staging)
+            self._written.add(Part(version, version))
         elif version < 0 or version != expected - 1:
             raise ValueError(f"{self.path} expects upsert {expected}, not {version}")
         span = 1
@@ -110,8 +116,15 @@ class UpsertTable:
         rows = self._combined(self._union(parts))
         if self.day_column:
             rows = rows.hint("rebalance", self.day_column)
-        with publish(self.spark, Part(parts[0].first, parts[-1].last).under(self.path)) as staging:
+        merged = Part(parts[0].first, parts[-1].last)
+        with publish(self.spark, merged.under(self.path)) as staging:
             rows.write.parquet(staging, partitionBy=self.day_column)
+        if self.spark.conf.get(EXPIRE_SETTING, "false") == "true":
+            for part in self._written.intersection(parts):
+                file_system, location = locate(self.spark, part.under(self.path))
+                file_system.delete(location, True)
+        self._written.difference_update(parts)
+        self._written.add(merged)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._conformed(self.combine(self._conformed(rows)))

@@ -27,9 +27,9 @@ def inputs(data_dir):
     }
 
 
-def run(command: str, **options: str) -> int:
+def run(command: str, *switches: str, **options: str) -> int:
     flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-    return main([command, *flags])
+    return main([command, *switches, *flags])
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -47,6 +47,29 @@ def test_failed_requests_fail_only_the_fixed_comment_job(spark, out, inputs, cap
     assert rows_of(spark.read.parquet(f"{out}/comments"), "body") == [("Hi",), ("Some Comment",)]
 
 
+@pytest.mark.parametrize("command", ["annotate-batch", "annotate-files", "annotate-logged"])
+def test_a_job_can_be_told_to_fail_after_storing_everything(spark, out, data_dir, inputs, command):
+    line = {"request_id": 1, "repository": "a/b", "requested_at": "2025-03-09T00:00:00"}
+    Path(out, "files").mkdir()
+    Path(out, "files", "day.jsonl").write_text(json.dumps(line))
+    requests, snapshot = inputs.values()
+    sources = {
+        "annotate-batch": inputs,
+        "annotate-files": {"files": f"{out}/files", "snapshot": snapshot, "quarantine": f"{out}/q"},
+        "annotate-logged": {"requests": requests, "lookups": f"{data_dir}/lookup_responses.parquet"},
+    }
+    options = {**sources[command], "comments": f"{out}/comments", "failures": f"{out}/failures"}
+    assert run(command, "--fail-on-error", **options) == 1
+    assert not spark.read.parquet(f"{out}/failures").isEmpty()
+
+
+@pytest.mark.parametrize("rows", [[], [request(1)]], ids=["no requests", "no failures"])
+def test_a_run_without_failures_never_fails(spark, out, inputs, rows):
+    options = {**inputs, "requests": deliver(f"{out}/good", REQUESTS, rows)}
+    outputs = {"comments": f"{out}/comments", "failures": f"{out}/failures"}
+    assert run("annotate-batch", "--fail-on-error", **options, **outputs) == 0
+
+
 def test_dates_are_parsed(spark, out, inputs, capsys):
     outputs = {"outcomes": f"{out}/outcomes", "finished_days": f"{out}/days"}
     run("annotate-daily", **inputs, **outputs, last_day="2025-03-09")

@@ -45,14 +45,17 @@ SQL_OF = {
     exchange.lookup_drift: exchange_sql.LOOKUP_DRIFT,
     exchange.reconcile_posts: exchange_sql.RUN_TRACES,
     exchange.snapshot_patches: exchange_sql.SNAPSHOT_PATCHES,
+    exchange.snapshot_aliases: exchange_sql.KEY_ALIASES,
     exchange.posts_to_resend: exchange_sql.RESENDABLE_COMMENTS,
     snapshots.check_lookup_keys: snapshots_sql.FAULTY_KEYS,
     snapshots.snapshot_diff: snapshots_sql.SNAPSHOT_DIFFERENCES,
     snapshots.refresh_pull_requests: snapshots_sql.REFRESHED_SNAPSHOT,
+    snapshots.adopt_listing: snapshots_sql.ADOPTED_SNAPSHOT,
     snapshots.pull_request_history: snapshots_sql.KEY_PERIODS,
     snapshots.resolve_repository_moves: snapshots_sql.CURRENT_NAMES,
     snapshots.recover_moved_requests: snapshots_sql.REDIRECTED_REQUESTS,
     comments.append_comments: comments_sql.COMMENTS_AFTER_APPEND,
+    comments.run_receipts: annotation_sql.RUN_RECEIPTS,
     comments.append_unseen_comments: comments_sql.UNSEEN_COMMENTS,
     comments.compact_comments: comments_sql.COMPACTED_COMMENTS,
     comments.purge_orphan_comments: comments_sql.ORPHANED_SUBJECTS,
