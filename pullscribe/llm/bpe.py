@@ -85,7 +85,7 @@ def _compile_for_settled(pattern: str) -> re.Pattern:
     settled = re.sub(f"[^{SETTLED_CHARACTERS}]", "", "".join(map(chr, range(0xD800))))
 
     def members(found: re.Match) -> str:
-        return re.escape("".join(regex.findall(found[0], settled)))
+        return re.escape("".join(regex.findall(found[0], settled + settled.lower())))
 
     unicode_class = r"\\p\{\w+\}"
     in_brackets = re.sub(rf"{unicode_class}(?![^\[]*\])", r"[\g<0>]", pattern)
