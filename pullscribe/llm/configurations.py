@@ -22,8 +22,8 @@ Configuration = tuple[int, ...]
 _PRICING_ROUNDS = 30
 _THINNING_ROUNDS = 30
 _UPDATES_PER_ROUND = 40
-# The waste, in tokens, that discounts a configuration by a factor of e once it has been annealed.
-_FINAL_TOLERANCE = 1.5
+# The wasted share of a sequence that discounts its configuration by a factor of e is annealed.
+_FIRST_TOLERANCE, _FINAL_TOLERANCE = 1 / 8, 1 / 1400
 _THINNING_STEP = 0.7
 # A configuration is dropped when it covers less than this share of each of its lengths.
 _NEGLIGIBLE = 1e-4
@@ -58,7 +58,7 @@ class _Program:
         self.lengths = np.flatnonzero(histogram)
         self.log_demand = np.log(histogram[self.lengths] / histogram.sum())
         self.weights = self.log_demand / 2
-        self.tolerance = self.capacity / 8
+        self.tolerance = self.capacity * _FIRST_TOLERANCE
         self.configurations: list[Configuration] = []
         self.favour = self.importance = np.empty(0)
         # The matrix of the program: (configuration, place in ``lengths``, pieces) per entry.
@@ -112,8 +112,8 @@ class _Program:
 def solve_fractional(histogram: np.ndarray) -> dict[Configuration, float]:
     """How often a nearly optimal fractional packing uses each configuration."""
     program = _Program(histogram)
-    for tolerance in np.geomspace(program.tolerance, _FINAL_TOLERANCE, _PRICING_ROUNDS):
-        program.tolerance = tolerance
+    for tolerance in np.geomspace(_FIRST_TOLERANCE, _FINAL_TOLERANCE, _PRICING_ROUNDS):
+        program.tolerance = tolerance * program.capacity
         program.price()
         uses = program.balance()
     # Many solutions are equally good. Favouring what is much used leads to one that rounds well.
