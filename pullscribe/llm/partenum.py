@@ -38,8 +38,9 @@ class PartEnum:
     errors: int = 1
 
     def __post_init__(self) -> None:
-        if not (50 <= self.percent <= 100 and 0 <= self.errors < self.parts):
-            raise ValueError("percent must be 50 to 100, and errors less than parts")
+        # Below 70 a set must emit its empty projections, which unrelated sets share too.
+        if not (70 <= self.percent <= 100 and 0 <= self.errors < self.parts):
+            raise ValueError("percent must be 70 to 100, and errors less than parts")
 
     def sign(self, cores: DataFrame) -> DataFrame:
         """The ``signature`` rows of each set, given its core as by ``shared_cores``.
