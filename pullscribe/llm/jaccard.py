@@ -49,8 +49,7 @@ def jaccard_components(
     """
     texts = ids_and_texts(documents)
     sets = materialize(describe_sets(texts, width), "sets")
-    postings = sets.agg(F.sum("size")).first()[0] or 0
-    cores = shared_cores(texts, width, scheme.percent, postings, bucket_postings)
+    cores = shared_cores(texts, sets, width, scheme.percent, bucket_postings)
     candidates = _candidates(materialize(scheme.sign(cores), "signatures"))
     anchored = _anchors(candidates).join(cores.select("set_id", "size"), "set_id")
     anchored = materialize(anchored, "anchors")

@@ -31,6 +31,8 @@ _HOT_SHARE, _HOT_SIGHTINGS = 1 / 4, 8
 # Hot shingles are marked in a bitmap of this many 64-bit words, whatever their number.
 _HOT_WORDS = 2**20
 _HOT_FREQUENCY = 64
+# A crowd of copies holds at least one in this many of all postings, which bounds their number.
+_MAX_CROWDS = 2**20
 _CORE_SCHEMA = "set_id long, size int, core array<long>, frequencies binary"
 
 
@@ -109,6 +111,32 @@ def _find_hot(
     return is_hot
 
 
+def _find_surplus(sets: DataFrame, limit: int) -> Callable[[np.ndarray, pa.Array], np.ndarray]:
+    """A test for the rows of a batch whose set is posted by another row.
+
+    Those are all but the first with each set and, where the copies of a set have more than
+    ``limit`` postings between them, all but the one with the smallest id in the corpus.
+    """
+    crowds = (
+        sets.groupBy("set_id")
+        .agg(F.sum("size").alias("postings"), F.min(F.coalesce("doc_id", F.lit(0))).alias("first"))
+        .where(F.col("postings") > limit)
+        .toArrow()
+        .sort_by("set_id")
+    )
+    crowded, firsts = crowds["set_id"].to_numpy(), crowds["first"].to_numpy()
+
+    def is_surplus(digests: np.ndarray, ids: pa.Array) -> np.ndarray:
+        places = np.searchsorted(crowded, digests)
+        yields = np.searchsorted(crowded, digests, "right") > places
+        yields[yields] = ids.fill_null(0).to_numpy()[yields] != firsts[places[yields]]
+        others, surplus = np.flatnonzero(~yields), np.ones(len(digests), bool)
+        surplus[others[np.unique(digests[others], return_index=True)[1]]] = False
+        return surplus
+
+    return is_surplus
+
+
 def _parcels(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """Postings as one row of lists per bucket, which shuffles far cheaper than a row for each."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
@@ -132,15 +160,17 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def shared_cores(
-    texts: DataFrame, width: int, percent: int, postings: int, bucket_postings: int
+    texts: DataFrame, sets: DataFrame, width: int, percent: int, bucket_postings: int
 ) -> DataFrame:
     """The sets of which other sets hold at least ``percent`` of the shingles, each once.
 
     Gives ``set_id``, ``size``, the shared shingles as ``core`` and, one byte for each, the
-    logarithm of how many sets hold it as ``frequencies``. ``postings`` is the sum of all sizes.
-    Every shingle of every text is counted, except that hot ones are taken as shared unseen and
-    spread over all buckets.
+    logarithm of how many sets hold it as ``frequencies``. ``sets`` describes the ``texts``. Every
+    shingle of every set is counted, except that hot ones are taken as shared unseen and spread over
+    all buckets.
     """
+    postings = sets.agg(F.sum("size")).first()[0] or 0
+    is_surplus = _find_surplus(sets, max(bucket_postings, postings // _MAX_CROWDS))
     buckets = max(shuffle_partitions(texts.sparkSession), postings // _WAVES // bucket_postings + 1)
     is_hot = _find_hot(texts, width, bucket_postings)
     parcel = "bucket int, shingles array<long>, sets array<long>, sizes array<int>"
@@ -148,9 +178,8 @@ def shared_cores(
     def post(batches: Batches, wave: int) -> Batches:
         for batch in arrays.portions(batches):
             shingles, sizes, digests = shingle_sets(batch["text"], width)
-            is_first_copy = np.zeros(len(digests), bool)
-            is_first_copy[np.unique(digests, return_index=True)[1]] = True
-            due = np.repeat(is_first_copy, sizes) & ((shingles >> 56) % _WAVES == wave)
+            posts = ~is_surplus(digests, batch["doc_id"])
+            due = np.repeat(posts, sizes) & ((shingles >> 56) % _WAVES == wave)
             shingles, owners = shingles[due], arrays.owners_of(sizes)[due]
             sets, sizes = digests[owners], sizes.astype(np.int32)[owners]
             homes = np.where(is_hot(shingles), sets, shingles) % buckets
@@ -186,7 +215,7 @@ def shared_cores(
         return pa.table(cores).filter(100 * np.diff(bounds) >= np.int64(percent) * sizes[firsts])
 
     def count_wave(wave: int) -> DataFrame:
-        posted = texts.select("text").mapInArrow(lambda batches: post(batches, wave), parcel)
+        posted = texts.mapInArrow(lambda batches: post(batches, wave), parcel)
         shared = _per_bucket(posted, keep_shared, f"{parcel}, frequencies array<tinyint>")
         return materialize(shared, "shared-shingles")
 
