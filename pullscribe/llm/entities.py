@@ -30,9 +30,11 @@ IDENTIFIERS = {
     "email": rf"[{_ALPHANUMERIC}_][{_ALPHANUMERIC}_.%+-]{{0,63}}+@"
     rf"(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6": r"(?=[\p{XDigit}:]{0,8}\d)\p{XDigit}{4}(?:::?\p{XDigit}{1,4}+){2,7}",
+    "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
-    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+    "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
 }
 _TOKEN = r"[A-Za-z0-9_+/-]"
@@ -45,10 +47,11 @@ _SECRET = (
 WORD_START = rf"(?<![{_ALPHANUMERIC}_])"
 WORD_END = rf"(?![{_ALPHANUMERIC}_])"
 
-_NUMBERS = "|".join(shape for kind, shape in IDENTIFIERS.items() if kind != "email")
+_NUMBERS = "|".join(IDENTIFIERS[kind] for kind in ("ip", "ssn", "card", "phone"))
+_CODES = "|".join([*(IDENTIFIERS[kind] for kind in ("email", "ipv6", "iban")), _SECRET])
 _HAN_NAME = f"[{''.join(HAN_FAMILY_NAMES)}](?={'|'.join(HAN_TITLES)})"
 # What is recognised on sight, at the start of a word.
-SELF_EVIDENT = rf"(?:{IDENTIFIERS['email']}|{_SECRET}|(?=[\d+(])(?:{_NUMBERS})){WORD_END}|{_HAN_NAME}"
+SELF_EVIDENT = rf"(?:{_CODES}|(?=[\d+(])(?:{_NUMBERS})){WORD_END}|{_HAN_NAME}"
 
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,2}'?\p{Lu})?\p{Ll}{1,30}"
 _GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)

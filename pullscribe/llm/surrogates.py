@@ -47,10 +47,10 @@ _PASSES_IN_FORMAT = 4
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` and count the replacements in ``n_entities``; all other columns are kept.
 
-    E-mail and IPv4 addresses, phone, card and social security numbers, access keys and the names
-    of people are replaced, anywhere in a text of any length. A name that a text introduces in full
-    or by a title is also replaced where it later stands alone. Given names keep gender and script,
-    phone numbers their country code, and card numbers their first digit and Luhn validity.
+    E-mail and IP addresses, phone, card, bank account and social security numbers, access keys and
+    the names of people are replaced, anywhere in a text of any length. A name that a text
+    introduces in full or by a title is also replaced where it stands alone. Given names keep gender
+    and script, phone and account numbers their country, and cards their first digit and validity.
 
     A null, empty or clean text is returned as it is, with a count of 0. No id is needed, repeated
     rows are rewritten alike, an existing ``n_entities`` is replaced, and an empty table stays
@@ -115,7 +115,8 @@ def _by_kind(default: Column, **cases: Column) -> Column:
 def _kind(mention: Column, listed_names: list[str]) -> Column:
     shapes = {**entities.IDENTIFIERS, "surname": r"\D+"}
     cases = [(mention.rlike(f"^(?:{shape})$"), F.lit(kind)) for kind, shape in shapes.items()]
-    return _first_true([(mention.isin(listed_names), F.lit("listed_name")), *cases], F.lit("secret"))
+    listed = mention.isin(listed_names), F.lit("listed_name")
+    return _first_true([listed, *cases], F.lit("secret"))
 
 
 def _identity() -> Column:
@@ -123,6 +124,8 @@ def _identity() -> Column:
     return _by_kind(
         F.col("mention"),
         email=F.lower("mention"),
+        ipv6=F.lower("mention"),
+        iban=F.replace("mention", F.lit(" ")),
         surname=F.regexp_replace("mention", entities.SURNAME_ENDING, ""),
         **dict.fromkeys(_NUMBERS, digits),
     )
@@ -183,6 +186,8 @@ def _draw(key: str, extra: int) -> Column:
         _scramble(longer(identity), seed),
         email=F.concat(_scramble(mailbox, seed), _scramble(domain, keyed(domain)), suffix),
         ip=F.concat(_draw_address(identity, seed), _scramble(F.lit("0" * extra), seed)),
+        ipv6=_scramble(longer(identity), seed, _HEX_CLASSES),
+        iban=_draw_account(longer(identity), seed),
         card=_draw_card(longer(identity), seed),
         secret=F.concat(prefix, secret.otherwise(_scramble(token, seed))),
     )
@@ -229,6 +234,17 @@ def _draw_card(digits: Column, seed: Column) -> Column:
     return F.concat(body, check.cast("string"))
 
 
+def _draw_account(iban: Column, seed: Column) -> Column:
+    """An account of the same country whose check digits are right by ISO 7064, modulo 97."""
+
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    country, account = F.left(iban, F.lit(2)), _scramble(F.substring(iban, 5, F.length(iban)), seed)
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+
+
 def _render(swaps: dict[str, str]) -> Column:
     """Each ``surrogate`` in the format of its ``mention``."""
     mention, surrogate = F.col("mention"), F.col("surrogate")
@@ -237,9 +253,13 @@ def _render(swaps: dict[str, str]) -> Column:
         F.regexp_extract(mention, entities.COUNTRY_CODE, 0),
         _interleave(punctuation, F.split(surrogate, "")),
     )
+    is_shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
+    in_its_case = F.when(is_shouted, F.upper(surrogate)).otherwise(surrogate)
     return _by_kind(
         surrogate,
-        email=F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate),
+        email=in_its_case,
+        ipv6=in_its_case,
+        iban=_interleave(F.split(mention, r"\w"), F.split(surrogate, "")),
         surname=F.concat(surrogate, F.regexp_extract(mention, entities.SURNAME_ENDING, 0)),
         listed_name=F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[mention],
         **dict.fromkeys(_NUMBERS, number),
