@@ -137,7 +137,7 @@ class ChatFormat:
         return F.transform(F.regexp_extract_all(text, F.lit(between), 1), read)
 
     def read_masks(self, formatted: DataFrame) -> DataFrame:
-        """Replace ``ids`` and ``loss_mask`` by ``loss_text``: the masked ids, decoded, unescaped."""
+        """Replace ``ids`` and ``loss_mask`` by the unescaped ``loss_text`` under the mask."""
         codec, read = self.codec, ["ids", "loss_mask"]
 
         def decode(batches: Batches) -> Batches:

@@ -85,7 +85,7 @@ class ImportanceModel:
 
     @classmethod
     def fit(cls, raw: DataFrame, target: DataFrame) -> "ImportanceModel":
-        """Count the n-grams of every ``text`` of both tables. Without a target all weights are 1."""
+        """Count the n-grams of every ``text`` of both tables. With no target, weights are 1."""
         raw_counts, target_counts = _count_ngrams(raw) + 1, _count_ngrams(target)
         expected = raw_counts / raw_counts.sum()
         ratios = (target_counts / expected + _PRIOR_NGRAMS) / (target_counts.sum() + _PRIOR_NGRAMS)

@@ -71,7 +71,7 @@ def spectra_of(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.nd
 
 @dataclass(frozen=True)
 class LandmarkKernel:
-    """The kernel against fixed texts: the ``ngrams`` that any has, and their normalised presence."""
+    """The kernel against fixed texts: the ``ngrams`` that any has, and which has which."""
 
     classes: np.ndarray
     ngrams: np.ndarray
@@ -175,7 +175,7 @@ class LanguageModel:
         return cls(languages, kernel, weights)
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, the ``lang_pred`` of its whole text and a ``score`` from 0 to 1.
+        """For each row: ``doc_id``, the ``lang_pred`` of its whole text and a ``score``, 0 to 1.
 
         The score is the winner's share of the positive regression outputs, and a tie goes to the
         language that sorts first. A text that is null or has no letter gets ``und`` and 0, as does

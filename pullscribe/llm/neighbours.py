@@ -87,7 +87,7 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``rows`` (``vec_id``, ``embedding``, ``list``), and what routes a query to them."""
+    """The stored ``rows`` (``vec_id``, ``embedding``, ``list``) and what leads a query to them."""
 
     rows: DataFrame
     rotation: np.ndarray
@@ -130,7 +130,7 @@ class VectorIndex:
     def search(
         self, queries: DataFrame, k: int, probes: int, confidence: float = CONFIDENCE
     ) -> DataFrame:
-        """Each query's ``k`` nearest in its ``probes`` nearest lists, and in more if those are short.
+        """Each query's ``k`` nearest in its ``probes`` nearest lists, or more if those are short.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``. Ties go
         to the smaller id, and rows with the query's own id are no candidates. A query that is not
@@ -211,8 +211,9 @@ class VectorIndex:
                 nearness = _matrix(batch["embedding"], centroids.shape[1]) @ centroids.T
                 order = np.argsort(-nearness, axis=1, kind="stable")
                 passed = np.cumsum(sizes[order], axis=1) - sizes[order]
+                wanted = (np.arange(len(sizes)) < probes) | (passed <= k)
                 probed = np.empty(order.shape, bool)
-                np.put_along_axis(probed, order, (np.arange(len(sizes)) < probes) | (passed <= k), 1)
+                np.put_along_axis(probed, order, wanted, axis=1)
                 for cell, (first, end) in enumerate(zip(firsts, ends)):
                     query, offset = np.nonzero(probed[:, first:end])
                     runs = arrays.run_bounds(query)

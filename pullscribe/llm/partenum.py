@@ -92,7 +92,7 @@ class PartEnum:
     def _enumerate(
         self, sets: pa.RecordBatch, bands: np.ndarray, groups: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each signature and its rarest shingle's frequency: a row per group, a column per subset."""
+        """Each signature and its rarest shingle's frequency, by group and subset."""
         shingles = arrays.flat(sets["core"]).view(np.uint64)
         owners = arrays.owners_of(arrays.list_lengths(sets["core"]))
         firsts = arrays.bounds_of(groups)
@@ -110,7 +110,7 @@ class PartEnum:
         return signatures, rarest[:, subsets].min(axis=2)
 
     def _spoiling_costs(self) -> np.ndarray:
-        """How many more differences it takes to spoil the first, second, ... signature of a group."""
+        """How many more differences spoil the first, the second, ... signature of a group."""
         total = comb(self.parts, self.errors)
         spoiled = [total - comb(self.parts - n, self.errors - n) for n in range(self.errors + 1)]
         return np.diff(np.searchsorted(spoiled, np.arange(total + 1)))

@@ -53,7 +53,7 @@ def _host() -> Column:
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Each page's ``host`` and ``path``, and the longest ``rule`` that fits with its ``verdict``."""
+    """Each page's ``host`` and ``path``, and the longest fitting ``rule`` with its ``verdict``."""
     path = F.regexp_extract(or_empty("url"), "://[^/?#]*([^?#]*)", 1)
     addressed = pages.select("page_id", _host().alias("host"), path.alias("path"))
     choice = F.when(F.lit(False), F.lit(None).cast("struct<rule: string, verdict: string>"))
