@@ -84,7 +84,7 @@ def fit_rhythm(hours: DataFrame) -> Rhythm:
 
 
 def _weigh_hours(hours: DataFrame) -> DataFrame:
-    """Add each hour's ``age`` in weeks, its day's ``activity`` and ``weight``, and a ``calm`` count.
+    """Add each hour's ``age`` in weeks, its day's ``activity``, a ``weight`` and a ``calm`` count.
 
     A burst is replaced by the weighted median of its hour of the week, so that one runaway workflow
     is not expected back next week.

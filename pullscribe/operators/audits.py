@@ -82,10 +82,10 @@ def trace_runs(
 def _disagreements(requests: DataFrame, lookups: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """The keys for which the service last named another subject than the snapshot holds, if any.
 
-    The service ignores case and follows moves, so several keys may lead to one subject. Its ``home``
-    is the key that the snapshot has for it. Failing that it is one of those asked for: a key of a
-    known repository before others, then the one asked for most, then the greatest. Only answers
-    with an id count: one without may as well be a damaged log row.
+    The service ignores case and follows moves, so several keys may lead to one subject. Its
+    ``home`` is the key that the snapshot has for it. Failing that it is one of those asked for: a
+    key of a known repository before others, then the one asked for most, then the greatest. Only
+    answers with an id count: one without may as well be a damaged log row.
     """
     answers = lookups.where(F.col("subject_id").isNotNull())
     latest = (
@@ -103,11 +103,12 @@ def _disagreements(requests: DataFrame, lookups: DataFrame, pull_requests: DataF
     differing = materialize(latest.join(held, KEY, "left").where(differs), "disagreements")
 
     repositories = pull_requests.select("owner", "repo", F.lit(True).alias("known")).distinct()
+    addresses = pull_requests.select("subject_id", F.struct(*KEY).alias("held"))
     proposed = (
         look_up(differing, repositories, ["owner", "repo"])
         .groupBy("subject_id")
         .agg(F.max_by(F.struct(*KEY), F.struct("known", "lookups", *KEY)).alias("proposed"))
-        .join(pull_requests.select("subject_id", F.struct(*KEY).alias("held")), "subject_id", "left")
+        .join(addresses, "subject_id", "left")
     )
     homes = proposed.select("subject_id", F.coalesce("held", "proposed").alias("home"))
     return look_up(differing, homes, ["subject_id"])

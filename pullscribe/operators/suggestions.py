@@ -46,19 +46,20 @@ def nearest_repositories(requests: DataFrame, pull_requests: DataFrame) -> DataF
         "slugs",
     )
     unknown = slugs.where("not known")
-    known = slugs.where("known").select(F.col("id").alias("near"), F.col("slug").alias("suggestion"))
+    known = slugs.where("known").select("id", "slug").toDF("near", "suggestion")
     pairs = candidate_pairs(slugs)
 
     # Spark gives -1 beyond the limit. Ranking that last, and not filtering it, measures once.
+    distance = F.levenshtein("slug", "suggestion", MAX_DISTANCE).alias("distance")
     measured = (
         pairs.join(known, "near")
         .join(unknown, "id")
-        .select("id", "suggestion", F.levenshtein("slug", "suggestion", MAX_DISTANCE).alias("edits"))
-        .withColumn("too_far", F.col("edits") < 0)
+        .select("id", "suggestion", distance)
+        .withColumn("too_far", F.col("distance") < 0)
     )
-    nearest = keep_first(measured, ["id"], ["too_far", "edits", "suggestion"])
+    nearest = keep_first(measured, ["id"], ["too_far", "distance", "suggestion"])
     return unknown.join(nearest.where("not too_far"), "id", "left").select(
-        "slug", "requests", "suggestion", F.col("edits").alias("distance")
+        "slug", "requests", "suggestion", "distance"
     )
 
 
@@ -75,7 +76,7 @@ def signature_matches(slugs: DataFrame) -> list[DataFrame]:
         # A text turns into many signatures, so its bytes say little about the tasks needed.
         signed = _sign(texts.repartition(shuffle_partitions(slugs.sparkSession), "id"))
         fewer = F.least(F.count_if(known), F.count_if(~known)).alias("fewer")
-        shared = materialize(signed.groupBy("signature").agg(fewer).where("fewer > 0"), "signatures")
+        shared = materialize(signed.groupBy("signature").agg(fewer).where("fewer > 0"), "shared")
         met = look_up(narrow(signed, shared, ["signature"]), shared, ["signature"], "inner")
         is_crowded = (F.col("fewer") > _FEW) & ~F.col("is_finest")
         met = materialize(met.withColumn("rest", F.when(is_crowded, F.col("rest"))), "signatures")

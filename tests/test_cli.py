@@ -53,10 +53,11 @@ def test_a_job_can_be_told_to_fail_after_storing_everything(spark, out, data_dir
     Path(out, "files").mkdir()
     Path(out, "files", "day.jsonl").write_text(json.dumps(line))
     requests, snapshot = inputs.values()
+    lookups = table_path(data_dir, "lookup_responses")
     sources = {
         "annotate-batch": inputs,
         "annotate-files": {"files": f"{out}/files", "snapshot": snapshot, "quarantine": f"{out}/q"},
-        "annotate-logged": {"requests": requests, "lookups": f"{data_dir}/lookup_responses.parquet"},
+        "annotate-logged": {"requests": requests, "lookups": lookups},
     }
     options = {**sources[command], "comments": f"{out}/comments", "failures": f"{out}/failures"}
     assert run(command, "--fail-on-error", **options) == 1

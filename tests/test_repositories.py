@@ -83,8 +83,9 @@ def test_crowded_signatures_lose_no_suggestion(spark):
     owner = "a-rather-long-owner-name" * 2
     names = {(owner, "".join(random.choices("abc", k=random.randrange(4, 8)))) for _ in range(40)}
     known = {"/".join(name) for name in names}
-    asked = [f"{owner}/{mistype(random, repo, 3)}" for _, repo in sorted(names)]
-    asked += [f"{mistype(random, owner, 1)}/{mistype(random, repo, 1)}" for _, repo in sorted(names)]
+    repos = sorted(repo for _, repo in names)
+    asked = [f"{owner}/{mistype(random, repo, 3)}" for repo in repos]
+    asked += [f"{mistype(random, owner, 1)}/{mistype(random, repo, 1)}" for repo in repos]
     requests = frame(spark, REQUESTS, [request(n, text) for n, text in enumerate(asked)])
     pull_requests = frame(spark, PULL_REQUESTS, [(*name, 1, "S") for name in names])
     found = rows_of(nearest_repositories(requests, pull_requests))

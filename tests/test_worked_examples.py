@@ -128,7 +128,8 @@ class TestSnapshots:
         feed = [change(1, "S1", at(1)), change(2, None, at(2)), change(3, "S1", at(3))]
         feed += [change(5, "LAST", at(4)), change(4, "TIED", at(4)), change(5, "LAST", at(4))]
         feed += [("a", "b", 5, None, at(1), 6, "upsert"), change(7, None, at(1), number=8)]
-        assert [row[2:] for row in result_of("pull_request_history", pull_request_changes=feed)] == [
+        periods = result_of("pull_request_history", pull_request_changes=feed)
+        assert [row[2:] for row in periods] == [
             (1, None, at(2), "S1"),
             (1, at(3), at(4), "S1"),
             (1, at(4), None, "LAST"),
