@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pullscribe.llm import entities
 from pullscribe.llm.entities import WORD_END, WORD_START
 from pullscribe.operators.keyed import look_up
+from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
 # A character is replaced by one of its own class, which keeps script, length and pronounceability.
@@ -144,11 +145,14 @@ def _draw_distinct(mentioned: DataFrame, key: str) -> DataFrame:
     """Give each entity a ``surrogate`` that is no real identity and no other entity's surrogate."""
     real = waiting = materialize(mentioned.distinct(), "entities")
     taken, settled = real.withColumnRenamed("identity", "surrogate"), []
+    # Drawing costs far more than the few bytes of an entity suggest.
+    tasks = shuffle_partitions(real.sparkSession)
     for number in count():
         draws = F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_PASS))).alias("draw")
         surrogate = _draw(f"{key}\0{number}", extra=max(number + 1 - _PASSES_IN_FORMAT, 0))
         won = (
-            waiting.select(*_ENTITY, draws)
+            waiting.repartition(tasks, *_ENTITY)
+            .select(*_ENTITY, draws)
             .withColumn("surrogate", surrogate)
             .join(taken, ["kind", "surrogate"], "left_anti")
             .groupBy("kind", "surrogate")
