@@ -69,7 +69,9 @@ class Slicing:
             probe = F.col(name) + 2**bit
             further = F.when(passed(F.get(_CUTS, probe)), probe).otherwise(F.col(name))
             rows = rows.withColumn(name, further)
-        return rows.drop(_CUTS)
+        # A filter pushed below the steps would inline each into the next and grow exponentially.
+        # Filters stop at a generator.
+        return rows.drop(_CUTS).withColumn(name, F.explode(F.array(name)))
 
 
 def task_per_slice(labelled: DataFrame) -> DataFrame:

@@ -189,6 +189,15 @@ def test_ordered_work_shuffles_its_rows_once(cluster, data_root, capsys, name, c
     assert shuffles_of(result, column, capsys) == 1
 
 
+def test_plans_stay_small_with_twenty_thousand_partitions(spark, data_root, capsys):
+    sizes = []
+    for partitions in ("4", "20000"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            threads = NAMED_QUERIES["comment_threads"](spark, str(data_root / "sf0.001"))
+            sizes.append(len(plan_of(threads, capsys)))
+    assert sizes[1] < 2 * sizes[0]
+
+
 def test_each_response_is_parsed_once(spark, data_root, capsys):
     plan = plan_of(NAMED_QUERIES["reconcile_posts"](spark, str(data_root / "sf0.001")), capsys)
     assert plan.count("parseJson") == 2
