@@ -60,16 +60,22 @@ def resolve_as_of_request(
     known = pull_requests.select(*KEY, "subject_id").join(first_changes, KEY, "full")
     changed = F.coalesce(F.col("requested_at") >= F.col("first_change"), F.lit(False))
     found = materialize(_look_up_keys(addressed, known).withColumn("changed", changed), "found")
+    revised = resolve_from_states(found.where("changed").select(addressed.columns), key_states)
+    settled = found.where("not changed").select(revised.columns)
+    return settled.withColumn("error_code", F.coalesce("error_code", _not_found())).union(revised)
+
+
+def resolve_from_states(addressed: DataFrame, key_states: DataFrame) -> DataFrame:
+    """As :func:`resolve_subjects`, from each key's last state at or before ``requested_at``."""
     timeline = key_states.select(
         *KEY, F.col("changed_at").alias("requested_at"), "change_id", "subject_id"
     )
-    revised = (
-        as_of_join(found.where("changed").select(addressed.columns), timeline, KEY, "requested_at")
+    return (
+        as_of_join(addressed, timeline, KEY, "requested_at")
         .withColumn("subject_id", F.col("match.subject_id"))
+        .withColumn("error_code", F.coalesce("error_code", _not_found()))
         .drop("match")
     )
-    resolved = found.where("not changed").select(revised.columns).unionByName(revised)
-    return resolved.withColumn("error_code", F.coalesce("error_code", _not_found()))
 
 
 def to_outcomes(resolved: DataFrame, default: str = DEFAULT_BODY) -> DataFrame:

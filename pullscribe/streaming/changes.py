@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pullscribe.operators.changes import changed_states
+from pullscribe.operators.changes import changed_states, initial_states
 from pullscribe.operators.keyed import keep_last, look_up, narrow
-from pullscribe.operators.outcomes import resolve_as_of_request
+from pullscribe.operators.outcomes import resolve_from_states
 from pullscribe.operators.requests import address_requests
 from pullscribe.operators.snapshots import require_unique_keys
 from pullscribe.schemas import BIGINT, DATE, KEY, KEY_STATES, RESOLVED, TIME, schema_of
@@ -69,11 +69,12 @@ def resolve_with_changes(
             states = batch.where(F.col("change_id").isNotNull())
             seen_states.upsert(states, batch_id)
             new = batch.where(F.col("change_id").isNull()).select(addressed.columns)
-            with cached(new.unionByName(_overtaken(outcomes, states).select(new.columns))) as due:
-                history = materialize(narrow(seen_states.uncombined(), due, KEY), "history")
-                resolved = resolve_as_of_request(due, narrow(pull_requests, due, KEY), history)
-                stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
-                outcomes.upsert(resolved.withColumns(stamps), batch_id, unique=True)
+            reopened = _overtaken(outcomes, states).select(new.columns)
+            due = materialize(new.unionByName(reopened), "due")
+            history = initial_states(pull_requests).unionByName(seen_states.uncombined())
+            resolved = resolve_from_states(due, materialize(narrow(history, due, KEY), "history"))
+            stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
+            outcomes.upsert(resolved.withColumns(stamps), batch_id, unique=True)
 
     both = addressed.unionByName(changed_states(changes), allowMissingColumns=True)
     return for_each_batch(both, handle, path, interval)
