@@ -184,7 +184,7 @@ def evaluate_on_last_week(requests: DataFrame, post_responses: DataFrame) -> Eva
     label = F.col("failed").cast("double")
     shares = training.groupBy("repository").agg(F.avg(label).alias("baseline"))
     scores = materialize(
-        look_up(model.score(test), shares, ["repository"])
+        look_up(model.score(test), shares, ["repository"], like=test)
         .fillna(model.share, ["baseline"])
         .select("request_id", "failed", "risk", "baseline", label.alias("label")),
         "scores",

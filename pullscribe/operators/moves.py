@@ -20,7 +20,7 @@ def current_names(moves: DataFrame) -> DataFrame:
     A slug belongs to whoever left it last. From there the trail takes the first later move that
     leaves the name just reached; since it only goes forward in time, it cannot loop.
     """
-    moves = moves.select(MOVES.names).distinct()
+    moves = materialize(moves.select(MOVES.names).distinct(), "moves")
     # With time reversed, the first later move is the one that an as-of join finds.
     reversed_order = F.struct(
         (-epoch_micros(F.col("moved_at"))).alias("time"), F.bitwise_not("move_id").alias("tie")
@@ -36,11 +36,12 @@ def current_names(moves: DataFrame) -> DataFrame:
         F.col("new_repository").alias("current_repository"),
         F.col("moved_at").alias("last_moved_at"),
     )
+    chains = follow_chains(links)
     hops = F.col("length").cast("int").alias("hops")
     return (
         first_moves.select("old_repository", F.col("move_id").alias("node"))
-        .join(follow_chains(links), "node")
-        .transform(look_up, last_moves, ["last_node"])
+        .join(chains, "node")
+        .transform(look_up, last_moves, ["last_node"], like=chains)
         .select("old_repository", "current_repository", hops, "last_moved_at")
     )
 
@@ -57,7 +58,8 @@ def redirect_moved(requests: DataFrame, pull_requests: DataFrame, moves: DataFra
     moved = materialize(look_up(former, names, ["old_repository"], "inner"), "moved")
     missed = resolve_subjects(moved, pull_requests).where(F.col("error_code") == "not_found")
     name = F.col("current_repository")
-    renamed = missed.withColumns({"owner": owner_of(name), "repo": repo_of(name)})
-    return look_up(renamed.drop("subject_id"), pull_requests, KEY).select(
+    current = {"owner": owner_of(name), "repo": repo_of(name)}
+    renamed = missed.withColumns(current).drop("subject_id")
+    return look_up(renamed, pull_requests, KEY, like=moved.withColumns(current)).select(
         "request_id", "current_repository", "pull_number", "subject_id"
     )
