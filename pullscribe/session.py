@@ -17,6 +17,10 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Micro-batches repeat the same plans; the default cache of 100 classes keeps recompiling them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Each stream gets a session of its own. Isolated, it would compile all that code once more.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
