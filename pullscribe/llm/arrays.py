@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,10 @@ Batches = Iterator[pa.RecordBatch]
 
 # Texts are worked on in portions of about this size, which bounds a task's working memory.
 PORTION_BYTES = 4 * 2**20
+# Work that gains nothing from large portions is faster in ones that fit the processor's cache.
+CACHED_PORTION_BYTES = 2**18
+
+_LONGEST_VECTORISED = 64
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -82,22 +87,39 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, each word's number, and words per text."""
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pc.list_flatten(pieces).dictionary_encode()
-    numbers = encoded.indices.to_numpy()
-    # White space at either end of a text leaves an empty piece there.
-    blanks = np.flatnonzero(numbers == pc.index(encoded.dictionary, "").as_py())
-    bounds = bounds_of(list_lengths(pieces))
-    counts = np.diff(bounds - np.searchsorted(blanks, bounds))
-    return encoded.dictionary, np.delete(numbers, blanks), counts
-
-
-def hash_words(words: pa.Array) -> np.ndarray:
-    """An unsigned 64-bit hash of each word."""
-    spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(words))
+class Words(NamedTuple):
+    """The words of some texts, as spans of their bytes, and how many each text has."""
+
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    counts: np.ndarray
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Split at ASCII white space."""
+    data, bounds = raw_bytes(pc.binary_join_element_wise(texts.cast(pa.string()), "", " " * 8))
+    is_space = (data == 0x20) | (data - np.uint8(0x09) <= 0x0D - 0x09)
+    starts, ends = np.flatnonzero(np.diff(is_space, prepend=True)).reshape(-1, 2).T.copy()
+    return Words(data, starts, ends, np.diff(np.searchsorted(starts, bounds)))
+
+
+def hash_words(words: Words) -> np.ndarray:
+    """An unsigned 64-bit hash of each word, taken over all words eight bytes at a time."""
+    data, starts, ends, _ = words
+    octets = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    masks = np.array([2 ** (8 * size) - 1 for size in range(9)], np.uint64)
+    lengths = ends - starts
+    hashes = mix(octets[starts] & masks.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_VECTORISED, 8):
+        rest = lengths[longer] - done
+        more = octets[starts[longer] + done] & masks.take(rest, mode="clip")
+        hashes[longer] = mix(hashes[longer] + more)
+        longer = longer[rest > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes + lengths.view(np.uint64)
 
 
 def sum_vectors(

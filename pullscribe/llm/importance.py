@@ -41,7 +41,7 @@ _UNIT = 2**-20
 
 def _byte_shapes() -> np.ndarray:
     """Capitals, other letters and digits each count as one character."""
-    shapes = np.minimum(np.arange(256), 0x80).astype(np.uint64)
+    shapes = np.minimum(np.arange(256), 0x80).astype(np.uint8)
     for first, last, shape in (("A", "Z", ord("A")), ("a", "z", 0x80), ("0", "9", ord("0"))):
         shapes[ord(first) : ord(last) + 1] = shape
     return shapes
@@ -49,29 +49,28 @@ def _byte_shapes() -> np.ndarray:
 
 def hashed_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams that end at each word, a row per kind, and words per text."""
-    words, numbers, counts = arrays.split_words(texts)
-    data, bounds = arrays.raw_bytes(words)
-    characters = _byte_shapes()[np.append(data, np.uint8(0))]
-    starts, lasts = bounds[:-1], bounds[1:] - 1
+    words = arrays.split_words(texts)
+    starts, lasts, shape_of = words.starts, words.ends - 1, _byte_shapes()
     outline = [starts, np.minimum(starts + 1, lasts), np.maximum(lasts - 1, starts), lasts]
-    shapes = sum(characters[places] << np.uint64(8 * n + 1) for n, places in enumerate(outline))
+    shapes = np.column_stack([shape_of[words.data[places]] for places in outline]).view("<u4")
 
-    opens_text = arrays.bounds_of(counts)[:-1][counts > 0]
-    repeats = numbers == np.roll(numbers, 1)
+    spellings = arrays.hash_words(words)
+    opens_text = arrays.bounds_of(words.counts)[:-1][words.counts > 0]
+    repeats = spellings == np.roll(spellings, 1)
     repeats[opens_text] = False
-    shapes = arrays.mix(shapes[numbers] + repeats)
+    shapes = arrays.mix(shapes.ravel() * np.uint64(2) + repeats)
     before = np.roll(shapes, 1)
     before[opens_text] = 0
-    hashes = [arrays.hash_words(words)[numbers], shapes, arrays.mix(before * np.uint64(3) + shapes)]
-    buckets = (np.array(hashes) % np.uint64(_BUCKETS_PER_KIND)).astype(np.int32)
-    return buckets + np.arange(_KINDS, dtype=np.int32)[:, None] * _BUCKETS_PER_KIND, counts
+    hashes = np.array([spellings, shapes, arrays.mix(before * np.uint64(3) + shapes)])
+    buckets = hashes.view(np.int64) & (_BUCKETS_PER_KIND - 1)
+    return buckets + np.arange(_KINDS)[:, None] * _BUCKETS_PER_KIND, words.counts
 
 
 def _count_ngrams(documents: DataFrame) -> np.ndarray:
     size = _KINDS * _BUCKETS_PER_KIND
 
     def count(batches: Batches) -> Iterator[np.ndarray]:
-        for batch in arrays.portions(batches):
+        for batch in arrays.portions(batches, limit=arrays.CACHED_PORTION_BYTES):
             yield np.bincount(hashed_ngrams(batch["text"])[0].ravel(), minlength=size)
 
     return arrays.sum_vectors(documents.select(or_empty("text").alias("text")), count, size)
@@ -96,8 +95,8 @@ class ImportanceModel:
         units = np.rint(self.log_ratios / _UNIT).astype(np.int64)
 
         def weigh(texts: pa.Array) -> pa.Array:
-            sums = [np.empty(0)]
-            for batch in arrays.portions([pa.record_batch({"text": texts})]):
+            sums, batches = [np.empty(0)], [pa.record_batch({"text": texts})]
+            for batch in arrays.portions(batches, limit=arrays.CACHED_PORTION_BYTES):
                 buckets, counts = hashed_ngrams(batch["text"])
                 running = arrays.bounds_of(units[buckets].sum(axis=0))
                 sums.append(np.diff(running[arrays.bounds_of(counts)]) * _UNIT)

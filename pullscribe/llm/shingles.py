@@ -49,11 +49,17 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
     A text with fewer words has them all as one shingle, and one without words the empty set.
     """
-    words, numbers, counts = arrays.split_words(pc.ascii_lower(texts))
+    batch = pa.record_batch({"text": texts})
+    portions = arrays.portions([batch], limit=arrays.CACHED_PORTION_BYTES)
+    parts = [_shingle_portion(portion["text"], width) for portion in portions]
+    return ShingleSets(*map(np.concatenate, zip(*parts)))
+
+
+def _shingle_portion(texts: pa.Array, width: int) -> ShingleSets:
+    words = arrays.split_words(pc.ascii_lower(texts))
+    hashes, counts = arrays.hash_words(words), words.counts
     # Zeros between the texts keep shingles from spanning two, and complete those of short texts.
-    places = np.arange(len(numbers)) + arrays.owners_of(counts) * width
-    spaced = np.zeros(len(numbers) + (len(counts) + 1) * width, np.uint64)
-    spaced[places] = arrays.hash_words(words)[numbers]
+    spaced = np.insert(hashes, np.repeat(np.append(np.cumsum(counts), len(hashes)), width), 0)
     factors = arrays.mix(np.arange(1, width + 1, dtype=np.uint64)) | np.uint64(1)
     runs = sum(spaced[n : n - width] * factor for n, factor in enumerate(factors))
 
