@@ -7,12 +7,13 @@
 4. Signatures that still span several groups are then settled in full, so no link that would join
    two groups is lost, and no pair within a group that is already known is ever listed.
 
-Comparisons run in *tiles*: one or two blocks of bounded size, intersected by a matrix product.
+The last step runs in *tiles*: one or two blocks of sets, of bounded size, that share such a
+signature and are intersected by a matrix product.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pullscribe.llm import arrays
@@ -51,19 +52,15 @@ def jaccard_components(
     sets = materialize(describe_sets(texts, width), "sets")
     cores = shared_cores(texts, sets, width, scheme.percent, bucket_postings)
     candidates = _candidates(materialize(scheme.sign(cores), "signatures"))
-    anchored = _anchors(candidates).join(cores.select("set_id", "size"), "set_id")
-    anchored = materialize(anchored, "anchors")
+    anchored = materialize(_anchors(candidates), "anchors")
+    groups = connected_components(_link_anchors(anchored, cores, scheme.percent))
 
-    blocks = _blocks(anchored, ["anchor"], block_shingles)
-    with_anchor = F.explode(F.array("set_id", "anchor")).alias("set_id")
-    tiles = blocks.select(F.col("block").alias("tile"), with_anchor).distinct()
-    groups = connected_components(_link_tiles(tiles, cores, scheme.percent))
-
-    tiles = _open_tiles(candidates, anchored, groups, block_shingles)
+    tiles = _open_tiles(candidates, _blocks(anchored, cores, groups, block_shingles))
     known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     groups = connected_components(_link_tiles(tiles, cores, scheme.percent).union(known))
 
-    grouped = materialize(_with_group(sets, groups), "groups")
+    grouped = look_up(sets, groups.withColumnRenamed("node", "set_id"), ["set_id"])
+    grouped = materialize(grouped.select("doc_id", "size", _group()), "groups")
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("first_id"))
     name = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
     return look_up(grouped, names, ["group"]).select(
@@ -108,60 +105,69 @@ def _anchors(candidates: DataFrame) -> DataFrame:
     return tally.groupBy("set_id").agg(F.max_by("leader", "votes").alias("anchor"))
 
 
-def _blocks(sets: DataFrame, family: list[str], block_shingles: int) -> DataFrame:
-    """Add a ``block`` to each set, cutting every family into as many as its shingles need."""
-    load = F.sum(F.greatest("size", F.lit(block_shingles // _SETS_PER_BLOCK)))
-    shards = sets.groupBy(family).agg(F.ceil(load / block_shingles).alias("shards"))
-    block = F.xxhash64(*family, F.pmod("set_id", "shards"))
-    return look_up(sets, shards, family).withColumn("block", block)
+def _link_anchors(anchored: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
+    """The links (``a``, ``b``) between sets and their anchors."""
+    pairs = anchored.where(F.col("set_id") != F.col("anchor"))
+    theirs = cores.select(F.col("set_id").alias("anchor"), F.struct("size", "core").alias("their"))
+    common = F.size(F.array_intersect("core", "their.core")).cast("bigint")
+    both = F.col("size").cast("bigint") + F.col("their.size")
+    return (
+        look_up(pairs.join(cores, "set_id"), theirs, ["anchor"], "inner", like=pairs)
+        .where((100 + percent) * common >= percent * both)
+        .select(F.col("set_id").alias("a"), F.col("anchor").alias("b"))
+    )
 
 
-def _with_group(rows: DataFrame, groups: DataFrame, of: str = "set_id") -> DataFrame:
-    found = look_up(rows, groups.withColumnRenamed("node", of), [of])
-    return found.withColumn("group", F.coalesce("component", of)).drop("component")
+def _group() -> Column:
+    return F.coalesce("component", "set_id").alias("group")
 
 
-def _open_tiles(
-    candidates: DataFrame, anchored: DataFrame, groups: DataFrame, block_shingles: int
+def _blocks(
+    anchored: DataFrame, cores: DataFrame, groups: DataFrame, block_shingles: int
 ) -> DataFrame:
-    """Tiles that between them hold every candidate pair whose sets are in different groups."""
-    grouped = _with_group(candidates.select("signature", "set_id"), groups)
-    mixed = (
-        grouped.groupBy("signature", "group")
-        .count()
-        .groupBy("signature")
-        .agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("groups"))
-        .where(F.col("groups") > 1)
+    """Each set's ``group`` so far and its ``block``, which it shares with sets of its anchor.
+
+    Sets that have not joined a group get blocks of their own, so few blocks have open pairs.
+    """
+    family = ["anchor", "is_stray"]
+    sets = (
+        anchored.join(cores.select("set_id", "size"), "set_id")
+        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        .select("set_id", "anchor", "size", _group(), F.isnull("component").alias("is_stray"))
     )
-    mixed = materialize(mixed.select("signature", "largest"), "open-signatures")
-    unsettled = look_up(narrow(candidates, mixed, ["signature"]), mixed, ["signature"], "inner")
-    unsettled = materialize(unsettled.drop("leader"), "open-candidates")
-
-    # Sets that found no link so far get blocks of their own, so few blocks have open pairs.
-    involved = anchored.join(unsettled.select("set_id").distinct(), "set_id", "left_semi")
-    involved = involved.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    involved = materialize(involved.withColumn("is_stray", F.isnull("component")), "open-sets")
-    blocks = _blocks(involved, ["anchor", "is_stray"], block_shingles)
-    blocks = blocks.select("set_id", "block", F.coalesce("component", "set_id").alias("group"))
-    blocks = materialize(blocks, "blocks")
+    sets = materialize(sets, "families")
+    load = F.sum(F.greatest("size", F.lit(block_shingles // _SETS_PER_BLOCK)))
+    shards = sets.groupBy(family).agg(F.ceil(load / block_shingles).alias("shards"))
+    block = F.xxhash64(*family, F.pmod("set_id", "shards")).alias("block")
+    return materialize(look_up(sets, shards, family).select("set_id", "group", block), "blocks")
+
 
+def _open_tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Tiles that between them hold every candidate pair whose sets are in different groups.
+
+    One of such a pair is outside their signature's ``main`` group, so blocks that lie wholly inside
+    that group are never paired with each other.
+    """
+    low, high, main = F.col("low"), F.col("high"), F.col("main")
     entries = (
-        unsettled.join(blocks, "set_id")
+        candidates.join(blocks, "set_id")
         .groupBy("signature", "block")
-        .agg(
-            F.min("group").alias("low"),
-            F.max("group").alias("high"),
-            F.bool_or(F.col("group") != F.col("largest")).alias("has_outsider"),
-        )
+        .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("sets"))
+    )
+    entries = materialize(entries, "block-signatures")
+    mixed = (
+        entries.groupBy("signature")
+        .agg(F.max_by(low, "sets").alias("main"), (F.min(low) != F.max(high)).alias("is_mixed"))
+        .where("is_mixed")
     )
+    unsettled = materialize(entries.join(mixed, "signature"), "open-signatures")
     differ = (F.col("a.low") != F.col("b.high")) | (F.col("a.high") != F.col("b.low"))
-    both = F.array_distinct(F.sort_array(F.array("a.block", "b.block")))
     pairs = (
-        entries.where("has_outsider")
+        unsettled.where((low != main) | (high != main))
         .alias("a")
-        .join(entries.hint("rebalance").alias("b"), "signature")
+        .join(unsettled.alias("b"), "signature")
         .where(differ)
-        .select(both.alias("blocks"))
+        .select(F.array_distinct(F.sort_array(F.array("a.block", "b.block"))).alias("blocks"))
         .distinct()
     )
     sides = pairs.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block"))
