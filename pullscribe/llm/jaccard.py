@@ -8,7 +8,8 @@
    two groups is lost, and no pair within a group that is already known is ever listed.
 
 The last step runs in *tiles*: one or two blocks of sets, of bounded size, that share such a
-signature and are intersected by a matrix product.
+signature and are intersected by a matrix product. Where an anchor has very many blocks, the first
+few are tried before the others, since one link is enough to join a group.
 """
 
 import numpy as np
@@ -27,6 +28,8 @@ from pullscribe.sources.scratch import materialize
 SHINGLE_WORDS = 5
 # A block holds about this many shingles, with each set counted as at least a 256th of that.
 BLOCK_SHINGLES = 131_072
+# Each pass over the open signatures reaches this many times more of an anchor's blocks.
+REACH_GROWTH = 32
 
 _SETS_PER_BLOCK = 256
 _COLUMNS_PER_PRODUCT = 8192
@@ -55,9 +58,13 @@ def jaccard_components(
     anchored = materialize(_anchors(candidates), "anchors")
     groups = connected_components(_link_anchors(anchored, cores, scheme.percent))
 
-    tiles = _open_tiles(candidates, _blocks(anchored, cores, groups, block_shingles))
-    known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(_link_tiles(tiles, cores, scheme.percent).union(known))
+    reach, widest = 1, None
+    while widest is None or widest >= reach:
+        reach *= REACH_GROWTH
+        blocks = _blocks(anchored, cores, groups, block_shingles)
+        links = _link_tiles(_open_tiles(candidates, blocks, reach), cores, scheme.percent)
+        groups = connected_components(links.union(groups))
+        widest = blocks.agg(F.max("shard")).first()[0] or 0
 
     grouped = look_up(sets, groups.withColumnRenamed("node", "set_id"), ["set_id"])
     grouped = materialize(grouped.select("doc_id", "size", _group()), "groups")
@@ -125,7 +132,7 @@ def _group() -> Column:
 def _blocks(
     anchored: DataFrame, cores: DataFrame, groups: DataFrame, block_shingles: int
 ) -> DataFrame:
-    """Each set's ``group`` so far and its ``block``, which it shares with sets of its anchor.
+    """Each set's ``group`` so far and its ``block``, which is one ``shard`` of its anchor's sets.
 
     Sets that have not joined a group get blocks of their own, so few blocks have open pairs.
     """
@@ -138,20 +145,21 @@ def _blocks(
     sets = materialize(sets, "families")
     load = F.sum(F.greatest("size", F.lit(block_shingles // _SETS_PER_BLOCK)))
     shards = sets.groupBy(family).agg(F.ceil(load / block_shingles).alias("shards"))
-    block = F.xxhash64(*family, F.pmod("set_id", "shards")).alias("block")
-    return materialize(look_up(sets, shards, family).select("set_id", "group", block), "blocks")
+    sharded = look_up(sets, shards, family).withColumn("shard", F.pmod("set_id", "shards"))
+    block = F.xxhash64(*family, "shard").alias("block")
+    return materialize(sharded.select("set_id", "group", "shard", block), "blocks")
 
 
-def _open_tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
+def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: int) -> DataFrame:
     """Tiles that between them hold every candidate pair whose sets are in different groups.
 
     One of such a pair is outside their signature's ``main`` group, so blocks that lie wholly inside
-    that group are never paired with each other.
+    that group are never paired with each other. The other is looked for in shards below ``reach``.
     """
     low, high, main = F.col("low"), F.col("high"), F.col("main")
     entries = (
         candidates.join(blocks, "set_id")
-        .groupBy("signature", "block")
+        .groupBy("signature", "block", "shard")
         .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("sets"))
     )
     entries = materialize(entries, "block-signatures")
@@ -165,7 +173,7 @@ def _open_tiles(candidates: DataFrame, blocks: DataFrame) -> DataFrame:
     pairs = (
         unsettled.where((low != main) | (high != main))
         .alias("a")
-        .join(unsettled.alias("b"), "signature")
+        .join(unsettled.where(F.col("shard") < reach).alias("b"), "signature")
         .where(differ)
         .select(F.array_distinct(F.sort_array(F.array("a.block", "b.block"))).alias("blocks"))
         .distinct()

@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from pullscribe.llm import jaccard
 from pullscribe.llm.components import connected_components
 from pullscribe.llm.jaccard import jaccard_components
 from pullscribe.llm.partenum import PartEnum
@@ -61,7 +62,9 @@ def hard_texts(random: Random) -> list[str | None]:
     [{}, {"scheme": PartEnum(parts=4, errors=2), "bucket_postings": 60, "block_shingles": 400}],
     ids=["default", "hot shingles and small blocks"],
 )
-def test_components_equal_those_of_all_pairs(spark, options):
+def test_components_equal_those_of_all_pairs(spark, monkeypatch, options):
+    if options:
+        monkeypatch.setattr(jaccard, "REACH_GROWTH", 4)
     texts = hard_texts(Random(len(options)))
     assert rows_of(jaccard_components(documents(spark, texts), **options)) == by_all_pairs(texts)
 
