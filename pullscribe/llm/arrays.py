@@ -127,8 +127,8 @@ def sum_vectors(
 ) -> np.ndarray:
     """Add up the vectors of one fixed ``size`` that tasks derive from their rows.
 
-    Each task contributes one partial sum and Spark adds those up by position, so the driver gets
-    ``size`` numbers however many tasks there are.
+    Each task contributes one partial sum and Spark adds those up by position, so only ``size``
+    numbers are collected however many tasks there are.
     """
 
     def partial_sum(batches: Batches) -> Batches:

@@ -98,7 +98,7 @@ def _join_groups(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
 
 
 class Codec:
-    """A vocabulary, read on the driver and sent to the tasks.
+    """A vocabulary, read once and sent to the tasks.
 
     Each of the ``markers`` becomes a further special token, with the next free id.
     """

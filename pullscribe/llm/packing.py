@@ -1,6 +1,6 @@
 """Pack encoded documents into as few fixed-length training sequences as possible.
 
-Only the histogram of lengths reaches the driver, which :mod:`plans <pullscribe.llm.configurations>`
+Only the histogram of lengths is collected, to :mod:`plan <pullscribe.llm.configurations>`
 how many sequences get which lengths. The n-th piece of a length then takes the n-th slot of that
 length, so the packing is global although no task sees more than its own pieces.
 """
