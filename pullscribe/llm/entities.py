@@ -60,3 +60,9 @@ PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?:{_GIVEN}) ){{1,4}}"
     rf"{_NAME_WORD}(?:-{_NAME_WORD})?{WORD_END}"
 )
+
+# What a text must hold for each pattern to match. These are many times cheaper to search for.
+HINTS = {
+    SELF_EVIDENT: f"[0-9@{''.join(title[0] for title in HAN_TITLES)}]",
+    PERSON: rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{'|'.join(TITLES)}|{_GIVEN})\.? ",
+}

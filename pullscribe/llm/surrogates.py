@@ -13,6 +13,7 @@ import hmac
 from collections.abc import Sequence
 from functools import reduce
 from itertools import count
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,8 +62,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     The ``key`` appears in query plans, so keep the event log as private as the key.
     """
     rows = documents.drop("n_entities").select(F.struct("*").alias("row"))
-    anything = f"{WORD_START}(?:{entities.SELF_EVIDENT}|{entities.PERSON})"
-    is_affected = F.coalesce(F.col("row.text").rlike(anything), F.lit(False))
+    is_affected = _holds_personal_data(F.col("row.text"))
     affected = materialize(_find_mentions(rows.where(is_affected)), "personal-data")
 
     swaps = _listed_name_swaps(key)
@@ -82,6 +82,14 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     return untouched.union(rewritten).select("row.*", "n_entities")
 
 
+def _holds_personal_data(text: Column) -> Column:
+    searches = [
+        text.rlike(hint) & text.rlike(f"{WORD_START}(?:{pattern})")
+        for pattern, hint in entities.HINTS.items()
+    ]
+    return F.coalesce(reduce(or_, searches), F.lit(False))
+
+
 def _find_mentions(rows: DataFrame) -> DataFrame:
     """Add a row ``number``, the words of the ``names`` that a text introduces, and its mentions."""
     people = F.regexp_extract_all("row.text", F.lit(WORD_START + entities.PERSON), 0)
