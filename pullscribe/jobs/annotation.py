@@ -20,7 +20,7 @@ from pullscribe.operators.outcomes import (
 )
 from pullscribe.operators.requests import DEFAULT_BODY
 from pullscribe.operators.responses import logged_lookups, receipt_of_comment
-from pullscribe.schemas import RESPONSES
+from pullscribe.schemas import RECEIPT, RESPONSES
 from pullscribe.sources.comments import append_comments
 from pullscribe.sources.scratch import materialize
 from pullscribe.sources.snapshots import read_checked_snapshot
@@ -49,7 +49,7 @@ class AnnotationRun:
     @property
     def receipts(self) -> DataFrame:
         """For each request the ``receipt`` of the comment that this run stored, or its failure."""
-        receipt = F.when(F.col("error_code").isNull(), receipt_of_comment())
+        receipt = F.when(F.col("error_code").isNull(), receipt_of_comment()).cast(RECEIPT)
         message = error_message().alias("message")
         return self.outcomes.select("request_id", receipt.alias("receipt"), "error_code", message)
 

@@ -48,6 +48,9 @@ MOVES = schema_of(move_id=BIGINT, old_repository=STRING, new_repository=STRING,
 RESPONSES = schema_of(request_id=BIGINT, response=STRING, logged_at=TIME)
 
 COMMENTS = schema_of(request_id=BIGINT, subject_id=STRING, body=STRING, created_at=TIME)
+RECEIPT = schema_of(
+    commentEdge=schema_of(node=schema_of(createdAt=TIME, body=STRING)), subject=schema_of(id=STRING)
+)
 _LOOKED_UP = schema_of(schema_of(request_id=BIGINT), PULL_REQUESTS)
 RESOLVED = schema_of(_LOOKED_UP, error_code=STRING)
 OUTCOMES = schema_of(_LOOKED_UP, body=STRING, created_at=TIME, error_code=STRING)
