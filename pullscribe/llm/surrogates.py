@@ -74,9 +74,11 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     replacements = look_up(mentions, drawn, _ENTITY).groupBy("number").agg(in_order.alias("new"))
 
     gaps = F.split(F.col("row.text"), _mention_pattern())
-    rewritten = affected.join(replacements, "number").select(
-        F.col("row").withField("text", _interleave(gaps, F.col("new.text"))).alias("row"),
-        F.size("new").alias("n_entities"),
+    # Titles without a name, as in "Herr Dr.", mark a text but leave nothing to replace.
+    fillers = F.coalesce("new.text", F.array())
+    rewritten = affected.join(replacements, "number", "left").select(
+        F.col("row").withField("text", _interleave(gaps, fillers)).alias("row"),
+        F.size(fillers).alias("n_entities"),
     )
     untouched = rows.where(~is_affected).withColumn("n_entities", F.lit(0))
     return untouched.union(rewritten).select("row.*", "n_entities")

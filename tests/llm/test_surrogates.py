@@ -26,7 +26,7 @@ SHAPES = {
     "请找王先生，电话415-555-0142。": rf"请找[{''.join(HAN_FAMILY_NAMES)}]先生，电话\d{{3}}-\d{{3}}-\d{{4}}。",
 }
 CLEAN = [None, "", "Version 1.2.3.4.5 of 2025-03-09 costs 3.1415926535897932 in New York."]
-CLEAN += ["At 2025:12 or 12:30:45 call std::abs", "a" * 10**5]
+CLEAN += ["At 2025:12 or 12:30:45 call std::abs", "Herr Dr. med. kommt", "a" * 10**5]
 STORIES = [
     "Mary Quill met Peter Quill. Later Ms. Quill said that Mary and Quill, not Quills, agree.",
     "Mr Quill has (415) 555-0100, +1 415.555.0100 "
