@@ -217,6 +217,8 @@ def encode_documents(documents: DataFrame, codec: Codec, packed: bool = False) -
                 values = ids.values.to_numpy().astype(PACKED_ID)
                 ids = arrays.binary_array(values, ids.offsets.to_numpy()).cast(pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        # Spark keeps the worker for later stages, which need the memory that it has pooled.
+        pa.default_memory_pool().release_unused()
 
     schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
     return ids_and_texts(documents).mapInArrow(encode, schema)

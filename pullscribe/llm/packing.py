@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pullscribe.llm.bpe import PACKED_ID, Codec, encode_documents
 from pullscribe.llm.configurations import plan_sequences
 from pullscribe.operators.ordered import number_rows
+from pullscribe.session import session_settings
 from pullscribe.sources.scratch import materialize
 
 SEQUENCE_LENGTH = 2048
 
+# Storing the pieces runs their encoding, which holds each batch several times outside the heap.
+_ENCODING_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "5m"}
 _SLOT_COLUMNS = ["length", "first_slot", "end_slot", "per_sequence", "first_sequence", "base"]
 
 
@@ -74,7 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
         F.monotonically_increasing_id().alias("copy"),
         F.struct("*").alias("row"),
     )
-    rows = materialize(rows, "pieces")
+    with session_settings(pieces.sparkSession, _ENCODING_SETTINGS):
+        rows = materialize(rows, "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     fitting = rows.where(F.col("length").between(1, capacity))
     for length, count in fitting.groupBy("length").count().collect():
