@@ -1,4 +1,4 @@
-"""An exact n-gram Jaccard self-join, reported as the groups that its links form.
+"""An exact n-gram Jaccard self-join, reported as its links or as the groups that they form.
 
 1. Texts become :mod:`shingle sets <pullscribe.llm.shingles>`, of which only the cores are kept.
 2. Sets that share a :mod:`PartEnum signature <pullscribe.llm.partenum>` are candidates.
@@ -9,12 +9,15 @@
 
 The last step runs in *tiles*: one or two blocks of sets, of bounded size, that share such a
 signature and are intersected by a matrix product. Where an anchor has very many blocks, the first
-few are tried before the others, since one link is enough to join a group.
+few are tried before the others, since one link is enough to join a group. To list the links
+themselves, step 3 is left out and every tile is worked through.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pullscribe.llm import arrays
@@ -35,6 +38,64 @@ _SETS_PER_BLOCK = 256
 _COLUMNS_PER_PRODUCT = 8192
 
 
+class JaccardJoin(NamedTuple):
+    """All links of a corpus, with the documents that have one shingle set taken as one class.
+
+    ``members`` has each row's ``doc_id``, ``n_shingles`` and ``class_id``, the smallest id with its
+    set. ``pairs`` has each link between two classes once: ``left_id``, the larger ``right_id``, and
+    the number of shingles in ``both`` sets and in ``either``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+    def count_links(self) -> DataFrame:
+        """The members, each with the number of other rows that it links with as ``n_links``."""
+        copies = self.members.where(F.col("n_shingles") > 0).groupBy("class_id").count()
+        ends = F.stack(F.lit(2), "left_id", "right_id", "right_id", "left_id")
+        partners = look_up(self.pairs.select(ends.alias("own", "class_id")), copies, ["class_id"])
+        counts = (
+            copies.withColumn("count", F.col("count") - 1)
+            .union(partners.select("own", "count"))
+            .groupBy("class_id")
+            .agg(F.sum("count").alias("n_links"))
+        )
+        counted = look_up(self.members, counts, ["class_id"]).fillna(0, ["n_links"])
+        return counted.select(*self.members.columns, "n_links")
+
+
+def jaccard_join(
+    documents: DataFrame,
+    scheme: PartEnum = PartEnum(),
+    width: int = SHINGLE_WORDS,
+    bucket_postings: int = BUCKET_POSTINGS,
+    block_shingles: int = BLOCK_SHINGLES,
+) -> JaccardJoin:
+    """Every link that :func:`jaccard_components` defines, with its exact overlap.
+
+    Copies cost nothing, but n near copies that all differ have up to n * (n - 1) / 2 links, so ask
+    for components where groups are enough. A null or wordless text is a class of its own. Ids name
+    the classes: rows without one are left out, and rows that repeat an id must repeat its text.
+    Other columns are ignored, and an empty table gives two empty ones.
+    """
+    texts = ids_and_texts(documents).dropna(subset=["doc_id"])
+    sets, cores, candidates = _search(texts, scheme, width, bucket_postings)
+    no_groups = cores.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
+    blocks = _blocks(_anchors(candidates), cores, no_groups.limit(0), block_shingles)
+    pairs = _list_links(_open_tiles(candidates, blocks), cores, scheme.percent)
+    pairs = materialize(pairs, "links")
+
+    names = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
+    named = pairs
+    for end in "ab":
+        named = look_up(named, names.toDF(end, f"{end}_id"), [end], like=pairs)
+    left, right = F.least("a_id", "b_id"), F.greatest("a_id", "b_id")
+    return JaccardJoin(
+        _named(look_up(sets, names, ["set_id"]), "class_id"),
+        named.select(left.alias("left_id"), right.alias("right_id"), "both", "either"),
+    )
+
+
 def jaccard_components(
     documents: DataFrame,
     scheme: PartEnum = PartEnum(),
@@ -51,10 +112,7 @@ def jaccard_components(
     table gives an empty result. The last two parameters size the work of a task and change no
     result.
     """
-    texts = ids_and_texts(documents)
-    sets = materialize(describe_sets(texts, width), "sets")
-    cores = shared_cores(texts, sets, width, scheme.percent, bucket_postings)
-    candidates = _candidates(materialize(scheme.sign(cores), "signatures"))
+    sets, cores, candidates = _search(ids_and_texts(documents), scheme, width, bucket_postings)
     anchored = materialize(_anchors(candidates), "anchors")
     groups = connected_components(_link_anchors(anchored, cores, scheme.percent))
 
@@ -69,10 +127,7 @@ def jaccard_components(
     grouped = look_up(sets, groups.withColumnRenamed("node", "set_id"), ["set_id"])
     grouped = materialize(grouped.select("doc_id", "size", _group()), "groups")
     names = grouped.groupBy("group").agg(F.min("doc_id").alias("first_id"))
-    name = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
-    return look_up(grouped, names, ["group"]).select(
-        "doc_id", F.col("size").alias("n_shingles"), name.alias("component_id")
-    )
+    return _named(look_up(grouped, names, ["group"]), "component_id")
 
 
 def drop_near_copies(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
@@ -86,6 +141,21 @@ def drop_near_copies(documents: DataFrame, scheme: PartEnum = PartEnum()) -> Dat
     return documents.join(copies, documents["doc_id"] == copies["doc_id"], "left_anti")
 
 
+def _search(
+    texts: DataFrame, scheme: PartEnum, width: int, bucket_postings: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each text's set, the cores of the sets that may link, and their candidate signatures."""
+    sets = materialize(describe_sets(texts, width), "sets")
+    cores = shared_cores(texts, sets, width, scheme.percent, bucket_postings)
+    return sets, cores, _candidates(materialize(scheme.sign(cores), "signatures"))
+
+
+def _named(rows: DataFrame, column: str) -> DataFrame:
+    """Each document under the ``first_id`` of its like, or under its own id if it has no words."""
+    name = F.when(F.col("size") > 0, F.col("first_id")).otherwise(F.col("doc_id"))
+    return rows.select("doc_id", F.col("size").alias("n_shingles"), name.alias(column))
+
+
 def _candidates(signatures: DataFrame) -> DataFrame:
     """The (``signature``, ``set_id``) that may lead to a link, with the signature's ``leader``.
 
@@ -150,7 +220,7 @@ def _blocks(
     return materialize(sharded.select("set_id", "group", "shard", block), "blocks")
 
 
-def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: int) -> DataFrame:
+def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: float = np.inf) -> DataFrame:
     """Tiles that between them hold every candidate pair whose sets are in different groups.
 
     One of such a pair is outside their signature's ``main`` group, so blocks that lie wholly inside
@@ -179,7 +249,7 @@ def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: int) -> DataFra
         .distinct()
     )
     sides = pairs.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block"))
-    return sides.join(blocks, "block").select("tile", "set_id")
+    return sides.join(blocks, "block").select("tile", "block", "set_id")
 
 
 def _link_tiles(tiles: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
@@ -187,9 +257,8 @@ def _link_tiles(tiles: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("set_id")
-        ids, sizes = tile["set_id"].to_numpy(), tile["size"].to_numpy().astype(np.int64)
-        common = _intersections(tile["core"])
-        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        ids, (both, either) = tile["set_id"].to_numpy(), _overlaps(tile)
+        linked = 100 * both >= percent * either
         np.fill_diagonal(linked, True)
         labels = np.arange(len(ids))
         while not np.array_equal(labels, least := np.where(linked, labels, len(ids)).min(axis=1)):
@@ -197,10 +266,33 @@ def _link_tiles(tiles: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
         moved = labels != np.arange(len(ids))
         return pa.table({"a": ids[moved], "b": ids[labels[moved]]})
 
+    return _filled(tiles, cores).applyInArrow(link, "a long, b long")
+
+
+def _list_links(tiles: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
+    """All links (``a``, ``b``). Those within a block come from the tile that holds it alone."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        ids, blocks = tile["set_id"].to_numpy(), tile["block"].to_numpy()
+        both, either = _overlaps(tile)
+        sides = ids if (blocks == blocks[0]).all() else blocks
+        a, b = np.nonzero((100 * both >= percent * either) & (sides[:, None] < sides))
+        return pa.table({"a": ids[a], "b": ids[b], "both": both[a, b], "either": either[a, b]})
+
+    return _filled(tiles, cores).applyInArrow(link, "a long, b long, both long, either long")
+
+
+def _filled(tiles: DataFrame, cores: DataFrame) -> GroupedData:
+    """The tiles, each as a group of its sets with their sizes and cores."""
     tiles = materialize(tiles, "tiles")
     needed = narrow(cores.select("set_id", "size", "core"), tiles, ["set_id"])
-    filled = look_up(tiles, needed, ["set_id"], "inner")
-    return filled.groupBy("tile").applyInArrow(link, "a long, b long")
+    return look_up(tiles, needed, ["set_id"], "inner").groupBy("tile")
+
+
+def _overlaps(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of the intersection and of the union of each two different sets of a tile."""
+    sizes, both = tile["size"].to_numpy().astype(np.int64), _intersections(tile["core"])
+    return both, sizes[:, None] + sizes - both
 
 
 def _intersections(cores: pa.ChunkedArray) -> np.ndarray:

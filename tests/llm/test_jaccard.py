@@ -1,4 +1,4 @@
-"""The Jaccard join must find exactly the components that comparing all pairs finds."""
+"""The Jaccard join must find exactly the links and components that comparing all pairs finds."""
 
 import re
 from collections import Counter
@@ -9,7 +9,7 @@ import pytest
 
 from pullscribe.llm import jaccard
 from pullscribe.llm.components import connected_components
-from pullscribe.llm.jaccard import jaccard_components
+from pullscribe.llm.jaccard import jaccard_components, jaccard_join
 from pullscribe.llm.partenum import PartEnum
 from pullscribe.llm.queries import near_copy_groups
 from pullscribe.llm.queries_sql import NEAR_COPY_GROUPS
@@ -69,6 +69,32 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, options):
     assert rows_of(jaccard_components(documents(spark, texts), **options)) == by_all_pairs(texts)
 
 
+def test_links_and_their_counts_equal_those_of_all_pairs(spark):
+    texts = hard_texts(Random(5))
+    sets = [shingles(text) for text in texts]
+    classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
+    pairs = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(set(classes)), 2)
+        if is_link(sets[a], sets[b])
+    ]
+    members = [
+        (n, len(own), classes[n], sum(is_link(own, other) for other in sets) - bool(own))
+        for n, own in enumerate(sets)
+    ]
+    nameless = frame(spark, DOCUMENTS, [(None, "x y")])
+    table = documents(spark, texts).select("doc_id", "text", "size")
+    table = table.unionByName(nameless, allowMissingColumns=True)
+    joined = jaccard_join(table, block_shingles=1500)
+    assert rows_of(joined.pairs) == pairs
+    assert rows_of(joined.count_links()) == members
+
+
+def test_no_rows_have_no_links(spark):
+    joined = jaccard_join(documents(spark, []))
+    assert joined.pairs.isEmpty() and joined.count_links().isEmpty()
+
+
 @pytest.mark.parametrize("scheme", [PartEnum(), PartEnum(70, 5, 2), PartEnum(90, 2, 0)], ids=str)
 def test_sets_at_the_threshold_always_share_a_signature(spark, scheme):
     random, sets = Random(1), []
