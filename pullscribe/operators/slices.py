@@ -59,6 +59,11 @@ class Slicing:
         """Whether a labelled row's group goes on in the next slice."""
         return self._key_of(F.get(self._cuts, F.col(SLICE) + 1)) == F.struct(*self.keys)
 
+    def opens(self) -> Column:
+        """Whether a labelled row's group is sure to have no rows in an earlier slice."""
+        at_cut = self._key_of(F.get(self._cuts, F.col(SLICE)))
+        return (F.col(SLICE) == 0) | (at_cut != F.struct(*self.keys))
+
     def _key_of(self, cut: Column) -> Column:
         return F.when(cut.isNotNull(), F.struct(*[cut[key].alias(key) for key in self.keys]))
 

@@ -2,15 +2,17 @@
 
 Each decision depends on the one before, so no window expresses it. All requests are cut into
 slices that are scanned side by side. A subject that crosses a cut starts its next slice from the
-last request accepted before it, which is found without scanning the slices in turn.
+last request accepted before it, which is found without scanning the slices in turn. Most slices
+settle that request on their own; the rest are settled by following a chain through them.
 """
 
 from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from pullscribe.functions.times import MICROSECOND, epoch_micros
 from pullscribe.operators.chains import visit_chains
@@ -37,7 +39,8 @@ def throttle(comments: DataFrame, interval: timedelta = timedelta(minutes=10)) -
     timed = materialize(comments.select("subject_id", at, "request_id"), "throttle")
     slicing = Slicing(timed, _SUBJECT, _ORDER)
     labelled = slicing.label(timed)
-    seeds = _seeds(labelled.where(slicing.continues()), wait).withColumn("is_seed", F.lit(True))
+    crossing = labelled.where(slicing.continues()).withColumn("opens", slicing.opens())
+    seeds = _seeds(crossing, wait).withColumn("is_seed", F.lit(True))
     led = _scan(labelled.unionByName(seeds, allowMissingColumns=True), wait)
     return led.where(F.col("is_seed").isNull()).select(
         "request_id",
@@ -73,14 +76,15 @@ def _scan(labelled: DataFrame, wait: int) -> DataFrame:
 
 def _seeds(crossing: DataFrame, wait: int) -> DataFrame:
     """For each slice that continues a subject, a copy of the last request accepted before it."""
-    group = [*_SUBJECT, SLICE]
-    exits = materialize(_possible_exits(crossing, wait), "throttle")
-    latest = F.max(F.struct(*_ORDER)).over(Window.partitionBy(*_SUBJECT).orderBy(SLICE))
+    doubts = Observation()
+    exits = _possible_exits(crossing, wait).observe(doubts, F.count_if(~F.col("taken")).alias("n"))
+    exits = materialize(exits, "throttle")
+    if doubts.get["n"]:
+        exits = _settle_exits(exits, wait)
     return (
-        exits.select(group)
-        .distinct()
-        .join(_actual_exits(exits, wait), group, "left")
-        .withColumn("seed", latest)
+        exits.groupBy(*_SUBJECT, SLICE)
+        .agg(F.max(F.when(F.col("taken"), F.struct(*_ORDER))).alias("exit"))
+        .withColumn("seed", F.max("exit").over(Window.partitionBy(*_SUBJECT).orderBy(SLICE)))
         .select(*_SUBJECT, (F.col(SLICE) + 1).alias(SLICE), "seed.*")
     )
 
@@ -89,7 +93,8 @@ def _possible_exits(crossing: DataFrame, wait: int) -> DataFrame:
     """The requests that can be the last accepted in their slice, whatever came before it.
 
     A slice's first accepted request is one of those in its first ``wait``, or the next, and decides
-    all the others. ``entered_by`` is the latest such request's time that leads to this exit.
+    all the others. ``entered_by`` is the latest such request's time that leads to this exit. It is
+    known to be ``taken`` if the slice opens its subject, or outlasts a wait and has no other exit.
     """
 
     def exits_of(rows: pa.Table) -> pa.Table:
@@ -99,17 +104,20 @@ def _possible_exits(crossing: DataFrame, wait: int) -> DataFrame:
         last = np.where(following < len(times), following, np.arange(len(times)))
         while not np.array_equal(last, last[last]):
             last = last[last]
-        reached = last[: following[0] + 1]
+        opens = rows["opens"][0].as_py()
+        reached = last[: 1 if opens else following[0] + 1]
         entries = np.flatnonzero(np.diff(reached, append=-1))
-        return rows.take(first_rows[reached[entries]]).append_column("entered_by", [times[entries]])
+        taken = np.full(len(entries), opens or (len(entries) == 1 and following[0] < len(times)))
+        exits = rows.drop_columns("opens").take(first_rows[reached[entries]])
+        return exits.append_column("taken", [taken]).append_column("entered_by", [times[entries]])
 
-    slices = task_per_slice(crossing).groupBy(SLICE)
-    return slices.applyInArrow(exits_of, schema_of(crossing.schema, entered_by=BIGINT))
+    schema = schema_of(crossing.drop("opens").schema, taken=BooleanType(), entered_by=BIGINT)
+    return task_per_slice(crossing).groupBy(SLICE).applyInArrow(exits_of, schema)
 
 
-def _actual_exits(exits: DataFrame, wait: int) -> DataFrame:
-    """The exits that are taken: the first, then always the first that can still be entered."""
-    exits = exits.withColumn("node", F.col("request_id"))
+def _settle_exits(exits: DataFrame, wait: int) -> DataFrame:
+    """Mark as ``taken`` the first exit, then always the first that can still be entered."""
+    exits = exits.drop("taken").withColumn("node", F.col("request_id"))
     # With times and slices negated, the as-of join finds the first later exit.
     reopenings = exits.select(*_SUBJECT, (-F.col("at") - wait).alias("time"), "node")
     entries = exits.select(
@@ -118,4 +126,4 @@ def _actual_exits(exits: DataFrame, wait: int) -> DataFrame:
     links = as_of_join(reopenings, entries, _SUBJECT, "time")
     first = keep_first(exits, _SUBJECT, ["entered_by", SLICE])
     taken = visit_chains(links.withColumn("successor", F.col("match.node")), first)
-    return exits.join(taken, "node", "left_semi")
+    return exits.join(taken.withColumn("taken", F.lit(True)), "node", "left")
