@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 
 from pullscribe.llm.columns import ascii_lower, or_empty
 from pullscribe.operators.keyed import look_up
-from pullscribe.sources.scratch import materialize
+from pullscribe.session import shuffle_partitions
+from pullscribe.sources.scratch import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
+# A host's links are kept in lists of about this many, so those of a hub go to many tasks.
+LINKS_PER_LIST = 4096
 
+# Trust and distrust each have their own copy of the graph, the second with its links reversed.
+_NODE = ["trusts", "host"]
 # The host of an anchor's absolute or scheme-relative target. Other links stay on their own host.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -77,35 +82,49 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
+def _link_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``count`` of links and ``parts``, and the ``targets`` of each ``part``."""
+    forward = links.select(F.lit(True).alias("trusts"), F.col("source").alias("host"), "target")
+    edges = materialize(forward.union(links.select(F.lit(False), "target", "source")), "host-links")
+    parts = F.ceil(F.col("count") / LINKS_PER_LIST)
+    degrees = materialize(edges.groupBy(_NODE).count().withColumn("parts", parts), "host-degrees")
+    lists = (
+        look_up(edges, degrees.where(F.col("parts") > 1), _NODE)
+        .groupBy(*_NODE, F.pmod(F.xxhash64("target"), F.coalesce("parts", F.lit(1))).alias("part"))
+        .agg(F.collect_list("target").alias("targets"))
+    )
+    tasks = shuffle_partitions(links.sparkSession)
+    return degrees, materialize(lists, "link-lists").repartition(tasks, *_NODE, "part")
+
+
 def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation()) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of seed hosts; gives both for every host reached.
 
     A score is the sum of the waves that arrive: first the seed's own weight, then ``damping`` times
     each neighbour's last wave, divided by that neighbour's number of links. What reaches a host
-    without onward links goes no further.
+    without onward links goes no further. The links are laid out once, and a wave shuffles only
+    scores.
     """
-    forward = links.select(F.lit(True).alias("trusts"), "source", "target")
-    backward = links.select(F.lit(False), "target", "source")
-    edges = materialize(forward.union(backward).withColumnRenamed("source", "host"), "host-links")
-    node = ["trusts", "host"]
-    degrees = materialize(edges.groupBy(node).count(), "host-degrees")
-
+    degrees, lists = _link_lists(links)
     both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
     wave = seeds.select("host", both.alias("trusts", "weight")).where(F.col("weight") > 0)
+    share = (F.col("weight") * how.damping / F.col("count")).alias("weight")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     waves, seeded = [], None
-    while True:
-        waves.append(materialize(wave, "host-scores"))
-        moving = dict(waves[-1].groupBy("trusts").sum("weight").collect())
-        seeded = seeded or moving
-        if all(weight <= how.tolerance * seeded[kind] for kind, weight in moving.items()):
-            break
-        share = F.col("weight") * how.damping / F.col("count")
-        shares = waves[-1].join(degrees, node).select(*node, share.alias("weight"))
-        wave = (
-            look_up(edges, shares, node, "inner")
-            .groupBy("trusts", F.col("target").alias("host"))
-            .agg(F.sum("weight").alias("weight"))
-        )
+    with cached(lists):
+        while True:
+            waves.append(materialize(wave, "host-scores"))
+            moving = dict(waves[-1].groupBy("trusts").sum("weight").collect())
+            seeded = seeded or moving
+            if all(weight <= how.tolerance * seeded[kind] for kind, weight in moving.items()):
+                break
+            shares = waves[-1].join(degrees, _NODE).select(*_NODE, share, every_part)
+            wave = (
+                lists.join(shares.hint("shuffle_hash"), [*_NODE, "part"])
+                .select("trusts", F.explode("targets").alias("host"), "weight")
+                .groupBy(_NODE)
+                .agg(F.sum("weight").alias("weight"))
+            )
     trust = F.when(F.col("trusts"), F.col("weight")).otherwise(0.0)
     return (
         reduce(DataFrame.unionByName, waves)
