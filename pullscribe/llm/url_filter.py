@@ -42,15 +42,19 @@ class Propagation:
     """How scores spread and when they block. A wholly blocked seed has a distrust of 1."""
 
     damping: float = 0.85
-    # Spreading stops when less than this share of the seeds' weight is still under way.
+    # No score falls short of its limit by more than this share of ``min_distrust``.
     tolerance: float = 0.01
     min_distrust: float = 0.1
     # A host is blocked only if its distrust exceeds this many times its trust.
     margin: float = 2.0
 
     def __post_init__(self) -> None:
-        if not (0 <= self.damping < 1 and self.tolerance > 0):
-            raise ValueError("damping must be below 1 and the tolerance positive")
+        if not (0 <= self.damping < 1 and 0 < self.tolerance < 1 and self.min_distrust > 0):
+            raise ValueError("need 0 <= damping < 1, 0 < tolerance < 1 and min_distrust > 0")
+
+    def blocks(self, trust: Column, distrust: Column) -> Column:
+        """Whether a host with these scores is blocked."""
+        return (distrust >= self.min_distrust) & (distrust > self.margin * trust)
 
 
 def _host() -> Column:
@@ -97,6 +101,29 @@ def _link_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     return degrees, materialize(lists, "link-lists").repartition(tasks, *_NODE, "part")
 
 
+def _add_up(waves: Sequence[DataFrame]) -> DataFrame:
+    """Each host's ``trust`` and ``distrust`` over all waves."""
+    trust = F.when(F.col("trusts"), F.col("weight")).otherwise(0.0)
+    return (
+        reduce(DataFrame.unionByName, waves)
+        .groupBy("host")
+        .agg(F.sum(trust).alias("trust"), F.sum(F.col("weight") - trust).alias("distrust"))
+    )
+
+
+def _as_wave(scores: DataFrame) -> DataFrame:
+    both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
+    return scores.select("host", both.alias("trusts", "weight")).where(F.col("weight") > 0)
+
+
+def _is_settled(scores: DataFrame, to_come: dict[bool, float], how: Propagation) -> bool:
+    """Whether every host keeps its verdict even if it gets all trust, or distrust, ``to_come``."""
+    trust, distrust = F.col("trust"), F.col("distrust")
+    at_best = how.blocks(trust + to_come.get(True, 0.0), distrust)
+    at_worst = how.blocks(trust, distrust + to_come.get(False, 0.0))
+    return scores.where(at_best != at_worst).isEmpty()
+
+
 def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation()) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of seed hosts; gives both for every host reached.
 
@@ -104,33 +131,34 @@ def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation
     each neighbour's last wave, divided by that neighbour's number of links. What reaches a host
     without onward links goes no further. The links are laid out once, and a wave shuffles only
     scores.
+
+    All later waves together weigh at most ``damping / (1 - damping)`` times the last. Spreading
+    ends when that much is within the tolerance and could change no host's verdict, so verdicts are
+    those of endless spreading, however many seeds there are.
     """
     degrees, lists = _link_lists(links)
-    both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
-    wave = seeds.select("host", both.alias("trusts", "weight")).where(F.col("weight") > 0)
+    wave = _as_wave(seeds)
     share = (F.col("weight") * how.damping / F.col("count")).alias("weight")
     every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    waves, seeded = [], None
+    later = F.sum("weight") * how.damping / (1 - how.damping)
+    waves = []
     with cached(lists):
         while True:
-            waves.append(materialize(wave, "host-scores"))
-            moving = dict(waves[-1].groupBy("trusts").sum("weight").collect())
-            seeded = seeded or moving
-            if all(weight <= how.tolerance * seeded[kind] for kind, weight in moving.items()):
-                break
-            shares = waves[-1].join(degrees, _NODE).select(*_NODE, share, every_part)
+            wave = materialize(wave, "host-scores")
+            waves.append(wave)
+            to_come = dict(wave.groupBy("trusts").agg(later).collect())
+            if all(weight <= how.tolerance * how.min_distrust for weight in to_come.values()):
+                scores = materialize(_add_up(waves), "host-totals")
+                if not to_come or _is_settled(scores, to_come, how):
+                    return scores
+                waves = [_as_wave(scores)]
+            shares = wave.join(degrees, _NODE).select(*_NODE, share, every_part)
             wave = (
                 lists.join(shares.hint("shuffle_hash"), [*_NODE, "part"])
                 .select("trusts", F.explode("targets").alias("host"), "weight")
                 .groupBy(_NODE)
                 .agg(F.sum("weight").alias("weight"))
             )
-    trust = F.when(F.col("trusts"), F.col("weight")).otherwise(0.0)
-    return (
-        reduce(DataFrame.unionByName, waves)
-        .groupBy("host")
-        .agg(F.sum(trust).alias("trust"), F.sum(F.col("weight") - trust).alias("distrust"))
-    )
 
 
 def judge_urls(
@@ -152,8 +180,7 @@ def judge_urls(
         .agg((1 - blocked_share).alias("trust"), blocked_share.alias("distrust"))
     )
     scores = propagate(materialize(host_links(pages), "host-links"), seeds, how)
-    distrust = F.col("distrust")
-    is_suspect = (distrust >= how.min_distrust) & (distrust > how.margin * F.col("trust"))
+    is_suspect = how.blocks(F.col("trust"), F.col("distrust"))
     return (
         look_up(ruled, scores, ["host"])
         .fillna(0.0, ["trust", "distrust"])

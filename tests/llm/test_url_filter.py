@@ -52,6 +52,34 @@ def test_distrust_falls_on_who_links_to_a_blocked_host(spark):
     assert blocked == [("bad.test",), ("farm.test",), ("feeder.test",)]
 
 
+def linked_pages(spark, links: dict[str, list[str]]):
+    anchors = {name: [f'<a href="//{to}.test">' for to in links[name]] for name in links}
+    return frame(spark, PAGES, [(0, f"http://{n}.test/", "".join(a)) for n, a in anchors.items()])
+
+
+@pytest.mark.parametrize("unrelated", [0, 300])
+def test_unrelated_seeds_change_no_verdict(spark, unrelated):
+    links = {"bad": [], "farm": ["bad"], "feeder": ["farm"]}
+    links |= {"good": ["friend"], "friend": ["endorsed"], "endorsed": ["x.bad"], "x.bad": []}
+    links |= {f"{n}.{kind}": [] for n in range(unrelated) for kind in ("good", "bad")}
+    rules = [Rule(ALLOW, "good.test"), Rule(BLOCK, "bad.test")]
+    judged = judge_urls(linked_pages(spark, links), rules).where("rule IS NULL")
+    assert rows_of(judged, "host", "verdict", "trust", "distrust") == [
+        ("endorsed.test", ALLOW, pytest.approx(0.85**2), 0.85),
+        ("farm.test", BLOCK, 0, 0.85),
+        ("feeder.test", BLOCK, 0, pytest.approx(0.85**2)),
+        ("friend.test", ALLOW, 0.85, pytest.approx(0.85**2)),
+    ]
+
+
+def test_spreading_goes_on_while_a_verdict_is_open(spark):
+    # The farm's distrust tends to 0.1 / 0.99, and is within the tolerance long before it blocks.
+    pages = linked_pages(spark, {"bad": ["farm"], "farm": ["bad"]})
+    how = Propagation(damping=0.1, min_distrust=0.101005)
+    judged = judge_urls(pages, [Rule(BLOCK, "bad.test")], how)
+    assert rows_of(judged, "host", "verdict") == [("bad.test", BLOCK), ("farm.test", BLOCK)]
+
+
 @pytest.mark.parametrize("per_list", [4096, 3], ids=["one list per host", "split hubs"])
 def test_scores_equal_the_solution_of_the_linear_system(spark, monkeypatch, per_list):
     monkeypatch.setattr(url_filter, "LINKS_PER_LIST", per_list)
