@@ -26,9 +26,9 @@ from pullscribe.sources.scratch import materialize
 
 # The target model is fitted on at most this many of the documents that are labelled as good.
 MAX_TARGET_DOCUMENTS = 50_000
-# Below this log weight a text is clearly not target text. Short good texts scatter around 0, since
-# the n-grams of a word are not independent as the models take them to be.
-FLOOR = -20.0
+# A log weight is a sum over words, so those of good texts scatter with the root of their number.
+# A text of n words is clearly not target text below its *floor* of -SCATTER * sqrt(n).
+SCATTER = 2.0
 
 _BUCKETS_PER_KIND = 2**13
 _KINDS = 3
@@ -92,17 +92,28 @@ class ImportanceModel:
 
     def log_weight(self) -> Column:
         """The log importance weight of the whole ``text``; 0 if that is null or has no words."""
+        return self._weighed()["log_weight"]
+
+    def weight_and_floor(self) -> tuple[Column, Column]:
+        """The log weight and the floor of ``text``. A text without words has the floor of one."""
+        weighed = self._weighed()
+        return weighed["log_weight"], -SCATTER * F.sqrt(F.greatest(weighed["words"], F.lit(1)))
+
+    def _weighed(self) -> Column:
         units = np.rint(self.log_ratios / _UNIT).astype(np.int64)
 
         def weigh(texts: pa.Array) -> pa.Array:
-            sums, batches = [np.empty(0)], [pa.record_batch({"text": texts})]
+            sums, words = [np.empty(0)], [np.empty(0, np.int64)]
+            batches = [pa.record_batch({"text": texts})]
             for batch in arrays.portions(batches, limit=arrays.CACHED_PORTION_BYTES):
                 buckets, counts = hashed_ngrams(batch["text"])
                 running = arrays.bounds_of(units[buckets].sum(axis=0))
                 sums.append(np.diff(running[arrays.bounds_of(counts)]) * _UNIT)
-            return pa.array(np.concatenate(sums))
+                words.append(counts)
+            columns = [np.concatenate(sums), np.concatenate(words)]
+            return pa.StructArray.from_arrays(columns, ["log_weight", "words"])
 
-        return F.arrow_udf(weigh, "double")(or_empty("text"))
+        return F.arrow_udf(weigh, "struct<log_weight: double, words: long>")(or_empty("text"))
 
 
 def labelled_target(
@@ -120,21 +131,29 @@ def _gumbel(seed: int) -> Column:
     return -F.log(-F.log(uniform("doc_id", seed=seed)))
 
 
-def _standing(perturbed: Column) -> Column:
-    """What documents are ranked by, smallest first."""
-    return F.struct((-perturbed).alias("deficit"), F.col("doc_id").cast("bigint").alias("doc_id"))
+def _standing(perturbed: Column, floor: Column, k: int | None) -> Column:
+    """What documents are ranked by, smallest first.
+
+    Where the floors set ``k``, weights count from them. Otherwise short junk would take the place
+    that was counted for a long good text of smaller weight.
+    """
+    deficit = floor - perturbed if k is None else -perturbed
+    return F.struct(deficit.alias("deficit"), F.col("doc_id").cast("bigint").alias("doc_id"))
 
 
 def _draw(
     documents: DataFrame, model: ImportanceModel, k: int | None, seed: int
 ) -> tuple[DataFrame, Column]:
-    """All weights, and the standing of the k-th document, found by a distributed ranking."""
-    weights = documents.select("doc_id", model.log_weight().alias("log_weight"))
+    """All weights and standings, and the k-th standing, found by a distributed ranking."""
+    log_weight, floor = model.weight_and_floor()
+    weights = documents.select("doc_id", log_weight.alias("log_weight"), floor.alias("floor"))
     weights = weights.withColumn("perturbed", F.col("log_weight") + _gumbel(seed))
     weights = materialize(weights, "weights")
-    total, favoured = weights.agg(F.count("*"), F.count_if(F.col("log_weight") >= FLOOR)).first()
+    weights = weights.withColumn("at", _standing(F.col("perturbed"), F.col("floor"), k))
+    reaches_floor = F.col("log_weight") >= F.col("floor")
+    total, favoured = weights.agg(F.count("*"), F.count_if(reaches_floor)).first()
     k = favoured if k is None else min(k, total)
-    standings = weights.select(F.lit(0).alias("corpus"), _standing(F.col("perturbed")).alias("at"))
+    standings = weights.select(F.lit(0).alias("corpus"), "at")
     last = number_rows(standings, ["corpus"], ["at"]).where(F.col("position") == k).collect()
     deficit, doc_id = last[0].at if last else (float("-inf"), None)
     cut = F.struct(F.lit(deficit).alias("deficit"), F.lit(doc_id).cast("bigint").alias("doc_id"))
@@ -147,13 +166,14 @@ def resample(
     """For each row: ``doc_id``, ``log_weight``, that weight ``perturbed``, and whether ``kept``.
 
     The ``k`` greatest perturbed weights are kept. By default ``k`` is the number of documents whose
-    log weight is at least :data:`FLOOR`, so the selection is as large as the part of the corpus
-    that may be target text. Noise depends on ``seed`` and ``doc_id`` alone. Ties go to the smaller
-    id, null first, and repeated rows stay or go together, even if that exceeds ``k``. A null or
-    empty text has weight 1. Other columns are ignored, and an empty table gives an empty result.
+    log weight reaches the floor for their length (see :data:`SCATTER`), and each perturbed weight
+    counts from that floor, so the selection is as large as the part of the corpus that may be
+    target text. Noise depends on ``seed`` and ``doc_id`` alone. Ties go to the smaller id, null
+    first, and repeated rows stay or go together, even if that exceeds ``k``. A null or empty text
+    has weight 1. Other columns are ignored, and an empty table gives an empty result.
     """
     weights, cut = _draw(documents, model, k, seed)
-    return weights.withColumn("kept", _standing(F.col("perturbed")) <= cut)
+    return weights.select("doc_id", "log_weight", "perturbed", (F.col("at") <= cut).alias("kept"))
 
 
 def keep_resampled(
@@ -164,4 +184,5 @@ def keep_resampled(
     They are weighed a second time rather than joined, so no text is shuffled.
     """
     _, cut = _draw(documents, model, k, seed)
-    return documents.where(_standing(model.log_weight() + _gumbel(seed)) <= cut)
+    log_weight, floor = model.weight_and_floor()
+    return documents.where(_standing(log_weight + _gumbel(seed), floor, k) <= cut)

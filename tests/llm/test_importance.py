@@ -3,10 +3,17 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pullscribe.llm.importance import ImportanceModel, keep_resampled, labelled_target, resample
+from pullscribe.llm.importance import (
+    ImportanceModel,
+    hashed_ngrams,
+    keep_resampled,
+    labelled_target,
+    resample,
+)
 from pullscribe.llm.queries import load, quality_selection
 from tests.llm.support import DOCUMENTS, documents, prose, with_clashes
 from tests.support import frame, rows_of
@@ -27,6 +34,27 @@ def test_held_out_labels_are_predicted(spark, data_root):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_junk_of_a_few_words_is_dropped_and_short_prose_stays(spark, data_root):
+    corpus, labels = (load(spark, str(data_root / "sf0.01"), n) for n in ("documents", "labels"))
+    model = ImportanceModel.fit(corpus, labelled_target(corpus, labels))
+    # The corrupted and the clean texts are made up for the test.
+    junk = [" ".join("That*** the### and%%% of&&& to*** in###".split()[:n]) for n in range(2, 7)]
+    clean = ["That is.", "It is the one.", "And that is in the one.", "", None]
+    table = documents(spark, clean + junk)
+    expected = [(n,) for n in range(len(clean))]
+    assert rows_of(resample(table, model).where("kept"), "doc_id") == expected
+    assert rows_of(keep_resampled(table, model), "doc_id") == expected
+
+
+def test_short_junk_does_not_displace_a_long_text_of_smaller_weight(spark, indifferent):
+    # Made-up texts: the long one has a log weight of -30, and the junk one of -15.
+    long, junk = "word " * 1000, "That*** atly.###"
+    ratios = np.full(indifferent.log_ratios.shape, -0.01)
+    ratios[hashed_ngrams(pa.array([junk]))[0]] = -2.5
+    judged = resample(documents(spark, [long, junk]), ImportanceModel(ratios))
+    assert rows_of(judged, "doc_id", "kept") == [(0, True), (1, False)]
+
+
 def test_the_target_sample_is_bounded_and_good(spark):
     labels = frame(spark, "doc_id long, quality int", [(n, n % 3 or None) for n in range(90)] * 2)
     target = rows_of(labelled_target(documents(spark, ["text"] * 90), labels, limit=10), "doc_id")
