@@ -24,6 +24,8 @@ from pullscribe.sources.scratch import materialize
 # parts of this many turns, whose texts, ids and masks add up to those of the whole.
 TURNS_PER_PART = 4096
 
+_TURN_ORDER = ["is_last", "turn", "role", "text"]
+
 
 @dataclass(frozen=True)
 class Template:
@@ -76,12 +78,12 @@ class ChatFormat:
         ``loss_on_end``, over their end markers too.
 
         A null role or text is empty, and texts may be of any length. A null turn comes last. Rows
-        that tie in turn go by role, then text, and a repeated row is a turn of its own; only the
-        cuts between parts order such ties by hash. Rows without an id form one conversation. Other
-        columns are ignored, and an empty table gives an empty result.
+        that tie in turn go by role, then text, and a repeated row is a turn of its own, in
+        conversations of any size. Rows without an id form one conversation. Other columns are
+        ignored, and an empty table gives an empty result.
         """
         start, text, end = astuple(self.template)
-        in_order = F.sort_array(F.collect_list(F.struct("is_last", "turn", "role", "text")))
+        in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
 
         def render(turn: Column) -> Column:
             return F.struct(
@@ -173,8 +175,8 @@ def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     whole = {"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")}
     ordinary = look_up(turns, oversized, ["key"], "left_anti").withColumns(whole)
 
-    ties = {"digest": F.xxhash64("text"), "copy": F.monotonically_increasing_id()}
+    ties = {"copy": F.monotonically_increasing_id()}
     long = materialize(look_up(turns, oversized, ["key"], "inner").withColumns(ties), "long-turns")
-    numbered = number_rows(long, ["key"], ["is_last", "turn", "role", *ties])
+    numbered = number_rows(long, ["key"], [*_TURN_ORDER, *ties])
     parted = numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
     return ordinary.union(parted.select(ordinary.columns)).select("key.*", "*")

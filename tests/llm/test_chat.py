@@ -81,6 +81,18 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark, chat)
         assert [value for row in parts for value in row[column]] == whole[column]
 
 
+def test_ties_keep_their_order_across_the_cuts_between_parts(spark, chat):
+    # Made-up turns that tie in turn and role, some of them repeated.
+    rows = [(1, turn, "assistant", f"answer {n % 17}") for turn in (0, None) for n in range(25)]
+    table = frame(spark, TURNS, rows)
+    (whole,) = chat.format(table).collect()
+    parts = sorted(chat.format(table, turns_per_part=8).collect())
+    assert [row.text.count("<turn>") for row in parts] == [8] * 6 + [2]
+    assert "".join(row.text for row in parts) == whole.text
+    for column in ("ids", "loss_mask"):
+        assert [value for row in parts for value in row[column]] == whole[column]
+
+
 def test_unfit_markers_and_vocabularies_are_refused():
     with pytest.raises(ValueError, match="markers"):
         Template(start="###")
