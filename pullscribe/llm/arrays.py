@@ -1,6 +1,8 @@
 """Vectorised building blocks for the work inside tasks, on Arrow and numpy arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +21,8 @@ PORTION_BYTES = 4 * 2**20
 CACHED_PORTION_BYTES = 2**18
 
 _LONGEST_VECTORISED = 64
+# A bitmap has this many 64-bit words, however many hashes it marks.
+_BITMAP_WORDS = 2**20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -31,6 +35,12 @@ def owners_of(lengths: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(lengths)), lengths)
 
 
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all the ranges with these starts and lengths, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
 def run_bounds(values: np.ndarray) -> np.ndarray:
     """The bounds of the runs of equal neighbours."""
     if not len(values):
@@ -51,6 +61,26 @@ def portions(batches: Batches, column: str = "text", limit: int = PORTION_BYTES)
             yield batch[rows]
 
 
+def in_steps(batches: Iterable[pa.RecordBatch], rows: int) -> Batches:
+    """The same rows in batches of at most so many."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def whole_groups(batches: Batches, key: str, weight: str, limit: int) -> Batches:
+    """Rows that come sorted by ``key`` in batches of whole groups that weigh about ``limit``."""
+    held = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*held, batch])
+        bounds = run_bounds(rows[key].to_numpy())
+        weights = np.add.reduceat(rows[weight].to_numpy(), bounds[:-1], dtype=np.int64)
+        *full, last = (rows[bounds[n.start] : bounds[n.stop]] for n in stretches(weights, limit))
+        yield from full
+        held = [last]
+    yield from held
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text or binary array without nulls, and the bounds of its values."""
     values = values.cast(pa.large_binary())
@@ -80,6 +110,14 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy().astype(np.int64)
 
 
+def padded(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
+    """Lists of numbers as rows in double precision, filled up with zeros."""
+    is_given = np.arange(dimensions) < list_lengths(vectors)[:, None]
+    matrix = np.zeros(is_given.shape)
+    matrix[is_given] = flat(vectors)
+    return matrix
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -141,3 +179,28 @@ def sum_vectors(
     total = np.zeros(size)
     total[sums["position"].to_numpy()] = sums["value"].to_numpy()
     return total
+
+
+@dataclass(frozen=True)
+class Bitmap:
+    """A test that all of some 64-bit hashes pass, and few others. It travels without its zeros."""
+
+    words: np.ndarray
+    bits: np.ndarray
+
+    @cached_property
+    def _dense(self) -> np.ndarray:
+        dense = np.zeros(_BITMAP_WORDS, np.int64)
+        dense[self.words] = self.bits
+        return dense
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        return (self._dense[(hashes >> 6) & (_BITMAP_WORDS - 1)] >> (hashes & 63) & 1).astype(bool)
+
+
+def bitmap_of(rows: DataFrame, column: str) -> Bitmap:
+    """Mark the hashes in a column. What is collected has a fixed bound."""
+    marks = rows.groupBy(F.pmod(F.shiftright(column, 6), F.lit(_BITMAP_WORDS))).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({column} & 63)))")
+    )
+    return Bitmap(*(values.to_numpy() for values in marks.toArrow().columns))

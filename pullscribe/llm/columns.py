@@ -21,6 +21,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def is_finite(vector: Column) -> Column:
+    """Whether all components of a vector are finite numbers; null for a null vector."""
+    return F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+
+
 def uniform(*columns: Column | str, seed: int = 0) -> Column:
     """A number strictly between 0 and 1 that looks random but is the same in a repeated task."""
     return (F.shiftrightunsigned(F.xxhash64(*columns, F.lit(seed)), 12) + 0.5) / 2**52

@@ -10,8 +10,11 @@ from pullscribe.llm.jaccard import jaccard_components
 from pullscribe.llm.language import LanguageModel
 from pullscribe.llm.neighbours import nearest_neighbours
 from pullscribe.llm.packing import cut_pieces, pack_pieces
+from pullscribe.llm.repeats import remove_repeats
+from pullscribe.llm.spelling import group_variants, letter_runs
 from pullscribe.llm.surrogates import replace_personal_data
 from pullscribe.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from pullscribe.llm.vector_codes import compress, with_label_errors
 from pullscribe.sources.tables import table_path
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -106,3 +109,31 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
+    return remove_repeats(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four-byte code, with its own error, its label's and the codebooks' digest."""
+    coded, codebooks = compress(load(spark, data_dir, "embeddings"))
+    return with_label_errors(coded).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256()).alias("codebooks_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frequent words of all documents, each with the commoner spelling that it stands for."""
+    return group_variants(letter_runs(load(spark, data_dir, "documents")))

@@ -28,8 +28,6 @@ BUCKET_POSTINGS = 1_000_000
 _WAVES = 2
 # A shingle is hot if a sample suggests that it alone would take this share of a bucket.
 _HOT_SHARE, _HOT_SIGHTINGS = 1 / 4, 8
-# Hot shingles are marked in a bitmap of this many 64-bit words, whatever their number.
-_HOT_WORDS = 2**20
 _HOT_FREQUENCY = 64
 # A crowd of copies holds at least one in this many of all postings, which bounds their number.
 _MAX_CROWDS = 2**20
@@ -87,9 +85,7 @@ def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, set_id long, size long")
 
 
-def _find_hot(
-    texts: DataFrame, width: int, bucket_postings: int
-) -> Callable[[np.ndarray], np.ndarray]:
+def _find_hot(texts: DataFrame, width: int, bucket_postings: int) -> arrays.Bitmap:
     """A test for the shingles that would crowd their bucket. Its errors cost only time."""
     stride = max(int(bucket_postings * _HOT_SHARE / _HOT_SIGHTINGS), 1)
 
@@ -97,24 +93,14 @@ def _find_hot(
         for batch in arrays.portions(batches):
             yield pa.record_batch({"shingle": shingle_sets(batch["text"], width).shingles})
 
-    marks = (
+    hot = (
         texts.where(F.xxhash64("text") % stride == 0)
         .mapInArrow(sightings, "shingle long")
         .groupBy("shingle")
         .count()
         .where(F.col("count") >= _HOT_SIGHTINGS)
-        .groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(_HOT_WORDS)))
-        .agg(F.expr("bit_or(shiftleft(1L, int(shingle & 63)))"))
-        .toArrow()
     )
-    words, bits = (column.to_numpy() for column in marks.columns)
-
-    def is_hot(shingles: np.ndarray) -> np.ndarray:
-        bitmap = np.zeros(_HOT_WORDS, np.int64)
-        bitmap[words] = bits
-        return (bitmap[(shingles >> 6) & (_HOT_WORDS - 1)] >> (shingles & 63) & 1).astype(bool)
-
-    return is_hot
+    return arrays.bitmap_of(hot, "shingle")
 
 
 def _find_surplus(sets: DataFrame, limit: int) -> Callable[[np.ndarray, pa.Array], np.ndarray]:

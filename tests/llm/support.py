@@ -15,6 +15,7 @@ DOCUMENTS = "doc_id long, text string"
 # Names that the operators use inside or in their results, and one that needs quoting.
 CLASHING_NAMES = """row hash bytes size set_id group kept keep_id ids score key kind number list
     cell log_weight position copy n_entities component_id host rule verdict part parts
+    id digest start end open lone bucket code error to_pivots n form near shard node name
     a.b""".split()
 
 
