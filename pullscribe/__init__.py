@@ -20,7 +20,12 @@ from pullscribe.operators.snapshots import RepeatedKeyError, require_unique_keys
 from pullscribe.session import build_session
 from pullscribe.sources.comments import append_comments, read_comments
 from pullscribe.sources.scratch import scratch_scope
-from pullscribe.sources.snapshots import read_checked_snapshot, read_snapshot
+from pullscribe.sources.snapshots import (
+    index_snapshot,
+    open_snapshot,
+    read_checked_snapshot,
+    read_snapshot,
+)
 from pullscribe.sources.tables import read_requests
 from pullscribe.streaming.annotation import annotate_stream
 
@@ -37,6 +42,8 @@ __all__ = [
     "build_session",
     "comment_receipts",
     "extract_subject_ids",
+    "index_snapshot",
+    "open_snapshot",
     "parse_pull_number",
     "read_checked_snapshot",
     "read_comments",

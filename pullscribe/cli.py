@@ -18,7 +18,7 @@ from pullscribe.plans.catalog import NAMED_QUERIES
 from pullscribe.session import build_session
 from pullscribe.sources.comments import read_comments
 from pullscribe.sources.scratch import scratch_scope
-from pullscribe.sources.snapshots import read_snapshot
+from pullscribe.sources.snapshots import index_snapshot, open_snapshot
 from pullscribe.sources.tables import stream_table
 from pullscribe.sources.upserts import superseded_folders
 from pullscribe.streaming import bursts, changes, intake, lookups, monitors
@@ -45,6 +45,7 @@ JOBS = [
     snapshots.start_snapshot,
     snapshots.refresh_snapshot,
     snapshots.adopt_listing,
+    index_snapshot,
     comments.append_batch,
     comments.append_unseen,
     comments.compact,
@@ -73,7 +74,7 @@ _OPENERS = {
     "lines": partial(stream_table, schema=schemas.REQUEST_LINES),
     "lookup_responses": partial(stream_table, schema=schemas.RESPONSES),
     "outcomes": follow_outcomes,
-    "pull_requests": read_snapshot,
+    "pull_requests": open_snapshot,
     "comments": read_comments,
 }
 _OPTION_TYPES = {int: int, int | None: int, date | None: date.fromisoformat}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pullscribe.schemas import OUTCOMES, RESOLVED
 from pullscribe.sources.replay import replay
 from pullscribe.sources.scratch import scratch_folder
-from pullscribe.sources.snapshots import read_snapshot, store_snapshot
+from pullscribe.sources.snapshots import indexed, read_snapshot, store_snapshot
 from pullscribe.sources.tables import load_table
 from pullscribe.streaming import annotation, bursts, changes, intake, lookups, monitors
 
@@ -28,7 +28,7 @@ def _arriving(spark: SparkSession, data_dir: str, name: str) -> Iterator[DataFra
 def _annotating(spark: SparkSession, data_dir: str, with_texts: bool = True) -> Iterator[str]:
     """Drain the annotation stream after each instalment, and yield where its outcomes are."""
     out = scratch_folder(spark, "annotate-stream")
-    pull_requests = load_table(spark, data_dir, "pull_requests")
+    pull_requests = indexed(load_table(spark, data_dir, "pull_requests"))
     for requests in _arriving(spark, data_dir, "comment_requests"):
         if not with_texts:
             requests = requests.withColumn("body", F.lit(None).cast("string"))
@@ -52,7 +52,7 @@ def annotate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_stream_with_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of a request stream while pull requests change on a second stream."""
     out = scratch_folder(spark, "annotate-with-changes")
-    pull_requests = load_table(spark, data_dir, "pull_requests")
+    pull_requests = indexed(load_table(spark, data_dir, "pull_requests"))
     for requests, feed in zip(
         _arriving(spark, data_dir, "comment_requests"),
         _arriving(spark, data_dir, "pull_request_changes"),

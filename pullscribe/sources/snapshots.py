@@ -1,10 +1,13 @@
-"""The lookup snapshot, either as a plain table or as one that a change feed keeps current."""
+"""The lookup snapshot: a plain table, one that a change feed keeps current, or one for streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pullscribe import schemas
 from pullscribe.operators.changes import initial_states, latest_states, live_keys, unusable_changes
 from pullscribe.operators.snapshots import require_unique_keys
+from pullscribe.sources.by_key import LAYOUT, is_by_key, read_by_key, write_by_key
+from pullscribe.sources.folders import publish
+from pullscribe.sources.scratch import scratch_folder
 from pullscribe.sources.tables import append_table, read_table, read_table_or_empty
 from pullscribe.sources.upserts import UpsertTable
 
@@ -54,6 +57,33 @@ def read_checked_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return pull_requests
 
 
+def index_snapshot(pull_requests: DataFrame, path: str) -> DataFrame:
+    """Check a snapshot and store it by key hash, so that streams read only the keys they need.
+
+    Returns the stored snapshot. Streams use it as it is, in any number and across restarts;
+    readers see all of it or none.
+    """
+    spark, rows = pull_requests.sparkSession, pull_requests.select(schemas.PULL_REQUESTS.names)
+    require_unique_keys(rows)
+    with publish(spark, path) as staging:
+        write_by_key(rows.to(schemas.PULL_REQUESTS), staging, rows.count())
+    return read_by_key(spark, path, schemas.PULL_REQUESTS)
+
+
+def open_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """As :func:`read_snapshot`, but a snapshot stored by key hash keeps its layout columns."""
+    if is_by_key(spark, path):
+        return read_by_key(spark, path, schemas.PULL_REQUESTS)
+    return read_snapshot(spark, path)
+
+
+def indexed(pull_requests: DataFrame) -> DataFrame:
+    """The snapshot itself if it is stored by key hash, and else such a copy in scratch space."""
+    if set(LAYOUT.names) <= set(pull_requests.columns):
+        return pull_requests
+    return index_snapshot(pull_requests, scratch_folder(pull_requests.sparkSession, "snapshot"))
+
+
 def quarantine_changes(changes: DataFrame, path: str) -> int:
     """Append the unusable changes that the quarantine does not hold yet; return their number."""
     held = read_table_or_empty(changes.sparkSession, path, schemas.CHANGES).select("change_id")

@@ -5,7 +5,7 @@ sixteenth upsert merges the last sixteen folders, each 256th the last sixteen me
 on, so a table has few folders to read and a row is rewritten only a few times in its life.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -13,10 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pullscribe.schemas import schema_of
+from pullscribe.sources.by_key import LAYOUT, write_by_key
 from pullscribe.sources.folders import list_names, locate, publish
 from pullscribe.sources.tables import empty_table, read_table
 
 MERGE_EVERY = 16
+# Fetching a key costs a page of every folder, so tables that are read by key keep fewer.
+MERGE_BY_KEY_EVERY = 3
 # With this setting true, a job removes the folders that it wrote itself once it has merged them.
 # A reader that opened the table before such a merge must then start again.
 EXPIRE_SETTING = "spark.pullscribe.upserts.expire"
@@ -62,7 +66,8 @@ class UpsertTable:
 
     ``combine`` reduces any rows of the schema to one per key, and must give the same result
     when applied to its own partial results. Merged parts get one folder per value of
-    ``day_column``, so that a filter on it skips the table's history.
+    ``day_column``, so that a filter on it skips the table's history. With a ``key_order``, all
+    parts are instead :mod:`laid out by lookup key <pullscribe.sources.by_key>` and then that order.
     """
 
     spark: SparkSession
@@ -70,6 +75,7 @@ class UpsertTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     day_column: str | None = None
+    key_order: Sequence[str] = ()
     _written: set[Part] = field(default_factory=set, init=False, compare=False)
 
     def next_version(self) -> int:
@@ -80,7 +86,8 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table as it stands: one row per key."""
         parts = current_parts(self.spark, self.path)
-        return self._combined(self._union(parts)) if len(parts) > 1 else self._union(parts)
+        rows = self._union(parts)
+        return self._combined(rows) if len(parts) > 1 else rows.select(self.schema.names)
 
     def uncombined(self) -> DataFrame:
         """The stored rows as they are, for callers that narrow them down before combining."""
@@ -97,14 +104,12 @@ class UpsertTable:
         expected = self.next_version()
         version = expected if version is None else version
         if version == expected:
-            with publish(self.spark, Part(version, version).under(self.path)) as staging:
-                (self._conformed(rows) if unique else self._combined(rows)).write.parquet(staging)
-            self._written.add(Part(version, version))
+            self._write(rows, Part(version, version), unique)
         elif version < 0 or version != expected - 1:
             raise ValueError(f"{self.path} expects upsert {expected}, not {version}")
-        span = 1
-        while (version + 1) % (span * MERGE_EVERY) == 0:
-            span *= MERGE_EVERY
+        span, every = 1, MERGE_BY_KEY_EVERY if self.key_order else MERGE_EVERY
+        while (version + 1) % (span * every) == 0:
+            span *= every
         self.merge(since=version + 1 - span)
         return version == expected
 
@@ -113,18 +118,24 @@ class UpsertTable:
         parts = [part for part in current_parts(self.spark, self.path) if part.first >= since]
         if len(parts) < 2:
             return
-        rows = self._combined(self._union(parts))
-        if self.day_column:
-            rows = rows.hint("rebalance", self.day_column)
-        merged = Part(parts[0].first, parts[-1].last)
-        with publish(self.spark, merged.under(self.path)) as staging:
-            rows.write.parquet(staging, partitionBy=self.day_column)
+        self._write(self._union(parts), Part(parts[0].first, parts[-1].last), unique=False)
         if self.spark.conf.get(EXPIRE_SETTING, "false") == "true":
             for part in self._written.intersection(parts):
                 file_system, location = locate(self.spark, part.under(self.path))
                 file_system.delete(location, True)
         self._written.difference_update(parts)
-        self._written.add(merged)
+
+    def _write(self, rows: DataFrame, part: Part, unique: bool) -> None:
+        stored = self._conformed(rows) if unique else self._combined(rows)
+        with publish(self.spark, part.under(self.path)) as staging:
+            if self.key_order:
+                write_by_key(stored, staging, rows.count(), self.key_order)
+            elif self.day_column and part.first < part.last:
+                by_day = stored.hint("rebalance", self.day_column)
+                by_day.write.parquet(staging, partitionBy=self.day_column)
+            else:
+                stored.write.parquet(staging)
+        self._written.add(part)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._conformed(self.combine(self._conformed(rows)))
@@ -133,7 +144,8 @@ class UpsertTable:
         return rows.select(self.schema.names).to(self.schema)
 
     def _union(self, parts: list[Part]) -> DataFrame:
+        schema = schema_of(self.schema, LAYOUT) if self.key_order else self.schema
         if not parts:
-            return empty_table(self.spark, self.schema)
-        frames = [read_table(self.spark, part.under(self.path), self.schema) for part in parts]
+            return empty_table(self.spark, schema)
+        frames = [read_table(self.spark, part.under(self.path), schema) for part in parts]
         return reduce(DataFrame.unionByName, frames)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pullscribe.operators.keyed import narrow
 from pullscribe.operators.outcomes import annotate
 from pullscribe.operators.requests import DEFAULT_BODY, address_requests
-from pullscribe.operators.snapshots import require_unique_keys
-from pullscribe.schemas import KEY, STORED_OUTCOMES
+from pullscribe.schemas import STORED_OUTCOMES
+from pullscribe.sources.by_key import fetch
 from pullscribe.sources.folders import exists, make_folder, publish
+from pullscribe.sources.scratch import scratch_scope
+from pullscribe.sources.snapshots import indexed
 from pullscribe.sources.tables import read_table, stream_table
 from pullscribe.streaming.batches import triggered
 
@@ -25,18 +26,19 @@ def annotate_stream(
 
     Comments and failures are the ``successes`` and ``request_failures`` of that one table, so they
     cannot disagree. Each micro-batch is published whole, as a folder named by its number, so the
-    table belongs to this stream and its checkpoint. A micro-batch finds its own hot keys and
-    shuffles only the part of the snapshot that it may need.
+    table belongs to this stream and its checkpoint.
+
+    A micro-batch finds its own hot keys and reads about one page of the snapshot for each of its
+    keys. Pass a snapshot made by ``index_snapshot``, or every start lays out a copy of its own.
     """
-    require_unique_keys(pull_requests)
-    spark = requests.sparkSession
+    spark, snapshot = requests.sparkSession, indexed(pull_requests)
     make_folder(spark, path)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch={batch_id}"
         if not exists(spark, folder):
-            needed = narrow(pull_requests, address_requests(batch), KEY)
-            with publish(spark, folder) as staging:
+            with scratch_scope(spark), publish(spark, folder) as staging:
+                needed = fetch(snapshot, address_requests(batch))
                 annotate(batch, needed, default).write.parquet(staging)
 
     return triggered(requests.writeStream.foreachBatch(handle), checkpoint, interval).start()

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pullscribe.operators.changes import changed_states, initial_states
-from pullscribe.operators.keyed import keep_last, look_up, narrow
+from pullscribe.operators.changes import changed_states
+from pullscribe.operators.keyed import keep_last, look_up
 from pullscribe.operators.outcomes import resolve_from_states
 from pullscribe.operators.requests import address_requests
-from pullscribe.operators.snapshots import require_unique_keys
-from pullscribe.schemas import BIGINT, DATE, KEY, KEY_STATES, RESOLVED, TIME, schema_of
+from pullscribe.schemas import BIGINT, KEY, KEY_STATES, RESOLVED, TIME, schema_of
+from pullscribe.sources.by_key import fetch
 from pullscribe.sources.scratch import cached, materialize, scratch_scope
-from pullscribe.sources.snapshots import existing_snapshot_table, quarantine_changes
+from pullscribe.sources.snapshots import existing_snapshot_table, indexed, quarantine_changes
 from pullscribe.sources.upserts import UpsertTable
 from pullscribe.streaming.batches import for_each_batch
 
-RESOLUTIONS = schema_of(RESOLVED, requested_at=TIME, request_day=DATE, revision=BIGINT)
+RESOLUTIONS = schema_of(RESOLVED, requested_at=TIME, revision=BIGINT)
 
 
 def maintain_snapshot(
@@ -41,7 +41,14 @@ def maintain_snapshot(
 def resolutions_table(spark: SparkSession, path: str) -> UpsertTable:
     """Each request's current outcome; ``revision`` is the micro-batch that last decided it."""
     latest = partial(keep_last, keys=["request_id"], order=["revision"])
-    return UpsertTable(spark, f"{path}/outcomes", RESOLUTIONS, latest, "request_day")
+    in_time = ["requested_at", "request_id"]
+    return UpsertTable(spark, f"{path}/outcomes", RESOLUTIONS, latest, key_order=in_time)
+
+
+def seen_changes_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The key state that each usable change so far has set."""
+    in_time = ["changed_at", "change_id"]
+    return UpsertTable(spark, f"{path}/changes", KEY_STATES, DataFrame.distinct, key_order=in_time)
 
 
 def resolve_with_changes(
@@ -55,13 +62,12 @@ def resolve_with_changes(
 
     A request is resolved at once from the snapshot and the changes seen so far. A change that
     comes after requests it precedes has those, and only those, resolved again, so it does not
-    matter which stream runs ahead. Snapshot, changes and stored outcomes are narrowed to the keys
-    of the micro-batch as they are read, so only what the batch touches is shuffled.
+    matter which stream runs ahead. Snapshot, changes and outcomes are all stored by key hash, so a
+    micro-batch reads the history of its own keys and no other. Pass a snapshot made by
+    ``index_snapshot``, or every start lays out a copy of its own.
     """
-    require_unique_keys(pull_requests)
-    spark = requests.sparkSession
-    outcomes = resolutions_table(spark, path)
-    seen_states = UpsertTable(spark, f"{path}/changes", KEY_STATES, DataFrame.distinct)
+    spark, snapshot = requests.sparkSession, indexed(pull_requests)
+    outcomes, seen_states = resolutions_table(spark, path), seen_changes_table(spark, path)
     addressed = address_requests(requests).select("request_id", *KEY, "requested_at", "error_code")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -71,10 +77,11 @@ def resolve_with_changes(
             new = batch.where(F.col("change_id").isNull()).select(addressed.columns)
             reopened = _overtaken(outcomes, states).select(new.columns)
             due = materialize(new.unionByName(reopened), "due")
-            history = initial_states(pull_requests).unionByName(seen_states.uncombined())
-            resolved = resolve_from_states(due, materialize(narrow(history, due, KEY), "history"))
-            stamps = {"request_day": F.to_date("requested_at"), "revision": F.lit(batch_id)}
-            outcomes.upsert(resolved.withColumns(stamps), batch_id, unique=True)
+            # Snapshot rows have no time of change, and so precede every change.
+            history = snapshot.unionByName(seen_states.uncombined(), allowMissingColumns=True)
+            resolved = resolve_from_states(due, fetch(history, due))
+            with cached(resolved.withColumn("revision", F.lit(batch_id))) as revised:
+                outcomes.upsert(revised, batch_id, unique=True)
 
     both = addressed.unionByName(changed_states(changes), allowMissingColumns=True)
     return for_each_batch(both, handle, path, interval)
@@ -82,9 +89,10 @@ def resolve_with_changes(
 
 def _overtaken(outcomes: UpsertTable, states: DataFrame) -> DataFrame:
     """The stored requests that were made at or after a new change to their key, reopened."""
-    first_day = states.agg(F.to_date(F.min("changed_at"))).first()[0]
-    recent = outcomes.uncombined().where(F.col("request_day") >= F.lit(first_day))
+    # As a literal, the time lets Parquet skip older parts and the older pages of a hot key.
+    earliest = F.lit(states.agg(F.min("changed_at").cast("string")).first()[0]).cast(TIME)
+    recent = fetch(outcomes.uncombined().where(F.col("requested_at") >= earliest), states)
     first_changes = states.groupBy(*KEY).agg(F.min("changed_at").alias("changed_at"))
-    touched = look_up(narrow(recent, states, KEY), first_changes, KEY, "inner", like=recent)
+    touched = look_up(recent, first_changes, KEY, "inner")
     affected = touched.where("requested_at >= changed_at")
     return outcomes.combine(affected).withColumn("error_code", F.lit(None).cast("string"))

@@ -1,6 +1,8 @@
 """Helpers that build small tables and compare results."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from uuid import uuid4
@@ -73,6 +75,22 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+@contextmanager
+def measured(spark) -> Iterator[Counter]:
+    """Once the block ends: its ``jobs``, the ``rows_read`` and the ``shuffled`` rows and bytes."""
+    context, cost = spark._jsc.sc(), Counter()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.nextJobId(), scheduler.nextStageId()
+    yield cost
+    context.listenerBus().waitUntilEmpty()
+    cost["jobs"] = scheduler.nextJobId() - first_job
+    for number in range(first_stage, scheduler.nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        cost["rows_read"] += stage.inputRecords()
+        cost["shuffled_rows"] += stage.shuffleWriteRecords()
+        cost["shuffled_bytes"] += stage.shuffleWriteBytes()
+
+
 def files_under(folder: str) -> dict[str, bytes]:
     return {str(path): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
 
