@@ -8,14 +8,19 @@ parser is strict and keeps JSON types, so only the check for trailing text is ad
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+REPEATED_NAMES_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
 
 def with_json_object(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add ``target``: ``source`` as a VARIANT if it is exactly one JSON object, else null.
 
     The text is parsed once, as the array ``[text, hash of text]``. The hash comes out as the
-    second element only if the text was one whole value. An object that repeats a field name is
-    ambiguous and counts as invalid.
+    second element only if the text was one whole value.
+
+    Where an object repeats a field name, the last value counts. Spark takes that from a session
+    setting when the plan runs, so the setting is made here and left in place.
     """
+    df.sparkSession.conf.set(REPEATED_NAMES_SETTING, "true")
     text, sealed = F.col(source), F.col(target)
     seal = F.xxhash64(text)
     array = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pullscribe import comment_receipts, extract_subject_ids
+from pullscribe.functions.strict_json import REPEATED_NAMES_SETTING
 from pullscribe.operators.intake import parse_request_lines
 from pullscribe.operators.responses import parse_post_responses
 from pullscribe.schemas import COMMENTS
@@ -118,6 +119,19 @@ def test_post_responses_are_receipts_refusals_or_unreadable(spark):
     assert found == verdicts
 
 
+def test_of_a_repeated_name_the_last_value_counts_in_any_session(spark):
+    def in_plain_session(column: str, text: str):
+        plain = spark.newSession()
+        assert plain.conf.get(REPEATED_NAMES_SETTING) == "false"
+        return frame(plain, f"{column} string", [(text[:-1] + ',"x":{"k":1,"k":2}}',)])
+
+    lines = parse_request_lines(in_plain_session("raw_line", line(more=',"ref":"a","ref":"b"')))
+    assert lines.select("reject_reason", "request_id", "ref").first() == (None, 1, "b")
+    assert extract_subject_ids(in_plain_session("response", FOUND)).first().subject_id == "PR_1"
+    receipts = parse_post_responses(in_plain_session("response", '{"subject":{"id":"S"}}'))
+    assert receipts.first().status == "posted"
+
+
 def test_a_receipt_nests_the_stored_comment(spark):
     receipt = comment_receipts(frame(spark, COMMENTS, [(1, "S", "", at(0.000001))])).first().receipt
     assert receipt.asDict(recursive=True) == {
