@@ -64,6 +64,17 @@ def number_sliced(
     )
 
 
+def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
+    """Add ``before``, the sum of ``value`` over the earlier rows of each row's group."""
+    slicing = Slicing(rows, keys, order)
+    labelled = slicing.label(rows)
+    carry = _carry(slicing, labelled, _before=(F.sum, F.col(value)))
+    within = F.sum(value).over(_so_far(in_slice(keys, order))) - F.col(value)
+    before = F.coalesce("_before", F.lit(0)) + within
+    joined = task_per_slice(labelled).join(carry, [*keys, SLICE], "left")
+    return joined.select(*rows.columns, before.alias("before"))
+
+
 def as_of_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], on: str, strict: bool = False
 ) -> DataFrame:
