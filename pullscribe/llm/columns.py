@@ -1,5 +1,6 @@
 """Column expressions that several corpus operators share."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def is_among(text: Column, choices: Sequence[str]) -> Column:
+    """Whether a text is one of some without a bar. ``isin`` would call the JVM for each of them."""
+    return F.array_contains(F.split(F.lit("|".join(choices)), r"\|"), text)
+
+
 def is_finite(vector: Column) -> Column:
     """Whether all components of a vector are finite numbers; null for a null vector."""
     return F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))

@@ -1,33 +1,16 @@
-"""The personal data that is recognised, as Java regular expressions and name lists."""
+"""The identifiers that are recognised by their shape alone, as Java regular expressions."""
 
-# Common given names by script and gender. A name is only ever replaced by one of its own list.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Carmen Charlotte Claire Elena Elizabeth Emily Emma
-        Hannah Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie
-        Mary Monika Olivia Patricia Sarah Sofia Sophie Susan""".split(),
-    ("latin", "male"): """Andrew Antonio Carlos Charles Daniel David Diego Francisco George Hans
-        Jacques James Javier John Joseph Juan Klaus Louis Luis Matthew Michael Miguel Pablo Paul
-        Peter Pierre Richard Robert Stefan Thomas William Wolfgang""".split(),
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Дмитрий Иван Михаил Николай Сергей".split(),
-}
-# Common Chinese family names, and the forms of address that follow one and give the gender.
-HAN_FAMILY_NAMES = "王 李 张 刘 陈 杨 黄 赵 吴 周 徐 孙".split()
-HAN_TITLES = ["先生", "女士", "小姐"]
-# Forms of address that announce a surname.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Madame Monsieur Sr Sra Señor Señora".split()
-
-# The ending of a Russian surname, which shows the gender and is no part of its identity.
-SURNAME_ENDING = r"(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая))$"
-# The country code of a phone number, which is kept.
-COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
+# The country code or trunk prefix of a phone number, which is kept.
+DIALLING_PREFIX = r"^(?:0|\+(?:\d{1,3}(?=\D)|[17]|\d\d))"
+# The last word of a street address, which is kept.
+STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Street St Way".split()
 
 _ALPHANUMERIC = r"\p{Lu}\p{Ll}\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 # The shape of each kind of identifier. The first that fits a mention names its kind.
 IDENTIFIERS = {
-    "email": rf"[{_ALPHANUMERIC}_][{_ALPHANUMERIC}_.%+-]{{0,63}}+@"
+    "email": rf"(?![_.%+-]{{1,64}}+@)[{_ALPHANUMERIC}_][{_ALPHANUMERIC}_.%+-]{{0,63}}+@"
     rf"(?:[{_ALPHANUMERIC}-]{{1,63}}+\.){{1,8}}[\p{{Lu}}\p{{Ll}}]{{2,24}}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "ipv6": r"(?=[\p{XDigit}:]{0,8}\d)\p{XDigit}{4}(?:::?\p{XDigit}{1,4}+){2,7}",
@@ -35,7 +18,10 @@ IDENTIFIERS = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "card": r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
+    r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
+    r"|(?<!\d[ .,-])0[1-9]\d{0,3}[ -]\d{3,4}[ -]?\d{3,4}(?![ .,-]\d)",
+    "street": rf"[1-9]\d{{0,4}}[A-Za-z]? (?:\p{{Lu}}\p{{Ll}}{{1,20}} ){{1,3}}"
+    rf"(?:{'|'.join(STREET_TYPES)})",
 }
 _TOKEN = r"[A-Za-z0-9_+/-]"
 # Access keys are known by their issuer's prefix, or by the name that they are assigned to.
@@ -47,22 +33,9 @@ _SECRET = (
 WORD_START = rf"(?<![{_ALPHANUMERIC}_])"
 WORD_END = rf"(?![{_ALPHANUMERIC}_])"
 
-_NUMBERS = "|".join(IDENTIFIERS[kind] for kind in ("ip", "ssn", "card", "phone"))
+_NUMBERS = "|".join(IDENTIFIERS[kind] for kind in ("ip", "ssn", "card", "phone", "street"))
 _CODES = "|".join([*(IDENTIFIERS[kind] for kind in ("email", "ipv6", "iban")), _SECRET])
-_HAN_NAME = f"[{''.join(HAN_FAMILY_NAMES)}](?={'|'.join(HAN_TITLES)})"
-# What is recognised on sight, at the start of a word.
-SELF_EVIDENT = rf"(?:{_CODES}|(?=[\d+(])(?:{_NUMBERS})){WORD_END}|{_HAN_NAME}"
-
-_NAME_WORD = r"\p{Lu}(?:\p{Ll}{0,2}'?\p{Lu})?\p{Ll}{1,30}"
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-# A person is introduced by titles or listed given names, followed by a surname.
-PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,12}}+\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? |(?:{_GIVEN}) ){{1,4}}"
-    rf"{_NAME_WORD}(?:-{_NAME_WORD})?{WORD_END}"
-)
-
-# What a text must hold for each pattern to match. These are many times cheaper to search for.
-HINTS = {
-    SELF_EVIDENT: f"[0-9@{''.join(title[0] for title in HAN_TITLES)}]",
-    PERSON: rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:{'|'.join(TITLES)}|{_GIVEN})\.? ",
-}
+# Any identifier, to be looked for at the start of a word. Plain words are ruled out first.
+IDENTIFIER = rf"(?![a-z]++[ ,])(?:{_CODES}|(?=[\d+(])(?:{_NUMBERS})){WORD_END}"
+# What a text with an identifier must hold. This is many times cheaper to search for.
+HINT = "[0-9@]"

@@ -1,113 +1,137 @@
 """Replace personal data by keyed surrogates of the same type, in SQL functions only.
 
 A *mention* is a piece of text, and its *identity* is what remains without case or punctuation that
-does not matter, so ``(415) 555-0100`` and ``+1 415.555.0100`` are one entity. Each identity of the
-corpus gets one surrogate, drawn from a secret key, and each mention shows that surrogate in its own
-format. A draw that equals a real identity or another entity's surrogate is drawn again, so what was
-the same stays the same and what was different stays different.
+does not matter, so ``(415) 555-0100`` and ``+1 415.555.0100`` are one entity. Identifiers are known
+by their :mod:`shape <pullscribe.llm.entities>`, and :mod:`names <pullscribe.llm.names>` by context
+and corpus statistics. Each identity of the corpus gets one :mod:`distinct surrogate
+<pullscribe.llm.formats>`, drawn from a secret key, and each mention shows it in its own case and
+punctuation. What was the same stays the same, and what was different stays different.
 
-Only documents that hold personal data are stored and shuffled.
+Only documents that may hold personal data are stored and shuffled.
 """
 
 import hmac
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
-from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pullscribe.llm import entities
-from pullscribe.llm.entities import WORD_END, WORD_START
+from pullscribe.llm import entities, formats, names
+from pullscribe.llm import name_cues as cues
+from pullscribe.llm.formats import HEX, SLOTS, format_of
 from pullscribe.operators.keyed import look_up
 from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
-# A character is replaced by one of its own class, which keeps script, length and pronounceability.
-_CLASSES = [
-    "0123456789",
-    "aeiou",
-    "bcdfghjklmnpqrstvwxyz",
-    "аеиоуыэюя",
-    "бвгджзклмнпрстфхцчшщ",
-    "αεηιουω",
-    "βγδζθκλμνξπρστφχψ",
-    "àáâäèéêëìíîïòóôöùúûü",
-]
-_HEX_CLASSES = ["0123456789", "abcdef"]
-# The least value and the number of values of an address octet with one, two or three digits.
-_OCTET_RANGES = [(1, 9), (10, 90), (100, 155)]
-
-_NUMBERS = ["card", "ssn", "phone"]
 _ENTITY = ["kind", "identity"]
-_DRAWS_PER_PASS = 4
-# After this many passes a format counts as exhausted, and each further pass adds a character.
-_PASSES_IN_FORMAT = 4
+# No mention holds this character, so it can part those of one text.
+_BETWEEN = "\0"
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """Rewrite ``text`` and count the replacements in ``n_entities``; all other columns are kept.
 
-    E-mail and IP addresses, phone, card, bank account and social security numbers, access keys and
-    the names of people are replaced, anywhere in a text of any length. A name that a text
-    introduces in full or by a title is also replaced where it stands alone. Given names keep gender
-    and script, phone and account numbers their country, and cards their first digit and validity.
+    E-mail, IP and street addresses, phone, card, bank account and social security numbers and
+    access keys are replaced anywhere in a text of any length. So is every word and initial of a
+    name, if a title, a cue word, a common given name or its use elsewhere in the corpus shows it to
+    be a person's; a name with no such sign anywhere stays. Given names keep gender and script,
+    phone and account numbers their country, and cards their first digit and validity.
 
     A null, empty or clean text is returned as it is, with a count of 0. No id is needed, repeated
     rows are rewritten alike, an existing ``n_entities`` is replaced, and an empty table stays
     empty. Of two entities that draw the same surrogate, the smaller identity keeps it. Distinctness
-    outranks format: once a format has no free value left, surrogates grow longer.
+    outranks format: once a format has no free value left, and only then, surrogates grow longer.
 
     The ``key`` appears in query plans, so keep the event log as private as the key.
     """
+    text = F.col("row.text")
+    identifies = text.rlike(entities.HINT) & text.rlike(entities.WORD_START + entities.IDENTIFIER)
+    is_affected = F.coalesce(identifies | text.rlike(cues.HINT), F.lit(False))
     rows = documents.drop("n_entities").select(F.struct("*").alias("row"))
-    is_affected = _holds_personal_data(F.col("row.text"))
-    affected = materialize(_find_mentions(rows.where(is_affected)), "personal-data")
-
-    swaps = _listed_name_swaps(key)
-    mentions = affected.select("number", F.posexplode("mentions").alias("place", "mention"))
-    mentions = mentions.withColumn("kind", _kind(F.col("mention"), list(swaps)))
-    mentions = materialize(mentions.withColumn("identity", _identity()), "mentions")
-    drawn = _draw_distinct(mentions.where(F.col("kind") != "listed_name").select(_ENTITY), key)
-    in_order = F.sort_array(F.collect_list(F.struct("place", _render(swaps).alias("text"))))
-    replacements = look_up(mentions, drawn, _ENTITY).groupBy("number").agg(in_order.alias("new"))
-
-    gaps = F.split(F.col("row.text"), _mention_pattern())
-    # Titles without a name, as in "Herr Dr.", mark a text but leave nothing to replace.
-    fillers = F.coalesce("new.text", F.array())
-    rewritten = affected.join(replacements, "number", "left").select(
-        F.col("row").withField("text", _interleave(gaps, fillers)).alias("row"),
-        F.size(fillers).alias("n_entities"),
+    affected = materialize(_take_apart(rows.where(is_affected)), "personal-data")
+
+    spans = _in_context(affected)
+    is_span = F.col("mention").rlike(r"^[^\d@]+$")
+    words = names.recognise(spans.where(is_span))
+    identifiers = spans.where(~is_span).select("number", "place", "mention", _kind().alias("kind"))
+    identifiers = materialize(identifiers.withColumn("identity", _identity()), "identifiers")
+
+    people = names.describe(words, rows.select(text))
+    wanted = identifiers.select(_ENTITY).distinct().withColumn("format", _identifier_format(key))
+    wanted = wanted.union(people.select(F.lit("name"), "identity", _name_format()))
+    real = identifiers.select(_ENTITY).union(words.select(F.lit("name"), "identity")).distinct()
+    drawn = formats.draw_distinct(materialize(wanted, "entities"), real, key, _with_check_digits)
+
+    kind = F.when(F.col("role") == "initial", "initial").otherwise("name")
+    mentions = words.withColumn("kind", F.when(F.col("is_name"), kind))
+    mentions = mentions.unionByName(identifiers, allowMissingColumns=True)
+    fillers = F.coalesce("fillers", F.array())
+    rewritten = affected.join(_fillers(mentions, drawn, key), "number", "left").select(
+        F.col("row").withField("text", _interleave(F.col("gaps"), fillers)).alias("row"),
+        F.coalesce("n_entities", F.lit(0)),
     )
     untouched = rows.where(~is_affected).withColumn("n_entities", F.lit(0))
     return untouched.union(rewritten).select("row.*", "n_entities")
 
 
-def _holds_personal_data(text: Column) -> Column:
-    searches = [
-        text.rlike(hint) & text.rlike(f"{WORD_START}(?:{pattern})")
-        for pattern, hint in entities.HINTS.items()
-    ]
-    return F.coalesce(reduce(or_, searches), F.lit(False))
+def _take_apart(rows: DataFrame) -> DataFrame:
+    """Give each row a ``number``, and its ``mentions`` and their ``gaps`` in place of its text."""
+    text, either = F.col("row.text"), f"{entities.IDENTIFIER}|{cues.SPAN}"
+    choices = F.concat_ws("|", F.lit(either), names.han_patterns(text))
+    pattern = F.concat(F.lit(f"{entities.WORD_START}(?:"), choices, F.lit(")"))
+    return rows.withColumn("pattern", pattern).select(
+        F.monotonically_increasing_id().alias("number"),
+        F.col("row").withField("text", F.lit(None).cast("string")).alias("row"),
+        F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
+        F.split(text, F.col("pattern")).alias("gaps"),
+    )
+
+
+def _in_context(affected: DataFrame) -> DataFrame:
+    """One row per mention, with its ``place`` in its text and what is ``before`` and ``after``."""
+    before, after = (F.slice("gaps", first, F.size("mentions")) for first in (1, 2))
+    zipped = F.arrays_zip("mentions", before.alias("before"), after.alias("after"))
+    return affected.select("number", F.posexplode(zipped).alias("place", "found")).select(
+        "number",
+        "place",
+        F.col("found.mentions").alias("mention"),
+        F.right("found.before", F.lit(names.CONTEXT_CHARACTERS)).alias("before"),
+        F.left("found.after", F.lit(names.CONTEXT_CHARACTERS)).alias("after"),
+    )
 
 
-def _find_mentions(rows: DataFrame) -> DataFrame:
-    """Add a row ``number``, the words of the ``names`` that a text introduces, and its mentions."""
-    people = F.regexp_extract_all("row.text", F.lit(WORD_START + entities.PERSON), 0)
-    words = F.split(F.array_join(people, " "), "[ .-]+")
-    return rows.withColumns(
-        {
-            "number": F.monotonically_increasing_id(),
-            "names": F.array_except(words, F.lit(["", *entities.TITLES])),
-        }
-    ).withColumn("mentions", F.regexp_extract_all("row.text", _mention_pattern(), 0))
+def _fillers(mentions: DataFrame, drawn: DataFrame, key: str) -> DataFrame:
+    """For each text's ``number``, what takes the place of each of its mentions."""
+    first_letter = F.left("mention", F.lit(1))
+    # In a text with "Mary Quill", the initial of "M. Quill" is that of Mary's surrogate.
+    namesakes = Window.partitionBy("number", F.lower("surname"), first_letter)
+    spelled_out = F.min(F.when(F.col("role") == "given", F.left("new", F.lit(1)))).over(namesakes)
+    initial = F.coalesce(spelled_out, F.translate(first_letter, *_swapped_capitals(key)))
+    opening = F.when(F.coalesce("part", F.lit(0)) == 0, _BETWEEN)
+    shown = F.concat_ws("", opening, F.coalesce("new", "mention"), "tail").alias("text")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "part", shown))).text
+    return (
+        look_up(mentions, drawn, _ENTITY)
+        .select("number", "place", "part", "kind", "role", "surname", "mention", "tail", _render())
+        .repartition(shuffle_partitions(drawn.sparkSession), "number")
+        .withColumn("new", _by_kind(F.col("new"), initial=initial))
+        .groupBy("number")
+        .agg(
+            F.split(F.substr(F.array_join(in_order, ""), F.lit(2)), _BETWEEN).alias("fillers"),
+            F.count("new").cast("int").alias("n_entities"),
+        )
+    )
+
 
+def _swapped_capitals(key: str) -> tuple[str, str]:
+    """Capitals and their successors in a keyed cycle. Any large corpus has every initial."""
 
-def _mention_pattern() -> Column:
-    names = F.transform("names", lambda name: F.concat(name, F.lit(WORD_END)))
-    choices = F.concat_ws("|", F.lit(entities.SELF_EVIDENT), names)
-    return F.concat(F.lit(f"{WORD_START}(?:"), choices, F.lit(")"))
+    def rank(letter: str) -> bytes:
+        return hmac.digest(key.encode(), letter.encode(), "sha256")
+
+    cycles = ["".join(sorted("".join(letters), key=rank)) for letters in formats.LETTERS.values()]
+    return "".join(cycles).upper(), "".join(cycle[1:] + cycle[0] for cycle in cycles).upper()
 
 
 def _interleave(gaps: Column, fillers: Column) -> Column:
@@ -123,113 +147,73 @@ def _by_kind(default: Column, **cases: Column) -> Column:
     return _first_true([(F.col("kind") == kind, value) for kind, value in cases.items()], default)
 
 
-def _kind(mention: Column, listed_names: list[str]) -> Column:
-    shapes = {**entities.IDENTIFIERS, "surname": r"\D+"}
-    cases = [(mention.rlike(f"^(?:{shape})$"), F.lit(kind)) for kind, shape in shapes.items()]
-    listed = mention.isin(listed_names), F.lit("listed_name")
-    return _first_true([listed, *cases], F.lit("secret"))
-
+def _kind() -> Column:
+    shapes = entities.IDENTIFIERS.items()
+    cases = [(F.col("mention").rlike(f"^(?:{shape})$"), F.lit(kind)) for kind, shape in shapes]
+    return _first_true(cases, F.lit("secret"))
 
-def _identity() -> Column:
-    digits = F.regexp_replace("mention", rf"{entities.COUNTRY_CODE}|\D", "")
-    return _by_kind(
-        F.col("mention"),
-        email=F.lower("mention"),
-        ipv6=F.lower("mention"),
-        iban=F.replace("mention", F.lit(" ")),
-        surname=F.regexp_replace("mention", entities.SURNAME_ENDING, ""),
-        **dict.fromkeys(_NUMBERS, digits),
-    )
 
+def _dialling_prefix() -> Column:
+    return _by_kind(F.lit(""), phone=F.regexp_extract("mention", entities.DIALLING_PREFIX, 0))
 
-def _listed_name_swaps(key: str) -> dict[str, str]:
-    """Each listed name's successor in a keyed cycle through its list, so none can collide."""
-    swaps = {}
-    for names in (*entities.GIVEN_NAMES.values(), entities.HAN_FAMILY_NAMES):
-        cycle = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        swaps |= zip(cycle, [*cycle[1:], cycle[0]])
-    return swaps
-
-
-def _draw_distinct(mentioned: DataFrame, key: str) -> DataFrame:
-    """Give each entity a ``surrogate`` that is no real identity and no other entity's surrogate."""
-    real = waiting = materialize(mentioned.distinct(), "entities")
-    taken, settled = real.withColumnRenamed("identity", "surrogate"), []
-    # Drawing costs far more than the few bytes of an entity suggest.
-    tasks = shuffle_partitions(real.sparkSession)
-    for number in count():
-        draws = F.explode(F.sequence(F.lit(1), F.lit(_DRAWS_PER_PASS))).alias("draw")
-        surrogate = _draw(f"{key}\0{number}", extra=max(number + 1 - _PASSES_IN_FORMAT, 0))
-        won = (
-            waiting.repartition(tasks, *_ENTITY)
-            .select(*_ENTITY, draws)
-            .withColumn("surrogate", surrogate)
-            .join(taken, ["kind", "surrogate"], "left_anti")
-            .groupBy("kind", "surrogate")
-            .agg(F.min(F.struct("draw", "identity")).alias("winner"))
-            .groupBy("kind", "winner.identity")
-            .agg(F.min_by("surrogate", "winner.draw").alias("surrogate"))
-        )
-        outcome = materialize(waiting.join(won, _ENTITY, "left"), "surrogates")
-        settled.append(outcome.dropna(subset=["surrogate"]))
-        waiting = outcome.where(F.isnull("surrogate")).select(_ENTITY)
-        if waiting.isEmpty():
-            return reduce(DataFrame.union, settled)
-        taken = taken.union(settled[-1].select("kind", "surrogate"))
 
+def _after(text: Column | str, prefix: Column) -> Column:
+    return F.substr(text, F.length(prefix) + 1)
 
-def _draw(key: str, extra: int) -> Column:
-    """A keyed candidate for each ``identity`` and ``draw``, with ``extra`` more characters."""
 
-    def keyed(value: Column) -> Column:
-        return F.sha2(F.concat_ws("\0", F.lit(key), "draw", "kind", value), 256)
+def _identity() -> Column:
+    digits = F.regexp_replace(_after("mention", _dialling_prefix()), r"\D", "")
+    small = F.lower("mention")
+    return _by_kind(small, iban=F.replace(small, F.lit(" ")), card=digits, ssn=digits, phone=digits)
 
-    def longer(value: Column) -> Column:
-        return F.concat(value, F.repeat(F.right(value, F.lit(1)), extra))
 
+def _identifier_format(key: str) -> Column:
+    """The format of the surrogate for each ``identity``; what is no slot in it is kept."""
     identity = F.col("identity")
-    seed = keyed(identity)
-    mailbox, domain, suffix = (
-        F.regexp_extract(identity, r"^(.*)(@.*)(\.[^.]*)$", part) for part in (1, 2, 3)
-    )
-    mailbox = F.concat(mailbox, F.lit("0" * extra))
-    prefix = F.regexp_extract(identity, r"^(?:AKIA|[a-z]{2,4}[_-])", 0)
-    token = longer(F.substring(identity, F.length(prefix) + 1, F.length(identity)))
-    secret = F.when(token.rlike(r"^\p{XDigit}+$"), _scramble(token, seed, _HEX_CLASSES))
+
+    def parts(pattern: str, count: int) -> list[Column]:
+        return [F.regexp_extract(identity, pattern, group + 1) for group in range(count)]
+
+    def as_number(text: Column) -> Column:
+        return F.overlay(format_of(text), F.lit(SLOTS["leading digit"]), 1, 1)
+
+    mailbox, domain, suffix = parts(r"^(.*)(@.*)(\.[^.]*)$", 3)
+    # Addresses of one domain stay together.
+    new_domain = formats.value_of(format_of(domain), formats.keyed(key, domain), F.lit(0))
+    issuer, token = parts(r"^(akia|[a-z]{2,4}[_-](?=.*\d)|)(.*)", 2)
+    secret = F.when(token.rlike(r"^\p{XDigit}+$"), format_of(token, HEX))
+    house, street_type = parts(r"^(.*)( \S+)$", 2)
+    octets = identity
+    for digits in (3, 2, 1):
+        octets = F.regexp_replace(octets, rf"\d{{{digits}}}", SLOTS[f"octet {digits}"])
+    country, account = parts(r"^(..)..(.*)", 2)
+    network, card = parts(r"^(.)(.*).", 2)
     return _by_kind(
-        _scramble(longer(identity), seed),
-        email=F.concat(_scramble(mailbox, seed), _scramble(domain, keyed(domain)), suffix),
-        ip=F.concat(_draw_address(identity, seed), _scramble(F.lit("0" * extra), seed)),
-        ipv6=_scramble(longer(identity), seed, _HEX_CLASSES),
-        iban=_draw_account(longer(identity), seed),
-        card=_draw_card(longer(identity), seed),
-        secret=F.concat(prefix, secret.otherwise(_scramble(token, seed))),
+        format_of(identity),
+        email=F.concat(format_of(mailbox), new_domain, suffix),
+        ip=octets,
+        ipv6=format_of(identity, HEX),
+        iban=F.concat(country, F.lit("00"), format_of(account)),
+        card=F.concat(network, format_of(card), (_luhn_sum(identity) % 10).cast("string")),
+        phone=as_number(identity),
+        street=F.concat(as_number(house), street_type),
+        secret=F.concat(issuer, secret.otherwise(format_of(token))),
     )
 
 
-def _scramble(text: Column, seed: Column, classes: Sequence[str] = tuple(_CLASSES)) -> Column:
-    """Replace each letter and digit by a seeded choice from its class, in the same case."""
-
-    def replace(character: Column, place: Column) -> Column:
-        small = F.lower(character)
-        own = [(F.contains(F.lit(members), small), F.lit(members)) for members in classes]
-        # A letter that no class lists becomes a vowel of its script.
-        vowels = {r"\p{IsCyrillic}": "аеиоу", r"\p{IsGreek}": "αειου", r"\p{L}": "aeiou"}
-        other = [(small.rlike(script), F.lit(members)) for script, members in vowels.items()]
-        members = _first_true([*own, *other], small)
-        pick = F.pmod(F.xxhash64(seed, place), F.length(members)).cast("int")
-        choice = F.substring(members, pick + 1, 1)
-        return F.when(character == small, choice).otherwise(F.upper(choice))
-
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("."), 0), replace), "")
-
+def _name_format() -> Column:
+    """Given names are drawn by script and gender. Other names keep their shape and any ending."""
+    identity, is_given = F.col("identity"), F.col("is_given")
 
-def _draw_address(address: Column, seed: Column) -> Column:
-    def replace(octet: Column, place: Column) -> Column:
-        least, values = (F.element_at(F.lit(list(n)), F.length(octet)) for n in zip(*_OCTET_RANGES))
-        return (least + F.pmod(F.xxhash64(seed, place), values)).cast("string")
+    def given(script: str) -> tuple[Column, Column]:
+        slot = F.when(F.col("is_female"), SLOTS[f"{script} female"])
+        fits = is_given & identity.rlike(rf"^\p{{Is{script.title()}}}") & ~identity.endswith("-")
+        return fits, slot.otherwise(SLOTS[f"{script} male"])
 
-    return F.array_join(F.transform(F.split(address, r"\."), replace), ".")
+    family = identity.rlike(r"^\p{IsHan}"), F.lit(SLOTS["han family"])
+    han, character = given("han")
+    cases = [given("latin"), given("cyrillic"), (han, F.repeat(character, F.length(identity)))]
+    return _first_true([*cases, family], format_of(identity))
 
 
 def _luhn_sum(digits: Column) -> Column:
@@ -241,40 +225,44 @@ def _luhn_sum(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, value: total + value)
 
 
-def _draw_card(digits: Column, seed: Column) -> Column:
-    middle = _scramble(F.substring(digits, 2, F.length(digits) - 2), seed)
-    body = F.concat(F.left(digits, F.lit(1)), middle)
-    check = F.pmod(_luhn_sum(digits) - _luhn_sum(F.concat(body, F.lit("0"))), F.lit(10))
-    return F.concat(body, check.cast("string"))
-
-
-def _draw_account(iban: Column, seed: Column) -> Column:
-    """An account of the same country whose check digits are right by ISO 7064, modulo 97."""
+def _with_check_digits(value: Column) -> Column:
+    """A card whose Luhn sum ends in the value's last digit, or an account right by ISO 7064."""
 
     def append(remainder: Column, character: Column) -> Column:
         return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
 
-    country, account = F.left(iban, F.lit(2)), _scramble(F.substring(iban, 5, F.length(iban)), seed)
-    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), append)
-    return F.format_string("%s%02d%s", country, 98 - remainder, account)
+    body = F.left(value, F.length(value) - 1)
+    check = F.right(value, F.lit(1)).cast("int") - _luhn_sum(F.concat(body, F.lit("0")))
+    rotated = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))
+    remainder = F.aggregate(F.split(rotated, ""), F.lit(0), append)
+    return _by_kind(
+        value,
+        card=F.concat(body, F.pmod(check, F.lit(10)).cast("string")),
+        iban=F.overlay(value, F.format_string("%02d", 98 - remainder), 3),
+    )
 
 
-def _render(swaps: dict[str, str]) -> Column:
-    """Each ``surrogate`` in the format of its ``mention``."""
-    mention, surrogate = F.col("mention"), F.col("surrogate")
-    punctuation = F.split(F.regexp_replace(mention, entities.COUNTRY_CODE, ""), r"\d")
-    number = F.concat(
-        F.regexp_extract(mention, entities.COUNTRY_CODE, 0),
-        _interleave(punctuation, F.split(surrogate, "")),
-    )
-    is_shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
-    in_its_case = F.when(is_shouted, F.upper(surrogate)).otherwise(surrogate)
-    return _by_kind(
-        surrogate,
-        email=in_its_case,
-        ipv6=in_its_case,
-        iban=_interleave(F.split(mention, r"\w"), F.split(surrogate, "")),
-        surname=F.concat(surrogate, F.regexp_extract(mention, entities.SURNAME_ENDING, 0)),
-        listed_name=F.map_from_arrays(F.lit(list(swaps)), F.lit(list(swaps.values())))[mention],
-        **dict.fromkeys(_NUMBERS, number),
+def _render() -> Column:
+    """Each ``surrogate`` in the case and punctuation of its ``mention``; null without one."""
+    mention, surrogate, prefix = F.col("mention"), F.col("surrogate"), _dialling_prefix()
+
+    def in_its_case(text: Column) -> Column:
+        def follow(new: Column, old: Column) -> Column:
+            return F.when(old != F.lower(old), F.upper(new)).otherwise(new)
+
+        is_shouted = (mention == F.upper(mention)) & (mention != F.lower(mention))
+        alike = F.array_join(F.zip_with(F.split(text, ""), F.split(mention, ""), follow), "")
+        return F.when(is_shouted, F.upper(text)).otherwise(alike)
+
+    punctuation = F.split(_after(mention, prefix), r"\d")
+    number = F.concat(prefix, _interleave(punctuation, F.split(surrogate, "")))
+    ending = F.regexp_extract(F.lower(mention), cues.SURNAME_ENDING, 0)
+    rendered = _by_kind(
+        in_its_case(surrogate),
+        name=in_its_case(F.replace(surrogate, F.lit("-"), ending)),
+        iban=_interleave(F.split(mention, r"\w"), F.split(F.upper(surrogate), "")),
+        card=number,
+        ssn=number,
+        phone=number,
     )
+    return F.when(surrogate.isNotNull(), rendered).alias("new")

@@ -1,12 +1,16 @@
 """Surrogates for personal data. All people, numbers and keys here are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from pullscribe.llm.entities import GIVEN_NAMES, HAN_FAMILY_NAMES
-from pullscribe.llm.queries import pseudonymised_texts
+from pullscribe.llm.formats import SLOTS, size_of, value_of
+from pullscribe.llm.name_cues import GIVEN_NAMES, HAN_FAMILY_NAMES
+from pullscribe.llm.queries import SURROGATE_KEY_SETTING, pseudonymised_texts, surrogate_key
 from pullscribe.llm.surrogates import replace_personal_data
+from pullscribe.session import session_settings
 from tests.llm.support import documents, sql_rows
 from tests.support import rows_of
 
@@ -15,6 +19,8 @@ SHAPES = {
     "To jo.ann+x7@mail.example.org.": r"To [a-z]{2}\.[a-z]{3}\+[a-z]\d@\w{4}\.\w{7}\.org\.",
     "иван@почта.рф": r"[а-я]{4}@[а-я]{5}\.рф",
     "+44 20 7946 0958!": r"\+44 \d\d \d{4} \d{4}!",
+    "or 020 7946 0958": r"or 0\d\d \d{4} \d{4}",
+    "to 12 Elm Street.": r"to [1-9]\d [AEIOU][a-z]{2} Street\.",
     "at 192.0.2.17:80": r"at [12]\d\d\.\d\.\d\.\d\d:80",
     "[2001:DB8::8A2E]": r"\[\d{4}:[A-F]{2}\d::(\d[A-F]){2}\]",
     "GB82 WEST 1234 5698 7654 32": r"GB\d\d [A-Z]{4}( \d{4}){3} \d\d",
@@ -73,6 +79,7 @@ def test_one_entity_in_several_formats_gets_one_surrogate(rewritten):
     form = r"has \((\d+)\) (\d+)-(\d+), \+1 \1\.\2\.\3 and (\w+)(@\S+), (\S+), (\w+)\5$"
     *_, mailbox, domain, shouted, other = re.search(form, rewritten[STORIES[1]]).groups()
     assert shouted == (mailbox + domain).upper() and other != mailbox
+    assert rewritten["or 020 7946 0958"][4:] == rewritten["+44 20 7946 0958!"][4:-1]
     card = rewritten["4111 1111 1111 1111"].replace(" ", "")
     assert rewritten[STORIES[3]] == "filler " * 30_000 + card
     doubled = [int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(card))]
@@ -97,6 +104,30 @@ def test_surrogates_stay_distinct_in_a_crowded_and_in_an_exhausted_format(spark)
     assert all(re.fullmatch(r"\d(\.\d){3}", address) for address in results[: len(crowded)])
 
 
+def test_the_steps_of_a_seed_run_through_every_value_of_a_format(spark):
+    format = F.lit(f"{SLOTS['octet 2']}-{SLOTS['latin vowel']}{SLOTS['digit']}")
+    walks = [value_of(format, F.lit(seed), F.col("id")) for seed in ("one", "another")]
+    _, sizes, one, another = zip(*spark.range(4500).select("id", size_of(format), *walks).collect())
+    values = ["{}-{}{}".format(*parts) for parts in product(range(10, 100), "aeiou", range(10))]
+    assert sorted(one) == sorted(another) == values and one != another and set(sizes) == {4500}
+
+
+@pytest.mark.parametrize("count", [3000, 5000, 5003])
+def test_no_surrogate_leaves_a_format_that_has_a_free_value(spark, count):
+    addresses = [".".join(f"{number:04}") for number in range(count)]
+    results = rewrite(spark, addresses)
+    assert len({*results, *addresses}) == 2 * count
+    assert sum(len(address) == 7 for address in results) == min(count, 10_000 - count)
+    assert all(re.fullmatch(r"\d\d?(\.\d){3}", address) for address in results)
+
+
+def test_the_public_key_gives_a_warning(spark):
+    with pytest.warns(UserWarning, match=SURROGATE_KEY_SETTING):
+        surrogate_key(spark)
+    with session_settings(spark, {SURROGATE_KEY_SETTING: "made up"}):
+        assert surrogate_key(spark) == "made up"
+
+
 def test_other_columns_are_kept_and_no_rows_give_none(spark):
     table = documents(spark, ["a@example.org b@example.org", "clean"])
     replaced = replace_personal_data(table, "key")
