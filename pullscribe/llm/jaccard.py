@@ -4,7 +4,10 @@
 2. Sets that share a :mod:`PartEnum signature <pullscribe.llm.partenum>` are candidates.
 3. Each candidate is compared with its *anchor*, the set that leads most of its signatures. That
    unites a group of near copies of any size at a cost in proportion to it.
-4. Signatures that still span several groups are then settled in full, so no link that would join
+4. A signature that still has many sets outside its largest group, as in templated text, is
+   *crowded*. Its sets are :mod:`partitioned and enumerated again <pullscribe.llm.crowds>` on the
+   shingles in which they differ.
+5. The other signatures that span several groups are settled in full, so no link that would join
    two groups is lost, and no pair within a group that is already known is ever listed.
 
 The last step runs in *tiles*: one or two blocks of sets, of bounded size, that share such a
@@ -13,18 +16,22 @@ few are tried before the others, since one link is enough to join a group. To li
 themselves, step 3 is left out and every tile is worked through.
 """
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pullscribe.llm import arrays
 from pullscribe.llm.columns import ids_and_texts
 from pullscribe.llm.components import connected_components
+from pullscribe.llm.crowd_search import SETS_PER_BLOCK
+from pullscribe.llm.crowds import search_buckets, split_crowds
 from pullscribe.llm.partenum import PartEnum
-from pullscribe.llm.shingles import BUCKET_POSTINGS, describe_sets, shared_cores
+from pullscribe.llm.shingles import BUCKET_POSTINGS, describe_sets, intersections, shared_cores
 from pullscribe.operators.keyed import look_up, narrow
 from pullscribe.sources.scratch import materialize
 
@@ -33,9 +40,8 @@ SHINGLE_WORDS = 5
 BLOCK_SHINGLES = 131_072
 # Each pass over the open signatures reaches this many times more of an anchor's blocks.
 REACH_GROWTH = 32
-
-_SETS_PER_BLOCK = 256
-_COLUMNS_PER_PRODUCT = 8192
+# A signature with more sets than this outside its largest group is crowded.
+CROWD_SETS = 128
 
 
 class JaccardJoin(NamedTuple):
@@ -82,7 +88,18 @@ def jaccard_join(
     sets, cores, candidates = _search(texts, scheme, width, bucket_postings)
     no_groups = cores.select(F.col("set_id").alias("node"), F.col("set_id").alias("component"))
     blocks = _blocks(_anchors(candidates), cores, no_groups.limit(0), block_shingles)
-    pairs = _list_links(_open_tiles(candidates, blocks), cores, scheme.percent)
+    found = []
+    if (crowded := _crowded_signatures(candidates, no_groups.limit(0))) is not None:
+        members = _crowd_members(candidates, crowded, cores, no_groups.limit(0))
+        buckets, dense = split_crowds(members, scheme.percent, bucket_postings, block_shingles)
+        found.append(search_buckets(buckets, scheme.percent, every_link=True, compared=None))
+        candidates = _outside_crowds(candidates, crowded, members, dense)
+    found.append(_list_links(_open_tiles(candidates, blocks), cores, scheme.percent))
+    pairs = (
+        reduce(DataFrame.union, found)
+        .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .agg(F.max("both").alias("both"), F.min("either").alias("either"))
+    )
     pairs = materialize(pairs, "links")
 
     names = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
@@ -102,6 +119,7 @@ def jaccard_components(
     width: int = SHINGLE_WORDS,
     bucket_postings: int = BUCKET_POSTINGS,
     block_shingles: int = BLOCK_SHINGLES,
+    compared: Accumulator | None = None,
 ) -> DataFrame:
     """For each row: ``doc_id``, ``n_shingles`` and the smallest id it reaches, ``component_id``.
 
@@ -109,18 +127,24 @@ def jaccard_components(
     Jaccard similarity of at least ``scheme.percent``; exactly that much counts. A null or wordless
     text has the empty set and links with nothing. Repeated rows each get a row, and a row without
     an id links like any other but names no component. Other columns are ignored, and an empty
-    table gives an empty result. The last two parameters size the work of a task and change no
-    result.
+    table gives an empty result. ``bucket_postings`` and ``block_shingles`` size the work of a task
+    and change no result. ``compared`` counts the pairs of sets that are compared after step 3.
     """
     sets, cores, candidates = _search(ids_and_texts(documents), scheme, width, bucket_postings)
     anchored = materialize(_anchors(candidates), "anchors")
     groups = connected_components(_link_anchors(anchored, cores, scheme.percent))
+    if (crowded := _crowded_signatures(candidates, groups)) is not None:
+        members = _crowd_members(candidates, crowded, cores, groups)
+        buckets, dense = split_crowds(members, scheme.percent, bucket_postings, block_shingles)
+        links = search_buckets(buckets, scheme.percent, every_link=False, compared=compared)
+        groups = connected_components(links.union(groups))
+        candidates = _outside_crowds(candidates, crowded, members, dense)
 
     reach, widest = 1, None
     while widest is None or widest >= reach:
         reach *= REACH_GROWTH
         blocks = _blocks(anchored, cores, groups, block_shingles)
-        links = _link_tiles(_open_tiles(candidates, blocks, reach), cores, scheme.percent)
+        links = _link_tiles(_open_tiles(candidates, blocks, reach), cores, scheme.percent, compared)
         groups = connected_components(links.union(groups))
         widest = blocks.agg(F.max("shard")).first()[0] or 0
 
@@ -133,7 +157,9 @@ def jaccard_components(
 def drop_near_copies(documents: DataFrame, scheme: PartEnum = PartEnum()) -> DataFrame:
     """The rows, with all their columns, whose id is the smallest of its component.
 
-    Ids decide: rows that repeat an id stay or go together, and rows without one stay.
+    Ids decide: rows that repeat an id stay or go together, and rows without one stay. So do all
+    null, empty and wordless texts, which link with nothing. Texts of any length are compared whole,
+    further columns pass through under any name, and an empty table stays empty.
     """
     components = jaccard_components(documents, scheme)
     copies = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
@@ -172,7 +198,8 @@ def _candidates(signatures: DataFrame) -> DataFrame:
         .where(F.col("holders") > 1)
     )
     led = look_up(signatures, leaders, ["signature"], "inner").where("slack >= least_private")
-    return materialize(led.select("signature", "set_id", "leader"), "candidates")
+    stored = materialize(led.select("signature", "set_id", "leader"), "candidates")
+    return stored.withColumn("in_crowd", F.lit(False))
 
 
 def _anchors(candidates: DataFrame) -> DataFrame:
@@ -199,6 +226,48 @@ def _group() -> Column:
     return F.coalesce("component", "set_id").alias("group")
 
 
+def _with_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    joined = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return joined.select(*sets.columns, _group())
+
+
+def _crowded_signatures(candidates: DataFrame, groups: DataFrame) -> DataFrame | None:
+    """The signatures with many sets outside their largest group, if there are any."""
+    crowded = (
+        _with_groups(candidates, groups)
+        .groupBy("signature", "group")
+        .count()
+        .groupBy("signature")
+        .agg((F.sum("count") - F.max("count")).alias("outside"))
+        .where(F.col("outside") > CROWD_SETS)
+    )
+    crowded = materialize(crowded, "crowded-signatures")
+    return None if crowded.isEmpty() else crowded
+
+
+def _crowd_members(
+    candidates: DataFrame, crowded: DataFrame, cores: DataFrame, groups: DataFrame
+) -> DataFrame:
+    """Each set with a crowded signature, in one ``bucket`` with all that such signatures reach."""
+    led = look_up(candidates, crowded, ["signature"], "left_semi").select("set_id", "leader")
+    led = materialize(led.distinct(), "crowd-leaders")
+    crowds = _with_groups(led.select("set_id").distinct(), connected_components(led.toDF("a", "b")))
+    members = materialize(_with_groups(crowds.toDF("set_id", "bucket"), groups), "crowd-members")
+    return members.join(cores.select("set_id", "size", "core"), "set_id")
+
+
+def _outside_crowds(
+    candidates: DataFrame, crowded: DataFrame, members: DataFrame, dense: DataFrame
+) -> DataFrame:
+    """The candidates that are left to tiles, where two sets ``in_crowd`` need not meet again."""
+    ordinary = (
+        look_up(candidates.drop("in_crowd"), crowded, ["signature"], "left_anti")
+        .join(members, "set_id", "left")
+        .select("signature", "set_id", F.isnotnull("bucket").alias("in_crowd"))
+    )
+    return materialize(ordinary.union(dense.withColumn("in_crowd", F.lit(False))), "candidates")
+
+
 def _blocks(
     anchored: DataFrame, cores: DataFrame, groups: DataFrame, block_shingles: int
 ) -> DataFrame:
@@ -213,7 +282,7 @@ def _blocks(
         .select("set_id", "anchor", "size", _group(), F.isnull("component").alias("is_stray"))
     )
     sets = materialize(sets, "families")
-    load = F.sum(F.greatest("size", F.lit(block_shingles // _SETS_PER_BLOCK)))
+    load = F.sum(F.greatest("size", F.lit(block_shingles // SETS_PER_BLOCK)))
     shards = sets.groupBy(family).agg(F.ceil(load / block_shingles).alias("shards"))
     sharded = look_up(sets, shards, family).withColumn("shard", F.pmod("set_id", "shards"))
     block = F.xxhash64(*family, "shard").alias("block")
@@ -229,7 +298,7 @@ def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: float = np.inf)
     low, high, main = F.col("low"), F.col("high"), F.col("main")
     entries = (
         candidates.join(blocks, "set_id")
-        .groupBy("signature", "block", "shard")
+        .groupBy("signature", "block", "shard", "in_crowd")
         .agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("sets"))
     )
     entries = materialize(entries, "block-signatures")
@@ -238,13 +307,15 @@ def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: float = np.inf)
         .agg(F.max_by(low, "sets").alias("main"), (F.min(low) != F.max(high)).alias("is_mixed"))
         .where("is_mixed")
     )
-    unsettled = materialize(entries.join(mixed, "signature"), "open-signatures")
+    unsettled = materialize(look_up(entries, mixed, ["signature"], "inner"), "open-signatures")
+    outside, reached = (
+        unsettled.where(chosen).select("signature", F.struct("*").alias(side))
+        for side, chosen in (("a", (low != main) | (high != main)), ("b", F.col("shard") < reach))
+    )
     differ = (F.col("a.low") != F.col("b.high")) | (F.col("a.high") != F.col("b.low"))
     pairs = (
-        unsettled.where((low != main) | (high != main))
-        .alias("a")
-        .join(unsettled.where(F.col("shard") < reach).alias("b"), "signature")
-        .where(differ)
+        look_up(reached, outside, ["signature"], "inner")
+        .where(differ & ~(F.col("a.in_crowd") & F.col("b.in_crowd")))
         .select(F.array_distinct(F.sort_array(F.array("a.block", "b.block"))).alias("blocks"))
         .distinct()
     )
@@ -252,10 +323,14 @@ def _open_tiles(candidates: DataFrame, blocks: DataFrame, reach: float = np.inf)
     return sides.join(blocks, "block").select("tile", "block", "set_id")
 
 
-def _link_tiles(tiles: DataFrame, cores: DataFrame, percent: int) -> DataFrame:
+def _link_tiles(
+    tiles: DataFrame, cores: DataFrame, percent: int, compared: Accumulator | None
+) -> DataFrame:
     """Links (``a``, ``b``) that span the components within each tile: at most one per set."""
 
     def link(tile: pa.Table) -> pa.Table:
+        if compared is not None:
+            compared.add(len(tile) * (len(tile) - 1) // 2)
         tile = tile.sort_by("set_id")
         ids, (both, either) = tile["set_id"].to_numpy(), _overlaps(tile)
         linked = 100 * both >= percent * either
@@ -291,22 +366,6 @@ def _filled(tiles: DataFrame, cores: DataFrame) -> GroupedData:
 
 def _overlaps(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of each two different sets of a tile."""
-    sizes, both = tile["size"].to_numpy().astype(np.int64), _intersections(tile["core"])
+    sizes = tile["size"].to_numpy().astype(np.int64)
+    both = intersections(arrays.flat(tile["core"]), arrays.list_lengths(tile["core"]))
     return both, sizes[:, None] + sizes - both
-
-
-def _intersections(cores: pa.ChunkedArray) -> np.ndarray:
-    """How many shingles each two different sets share."""
-    shingles = arrays.flat(cores)
-    order = np.argsort(shingles)
-    holders = np.diff(arrays.run_bounds(shingles[order]))
-    rows = arrays.owners_of(arrays.list_lengths(cores))[order[np.repeat(holders > 1, holders)]]
-    columns = arrays.owners_of(holders[holders > 1])
-    common = np.zeros((len(cores), len(cores)), np.int64)
-    bounds = arrays.run_bounds(columns // _COLUMNS_PER_PRODUCT)
-    for start, end in zip(bounds, bounds[1:]):
-        places = columns[start:end] % _COLUMNS_PER_PRODUCT
-        holds = np.zeros((len(cores), places[-1] + 1), np.float32)
-        holds[rows[start:end], places] = 1
-        common += (holds @ holds.T).astype(np.int64)
-    return common

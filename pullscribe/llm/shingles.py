@@ -31,6 +31,7 @@ _HOT_SHARE, _HOT_SIGHTINGS = 1 / 4, 8
 _HOT_FREQUENCY = 64
 # A crowd of copies holds at least one in this many of all postings, which bounds their number.
 _MAX_CROWDS = 2**20
+_COLUMNS_PER_PRODUCT = 8192
 _CORE_SCHEMA = "set_id long, size int, core array<long>, frequencies binary"
 
 
@@ -74,6 +75,22 @@ def _shingle_portion(texts: pa.Array, width: int) -> ShingleSets:
     return ShingleSets(shingles.view(np.int64), np.diff(bounds), digests.view(np.int64))
 
 
+def intersections(shingles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """How many shingles each two different sets share, given all shingles set by set."""
+    order = np.argsort(shingles)
+    holders = np.diff(arrays.run_bounds(shingles[order]))
+    rows = arrays.owners_of(lengths)[order[np.repeat(holders > 1, holders)]]
+    columns = arrays.owners_of(holders[holders > 1])
+    common = np.zeros((len(lengths), len(lengths)), np.int64)
+    bounds = arrays.run_bounds(columns // _COLUMNS_PER_PRODUCT)
+    for start, end in zip(bounds, bounds[1:]):
+        places = columns[start:end] % _COLUMNS_PER_PRODUCT
+        holds = np.zeros((len(lengths), places[-1] + 1), np.float32)
+        holds[rows[start:end], places] = 1
+        common += (holds @ holds.T).astype(np.int64)
+    return common
+
+
 def describe_sets(texts: DataFrame, width: int) -> DataFrame:
     """Each ``doc_id`` with the ``set_id`` of its text and that set's ``size``."""
 

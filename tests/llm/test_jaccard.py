@@ -5,11 +5,13 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from pullscribe.llm import jaccard
 from pullscribe.llm.components import connected_components
-from pullscribe.llm.jaccard import jaccard_components, jaccard_join
+from pullscribe.llm.crowd_search import Buckets, CrowdSearch
+from pullscribe.llm.jaccard import drop_near_copies, jaccard_components, jaccard_join
 from pullscribe.llm.partenum import PartEnum
 from pullscribe.llm.queries import near_copy_groups
 from pullscribe.llm.queries_sql import NEAR_COPY_GROUPS
@@ -69,8 +71,49 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, options):
     assert rows_of(jaccard_components(documents(spark, texts), **options)) == by_all_pairs(texts)
 
 
-def test_links_and_their_counts_equal_those_of_all_pairs(spark):
-    texts = hard_texts(Random(5))
+def templated(count: int) -> tuple[list[str], np.ndarray]:
+    """Texts of 200 words with 12 slots, and what fills them. Two link if 7 slots agree."""
+    base, fillings = words(Random(0), 200), np.random.default_rng(0).integers(10, size=(count, 12))
+    slots = [{8 + 16 * slot: f"{slot}x{word}" for slot, word in enumerate(row)} for row in fillings]
+    return [" ".join(own.get(n, word) for n, word in enumerate(base)) for own in slots], fillings
+
+
+def test_few_pairs_of_templated_texts_are_compared_and_no_link_is_lost(spark):
+    texts, fillings = templated(4000)
+    linked, labels = (fillings[:, None] == fillings).sum(axis=2) >= 7, np.arange(4000)
+    while not np.array_equal(labels, least := np.where(linked, labels, 4000).min(axis=1)):
+        labels = least
+    compared = spark.sparkContext.accumulator(0)
+    found = jaccard_components(documents(spark, texts), bucket_postings=300_000, compared=compared)
+    assert rows_of(found) == [(n, 196, label) for n, label in enumerate(labels)]
+    assert len(set(labels)) < 3800 and 0 < compared.value < 0.05 * 4000 * 3999 / 2
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_a_crowd_of_cut_and_edited_texts_keeps_every_link_and_its_overlap(seed):
+    random, base, sets = Random(seed), words(Random(seed), 150), []
+    for _ in range(400):
+        filled = {place: str(random.randrange(3 + 3 * seed)) for place in range(6, 150, 15)}
+        filled |= {random.randrange(150): "noise" for _ in range(random.randrange(3))}
+        text = [filled.get(n, word) for n, word in enumerate(base)]
+        sets.append(shingles(" ".join(text[: random.choice([150, 150, 140, 110])])))
+    numbers = {shingle: random.getrandbits(63) for shingle in sorted(set().union(*sets))}
+    sizes, rows = np.array([*map(len, sets)]), np.arange(400)
+    buckets = Buckets(np.ones(400, np.uint64), rows, 0 * rows, np.cumsum(sizes) - sizes, sizes)
+    flat, found = np.array([numbers[shingle] for own in sets for shingle in own]), Counter()
+    for links in CrowdSearch(sizes, rows, 75).links(buckets, flat):
+        for a, b, both in zip(*links):
+            found[min(a, b), max(a, b)] = max(both, found[min(a, b), max(a, b)])
+    pairs = [(a, b) for a, b in combinations(rows, 2) if is_link(sets[a], sets[b])]
+    assert pairs and found == {(a, b): len(sets[a] & sets[b]) for a, b in pairs}
+
+
+@pytest.mark.parametrize("crowded", [False, True], ids=["tiles", "crowds"])
+def test_links_and_their_counts_equal_those_of_all_pairs(spark, monkeypatch, crowded):
+    texts, options = hard_texts(Random(5)), {}
+    if crowded:
+        monkeypatch.setattr(jaccard, "CROWD_SETS", 12)
+        texts, options = texts + templated(300)[0], {"bucket_postings": 2500}
     sets = [shingles(text) for text in texts]
     classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
     pairs = [
@@ -85,7 +128,7 @@ def test_links_and_their_counts_equal_those_of_all_pairs(spark):
     nameless = frame(spark, DOCUMENTS, [(None, "x y")])
     table = documents(spark, texts).select("doc_id", "text", "size")
     table = table.unionByName(nameless, allowMissingColumns=True)
-    joined = jaccard_join(table, block_shingles=1500)
+    joined = jaccard_join(table, block_shingles=1500, **options)
     assert rows_of(joined.pairs) == pairs
     assert rows_of(joined.count_links()) == members
 
@@ -133,6 +176,14 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
     assert jaccard_components(table.limit(0)).isEmpty()
 
 
+def test_dropping_keeps_the_first_of_each_group_and_all_wordless_texts(spark):
+    text = " ".join(words(Random(3), 60))
+    table = documents(spark, [None, None, "", " ", text, f"{text} more", text.upper(), "other"])
+    kept = drop_near_copies(table)
+    assert kept.columns == table.columns
+    assert rows_of(kept, "doc_id", "size") == [(n, "size") for n in (0, 1, 2, 3, 4, 7)]
+
+
 def test_the_sample_documents(spark, data_root):
     found = near_copy_groups(spark, str(data_root / "sf0.01"))
     assert Counter(rows_of(found)) == sql_rows(data_root / "sf0.01", NEAR_COPY_GROUPS)
