@@ -5,12 +5,17 @@ up to four, that occur in both, normalised by how many occur in each. A text is
 kernel values against some *landmark* texts (the Nyström approximation), and one kernel ridge
 regression per language, against the rest, is fitted on those. Scoring is two matrix products per
 batch of documents and shuffles nothing.
+
+N-grams are kept as sorted sets of wide hashes, so a text of any length shares with a landmark only
+the n-grams that both really have.
 """
 
 import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +32,15 @@ UNDETERMINED = "und"
 MAX_TEXTS_PER_LANGUAGE = 2_000
 # The landmarks are shared out evenly, but each language gets at least one.
 LANDMARKS = 256
+# A landmark is at most this many n-grams of its text, the commonest, which bounds the model.
+LANDMARK_NGRAMS = 4096
 
 _LONGEST_NGRAM = 4
-_HASH_BITS = 16
-_TEXTS_PER_PRODUCT = 128
-_PORTION_BYTES = 2**19
+# An n-gram's hash leaves this many of 64 bits to the number of its text, so one sort finds both.
+_ROW_BITS = 7
+_TEXTS_PER_PRODUCT = 2**_ROW_BITS
+_NGRAMS_PER_PRODUCT = 8192
+_CHARACTERS_PER_STEP = 2**19
 _RIDGE = 1e-2
 _OTHER, _MARK, _LETTER = range(3)
 
@@ -43,8 +52,16 @@ def character_classes() -> np.ndarray:
     return np.fromiter((classes.get(category, _OTHER) for category in categories), np.uint8)
 
 
-def spectra_of(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which hashed n-grams are present in each lower-cased text, and whether it has a letter.
+class Spectra(NamedTuple):
+    """The distinct n-grams of some texts in one sorted array, their rows, and each row's size."""
+
+    ngrams: np.ndarray
+    rows: np.ndarray
+    sizes: np.ndarray
+
+
+def _letters(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The code points of all lower-cased texts, the row of each, and which texts have a letter.
 
     Every run of other characters than letters and marks counts as one space.
     """
@@ -52,54 +69,78 @@ def spectra_of(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, np.nd
     points = np.frombuffer("".join(spaced).encode("utf-32-le"), np.uint32)
     starts = arrays.bounds_of([len(text) for text in spaced])[:-1]
     kinds = classes[points]
-    has_letter = np.maximum.reduceat(kinds, starts) == _LETTER
     stays = (kinds | np.roll(kinds, 1)) != _OTHER
     stays[starts] = True
-    points = np.where(kinds == _OTHER, ord(" "), points)[stays]
     lengths = np.add.reduceat(stays, starts, dtype=np.int64)
-    rows = np.repeat(np.arange(len(texts)) << _HASH_BITS, lengths)
+    rows = np.repeat(np.arange(len(texts), dtype=np.uint8), lengths)
+    has_letter = np.maximum.reduceat(kinds, starts) == _LETTER
+    return np.where(kinds == _OTHER, ord(" "), points)[stays], rows, has_letter
+
+
+def _sightings(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Yield, a step at a time, the hash of every n-gram with its row in the lowest bits."""
+    for first in range(0, len(points), _CHARACTERS_PER_STEP):
+        hashes, found = np.zeros(_CHARACTERS_PER_STEP, np.uint64), []
+        for start in range(first, first + _LONGEST_NGRAM):
+            last, row = (values[start : start + _CHARACTERS_PER_STEP] for values in (points, rows))
+            hashes = (hashes[: len(last)] ^ last) * np.uint64(0xBF58476D1CE4E5B9)
+            found.append((hashes >> _ROW_BITS << _ROW_BITS | row)[row == rows[first:][: len(row)]])
+        yield np.concatenate(found)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys.sort()
+    return keys[np.append(True, keys[1:] != keys[:-1])]
+
 
-    # N-grams that would run into the next text land in one spare row.
-    present = np.zeros((len(texts) + 1, 2**_HASH_BITS), bool)
-    hashes, ends = np.zeros(len(points), np.uint32), np.cumsum(lengths)
-    for extent in range(_LONGEST_NGRAM):
-        hashes = ((hashes ^ (hashes >> 15)) + np.roll(points, -extent)) * np.uint32(0x9E3779B1)
-        present.ravel()[rows + (hashes >> (32 - _HASH_BITS))] = True
-        rows[ends - np.minimum(extent + 1, lengths)] = len(texts) << _HASH_BITS
-    return present[:-1], has_letter
+def spectra_of(texts: list[str], classes: np.ndarray) -> tuple[Spectra, np.ndarray]:
+    """Which n-grams are present in each of up to 128 texts, and whether it has a letter."""
+    points, rows, has_letter = _letters(texts, classes)
+    steps = [_distinct(keys) for keys in _sightings(points, rows)]
+    keys = _distinct(np.concatenate(steps)) if steps[1:] else steps[0]
+    rows = (keys & (_TEXTS_PER_PRODUCT - 1)).view(np.int64)
+    return Spectra(keys >> _ROW_BITS, rows, np.bincount(rows)), has_letter
 
 
 @dataclass(frozen=True)
 class LandmarkKernel:
-    """The kernel against fixed texts: the ``ngrams`` that any has, and which has which."""
+    """The kernel against fixed texts: the sorted ``ngrams`` that any has, and which has which."""
 
     classes: np.ndarray
     ngrams: np.ndarray
     packed_presence: np.ndarray
-    norms: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
-    def of(cls, spectra: np.ndarray, classes: np.ndarray) -> "LandmarkKernel":
+    def of(cls, spectra: Spectra, classes: np.ndarray) -> "LandmarkKernel":
         """The kernel against the texts with these spectra."""
-        ngrams = np.flatnonzero(spectra.any(axis=0))
-        presence = np.packbits(spectra[:, ngrams].T, axis=1)
-        return cls(classes, ngrams, presence, np.sqrt(spectra.sum(axis=1)))
+        ngrams, places = np.unique(spectra.ngrams, return_inverse=True)
+        presence = np.zeros((len(ngrams), len(spectra.sizes) // 8 + 1), np.uint8)
+        np.add.at(presence, (places, spectra.rows // 8), (128 >> spectra.rows % 8).astype(np.uint8))
+        return cls(classes, ngrams, presence, spectra.sizes)
 
-    def against(self, spectra: np.ndarray) -> np.ndarray:
+    def against(self, spectra: Spectra) -> np.ndarray:
         """The kernel matrix: a row per spectrum, a column per landmark."""
-        met = spectra.any(axis=0)[self.ngrams]
-        landmarks = np.unpackbits(self.packed_presence[met], axis=1, count=len(self.norms))
-        texts = spectra.take(self.ngrams[met], axis=1)
-        common = texts.astype(np.float32) @ landmarks.astype(np.float32)
-        return common / np.outer(np.sqrt([np.count_nonzero(row) for row in spectra]), self.norms)
+        bounds = arrays.run_bounds(spectra.ngrams)
+        distinct, holders = spectra.ngrams[bounds[:-1]], np.diff(bounds)
+        places = np.searchsorted(self.ngrams[:-1], distinct)
+        met = np.flatnonzero(self.ngrams[places] == distinct)
+        common = np.zeros((len(spectra.sizes), len(self.sizes)))
+        for start, end in pairwise([*range(0, len(met), _NGRAMS_PER_PRODUCT), len(met)]):
+            some = met[start:end]
+            texts = np.zeros((len(some), len(spectra.sizes)), np.float32)
+            rows = spectra.rows[arrays.ranges(bounds[some], holders[some])]
+            texts[arrays.owners_of(holders[some]), rows] = 1
+            landmarks = np.unpackbits(self.packed_presence[places[some]], 1, len(self.sizes))
+            common += texts.T @ landmarks.astype(np.float32)
+        return common / np.sqrt(np.outer(spectra.sizes, self.sizes))
 
     def over(self, batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Small batches, each with its kernel matrix and whether its texts have a letter."""
-        for portion in arrays.portions(batches, limit=_PORTION_BYTES):
-            for start in range(0, len(portion), _TEXTS_PER_PRODUCT):
-                batch = portion.slice(start, _TEXTS_PER_PRODUCT)
-                spectra, has_letter = spectra_of(batch["text"].to_pylist(), self.classes)
-                yield batch, self.against(spectra), has_letter
+        portions = arrays.portions(batches, limit=arrays.CACHED_PORTION_BYTES)
+        for batch in arrays.in_steps(portions, _TEXTS_PER_PRODUCT):
+            spectra, has_letter = spectra_of(batch["text"].to_pylist(), self.classes)
+            yield batch, self.against(spectra), has_letter
 
 
 def _sample(labelled: DataFrame, limit: int) -> tuple[DataFrame, list[str]]:
@@ -122,15 +163,19 @@ def _sample(labelled: DataFrame, limit: int) -> tuple[DataFrame, list[str]]:
     return materialize(sample, "language-sample"), languages
 
 
-def _landmark_spectra(landmarks: DataFrame, classes: np.ndarray) -> np.ndarray:
-    def pack(batches: Batches) -> Batches:
-        for batch in arrays.portions(batches, limit=_PORTION_BYTES):
-            spectra = np.packbits(spectra_of(batch["text"].to_pylist(), classes)[0], axis=1)
-            yield pa.record_batch({"spectrum": [spectrum.tobytes() for spectrum in spectra]})
+def _landmark_spectra(landmarks: DataFrame, classes: np.ndarray) -> Spectra:
+    def commonest(batches: Batches) -> Batches:
+        for text in (text.as_py() for batch in batches for text in batch["text"]):
+            keys = np.concatenate([*_sightings(*_letters([text], classes)[:2])])
+            ngrams, counts = np.unique(keys >> _ROW_BITS, return_counts=True)
+            chosen = ngrams[np.argsort(-counts, kind="stable")[:LANDMARK_NGRAMS]]
+            yield pa.record_batch({"ngrams": [chosen.tobytes()]})
 
-    rows = landmarks.select("text").mapInArrow(pack, "spectrum binary").collect()
-    packed = [np.frombuffer(spectrum, np.uint8) for (spectrum,) in sorted(rows)]
-    return np.unpackbits(np.array(packed), axis=1).astype(bool)
+    packed = landmarks.select("text").mapInArrow(commonest, "ngrams binary").collect()
+    sets = [np.frombuffer(ngrams, np.uint64) for (ngrams,) in sorted(packed)]
+    ngrams, sizes = np.concatenate(sets), np.array([*map(len, sets)])
+    order = np.argsort(ngrams)
+    return Spectra(ngrams[order], arrays.owners_of(sizes)[order], sizes)
 
 
 @dataclass(frozen=True)
@@ -158,7 +203,7 @@ class LanguageModel:
         classes = character_classes()
         chosen = sample.where(F.col("turn") <= max(landmarks // len(languages), 1))
         spectra = _landmark_spectra(chosen, classes)
-        kernel, size = LandmarkKernel.of(spectra, classes), len(spectra)
+        kernel, size = LandmarkKernel.of(spectra, classes), len(spectra.sizes)
 
         def moments(batches: Batches) -> Iterator[np.ndarray]:
             for batch, rows, _ in kernel.over(batches):
@@ -178,9 +223,10 @@ class LanguageModel:
         """For each row: ``doc_id``, the ``lang_pred`` of its whole text and a ``score``, 0 to 1.
 
         The score is the winner's share of the positive regression outputs, and a tie goes to the
-        language that sorts first. A text that is null or has no letter gets ``und`` and 0, as does
-        every text if no language was learned. Null ids and repeated rows pass through, other
-        columns are ignored, and an empty table gives an empty result.
+        language that sorts first. Every n-gram of a text counts, however long it is. A text that is
+        null or has no letter gets ``und`` and 0, as does every text if no language was learned.
+        Null ids and repeated rows pass through, other columns are ignored, and an empty table gives
+        an empty result.
         """
         texts = ids_and_texts(documents)
         if not self.languages:

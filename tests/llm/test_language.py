@@ -2,14 +2,16 @@
 
 import re
 import zlib
+from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pullscribe.llm import language
 from pullscribe.llm.language import LandmarkKernel, LanguageModel, character_classes, spectra_of
 from pullscribe.llm.queries import document_languages, load
-from tests.llm.support import DOCUMENTS, with_clashes
+from tests.llm.support import DOCUMENTS, documents, with_clashes, words
 from tests.support import frame, rows_of
 
 LABELLED = "doc_id long, text string, lang string"
@@ -24,20 +26,55 @@ EXAMPLES = [
 ]
 
 
-def test_the_kernel_counts_shared_ngrams_of_all_lengths():
-    texts = ["Banana band", "bandana!!", "a", "", "ана, 12 ab"]
-
+def plain_kernel(texts: list[str], others: list[str]) -> np.ndarray:
     def ngrams(text: str) -> set:
         spaced = re.sub(r"[\W\d]+", " ", f" {text.lower()} ")
         return {spaced[a : a + n] for n in range(1, 5) for a in range(len(spaced) - n + 1)}
 
-    sets, classes = [ngrams(text) for text in texts], character_classes()
-    expected = [[len(a & b) / np.sqrt(len(a) * len(b)) for b in sets] for a in sets]
+    rows, columns = [*map(ngrams, texts)], [*map(ngrams, others)]
+    return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in columns] for a in rows])
+
+
+@pytest.mark.parametrize("step", [2**19, 3], ids=["at once", "in steps"])
+def test_the_kernel_counts_shared_ngrams_of_all_lengths(monkeypatch, step):
+    monkeypatch.setattr(language, "_CHARACTERS_PER_STEP", step)
+    texts = ["Banana band", "bandana!!", "a", "", "ана, 12 ab"]
+    expected, classes = plain_kernel(texts, texts), character_classes()
     spectra, has_letter = spectra_of(texts, classes)
     assert LandmarkKernel.of(spectra, classes).against(spectra) == pytest.approx(np.array(expected))
     assert has_letter.tolist() == [True, True, True, False, True]
 
 
+def invented(alphabets: dict[str, str], texts: int, length: int, seed: int) -> list[tuple]:
+    """Labelled rows of made-up languages, each of which is random words of its own letters."""
+    random = Random(seed)
+    spoken = [name for name in alphabets for _ in range(texts)]
+    return [(n, " ".join(words(random, length, alphabets[x])), x) for n, x in enumerate(spoken)]
+
+
+def test_with_all_texts_as_landmarks_it_is_plain_kernel_ridge_regression(spark):
+    alphabets = {"a": "abcdef", "b": "bcdefg", "c": "cdefgh"}
+    rows, asked = invented(alphabets, 10, 12, 0), [row[1] for row in invented(alphabets, 15, 2, 1)]
+    _, texts, labels = zip(*rows)
+    targets = np.array(labels)[:, None] == np.array([*alphabets])
+    weights = np.linalg.solve(plain_kernel(texts, texts) + 0.01 * np.eye(30), targets)
+    outputs = np.maximum(plain_kernel(asked, texts) @ weights, 0)
+
+    model = LanguageModel.fit(frame(spark, LABELLED, rows))
+    _, predicted, scores = zip(*rows_of(model.predict(documents(spark, asked))))
+    assert predicted == tuple("abc"[winner] for winner in outputs.argmax(axis=1))
+    assert scores == pytest.approx(outputs.max(axis=1) / outputs.sum(axis=1))
+
+
+def test_texts_of_200_000_varied_words_keep_their_language(spark):
+    scripts = {"la": (0x61, 26), "ru": (0x430, 32), "ko": (0xAC00, 2000), "zh": (0x4E00, 3000)}
+    alphabets = {x: "".join(map(chr, range(a, a + size))) for x, (a, size) in scripts.items()}
+    long = invented(alphabets, 1, 200_000, 1)
+    model = LanguageModel.fit(frame(spark, LABELLED, invented(alphabets, 40, 200, 0)))
+    predicted = rows_of(model.predict(frame(spark, LABELLED, long)))
+    assert [row[1] for row in predicted] == [*scripts] and all(row[2] > 0.95 for row in predicted)
+
+
 def test_odd_rows(spark):
     model = LanguageModel.fit(with_clashes(frame(spark, LABELLED, EXAMPLES * 2)))
     assert model.languages == ["de", "en", "ru"]
