@@ -8,10 +8,9 @@ no blocked host can smear another. Each host is then thresholded on the two scor
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pullscribe.llm.columns import ascii_lower, or_empty
@@ -22,9 +21,12 @@ from pullscribe.sources.scratch import cached, materialize
 ALLOW, BLOCK = "allow", "block"
 # A host's links are kept in lists of about this many, so those of a hub go to many tasks.
 LINKS_PER_LIST = 4096
+# This many hops make one plan. Waves that circle among 1, 2, 3 or 6 hosts keep their shape over it.
+HOPS_PER_PASS = 6
 
 # Trust and distrust each have their own copy of the graph, the second with its links reversed.
-_NODE = ["trusts", "host"]
+# Relay 0 is the host itself; a hub reaches its targets through further relays, one per list.
+_NODE = ["trusts", "host", "relay"]
 # The host of an anchor's absolute or scheme-relative target. Other links stay on their own host.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -86,42 +88,102 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _link_lists(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``count`` of links and ``parts``, and the ``targets`` of each ``part``."""
+def _target(host: Column, relay: Column, share: Column) -> Column:
+    return F.struct(host.alias("host"), relay.alias("relay"), share.alias("share"))
+
+
+def _link_lists(links: DataFrame, damping: float) -> DataFrame:
+    """Each node's ``targets``, with the ``share`` of its wave that each gets."""
     forward = links.select(F.lit(True).alias("trusts"), F.col("source").alias("host"), "target")
-    edges = materialize(forward.union(links.select(F.lit(False), "target", "source")), "host-links")
-    parts = F.ceil(F.col("count") / LINKS_PER_LIST)
-    degrees = materialize(edges.groupBy(_NODE).count().withColumn("parts", parts), "host-degrees")
+    edges, host = forward.union(links.select(F.lit(False), "target", "source")), _NODE[:2]
+    itself, count, length = F.lit(0).cast("bigint"), F.col("count"), F.size("hosts")
+    spread = F.pmod(F.xxhash64("target"), F.ceil(count / LINKS_PER_LIST)) + 1
     lists = (
-        look_up(edges, degrees.where(F.col("parts") > 1), _NODE)
-        .groupBy(*_NODE, F.pmod(F.xxhash64("target"), F.coalesce("parts", F.lit(1))).alias("part"))
-        .agg(F.collect_list("target").alias("targets"))
+        look_up(edges, edges.groupBy(host).count(), host)
+        .withColumn("relay", F.when(count > LINKS_PER_LIST, spread).otherwise(itself))
+        .groupBy(*_NODE, "count")
+        .agg(F.collect_list("target").alias("hosts"))
     )
-    tasks = shuffle_partitions(links.sparkSession)
-    return degrees, materialize(lists, "link-lists").repartition(tasks, *_NODE, "part")
-
-
-def _add_up(waves: Sequence[DataFrame]) -> DataFrame:
-    """Each host's ``trust`` and ``distrust`` over all waves."""
-    trust = F.when(F.col("trusts"), F.col("weight")).otherwise(0.0)
+    lists, is_relay = materialize(lists, "link-lists"), F.col("relay") > 0
+    share = F.when(is_relay, 1.0).otherwise(damping) / length
+    targets = F.transform("hosts", lambda target: _target(target, itself, share))
+    relays = F.collect_list(_target(F.col("host"), F.col("relay"), damping * length / count))
+    hubs = lists.where(is_relay).groupBy(*host, itself).agg(relays)
+    every_node = lists.select(*_NODE, targets.alias("targets")).union(hubs)
+    return every_node.repartition(shuffle_partitions(links.sparkSession), *_NODE)
+
+
+def _hop(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+    """Add each node's ``wave`` to its ``gain`` and send it on, in one shuffle of scores."""
+    stay = _target(F.col("host"), F.col("relay"), F.lit(0.0))
+    ways = F.posexplode(F.array_prepend(F.coalesce("targets", F.array()), stay))
+    kept = {"score": F.col("score"), "first": F.col("first"), "gain": F.expr("gain + wave")}
+    stays = (F.col("way") == 0).cast("double")
     return (
-        reduce(DataFrame.unionByName, waves)
-        .groupBy("host")
-        .agg(F.sum(trust).alias("trust"), F.sum(F.col("weight") - trust).alias("distrust"))
+        nodes.hint("shuffle_hash")
+        .join(lists, _NODE, "left")
+        .select("trusts", *kept, "wave", ways.alias("way", "to"))
+        .groupBy("trusts", "to.host", "to.relay")
+        .agg(
+            *[F.sum(stays * value).alias(name) for name, value in kept.items()],
+            F.sum(F.col("wave") * F.col("to.share")).alias("wave"),
+        )
     )
 
 
-def _as_wave(scores: DataFrame) -> DataFrame:
-    both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
-    return scores.select("host", both.alias("trusts", "weight")).where(F.col("weight") > 0)
+def _by_graph(values: Sequence) -> Column:
+    return F.when(F.col("trusts"), values[True]).otherwise(values[False])
+
+
+def _sums(**terms: Column) -> list[Column]:
+    """Each term's sum as a pair: that over the graph of distrust, then of trust."""
+    graphs = [(F.col("trusts") == trusts).cast("double") for trusts in (False, True)]
+    return [
+        F.struct(*[F.coalesce(F.sum(term * graph), F.lit(0.0)) for graph in graphs]).alias(name)
+        for name, term in terms.items()
+    ]
 
 
-def _is_settled(scores: DataFrame, to_come: dict[bool, float], how: Propagation) -> bool:
-    """Whether every host keeps its verdict even if it gets all trust, or distrust, ``to_come``."""
+def _pass(nodes: DataFrame, lists: DataFrame, leaps: bool) -> tuple[DataFrame, list[float]]:
+    """Spread for some hops. Gives each ``score`` and next ``wave``, and each graph's whole wave.
+
+    The pass turned its first wave into its gain and its last wave. All is linear, so any multiple
+    of that exchange leaves the limit as it is. If it ``leaps``, it takes the multiple that leaves
+    the smallest wave, which ends at once a wave that only fades and keeps its shape.
+    """
+    first, wave, fit = F.col("first"), F.col("wave"), Observation()
+    nodes = nodes.withColumns({"first": wave, "gain": F.lit(0.0)})
+    for _ in range(HOPS_PER_PASS):
+        nodes = _hop(nodes, lists)
+    squares = _sums(along=first * (first - wave), change=(first - wave) ** 2)
+    nodes = materialize(nodes.observe(fit, *squares), "host-scores")
+
+    best = [a / b if leaps and b else 1.0 for a, b in zip(fit.get["along"], fit.get["change"])]
+    leapt = first - _by_graph(best) * (first - wave)
+    plain, after_leap = nodes.agg(*_sums(plain=F.abs(wave), leapt=F.abs(leapt))).first()
+    helps = _by_graph([a < b for a, b in zip(after_leap, plain)])
+    score = F.col("score") + F.col("gain") * F.when(helps, _by_graph(best)).otherwise(1.0)
+    left = F.when(helps, leapt).otherwise(wave).alias("wave")
+    return nodes.select(*_NODE, score.alias("score"), left), [*map(min, plain, after_leap)]
+
+
+def _by_host(nodes: DataFrame, value: Column) -> DataFrame:
+    """Each host's greatest value, at least 0, in the graph of ``trust`` and of ``distrust``."""
+    trust, distrust = (F.when(F.col("trusts") == trusts, value) for trusts in (True, False))
+    greatest = [F.greatest(F.max(own), F.lit(0.0)) for own in (trust, distrust)]
+    return nodes.where("relay = 0").groupBy("host").agg(*greatest).toDF("host", "trust", "distrust")
+
+
+def _is_settled(scores: DataFrame, lists: DataFrame, to_come: Sequence, how: Propagation) -> bool:
+    """Whether no verdict can change. Of what is to come, a host gets at most one link's share."""
+    shares = _by_host(lists.select("trusts", F.inline("targets")), F.col("share"))
     trust, distrust = F.col("trust"), F.col("distrust")
-    at_best = how.blocks(trust + to_come.get(True, 0.0), distrust)
-    at_worst = how.blocks(trust, distrust + to_come.get(False, 0.0))
-    return scores.where(at_best != at_worst).isEmpty()
+    more_trust = F.col("trusted") * to_come[True]
+    more_distrust = F.col("distrusted") * to_come[False]
+    at_best = how.blocks(trust + more_trust, distrust - more_distrust)
+    at_worst = how.blocks(trust - more_trust, distrust + more_distrust)
+    reachable = scores.join(shares.toDF("host", "trusted", "distrusted"), "host")
+    return reachable.where(at_best != at_worst).isEmpty()
 
 
 def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation()) -> DataFrame:
@@ -129,36 +191,29 @@ def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation
 
     A score is the sum of the waves that arrive: first the seed's own weight, then ``damping`` times
     each neighbour's last wave, divided by that neighbour's number of links. What reaches a host
-    without onward links goes no further. The links are laid out once, and a wave shuffles only
-    scores.
+    without onward links goes no further. The links are laid out once, a hop shuffles only scores,
+    and after every few hops the scores are stored and extrapolated.
 
-    All later waves together weigh at most ``damping / (1 - damping)`` times the last. Spreading
-    ends when that much is within the tolerance and could change no host's verdict, so verdicts are
-    those of endless spreading, however many seeds there are.
+    All later waves together weigh at most ``1 / (1 - damping)`` times the last. Spreading ends when
+    that much is within the tolerance and could change no host's verdict, so verdicts are those of
+    endless spreading, however many seeds there are.
     """
-    degrees, lists = _link_lists(links)
-    wave = _as_wave(seeds)
-    share = (F.col("weight") * how.damping / F.col("count")).alias("weight")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
-    later = F.sum("weight") * how.damping / (1 - how.damping)
-    waves = []
-    with cached(lists):
+    links = materialize(links, "host-links")
+    if links.isEmpty():
+        return materialize(seeds, "host-totals")
+    both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
+    nodes = seeds.select("host", both.alias("trusts", "wave")).where(F.col("wave") > 0)
+    nodes = nodes.withColumns({"relay": F.lit(0).cast("bigint"), "score": F.lit(0.0)})
+    with cached(_link_lists(links, how.damping)) as lists:
+        # The seeds' own weights are never extrapolated, so those that no link reaches stay exact.
+        nodes, waves = _pass(nodes, lists, leaps=False)
         while True:
-            wave = materialize(wave, "host-scores")
-            waves.append(wave)
-            to_come = dict(wave.groupBy("trusts").agg(later).collect())
-            if all(weight <= how.tolerance * how.min_distrust for weight in to_come.values()):
-                scores = materialize(_add_up(waves), "host-totals")
-                if not to_come or _is_settled(scores, to_come, how):
+            to_come = [weight / (1 - how.damping) for weight in waves]
+            if max(to_come) <= how.tolerance * how.min_distrust:
+                scores = materialize(_by_host(nodes, F.expr("score + wave")), "host-totals")
+                if _is_settled(scores, lists, to_come, how):
                     return scores
-                waves = [_as_wave(scores)]
-            shares = wave.join(degrees, _NODE).select(*_NODE, share, every_part)
-            wave = (
-                lists.join(shares.hint("shuffle_hash"), [*_NODE, "part"])
-                .select("trusts", F.explode("targets").alias("host"), "weight")
-                .groupBy(_NODE)
-                .agg(F.sum("weight").alias("weight"))
-            )
+            nodes, waves = _pass(nodes, lists, leaps=True)
 
 
 def judge_urls(
@@ -179,7 +234,7 @@ def judge_urls(
         .groupBy("host")
         .agg((1 - blocked_share).alias("trust"), blocked_share.alias("distrust"))
     )
-    scores = propagate(materialize(host_links(pages), "host-links"), seeds, how)
+    scores = propagate(host_links(pages), seeds, how)
     is_suspect = how.blocks(F.col("trust"), F.col("distrust"))
     return (
         look_up(ruled, scores, ["host"])

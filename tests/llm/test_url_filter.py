@@ -11,7 +11,7 @@ from pullscribe.llm.queries import URL_RULES, url_verdicts
 from pullscribe.llm.queries_sql import RULED_URLS
 from pullscribe.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, judge_urls, propagate
 from tests.llm.support import sql_rows, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, measured, rows_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -102,6 +102,27 @@ def test_scores_equal_the_solution_of_the_linear_system(spark, monkeypatch, per_
         assert found[:, column] == pytest.approx(expected, abs=0.002)
 
 
+def test_a_well_linked_graph_settles_in_few_jobs_at_the_default_damping(spark):
+    random, matrix = Random(1), np.zeros((300, 300))
+    links = [(a, b) for a in range(300) for b in random.sample(range(300), 6) if a != b]
+    matrix[tuple(zip(*links))] = 1
+    seeds = np.array([[n % 10 == 0, n % 10 == 1] for n in range(300)], float)
+    # This host lies right at a threshold, and no link can move it.
+    seed_rows = [*((str(n), *row) for n, row in enumerate(seeds.tolist())), ("tied", 0.25, 0.5)]
+    with measured(spark) as cost:
+        scores = propagate(
+            frame(spark, "source string, target string", [(str(a), str(b)) for a, b in links]),
+            frame(spark, "host string, trust double, distrust double", seed_rows),
+        )
+    by_host = {host: both for host, *both in scores.collect()}
+    found = np.array([by_host[str(n)] for n in range(300)]).T
+    steps = [edges / np.maximum(edges.sum(axis=1), 1)[:, None] for edges in (matrix, matrix.T)]
+    exact = [np.linalg.solve(np.eye(300) - 0.85 * a.T, b) for a, b in zip(steps, seeds.T)]
+    ours, theirs = ((bad >= 0.1) & (bad > 2 * good) for good, bad in (found, exact))
+    assert found == pytest.approx(np.array(exact), abs=0.001) and by_host["tied"] == [0.25, 0.5]
+    assert (ours == theirs).all() and ours.any() and cost["jobs"] < 100
+
+
 def test_the_sample_pages(spark, data_root):
     rows = rows_of(url_verdicts(spark, str(data_root / "sf0.01")))
     assert {row[4] for row in rows} == {ALLOW, BLOCK}
