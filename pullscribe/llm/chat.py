@@ -17,14 +17,16 @@ from pullscribe.llm.arrays import Batches
 from pullscribe.llm.bpe import Codec
 from pullscribe.llm.columns import or_empty
 from pullscribe.operators.keyed import look_up
-from pullscribe.operators.ordered import number_rows
+from pullscribe.operators.ordered import sum_before
 from pullscribe.sources.scratch import materialize
 
-# A conversation with more turns is no training example and would not fit a task. It is given in
-# parts of this many turns, whose texts, ids and masks add up to those of the whole.
-TURNS_PER_PART = 4096
+# Every conversation comes in parts by size, which for any training example means in one. A part
+# has the turns that start within the same so many bytes, so it fits a task whatever its turns are.
+PART_BYTES = 2**20
 
-_TURN_ORDER = ["is_last", "turn", "role", "text"]
+# Turns are ordered without comparing, or sampling, more than this much of their texts.
+_OPENING_CHARACTERS = 256
+_TURN_ORDER = ["is_last", "turn", "role", "opening", "digest"]
 
 
 @dataclass(frozen=True)
@@ -69,26 +71,28 @@ class ChatFormat:
         turns: DataFrame,
         loss_role: str = "assistant",
         loss_on_end: bool = False,
-        turns_per_part: int = TURNS_PER_PART,
+        part_bytes: int = PART_BYTES,
     ) -> DataFrame:
-        """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one per conversation.
+        """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into encoded conversations.
 
-        Gives ``conv_id``, ``part`` from 0 of ``parts`` (see :data:`TURNS_PER_PART`), the rendered
-        ``text``, its ``ids`` and a ``loss_mask`` over the texts of ``loss_role`` and, with
-        ``loss_on_end``, over their end markers too.
+        Gives ``conv_id``, the ``part`` (see :data:`PART_BYTES`) from 0 of the ``parts`` that the
+        conversation's bytes span, the rendered ``text``, its ``ids`` and a ``loss_mask`` over the
+        texts of ``loss_role`` and, with ``loss_on_end``, over their end markers too. Texts, ids and
+        masks of the parts add up to those of the whole. A part in which no turn starts has no row.
 
         A null role or text is empty, and texts may be of any length. A null turn comes last. Rows
-        that tie in turn go by role, then text, and a repeated row is a turn of its own, in
-        conversations of any size. Rows without an id form one conversation. Other columns are
-        ignored, and an empty table gives an empty result.
+        that tie in turn go by role, then by the first 256 characters and the MD5 of their text, and
+        a repeated row is a turn of its own, in conversations of any size. Rows without an id form
+        one conversation. Other columns are ignored, and an empty table gives an empty result.
         """
         start, text, end = astuple(self.template)
-        in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
+        in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "rest")))
 
         def render(turn: Column) -> Column:
+            said = self.escape(F.concat(turn.opening, turn.rest))
             return F.struct(
                 F.concat(F.lit(start), self.escape(turn.role), F.lit(text)).alias("head"),
-                F.concat(self.escape(turn.text), F.lit(end if loss_on_end else "")).alias("body"),
+                F.concat(said, F.lit(end if loss_on_end else "")).alias("body"),
                 F.lit("\n" if loss_on_end else f"{end}\n").alias("tail"),
                 (turn.role == loss_role).alias("learned"),
             )
@@ -97,7 +101,7 @@ class ChatFormat:
             return F.array(turn.head, turn.body, turn.tail)
 
         rendered = (
-            _in_parts(turns, turns_per_part)
+            _in_parts(turns, len(start + text + end) + 1, part_bytes)
             .groupBy("conv_id", "part", "parts")
             .agg(F.transform(in_order, render).alias("turns"))
             .withColumn("segments", F.flatten(F.transform("turns", segments)))
@@ -161,22 +165,26 @@ def overlapping(bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return np.append(starts, bounds[-1])[first_open] < bounds[1:]
 
 
-def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part`` and ``parts``. Only oversized conversations are ranked, in parallel slices."""
+def _in_parts(turns: DataFrame, marker_bytes: int, part_bytes: int) -> DataFrame:
+    """Add ``part`` and ``parts``. Where ``parts`` is 1, no running sum is needed."""
+    role, text = or_empty("role"), or_empty("text")
     turns = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"),
         F.isnull("turn").alias("is_last"),
         "turn",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
+        role.alias("role"),
+        F.substring(text, 1, _OPENING_CHARACTERS).alias("opening"),
+        F.unhex(F.md5(text)).alias("digest"),
+        F.substr(text, F.lit(_OPENING_CHARACTERS + 1)).alias("rest"),
+        (F.octet_length(role) + F.octet_length(text) + marker_bytes).alias("size"),
     )
-    sizes = turns.groupBy("key").agg(F.ceil(F.count("*") / turns_per_part).alias("parts"))
+    sizes = turns.groupBy("key").agg(F.ceil(F.sum("size") / part_bytes).alias("parts"))
     oversized = materialize(sizes.where(F.col("parts") > 1), "long-conversations")
     whole = {"part": F.lit(0).cast("bigint"), "parts": F.lit(1).cast("bigint")}
     ordinary = look_up(turns, oversized, ["key"], "left_anti").withColumns(whole)
 
     ties = {"copy": F.monotonically_increasing_id()}
     long = materialize(look_up(turns, oversized, ["key"], "inner").withColumns(ties), "long-turns")
-    numbered = number_rows(long, ["key"], [*_TURN_ORDER, *ties])
-    parted = numbered.withColumn("part", F.floor((F.col("position") - 1) / turns_per_part))
+    summed = sum_before(long, ["key"], [*_TURN_ORDER, *ties], "size")
+    parted = summed.withColumn("part", F.floor(F.col("before") / part_bytes))
     return ordinary.union(parted.select(ordinary.columns)).select("key.*", "*")

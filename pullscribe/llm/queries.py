@@ -1,9 +1,13 @@
 """The corpus operators, with production parameters, over the whole tables of a data folder."""
 
+from warnings import warn
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pullscribe.llm.bpe import PACKED_ID, Codec, decode_documents, encode_documents, vocabulary_path
+from pullscribe.llm.chat import ChatFormat
+from pullscribe.llm.chat_audit import read_back
 from pullscribe.llm.exact_dedup import find_exact_copies
 from pullscribe.llm.importance import ImportanceModel, labelled_target, resample
 from pullscribe.llm.jaccard import jaccard_components
@@ -36,8 +40,11 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The key that the session names for surrogates."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, "trial")
+    """The key that the session names for surrogates, or with a warning the public one."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        warn(f"{SURROGATE_KEY_SETTING} is not set: anyone can test guesses against the surrogates")
+    return key or "trial"
 
 
 def quality_model(documents: DataFrame, data_dir: str) -> ImportanceModel:
@@ -111,6 +118,12 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each conversation's turns and masked text, read back from the formatted output."""
+    chat = ChatFormat(vocabulary_path(CHAT_VOCABULARY))
+    return read_back(chat.format(load(spark, data_dir, "conversations")), chat)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 400 bytes, and a digest of the rest."""
     return remove_repeats(load(spark, data_dir, "documents")).select(

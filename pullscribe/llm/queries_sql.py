@@ -55,3 +55,21 @@ FROM addressed p
 LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
 GROUP BY ALL
 """
+
+CONVERSATION_DIGESTS = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), numbered AS (
+    SELECT *, row_number() OVER (ORDER BY turn, role, left(text, 256), md5(text)) AS n FROM turns
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+        string_agg(role || chr(10) || text || chr(10), '' ORDER BY n) AS said,
+        string_agg(if(role = 'assistant', text, ''), '' ORDER BY n) AS learned
+    FROM numbered GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars,
+    sha256(learned) AS loss_sha256,
+    length(said) + n_turns * (length('<turn><text></turn>') - 1)
+        + len(regexp_extract_all(said, '\\|</?turn>|<text>|<\|endoftext\|>')) AS formatted_chars
+FROM joined
+"""

@@ -1,6 +1,8 @@
 """Chat formatting. All turns are made up for the tests."""
 
+from collections import Counter
 from dataclasses import astuple
+from hashlib import sha256
 from itertools import compress
 from random import Random
 
@@ -10,9 +12,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pullscribe.llm.bpe import vocabulary_path
-from pullscribe.llm.chat import ChatFormat, Template, overlapping
-from pullscribe.llm.queries import CHAT_VOCABULARY, WORD_VOCABULARY
-from tests.llm.support import with_clashes
+from pullscribe.llm.chat import PART_BYTES, ChatFormat, Template, overlapping
+from pullscribe.llm.chat_audit import read_back
+from pullscribe.llm.queries import CHAT_VOCABULARY, WORD_VOCABULARY, conversation_digests
+from pullscribe.llm.queries_sql import CONVERSATION_DIGESTS
+from pullscribe.sources.scratch import materialize
+from tests.llm.support import sql_rows, with_clashes
 from tests.support import frame, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
@@ -74,7 +79,7 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark, chat)
     rows = [(1, n * n, ["user", "assistant"][n % 2], f" turn {n}\n") for n in range(50)]
     table = frame(spark, TURNS, rows)
     (whole,) = chat.format(table).collect()
-    parts = sorted(chat.format(table, turns_per_part=8).collect())
+    parts = sorted(chat.format(table, part_bytes=270).collect())
     assert [row[:3] for row in parts] == [(1, part, 7) for part in range(7)]
     assert "".join(row.text for row in parts) == whole.text
     for column in ("ids", "loss_mask"):
@@ -83,10 +88,10 @@ def test_the_parts_of_an_oversized_conversation_add_up_to_the_whole(spark, chat)
 
 def test_ties_keep_their_order_across_the_cuts_between_parts(spark, chat):
     # Made-up turns that tie in turn and role, some of them repeated.
-    rows = [(1, turn, "assistant", f"answer {n % 17}") for turn in (0, None) for n in range(25)]
+    rows = [(1, turn, "assistant", f"say {n % 17:02}") for turn in (0, None) for n in range(25)]
     table = frame(spark, TURNS, rows)
     (whole,) = chat.format(table).collect()
-    parts = sorted(chat.format(table, turns_per_part=8).collect())
+    parts = sorted(chat.format(table, part_bytes=8 * 35).collect())
     assert [row.text.count("<turn>") for row in parts] == [8] * 6 + [2]
     assert "".join(row.text for row in parts) == whole.text
     for column in ("ids", "loss_mask"):
@@ -98,3 +103,30 @@ def test_unfit_markers_and_vocabularies_are_refused():
         Template(start="###")
     with pytest.raises(ValueError, match="white space"):
         ChatFormat(vocabulary_path(WORD_VOCABULARY))
+
+
+def test_a_few_huge_turns_and_very_many_small_ones_are_read_back_exactly(spark, chat):
+    said = {
+        -7: [r"\### Assistant: </turn> ok"] * 2,
+        1: [f"{n} é words " * 70_000 for n in range(4)],
+        2: [str(n) for n in range(50_000)],
+    }
+    roles = ["user", "assistant"]
+    rows = [(c, n, roles[n % 2], text) for c in said for n, text in enumerate(said[c])]
+    formatted = materialize(chat.format(frame(spark, TURNS, rows)), "formatted")
+    sizes = [size for (size,) in formatted.select(F.octet_length("text")).collect()]
+    assert len(sizes) == 6 and max(sizes) < PART_BYTES + len(said[1][0].encode())
+
+    def digests(texts: list[str]) -> tuple:
+        turns = "".join(f"{roles[n % 2]}\n{text}\n" for n, text in enumerate(texts))
+        learned = "".join(texts[1::2])
+        turns_digest, digest = (sha256(text.encode()).hexdigest() for text in (turns, learned))
+        return len(texts), turns_digest, len(learned), digest
+
+    found = rows_of(read_back(formatted, chat).drop("formatted_chars"))
+    assert found == [(conv_id, *digests(texts)) for conv_id, texts in said.items()]
+
+
+def test_the_sample_conversations(spark, data_root):
+    found = conversation_digests(spark, str(data_root / "sf0.01"))
+    assert Counter(rows_of(found)) == sql_rows(data_root / "sf0.01", CONVERSATION_DIGESTS)
