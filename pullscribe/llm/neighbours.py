@@ -1,179 +1,276 @@
 """Approximate nearest neighbours by cosine: inverted lists and an adaptive dimension scan.
 
-Centroids, fitted on a bounded sample, put every vector into one *list*. The lists are laid end to
-end and cut into equal *cells* that each fit a task, so a crowded list spans several. A query goes
-to the cells that hold its nearest lists, and each cell :mod:`scans <pullscribe.llm.dimension_scan>`
-just those. How many lists to probe is measured against brute force, not guessed.
+A :mod:`tree of centroids <pullscribe.llm.routing>` divides the vectors into *shards* that each fit
+a task, and each shard is divided into short *lists*. The tree gains levels as the table grows, so
+the number of lists follows the rows. Queries descend it in blocks and reach each shard near them
+once; there they choose their lists, which are :mod:`scanned <pullscribe.llm.dimension_scan>`. How
+far queries look is measured against brute force, not guessed.
 """
 
 from dataclasses import dataclass
-from itertools import groupby, pairwise
-from math import isqrt
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pullscribe.llm import arrays
 from pullscribe.llm.arrays import Batches
-from pullscribe.llm.columns import uniform
+from pullscribe.llm.columns import is_finite, uniform
 from pullscribe.llm.dimension_scan import CONFIDENCE, ColumnBlocks, Nearest, scaled, unit
+from pullscribe.llm.routing import (
+    ROWS_PER_STEP,
+    at_nodes,
+    at_root,
+    fit_centroids,
+    nearest_centroids,
+    visits,
+)
+from pullscribe.operators.keyed import look_up
 from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
-# Centroids are fitted on a sample, chosen by hash, of at most this many coordinates in all.
+# Each node's centroids are fitted on a sample, chosen by hash, of about this many coordinates.
 MAX_SAMPLE_VALUES = 2**21
 # Recall is measured on at most this many of the queries, each against all vectors.
 MAX_CHECKED_QUERIES = 256
-
-_SAMPLES_PER_LIST = 16
-_KMEANS_STEPS = 10
-_CELL_VALUES = 2**22
-_MIN_CELL_ROWS = 1024
-_ROWS_PER_STEP = 1024
+LIST_ROWS = 128
+
+_MAX_CHILDREN = 256
+_SAMPLES_PER_CHILD = 64
+_SHARD_VALUES = 2**22
+_MIN_SHARD_ROWS = 1024
+_BLOCK_VALUES = 2**14
+# Copying a shard is costly, so only one with over twice a task's share of the queries is copied.
+_SHARD_THRIFT = 16
 _FOUND = "query_id long, vec_id long, score double"
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     vector = F.col("embedding")
-    is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    takes_part = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
+    takes_part = F.isnotnull("vec_id") & is_finite(vector) & F.exists(vector, lambda x: x != 0)
     return embeddings.where(takes_part).select(F.col("vec_id").cast("bigint"), "embedding")
 
 
-def _matrix(embeddings: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """Rows in double precision, filled up with zeros."""
-    is_given = np.arange(dimensions) < arrays.list_lengths(embeddings)[:, None]
-    matrix = np.zeros(is_given.shape)
-    matrix[is_given] = arrays.flat(embeddings)
-    return scaled(matrix)
+def _points(rows: pa.RecordBatch | pa.Table, dimensions: int) -> np.ndarray:
+    return unit(scaled(arrays.padded(rows["embedding"], dimensions)))
 
 
 def _blocks(rows: pa.RecordBatch | pa.Table, rotation: np.ndarray) -> ColumnBlocks:
-    vectors = _matrix(rows["embedding"], len(rotation))
+    vectors = scaled(arrays.padded(rows["embedding"], len(rotation)))
     return ColumnBlocks(rows["vec_id"].to_numpy(), vectors, rotation)
 
 
-def _in_steps(batches: Batches) -> Batches:
-    for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_STEP):
-            yield batch.slice(start, _ROWS_PER_STEP)
-
-
-def _sample(rows: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
-    draw = uniform("vec_id", seed=seed)
-    likely = rows.where(draw * count <= 2 * limit).orderBy(draw).limit(limit).toArrow()
-    # Rows that repeat an id share a draw, so all of them may have missed.
-    return likely if len(likely) else rows.limit(limit).toArrow()
-
-
-def _spherical_kmeans(points: np.ndarray, clusters: int) -> np.ndarray:
-    centroids = points[:clusters]
-    steps = np.split(points, range(_ROWS_PER_STEP, len(points), _ROWS_PER_STEP))
-    for _ in range(_KMEANS_STEPS):
-        nearest = np.concatenate([(step @ centroids.T).argmax(axis=1) for step in steps])
-        sums = centroids * np.float32(1e-3)
-        np.add.at(sums, nearest, points)
-        centroids = unit(sums)
-    return centroids
-
-
 def _best(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
+def _at_the_root(usable: DataFrame, max_k: int) -> DataFrame:
+    """Give each row the root as its ``node``, unless it loses every tie to enough copies."""
+    rows = usable.withColumn("digest", F.xxhash64("embedding"))
+    rank = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
+    ranked = rows.select("digest", F.col("vec_id").alias("last"), rank.alias("rank"))
+    crowds = materialize(ranked.where(F.col("rank") == max_k + 1).distinct(), "vector-copies")
+    node = F.when(F.isnull("last") | F.expr("vec_id <= last"), F.lit(0).cast("bigint"))
+    return look_up(rows, crowds, ["digest"]).select(*usable.columns, node.alias("node"))
+
+
+def _fit_children(rows: DataFrame, dimensions: int, shard_rows: int, max_samples: int) -> DataFrame:
+    """For each ``node`` of some rows, every ``child`` with its centroid as ``embedding``."""
+    most = min(_MAX_CHILDREN, max(max_samples // 4, 2))
+    children = F.least(F.ceil(2 * F.col("size") / shard_rows), F.lit(most))
+    share = F.least(children * _SAMPLES_PER_CHILD, F.lit(max_samples)) / F.col("size")
+
+    def fit(sample: pa.Table) -> pa.Table:
+        count = sample["children"][0].as_py()
+        centroids = fit_centroids(_points(sample.sort_by("draw"), dimensions), count)
+        parents = np.full(count, sample["node"][0].as_py())
+        names = arrays.mix((parents + np.arange(1, count + 1)).view(np.uint64)).view(np.int64)
+        vectors = arrays.list_array(centroids.ravel(), np.arange(count + 1) * dimensions)
+        return pa.table({"node": parents, "child": names, "embedding": vectors})
+
+    fitted = (
+        rows.where(F.col("draw") <= F.greatest(share, "least_draw"))
+        .select("node", children.alias("children"), "draw", "embedding")
+        .distinct()
+        .groupBy("node")
+        .applyInArrow(fit, "node long, child long, embedding array<float>")
+    )
+    return materialize(fitted, "centroids")
+
+
+def _grow_tree(
+    rows: DataFrame, dimensions: int, shard_rows: int, max_samples: int, seed: int
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Split nodes until all fit a task. Gives the rows in shards, and each level's branches."""
+
+    def assign(children: pa.Table, batches: Batches) -> Batches:
+        children = children.sort_by("child")
+        centroids = _points(children, dimensions)
+        for number, batch in enumerate(arrays.in_steps(batches, ROWS_PER_STEP)):
+            nearest = nearest_centroids(_points(batch, dimensions), centroids, number)
+            yield batch.append_column("node", children["child"].to_numpy()[nearest])
+
+    def sizes_of(rows: DataFrame) -> DataFrame:
+        counted = rows.groupBy("node").agg(F.count("*"), F.count("*") <= shard_rows, F.min(draw))
+        return materialize(counted.toDF("node", "size", "is_shard", "least_draw"), "node-sizes")
+
+    draw, shards, levels = uniform("vec_id", "embedding", "node", seed=seed), [], []
+    sizes = sizes_of(rows)
+    while True:
+        sized = look_up(rows, sizes, ["node"], "inner").withColumn("draw", draw)
+        children = _fit_children(sized, dimensions, shard_rows, max_samples)
+        meet = at_nodes if levels else at_root
+        rows = materialize(meet(children, sized.select(rows.columns), assign, rows.schema), "nodes")
+        sizes = sizes_of(rows)
+        levels.append(children.join(sizes.withColumnRenamed("node", "child"), "child"))
+        shards.append(look_up(rows, sizes.where("is_shard"), ["node"], "left_semi"))
+        sizes = sizes.where("NOT is_shard")
+        if sizes.isEmpty():
+            return reduce(DataFrame.union, shards), levels
+
+
+def _unpacked(blocks: Batches) -> Batches:
+    """The ``vec_id``, ``embedding`` and ``detour`` of the queries in some blocks."""
+    queries = (pc.list_flatten(rows["queries"]) for rows in blocks)
+    return arrays.in_steps(map(pa.RecordBatch.from_struct_array, queries), ROWS_PER_STEP)
+
+
+class _Shard:
+    """The vectors of a shard by list, with each list's bounds and centroid."""
+
+    def __init__(self, rows: pa.Table, rotation: np.ndarray):
+        rows = rows.sort_by([("list", "ascending"), ("vec_id", "ascending")])
+        self.rows, self.bounds = _blocks(rows, rotation), arrays.run_bounds(rows["list"].to_numpy())
+        sums = np.add.reduceat(unit(self.rows.vectors), self.bounds[:-1])
+        self.centroids = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-9)[:, None]
+
+    def probes(self, queries: pa.RecordBatch, k: int, margin: float) -> tuple[np.ndarray, ...]:
+        """The list, query and detour of each probe, by list."""
+        points, so_far = _points(queries, self.centroids.shape[1]), queries["detour"].to_numpy()
+        return visits(points, so_far, self.centroids, np.diff(self.bounds), k, margin)
+
+
 @dataclass(frozen=True)
 class VectorIndex:
-    """The stored ``rows`` (``vec_id``, ``embedding``, ``list``) and what leads a query to them."""
+    """The stored ``rows``, each with its shard as ``node`` and its ``list``, and their tree."""
 
     rows: DataFrame
+    levels: list[DataFrame]
     rotation: np.ndarray
-    centroids: np.ndarray
-    sizes: np.ndarray
+    max_k: int
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, max_sample_values: int = MAX_SAMPLE_VALUES, seed: int = 0
+        cls,
+        embeddings: DataFrame,
+        max_k: int = 100,
+        shard_rows: int | None = None,
+        max_sample_values: int = MAX_SAMPLE_VALUES,
+        seed: int = 0,
     ) -> "VectorIndex":
         """Index every row that has a ``vec_id`` and a usable ``embedding``.
 
+        The index serves searches for up to ``max_k`` neighbours. Ties go to the smaller id, so the
+        copies of a vector that come after the first ``max_k + 1`` can be in no answer and need no
+        list. ``shard_rows`` is by default what spreads the table over the tasks and fits their
+        memory.
+
         A vector that is null, empty or zero, or holds a null or non-finite value, takes no part.
         Shorter vectors are filled up with zeros, and each repeated row is a candidate of its own.
         Other columns are ignored, and an empty table gives an index that finds nothing.
         """
-        usable = _usable(embeddings)
-        count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        centroids = np.ones((1, 1), np.float32)
-        if count:
-            sample = _sample(usable, count, max(max_sample_values // dimensions, 1), seed)
-            points = unit(_matrix(sample["embedding"], dimensions)).astype(np.float32)
-            lists = max(min(isqrt(count), len(points) // _SAMPLES_PER_LIST), 1)
-            centroids = _spherical_kmeans(points, lists)
-        lists, dimensions = centroids.shape
-
-        def assign(batches: Batches) -> Batches:
-            for batch in _in_steps(batches):
-                nearness = _matrix(batch["embedding"], dimensions) @ centroids.T
-                yield batch.append_column("list", pa.array(nearness.argmax(axis=1), pa.int32()))
-
-        schema = usable.withColumn("list", F.lit(0)).schema
-        rows = materialize(usable.mapInArrow(assign, schema), "vector-index")
-        sizes = np.zeros(lists, np.int64)
-        for number, size in rows.groupBy("list").count().collect():
-            sizes[number] = size
+        rows = materialize(_at_the_root(_usable(embeddings), max_k), "vectors")
+        count, dimensions = rows.agg(F.count("node"), F.max(F.size("embedding"))).first()
+        dimensions, tasks = dimensions or 1, shuffle_partitions(embeddings.sparkSession)
+        spread = max(3 * count // tasks, _MIN_SHARD_ROWS)
+        shard_rows = max(shard_rows or min(spread, _SHARD_VALUES // dimensions), LIST_ROWS)
+        samples = max(max_sample_values // dimensions, _SAMPLES_PER_CHILD)
+        shards, levels = _grow_tree(rows.dropna(), dimensions, shard_rows, samples, seed)
+
+        def into_lists(shard: pa.Table) -> pa.Table:
+            shard = shard.sort_by("vec_id")
+            points = _points(shard, dimensions)
+            lists = nearest_centroids(points, fit_centroids(points, len(points) // LIST_ROWS + 1))
+            return shard.append_column("list", pa.array(lists, pa.int32()))
+
+        schema = shards.withColumn("list", F.lit(None).cast("int")).schema
+        listed = shards.repartition(tasks, "node").groupBy("node").applyInArrow(into_lists, schema)
+        stored = listed.unionByName(rows.where(F.isnull("node")), allowMissingColumns=True)
         rotation = np.linalg.qr(np.random.default_rng(seed).normal(size=(dimensions,) * 2))[0]
-        return cls(rows, rotation, centroids, sizes)
+        return cls(materialize(stored, "vector-index"), levels, rotation, max_k)
 
     def search(
-        self, queries: DataFrame, k: int, probes: int, confidence: float = CONFIDENCE
+        self, queries: DataFrame, k: int, margin: float, confidence: float = CONFIDENCE
     ) -> DataFrame:
-        """Each query's ``k`` nearest in its ``probes`` nearest lists, or more if those are short.
+        """Each query's ``k`` nearest in the lists within ``margin``, or more if those are short.
 
         Gives ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``. Ties go
         to the smaller id, and rows with the query's own id are no candidates. A query that is not
         usable, or is longer than the indexed vectors, gets no rows; a repeated one counts once.
         """
-        tasks, rotation = shuffle_partitions(queries.sparkSession), self.rotation
-        cell_rows = max(int(self.sizes.sum()) // tasks + 1, _MIN_CELL_ROWS)
-        cell_rows = min(cell_rows, max(_CELL_VALUES // len(rotation), 1))
-        bounds = arrays.bounds_of(self.sizes)
-        start, size = (F.get(F.lit(values), "list") for values in (bounds, self.sizes))
-        cell = F.floor((start + F.pmod(F.xxhash64("vec_id"), size)) / cell_rows).cast("int")
-
-        def scan_cells(batches: Batches) -> Batches:
-            held = None
-            for (number, are_queries), runs in groupby(_runs(batches), lambda run: run[0]):
-                pieces = (batch for _, batch in runs)
-                if not are_queries:
-                    stored = pa.Table.from_batches(pieces)
-                    held, rows, lists = number, _blocks(stored, rotation), stored["list"].to_numpy()
-                elif number == held:
-                    for batch in _in_steps(pieces):
-                        yield _scan_lists(batch, rows, lists, rotation, k, confidence)
-
-        # A cell's vectors come first and are held; its queries stream past them.
-        routed = self._route(self._usable_queries(queries), k, probes, cell_rows)
-        meeting = (
-            self.rows.withColumn("cell", cell)
-            .unionByName(routed, allowMissingColumns=True)
-            .repartitionById(tasks, "cell")
-            .sortWithinPartitions("cell", F.asc_nulls_last("list"), "vec_id")
-        )
-        return _best(meeting.mapInArrow(scan_cells, _FOUND), k)
+        if k > self.max_k:
+            raise ValueError(f"the index was built for at most {self.max_k} neighbours")
+        rotation = self.rotation
+
+        def scan(rows: pa.Table, blocks: Batches) -> Batches:
+            shard = _Shard(rows, rotation)
+            for asked in _unpacked(blocks):
+                nearest = Nearest(_blocks(asked, rotation), k)
+                lists, askers, _ = shard.probes(asked, k, margin)
+                for start, end in pairwise(arrays.run_bounds(lists)):
+                    span = range(*shard.bounds[lists[start] : lists[start] + 2])
+                    nearest.scan(askers[start:end], shard.rows, span, confidence)
+                yield pa.record_batch(nearest.found())
+
+        blocks = self.route(queries, k, margin)
+        return _best(at_nodes(self.rows.dropna(), blocks, scan, _FOUND, _SHARD_THRIFT), k)
+
+    def route(self, queries: DataFrame, k: int, margin: float) -> DataFrame:
+        """Blocks of ``queries`` with the shard, as ``node``, that they visit."""
+        dimensions = len(self.rotation)
+        block_rows = _BLOCK_VALUES // dimensions + 1
+
+        def descend(children: pa.Table, batches: Batches) -> Batches:
+            centroids, sizes = _points(children, dimensions), children["size"].to_numpy()
+            for asked in _unpacked(batches):
+                points, so_far = _points(asked, dimensions), asked["detour"].to_numpy()
+                child, query, detours = visits(points, so_far, centroids, sizes, k, margin)
+                blocks = arrays.run_bounds(child + np.arange(len(child)) // block_rows)
+                for step in arrays.stretches(np.diff(blocks), 4 * ROWS_PER_STEP):
+                    bounds = blocks[step.start : step.stop + 1]
+                    going, to = slice(bounds[0], bounds[-1]), children.take(child[bounds[:-1]])
+                    copies = asked.take(query[going]).set_column(2, "detour", detours[going])
+                    packed = arrays.list_array(copies.to_struct_array(), bounds - bounds[0])
+                    columns = {"node": to["child"], "is_shard": to["is_shard"], "queries": packed}
+                    yield from pa.table(columns).to_batches()
+
+        alone = F.array(F.struct("vec_id", "embedding", F.lit(0.0).alias("detour")))
+        blocks, arrived = self._usable_queries(queries).select(alone.alias("queries")), []
+        schema = f"node long, is_shard boolean, queries {blocks.dtypes[0][1]}"
+        for branches in self.levels:
+            meet = at_nodes if arrived else at_root
+            sent = materialize(meet(branches, blocks, descend, schema), "query-blocks")
+            arrived.append(sent.where("is_shard").drop("is_shard"))
+            blocks = sent.where("NOT is_shard")
+        return reduce(DataFrame.union, arrived)
 
     def brute_force(
         self, queries: DataFrame, k: int, limit: int = MAX_CHECKED_QUERIES, seed: int = 1
     ) -> DataFrame:
         """What :meth:`search` would ideally give, for up to ``limit`` queries chosen by hash."""
-        usable, rotation = self._usable_queries(queries), self.rotation
-        asked = _blocks(_sample(usable, usable.count(), limit, seed), rotation)
+        sample = self._usable_queries(queries).orderBy(uniform("vec_id", seed=seed)).limit(limit)
+        rotation = self.rotation
+        asked = _blocks(sample.toArrow(), rotation)
 
         def compare(batches: Batches) -> Batches:
             nearest = Nearest(asked, k)
-            for batch in _in_steps(batches):
+            for batch in arrays.in_steps(batches, ROWS_PER_STEP):
                 rows = _blocks(batch, rotation)
                 cosines = unit(asked.vectors) @ unit(rows.vectors).T
                 cosines[asked.ids[:, None] == rows.ids] = -np.inf
@@ -182,74 +279,50 @@ class VectorIndex:
                 nearest.offer(query, rows, row)
             yield pa.record_batch(nearest.found())
 
-        return materialize(_best(self.rows.mapInArrow(compare, _FOUND), k), "true-neighbours")
-
-    def probes_for(self, queries: DataFrame, truth: DataFrame, recall: float) -> int:
-        """The fewest probes that reach the lists of a ``recall`` share of the true neighbours."""
-        asked = self._usable_queries(queries).withColumnRenamed("vec_id", "query_id")
-        listed = self.rows.drop("embedding").join(F.broadcast(truth), "vec_id").distinct()
-        pairs = asked.join(F.broadcast(listed), "query_id").toArrow()
-        if not len(pairs):
-            return 1
-        nearness = _matrix(pairs["embedding"], len(self.rotation)) @ self.centroids.T
-        own = nearness[np.arange(len(pairs)), pairs["list"].to_numpy()]
-        return int(np.quantile((nearness >= own[:, None]).sum(axis=1), recall, method="higher"))
+        compared = self.rows.select("vec_id", "embedding").mapInArrow(compare, _FOUND)
+        return materialize(_best(compared, k), "true-neighbours")
+
+    def margin_for(self, queries: DataFrame, truth: DataFrame, recall: float) -> float:
+        """The least margin that reaches the lists of a ``recall`` share of the true neighbours."""
+        pairs, rotation = truth.select("query_id", "vec_id").toArrow(), self.rotation
+
+        def measure(rows: pa.Table, blocks: Batches) -> Batches:
+            shard = _Shard(rows, rotation)
+            homes = {"vec_id": shard.rows.ids, "list": arrays.owners_of(np.diff(shard.bounds))}
+            sought = pairs.join(pa.table(homes), "vec_id", join_type="inner")
+            for asked in _unpacked(blocks):
+                lists, askers, detours = shard.probes(asked, 0, np.inf)
+                ids = asked["vec_id"].take(askers)
+                probes = pa.table({"query_id": ids, "list": lists, "detour": detours})
+                reached = sought.join(probes, ["query_id", "list"], join_type="inner")
+                yield from reached.select(["detour"]).to_batches()
+
+        askers = F.broadcast(truth.select(F.col("query_id").alias("vec_id")))
+        blocks = self.route(queries.join(askers, "vec_id", "left_semi"), 0, np.inf)
+        homes = self.rows.join(F.broadcast(truth), "vec_id", "left_semi").select("node").distinct()
+        sides = (side.join(F.broadcast(homes), "node", "left_semi") for side in (self.rows, blocks))
+        measured = at_nodes(*sides, measure, "detour double", _SHARD_THRIFT)
+        return (measured.agg(F.percentile_approx("detour", recall)).first()[0] or 0) + 1e-9
+
+    def probed_share(self, queries: DataFrame, k: int, margin: float) -> float:
+        """The share of all pairs of a query and a listed vector that :meth:`search` looks at."""
+        listed, rotation = self.rows.dropna(), self.rotation
+
+        def count(rows: pa.Table, blocks: Batches) -> Batches:
+            shard = _Shard(rows, rotation)
+            for asked in _unpacked(blocks):
+                pairs = np.diff(shard.bounds)[shard.probes(asked, k, margin)[0]]
+                yield pa.record_batch({"pairs": [pairs.sum()]})
+
+        blocks = self.route(queries, k, margin)
+        counts = at_nodes(listed, blocks, count, "pairs long", _SHARD_THRIFT)
+        probed = counts.agg(F.sum("pairs")).first()[0]
+        return probed / (listed.count() * self._usable_queries(queries).count()) if probed else 0.0
 
     def _usable_queries(self, queries: DataFrame) -> DataFrame:
         fitting = _usable(queries).where(F.size("embedding") <= len(self.rotation))
         return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
-    def _route(self, queries: DataFrame, k: int, probes: int, cell_rows: int) -> DataFrame:
-        """One row per query and ``cell`` that it visits, with the lists ``probed`` there."""
-        centroids, sizes, bounds = self.centroids, self.sizes, arrays.bounds_of(self.sizes)
-        edges = np.append(np.arange(0, bounds[-1], cell_rows), bounds[-1])
-        firsts = np.searchsorted(bounds, edges[:-1], "right") - 1
-        ends = np.searchsorted(bounds, edges[1:])
-
-        def route(batches: Batches) -> Batches:
-            for batch in _in_steps(batches):
-                nearness = _matrix(batch["embedding"], centroids.shape[1]) @ centroids.T
-                order = np.argsort(-nearness, axis=1, kind="stable")
-                passed = np.cumsum(sizes[order], axis=1) - sizes[order]
-                wanted = (np.arange(len(sizes)) < probes) | (passed <= k)
-                probed = np.empty(order.shape, bool)
-                np.put_along_axis(probed, order, wanted, axis=1)
-                for cell, (first, end) in enumerate(zip(firsts, ends)):
-                    query, offset = np.nonzero(probed[:, first:end])
-                    runs = arrays.run_bounds(query)
-                    lists = arrays.list_array((first + offset).astype(np.int32), runs)
-                    visitors = batch.take(query[runs[:-1]]).append_column("probed", lists)
-                    yield visitors.append_column("cell", np.full(len(lists), cell, np.int32))
-
-        added = {"probed": F.lit(None).cast("array<int>"), "cell": F.lit(0)}
-        return queries.mapInArrow(route, queries.withColumns(added).schema)
-
-
-def _runs(batches: Batches):
-    """Yield ((cell, whether the rows are queries), rows) for each run of such rows."""
-    for batch in batches:
-        keys = 2 * batch["cell"].to_numpy() + batch["list"].is_null().to_numpy(False)
-        for start, end in pairwise(arrays.run_bounds(keys)):
-            yield divmod(keys[start], 2), batch[start:end]
-
-
-def _scan_lists(
-    queries: pa.RecordBatch,
-    rows: ColumnBlocks,
-    lists: np.ndarray,
-    rotation: np.ndarray,
-    k: int,
-    confidence: float,
-) -> pa.RecordBatch:
-    nearest, probed = Nearest(_blocks(queries, rotation), k), arrays.flat(queries["probed"])
-    order = np.argsort(probed, kind="stable")
-    askers = arrays.owners_of(arrays.list_lengths(queries["probed"]))[order]
-    for start, end in pairwise(arrays.run_bounds(probed[order])):
-        number = probed[order[start]]
-        span = range(*np.searchsorted(lists, [number, number + 1]))
-        nearest.scan(askers[start:end], rows, span, confidence)
-    return pa.record_batch(nearest.found())
-
 
 def recall_of(found: DataFrame, truth: DataFrame) -> float:
     """The share of the true neighbours that were found; 1 if there are none."""
@@ -260,12 +333,12 @@ def recall_of(found: DataFrame, truth: DataFrame) -> float:
 def nearest_neighbours(
     embeddings: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.97
 ) -> tuple[DataFrame, float]:
-    """Index ``embeddings``, search them with enough probes for ``recall``, and measure the recall.
+    """Index ``embeddings``, search them with enough margin for ``recall``, and measure the recall.
 
-    The probes are tuned on one sample of the queries and the recall is measured on another. See
+    The margin is tuned on one sample of the queries and the recall is measured on another. See
     :meth:`VectorIndex.build` and :meth:`VectorIndex.search` for the result and for odd rows.
     """
-    index = VectorIndex.build(embeddings)
-    probes = index.probes_for(queries, index.brute_force(queries, k, seed=1), recall)
-    found = materialize(index.search(queries, k, probes), "neighbours")
+    index = VectorIndex.build(embeddings, k)
+    margin = index.margin_for(queries, index.brute_force(queries, k, seed=1), recall)
+    found = materialize(index.search(queries, k, margin), "neighbours")
     return found, recall_of(found, index.brute_force(queries, k, seed=2))

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pullscribe.llm.dimension_scan import CONFIDENCE, ColumnBlocks, Nearest, unit
-from pullscribe.llm.neighbours import VectorIndex, nearest_neighbours
+from pullscribe.llm.neighbours import LIST_ROWS, VectorIndex, nearest_neighbours
 from pullscribe.llm.queries import embedding_neighbours, load
 from tests.llm.support import with_clashes
 from tests.support import frame, rows_of
@@ -37,20 +38,39 @@ def test_the_scan_abandons_most_candidates_early_and_keeps_the_nearest():
     assert nearest.blocks_read < 0.25 * len(queries) * 5000 * len(rows.blocks)
 
 
-def test_few_lists_suffice_for_clusters_and_a_crowd_of_copies_spans_cells(spark):
+def test_few_lists_suffice_for_clusters_and_a_crowd_of_copies_keeps_its_ties(spark):
     vectors, queries = clustered(6000, 48), np.arange(0, 6000, 50)
     vectors[::3] = vectors[0]
     table = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
     index, asked = VectorIndex.build(table), table.where("vec_id % 50 = 0")
     truth = index.brute_force(asked, 5)
     assert set(rows_of(truth, "query_id", "vec_id")) == true_neighbours(vectors, queries)
-    probes = index.probes_for(asked, truth, recall=0.97)
-    assert index.sizes.sum() == 6000 and probes < len(index.sizes) / 2
-    found = set(rows_of(index.search(asked, 5, probes), "query_id", "vec_id"))
+    margin = index.margin_for(asked, truth, recall=0.97)
+    assert index.rows.count() == 6000 and index.probed_share(asked, 5, margin) < 0.5
+    found = set(rows_of(index.search(asked, 5, margin), "query_id", "vec_id"))
     assert len(found & true_neighbours(vectors, queries)) > 0.95 * 5 * len(queries)
     assert {other for query, other in found if query == 150} == {0, 3, 6, 9, 12}
 
 
+def test_lists_follow_the_rows_and_a_query_reaches_few_shards(spark):
+    vectors, queries = clustered(12_000, 32), np.arange(0, 12_000, 50)
+    # No centroid can part multiples of one vector.
+    vectors[1:1000:2] = -vectors.mean(axis=0) * np.arange(1, 501)[:, None]
+    table = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
+    index = VectorIndex.build(table, shard_rows=400, max_sample_values=100 * 32)
+    shards = index.rows.groupBy("node").agg(F.count("*"), F.countDistinct("list")).collect()
+    _, rows, lists = zip(*shards)
+    assert len(index.levels) > 1 and max(rows) <= 400 and sum(rows) == 12_000
+    assert sum(lists) >= 12_000 / LIST_ROWS
+
+    asked = table.where("vec_id % 50 = 0")
+    margin = index.margin_for(asked, index.brute_force(asked, 5), recall=0.95)
+    copies = index.route(asked, 5, margin).agg(F.sum(F.size("queries"))).first()[0]
+    assert copies < 0.15 * len(queries) * len(shards)
+    found = set(rows_of(index.search(asked, 5, margin), "query_id", "vec_id"))
+    assert len(found & true_neighbours(vectors, queries)) > 0.93 * 5 * len(queries)
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300]), (1, [-1.0, 0.0])]
