@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from pullscribe.schemas import ADDRESS, BIGINT, INT, KEY, schema_of
 from pullscribe.session import session_settings, shuffle_partitions
 from pullscribe.sources.folders import list_names
 from pullscribe.sources.scratch import materialize
-from pullscribe.sources.tables import read_table
+from pullscribe.sources.tables import empty_table, read_table
 
 LAYOUT = schema_of(key_hash=BIGINT, hash_prefix=INT)
 
@@ -76,17 +76,24 @@ def read_by_key(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return read_table(spark, path, schema_of(schema, LAYOUT))
 
 
-def fetch(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Copy to scratch space the rows of ``table`` whose key is in ``wanted``, and maybe a few more.
+def fetch(table: DataFrame, wanted: DataFrame, since: str | None = None) -> DataFrame:
+    """Copy to scratch space the rows of ``table`` whose key is in ``wanted``, and maybe some more.
 
-    ``table`` is any filter or union of folders read by :func:`read_by_key`. A key with a null part
-    matches nothing. At most :data:`MAX_NAMED_KEYS` hashes are collected, and one bitmap of bounded
-    size is broadcast at a time.
+    ``table`` is any filter or union of folders read by :func:`read_by_key`. ``since`` names an
+    integer column of both, such as a time: a key's rows below its least wanted value are not
+    needed. A key with a null part matches nothing. At most :data:`MAX_NAMED_KEYS` hashes are
+    collected, and one bitmap of bounded size is broadcast at a time.
     """
-    hashes = wanted.dropna(subset=KEY).select(_key_hash().alias("key_hash")).distinct()
-    count = hashes.count()
+    keys = wanted.dropna(subset=KEY).groupBy(_key_hash().alias("key_hash"))
+    hashes = keys.agg(F.min(since or F.lit(0)).alias("least"))
+    summary = hashes.agg(F.count("*"), F.min("least"))
+    count, least = summary.first() if table.inputFiles() else (0, None)
+    if not count:
+        return empty_table(table.sparkSession, table.drop(*LAYOUT.names).schema)
+    if since:
+        table = table.where(F.col(since) >= least)
     if count <= MAX_NAMED_KEYS:
-        found = [table.where(_names(sorted(row.key_hash for row in hashes.collect())))]
+        found = [table.where(_naming(sorted(hashes.select("least", "key_hash").collect()), since))]
     else:
         ranges = _ranges(count // KEYS_PER_RANGE + 1)
         found = [narrow(table.where(one), hashes.where(one), ["key_hash"]) for one in ranges]
@@ -101,17 +108,15 @@ def _ranges(count: int) -> list[Column]:
     return [(F.col("key_hash") >= low) & (F.col("key_hash") < high) for low, high in pairwise(cuts)]
 
 
-def _names(hashes: list[int]) -> str:
-    """SQL that is true for these sorted hashes. As columns, each would cost a call into the JVM."""
-    if not hashes:
-        return "false"
-    folders = {(value >> _HASH_BITS - bits) + 2**bits for value in hashes for bits in _PREFIX_BITS}
-    return f"hash_prefix IN ({','.join(map(str, folders))}) AND ({_search_tree(hashes)})"
+def _naming(keys: list[Row], since: str | None) -> str:
+    """SQL for the rows of some keys; as columns, each would cost a call into the JVM.
 
-
-def _search_tree(hashes: list[int]) -> str:
-    if len(hashes) <= _HASHES_PER_LIST:
-        return f"key_hash IN ({','.join(f'{value}L' for value in hashes)})"
-    half = len(hashes) // 2
-    lower, upper = _search_tree(hashes[:half]), _search_tree(hashes[half:])
-    return f"key_hash < {hashes[half]}L AND ({lower}) OR key_hash >= {hashes[half]}L AND ({upper})"
+    The keys come in the order of their least value, so those of one list want much the same rows.
+    """
+    per_list = -(-len(keys) * _HASHES_PER_LIST // MAX_NAMED_KEYS) if since else _HASHES_PER_LIST
+    lists = []
+    for first in range(0, len(keys), per_list):
+        hashes = ",".join(f"{key.key_hash}L" for key in keys[first : first + per_list])
+        lists.append(f"key_hash IN ({hashes}) AND {since or 0} >= {keys[first].least}L")
+    folders = {(key.key_hash >> _HASH_BITS - n) + 2**n for key in keys for n in _PREFIX_BITS}
+    return f"hash_prefix IN ({','.join(map(str, folders))}) AND ({' OR '.join(lists)})"

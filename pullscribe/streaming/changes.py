@@ -1,11 +1,13 @@
 """Jobs on the stream of pull request changes, which repeats and reorders its rows."""
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pullscribe.functions.times import MICROSECOND, epoch_micros
 from pullscribe.operators.changes import changed_states
 from pullscribe.operators.keyed import keep_last, look_up
 from pullscribe.operators.outcomes import resolve_from_states
@@ -17,7 +19,11 @@ from pullscribe.sources.snapshots import existing_snapshot_table, indexed, quara
 from pullscribe.sources.upserts import UpsertTable
 from pullscribe.streaming.batches import for_each_batch
 
-RESOLUTIONS = schema_of(RESOLVED, requested_at=TIME, revision=BIGINT)
+# Spark hands Parquet no filter on a time without zone, so both tables have theirs as a number too.
+RESOLUTIONS = schema_of(RESOLVED, requested_at=TIME, micros=BIGINT, revision=BIGINT)
+SEEN_CHANGES = schema_of(KEY_STATES, micros=BIGINT)
+# A key that changed within this time before its requests needs none of its older history.
+LOOK_BACK = timedelta(hours=1)
 
 
 def maintain_snapshot(
@@ -41,14 +47,14 @@ def maintain_snapshot(
 def resolutions_table(spark: SparkSession, path: str) -> UpsertTable:
     """Each request's current outcome; ``revision`` is the micro-batch that last decided it."""
     latest = partial(keep_last, keys=["request_id"], order=["revision"])
-    in_time = ["requested_at", "request_id"]
+    in_time = ["micros", "request_id"]
     return UpsertTable(spark, f"{path}/outcomes", RESOLUTIONS, latest, key_order=in_time)
 
 
 def seen_changes_table(spark: SparkSession, path: str) -> UpsertTable:
     """The key state that each usable change so far has set."""
-    in_time = ["changed_at", "change_id"]
-    return UpsertTable(spark, f"{path}/changes", KEY_STATES, DataFrame.distinct, key_order=in_time)
+    folder, in_time = f"{path}/changes", ["micros", "change_id"]
+    return UpsertTable(spark, folder, SEEN_CHANGES, DataFrame.distinct, key_order=in_time)
 
 
 def resolve_with_changes(
@@ -60,11 +66,11 @@ def resolve_with_changes(
 ) -> StreamingQuery:
     """Resolve arriving requests against the pull requests as they stood when each was made.
 
-    A request is resolved at once from the snapshot and the changes seen so far. A change that
-    comes after requests it precedes has those, and only those, resolved again, so it does not
-    matter which stream runs ahead. Snapshot, changes and outcomes are all stored by key hash, so a
-    micro-batch reads the history of its own keys and no other. Pass a snapshot made by
-    ``index_snapshot``, or every start lays out a copy of its own.
+    A request is resolved at once from the snapshot and the changes seen so far. A change that comes
+    after requests it precedes has those, and only those, resolved again, so it does not matter
+    which stream runs ahead. Snapshot, changes and outcomes are all stored by key hash, so a
+    micro-batch reads the history of its own keys only, and of a busy key only the latest. Pass a
+    snapshot made by ``index_snapshot``, or every start lays out a copy of its own.
     """
     spark, snapshot = requests.sparkSession, indexed(pull_requests)
     outcomes, seen_states = resolutions_table(spark, path), seen_changes_table(spark, path)
@@ -72,26 +78,44 @@ def resolve_with_changes(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark), cached(batch):
-            states = batch.where(F.col("change_id").isNotNull())
+            states = _timed(batch.where(F.col("change_id").isNotNull()), "changed_at")
             seen_states.upsert(states, batch_id)
             new = batch.where(F.col("change_id").isNull()).select(addressed.columns)
             reopened = _overtaken(outcomes, states).select(new.columns)
             due = materialize(new.unionByName(reopened), "due")
-            # Snapshot rows have no time of change, and so precede every change.
-            history = snapshot.unionByName(seen_states.uncombined(), allowMissingColumns=True)
-            resolved = resolve_from_states(due, fetch(history, due))
-            with cached(resolved.withColumn("revision", F.lit(batch_id))) as revised:
+            resolved = resolve_from_states(due, _history_of(due, snapshot, seen_states))
+            revised = _timed(resolved, "requested_at").withColumn("revision", F.lit(batch_id))
+            with cached(revised):
                 outcomes.upsert(revised, batch_id, unique=True)
 
     both = addressed.unionByName(changed_states(changes), allowMissingColumns=True)
     return for_each_batch(both, handle, path, interval)
 
 
+def _timed(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn("micros", epoch_micros(F.col(time)))
+
+
+def _history_of(due: DataFrame, snapshot: DataFrame, seen_states: UpsertTable) -> DataFrame:
+    """The key states that may decide some requests. Those of the snapshot have no time."""
+    asked, changes = _timed(due, "requested_at"), seen_states.uncombined()
+    since = F.col("micros") - LOOK_BACK // MICROSECOND
+    recent = fetch(changes, asked.withColumn("micros", since), since="micros")
+    first_request = F.min(F.when(F.isnull("change_id"), F.col("micros")))
+    first_state = F.min(F.when(F.isnotnull("change_id"), F.col("micros")))
+    undecided = (
+        asked.unionByName(recent, allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.coalesce(first_request < first_state, F.lit(True)).alias("needs_older"))
+        .where("needs_older")
+    )
+    everything = changes.unionByName(snapshot, allowMissingColumns=True)
+    return recent.unionByName(fetch(everything, undecided))
+
+
 def _overtaken(outcomes: UpsertTable, states: DataFrame) -> DataFrame:
     """The stored requests that were made at or after a new change to their key, reopened."""
-    # As a literal, the time lets Parquet skip older parts and the older pages of a hot key.
-    earliest = F.lit(states.agg(F.min("changed_at").cast("string")).first()[0]).cast(TIME)
-    recent = fetch(outcomes.uncombined().where(F.col("requested_at") >= earliest), states)
+    recent = fetch(outcomes.uncombined(), states, since="micros")
     first_changes = states.groupBy(*KEY).agg(F.min("changed_at").alias("changed_at"))
     touched = look_up(recent, first_changes, KEY, "inner")
     affected = touched.where("requested_at >= changed_at")

@@ -12,7 +12,7 @@ from pullscribe import (
     open_snapshot,
     read_snapshot,
 )
-from pullscribe.schemas import CHANGES, KEY, PULL_REQUESTS, REQUESTS, TIME
+from pullscribe.schemas import CHANGES, PULL_REQUESTS, REQUESTS, TIME
 from pullscribe.sources import by_key
 from pullscribe.sources.by_key import PAGE_ROWS, fetch, read_by_key, write_by_key
 from pullscribe.sources.tables import stream_table
@@ -107,6 +107,7 @@ def test_a_small_batch_reads_a_small_share_of_a_large_snapshot(spark, out, large
 
 
 def test_a_batch_reads_no_more_when_the_history_grows_tenfold(spark, out, large_snapshot):
+    # Pull request 0 has a third of all requests and changes, and every batch touches it.
     def run() -> None:
         requests = stream_table(spark, f"{out}/requests", REQUESTS)
         feed = stream_table(spark, f"{out}/changes", CHANGES)
@@ -114,27 +115,32 @@ def test_a_batch_reads_no_more_when_the_history_grows_tenfold(spark, out, large_
         resolve_with_changes(requests, feed, snapshot, f"{out}/job").awaitTermination()
 
     def add_history(first: int, end: int) -> None:
-        number, time = F.col("pull_number").cast("bigint"), F.lit(str(START)).cast(TIME)
-        keys = pull_requests(spark, end).where(number >= first)
-        ref = F.format_string("refs/pull/%d/merge", number)
-        asked = keys.select(number, F.lit("a/b"), ref, F.lit(""), time, time)
-        changed = keys.select(*KEY, F.lit("CHANGED"), time, number, F.lit("upsert"))
+        time = F.lit(str(START)).cast(TIME) + F.make_dt_interval(mins=F.col("id").cast("int"))
+        number = F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0).cast("int")
+        rows, ref = spark.range(first, end), F.format_string("refs/pull/%d/merge", number)
+        asked = rows.select("id", F.lit("a/b"), ref, F.lit(""), time, time)
+        subject = F.format_string("C%d", "id")
+        changed = rows.select(F.lit("a"), F.lit("b"), number, subject, time, "id", F.lit("upsert"))
         asked.toDF(*REQUESTS.names).write.mode("append").parquet(f"{out}/requests")
         changed.toDF(*CHANGES.names).write.mode("append").parquet(f"{out}/changes")
         run()
 
-    def rows_read_by_batch(numbers: range) -> int:
-        deliver(f"{out}/requests", REQUESTS, [request(-n, number=n + 500) for n in numbers])
-        deliver(f"{out}/changes", CHANGES, [change(10**6 + n, "LATE", at(0), n) for n in numbers])
+    def rows_read_by_batch(minute: int, numbers: list[int]) -> int:
+        asked = [request(-minute - n, number=n, time=at(60 * minute)) for n in [0, *numbers]]
+        late = [change(10**6 + n, "LATE", at(60 * n), n) for n in numbers]
+        late.append(change(10**6 + minute, "LATE", at(60 * (minute - 3)), 0))
+        deliver(f"{out}/requests", REQUESTS, asked)
+        deliver(f"{out}/changes", CHANGES, late)
         with measured(spark) as cost:
             run()
         return cost["rows_read"]
 
-    add_history(0, 20_000)
-    before = rows_read_by_batch(range(1, 6))
-    add_history(20_000, 200_000)
-    after = rows_read_by_batch(range(6, 11))
+    add_history(0, 12_000)
+    before = rows_read_by_batch(12_000, [1, 2, 4, 5])
+    add_history(12_000, 120_000)
+    after = rows_read_by_batch(120_000, [7, 8, 10, 11])
     assert after < 1.2 * before < 6000
 
-    counts = resolutions_table(spark, f"{out}/job").read().groupBy("subject_id").count()
-    assert rows_of(counts) == [("CHANGED", 200_000), ("LATE", 10)]
+    outcomes = resolutions_table(spark, f"{out}/job").read()
+    unusual = outcomes.where("NOT subject_id <=> concat('C', request_id)").groupBy("subject_id")
+    assert rows_of(unusual.count()) == [("C12000", 1), ("LATE", 19)]
