@@ -30,12 +30,13 @@ _SECRET = (
     rf"""|(?<=(?i:token|secret|key|password)["']? ?[=:] ?["']?)){_TOKEN}++"""
 )
 
-WORD_START = rf"(?<![{_ALPHANUMERIC}_])"
+# The start of a word that is not a plain lower-case one. The cheapest tests come first.
+MENTION_START = rf"(?<![a-z])(?![a-zß-ÿ]*+(?:[ ,]|\.\s))(?<![{_ALPHANUMERIC}_])"
 WORD_END = rf"(?![{_ALPHANUMERIC}_])"
 
 _NUMBERS = "|".join(IDENTIFIERS[kind] for kind in ("ip", "ssn", "card", "phone", "street"))
 _CODES = "|".join([*(IDENTIFIERS[kind] for kind in ("email", "ipv6", "iban")), _SECRET])
-# Any identifier, to be looked for at the start of a word. Plain words are ruled out first.
-IDENTIFIER = rf"(?![a-z]++[ ,])(?:{_CODES}|(?=[\d+(])(?:{_NUMBERS})){WORD_END}"
+# Any identifier, to be looked for where a mention may start.
+IDENTIFIER = rf"(?:{_CODES}|(?=[\d+(])(?:{_NUMBERS})){WORD_END}"
 # What a text with an identifier must hold. This is many times cheaper to search for.
 HINT = "[0-9@]"

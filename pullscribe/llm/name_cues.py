@@ -97,10 +97,10 @@ CUE_AFTER = rf",? (?:{'|'.join(CUES_AFTER)}){WORD_END}"
 HAN_NAME = rf"[{''.join(HAN_FAMILY_NAMES)}]\p{{IsHan}}{{0,2}}?(?={_HAN_TITLE})"
 HAN_TITLE_NEXT = f"(?={_HAN_TITLE})"
 
-# A text without this has only single words that open sentences, which name nobody and do not vote.
-HINT = (
-    rf"(?=[\p{{Lu}}{''.join(title[0] for title in sum(HAN_TITLES.values(), []))}])"
-    rf"(?:(?<=[\p{{L}}\p{{M}},:][\s-]{{1,2}})|"
-    rf"(?=\p{{L}}{{1,8}}+\.)(?:{_TITLE}|\p{{Lu}}\.)\s{{0,2}}\p{{Lu}}"
-    rf"|[\p{{L}}\p{{M}}]{{1,31}}+{CUE_AFTER}|{_HAN_TITLE})"
+_TELLING_CAPITAL = (
+    rf"(?<=[\p{{L}}\p{{M}},:][\s-]{{1,2}})|[\p{{L}}\p{{M}}]{{1,31}}+{CUE_AFTER}"
+    rf"|(?=\p{{L}}{{1,8}}+\.)(?:{_TITLE}|\p{{Lu}}\.)\s{{0,2}}\p{{Lu}}"
 )
+# A text without this has only single words that open sentences, which name nobody and do not vote.
+# It takes a character and then looks back at it, which passes over most of a text fastest.
+HINT = rf"[^a-z ](?<=(?=(?=\p{{Lu}})(?:{_TELLING_CAPITAL})|(?=[一-鿿])(?:{_HAN_TITLE})).)"

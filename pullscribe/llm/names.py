@@ -11,6 +11,9 @@ Each span is scored as a whole, from three sources:
    and every word of a person's name is that name wherever else the text has it.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +61,7 @@ def han_patterns(text: Column) -> Column:
         )
 
     titled = F.regexp_extract_all(text, F.lit(cues.HAN_NAME), 0)
-    may_have = F.exists(F.lit(sum(cues.HAN_TITLES.values(), [])), lambda t: F.contains(text, t))
+    may_have = reduce(or_, map(text.contains, sum(cues.HAN_TITLES.values(), [])))
     return F.when(may_have, F.transform(F.array_distinct(titled), patterns))
 
 
@@ -71,6 +74,26 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(cues.SPAN_WORD), 0)
 
 
+def without_plain_openers(texts: DataFrame) -> DataFrame:
+    """Drop from each text's ``mentions`` the many single words that just open a sentence.
+
+    Such a word can be a name only if a word with the same first letters stands out in that text.
+    """
+
+    def stands_out(found: Column) -> Column:
+        return F.concat(found.before, found.mention, found.after).rlike(cues.HINT)
+
+    def matters(found: Column) -> Column:
+        word, is_one_word = F.lower(found.mention), found.mention.rlike(r"^[\p{Lu}\p{Ll}]+$")
+        return ~is_one_word | F.array_contains("openings", F.left(word, F.lit(2))) | _listed(word)
+
+    notable = F.lower(F.array_join(F.filter("mentions", stands_out).mention, " "))
+    openings = F.array_distinct(F.regexp_extract_all(notable, F.lit(r"(?<!\p{L})\p{L}."), 0))
+    # A generator keeps the optimizer from computing the openings again for each mention.
+    with_openings = texts.withColumn("openings", F.explode(F.array(openings)))
+    return with_openings.withColumn("mentions", F.filter("mentions", matters)).drop("openings")
+
+
 def _weigh(spans: DataFrame) -> DataFrame:
     """Add the ``evidence`` of each span's own shape and context, and the ``gender`` shown there."""
     span, before, after = F.col("mention"), F.col("before"), F.col("after")

@@ -25,8 +25,8 @@ from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
 
 _ENTITY = ["kind", "identity"]
-# No mention holds this character, so it can part those of one text.
-_BETWEEN = "\0"
+# The ``part`` of a piece of the old text, which sorts after all words that take its place.
+_OLD = 2**16
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
@@ -46,12 +46,12 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     The ``key`` appears in query plans, so keep the event log as private as the key.
     """
     text = F.col("row.text")
-    identifies = text.rlike(entities.HINT) & text.rlike(entities.WORD_START + entities.IDENTIFIER)
-    is_affected = F.coalesce(identifies | text.rlike(cues.HINT), F.lit(False))
+    identifies = text.rlike(entities.MENTION_START + entities.IDENTIFIER)
+    is_affected = (text.rlike(cues.HINT) | text.rlike(entities.HINT) & identifies).eqNullSafe(True)
     rows = documents.drop("n_entities").select(F.struct("*").alias("row"))
     affected = materialize(_take_apart(rows.where(is_affected)), "personal-data")
 
-    spans = _in_context(affected)
+    spans = materialize(_in_context(affected), "mentions")
     is_span = F.col("mention").rlike(r"^[^\d@]+$")
     words = names.recognise(spans.where(is_span))
     identifiers = spans.where(~is_span).select("number", "place", "mention", _kind().alias("kind"))
@@ -66,61 +66,73 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     kind = F.when(F.col("role") == "initial", "initial").otherwise("name")
     mentions = words.withColumn("kind", F.when(F.col("is_name"), kind))
     mentions = mentions.unionByName(identifiers, allowMissingColumns=True)
-    fillers = F.coalesce("fillers", F.array())
-    rewritten = affected.join(_fillers(mentions, drawn, key), "number", "left").select(
-        F.col("row").withField("text", _interleave(F.col("gaps"), fillers)).alias("row"),
-        F.coalesce("n_entities", F.lit(0)),
-    )
+    rewritten = _put_together(affected.join(_replacements(mentions, drawn, key), "number", "left"))
     untouched = rows.where(~is_affected).withColumn("n_entities", F.lit(0))
     return untouched.union(rewritten).select("row.*", "n_entities")
 
 
 def _take_apart(rows: DataFrame) -> DataFrame:
-    """Give each row a ``number``, and its ``mentions`` and their ``gaps`` in place of its text."""
+    """Give each row a ``number``, and its text as ``pieces``; every second is a mention."""
     text, either = F.col("row.text"), f"{entities.IDENTIFIER}|{cues.SPAN}"
     choices = F.concat_ws("|", F.lit(either), names.han_patterns(text))
-    pattern = F.concat(F.lit(f"{entities.WORD_START}(?:"), choices, F.lit(")"))
-    return rows.withColumn("pattern", pattern).select(
+    pattern = F.concat(F.lit(f"{entities.MENTION_START}(?:"), choices, F.lit(")"))
+    # No text holds its own hash.
+    cut = F.format_string("\uffff%x\uffff", F.xxhash64(text))
+    marked = F.regexp_replace(text, pattern, F.concat(cut, F.lit("$0"), cut))
+    return rows.select(
         F.monotonically_increasing_id().alias("number"),
         F.col("row").withField("text", F.lit(None).cast("string")).alias("row"),
-        F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
-        F.split(text, F.col("pattern")).alias("gaps"),
+        F.split(marked, cut).alias("pieces"),
     )
 
 
 def _in_context(affected: DataFrame) -> DataFrame:
-    """One row per mention, with its ``place`` in its text and what is ``before`` and ``after``."""
-    before, after = (F.slice("gaps", first, F.size("mentions")) for first in (1, 2))
-    zipped = F.arrays_zip("mentions", before.alias("before"), after.alias("after"))
-    return affected.select("number", F.posexplode(zipped).alias("place", "found")).select(
-        "number",
-        "place",
-        F.col("found.mentions").alias("mention"),
-        F.right("found.before", F.lit(names.CONTEXT_CHARACTERS)).alias("before"),
-        F.left("found.after", F.lit(names.CONTEXT_CHARACTERS)).alias("after"),
+    """Each mention that matters, with its ``place`` and the text ``before`` and ``after`` it."""
+    reach = F.lit(names.CONTEXT_CHARACTERS)
+
+    def located(place: Column) -> Column:
+        before, mention, after = (F.get("pieces", 2 * place + step) for step in range(3))
+        context = F.right(before, reach).alias("before"), F.left(after, reach).alias("after")
+        return F.struct(place.alias("place"), mention.alias("mention"), *context)
+
+    count = F.shiftright(F.size("pieces"), 1)
+    places = F.slice(F.sequence(F.lit(0), count), 1, count)
+    found = affected.select("number", F.transform(places, located).alias("mentions"))
+    return names.without_plain_openers(found).select("number", F.inline("mentions"))
+
+
+def _put_together(affected: DataFrame) -> DataFrame:
+    """Each ``row`` with its pieces as text again, and the ``new`` ones in place of the old."""
+
+    def old(text: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), F.lit(_OLD).alias("part"), text.alias("text"))
+
+    def stays(piece: Column, number: Column) -> Column:
+        return (piece.part < _OLD) | ~F.get("merged", number - 1).place.eqNullSafe(piece.place)
+
+    merged = F.sort_array(F.concat(F.transform("pieces", old), "new"))
+    text = F.array_join(F.coalesce(F.filter("merged", stays).text, "pieces"), "")
+    return affected.withColumn("merged", F.when(F.col("n_entities") > 0, merged)).select(
+        F.col("row").withField("text", text), F.coalesce("n_entities", F.lit(0))
     )
 
 
-def _fillers(mentions: DataFrame, drawn: DataFrame, key: str) -> DataFrame:
-    """For each text's ``number``, what takes the place of each of its mentions."""
+def _replacements(mentions: DataFrame, drawn: DataFrame, key: str) -> DataFrame:
+    """For each text's ``number``, the ``new`` pieces for those that are its mentions."""
     first_letter = F.left("mention", F.lit(1))
     # In a text with "Mary Quill", the initial of "M. Quill" is that of Mary's surrogate.
     namesakes = Window.partitionBy("number", F.lower("surname"), first_letter)
     spelled_out = F.min(F.when(F.col("role") == "given", F.left("new", F.lit(1)))).over(namesakes)
     initial = F.coalesce(spelled_out, F.translate(first_letter, *_swapped_capitals(key)))
-    opening = F.when(F.coalesce("part", F.lit(0)) == 0, _BETWEEN)
-    shown = F.concat_ws("", opening, F.coalesce("new", "mention"), "tail").alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "part", shown))).text
+    shown = F.concat_ws("", F.coalesce("new", "mention"), "tail").alias("text")
+    piece = F.struct(F.expr("2 * place + 1 AS place"), F.expr("nvl(part, 0) AS part"), shown)
     return (
         look_up(mentions, drawn, _ENTITY)
         .select("number", "place", "part", "kind", "role", "surname", "mention", "tail", _render())
         .repartition(shuffle_partitions(drawn.sparkSession), "number")
         .withColumn("new", _by_kind(F.col("new"), initial=initial))
         .groupBy("number")
-        .agg(
-            F.split(F.substr(F.array_join(in_order, ""), F.lit(2)), _BETWEEN).alias("fillers"),
-            F.count("new").cast("int").alias("n_entities"),
-        )
+        .agg(F.count("new").cast("int").alias("n_entities"), F.collect_list(piece).alias("new"))
     )
 
 

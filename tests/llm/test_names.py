@@ -11,7 +11,7 @@ import regex
 
 from pullscribe.llm import name_cues as cues
 from pullscribe.llm import names
-from pullscribe.llm.entities import WORD_START
+from pullscribe.llm.entities import MENTION_START
 from pullscribe.llm.formats import NAME_ENDINGS
 from tests.llm.test_surrogates import rewrite
 
@@ -25,6 +25,8 @@ EXAMPLES = {
     "Mr. Kevin Smith came. Smith agreed.": rf"Mr\. {MAN} (\w{{5}}) came\. \1 agreed\.",
     "Dr. Priya Raman met Tobin Brown.": rf"Dr\. {WOMAN} \w{{5}} met {MAN} \w{{5}}\.",
     "John F. Kennedy and Mary Ann Smith": rf"{MAN} [A-EG-Z]\. \w{{7}} and {WOMAN} {WOMAN} \w{{5}}",
+    "Mrs. Aisha Khan met Kevin Brown.": rf"Mrs\. {WOMAN} \w{{4}} met (?!Kevin){MAN} \w{{5}}\.",
+    "San Diego Zoo": "San Diego Zoo",
     "Mrs. Noor Khan": rf"Mrs\. {WOMAN} \w{{4}}",
     "JOHN SMITH; Smith, John": rf"([A-Z]+) ([A-Z]{{5}}); (?=[A-Z][a-z]+, {MAN})(?i:\2, \1)",
     "Maria de Souza": rf"{WOMAN} de \w{{5}}",
@@ -37,7 +39,7 @@ EXAMPLES = {
     "Jane Vane and Okon Bassey": rf"{WOMAN} \w{{4}} and {MAN} \w{{6}}",
 }
 REAL = """Smith Priya Raman Tobin Brown John Kennedy Mary Ann Noor Khan Maria Souza 王 小明 Quill
-    Olivia Stone Marsh Ravi Oakes Ingrid Jane Vane Okon Bassey""".split()
+    Olivia Stone Marsh Ravi Oakes Ingrid Jane Vane Okon Bassey Aisha""".split()
 
 
 @pytest.fixture(scope="module")
@@ -53,8 +55,8 @@ def test_every_part_of_a_name_gets_a_surrogate_of_its_kind_that_is_not_real(rewr
 
 def spans_of(text: str) -> list[SimpleNamespace]:
     """The spans of a Latin text with their words, roles and own evidence."""
-    found, spans = list(regex.finditer(WORD_START + cues.SPAN, text)), []
-    gaps = regex.split(WORD_START + cues.SPAN, text)
+    found, spans = list(regex.finditer(MENTION_START + cues.SPAN, text)), []
+    gaps = regex.split(MENTION_START + cues.SPAN, text)
     for match, before, after in zip(found, gaps, gaps[1:]):
         lead, tokens = before.split()[-2:] if before[-1:].isspace() else [], match[0].split()
         phrases = {" ".join(lead).lower(), *(word.lower() for word in lead[-1:])}
