@@ -42,11 +42,15 @@ OFFICES = """dear hello hi thanks contact president senator governor mayor minis
     captain coach doctor professor author""".split()
 # What else tends to come before a person, and after one.
 CUES_BEFORE = """met meet meets asked ask told thanked married interviewed hired emailed phoned
-    invited author: from: to: cc:""".split()
+    invited author: contact: customer: patient: from: to: cc: signed,""".split()
 CUES_BEFORE += [f"{verb} by" for verb in "written signed posted edited reviewed founded".split()]
 CUES_BEFORE += [f"{verb} to" for verb in "spoke speak talked talk wrote".split()]
 CUES_AFTER = """said says wrote writes told asked replied agreed explained recalled met married died
-    smiled spoke who sagte dijo сказал сказала""".split() + ["was born"]
+    smiled spoke lives works thinks believes who sagte dijo сказал сказала""".split()
+# A birth or an age.
+CUES_AFTER += ["was born", r"\d\d(?=,)"]
+# Prepositions that come before people somewhat more often than before places.
+WEAK_CUES_BEFORE = ["by", "with"]
 # Articles and prepositions that tend to come before places and things.
 CUES_AGAINST = "the a an in at near into across from".split()
 
@@ -63,8 +67,10 @@ OPENERS = """a about after also although an and as ask at because before but by
     you your""".split()
 # Lower-case words inside a name.
 PARTICLES = "al bin da das de del della den der di dos du el ibn la le ten ter van von zu".split()
-# The ending of a Russian surname, which shows the gender and is no part of its identity.
-SURNAME_ENDING = r"(?<=..)(?:(?:ов|ев|ин)а?|ск(?:ий|ая))$"
+# What may follow a name and is no part of it.
+SUFFIXES = "Jr II III IV PhD MD".split()
+# The ending of a Russian surname or patronymic, which shows the gender and not the identity.
+SURNAME_ENDING = r"(?<=..)(?:(?:ов|ев)(?:а|ич|на)?|ина?|ск(?:ий|ая))$"
 
 TITLE_SPELLINGS = {
     gender: [spelled for title in titles for spelled in (f"{title}.", f"{title.upper()}.", title)]
@@ -74,13 +80,14 @@ _TITLE = "|".join(sum(TITLE_SPELLINGS.values(), [])).replace(".", r"\.")
 _HAN_TITLE = "|".join(sum(HAN_TITLES.values(), []))
 
 _WORD = (
-    rf"(?=\p{{Lu}})(?!(?:{_TITLE}){WORD_END})\p{{Lu}}(?:['’]\p{{Lu}})?"
+    rf"(?=\p{{Lu}})(?!(?:{_TITLE}|{'|'.join(SUFFIXES)}){WORD_END})\p{{Lu}}(?:['’]\p{{Lu}})?"
     rf"[\p{{Lu}}\p{{Ll}}\p{{M}}]{{1,30}}+{WORD_END}(?![\w.%+-]{{0,63}}+@)"
 )
 _OPENING = rf"(?!(?i:{'|'.join([*OPENERS, *OFFICES])}){WORD_END})"
 _INITIALS = rf"(?:\p{{Lu}}\. ?){{1,3}}{_OPENING}"
-_JOINT = rf"(?:-| (?:{_INITIALS}|(?:(?:{'|'.join(PARTICLES)})[ -]){{1,2}})?)"
-_INVERTED = rf", {_OPENING}{_WORD}(?= ?[;:(\n]|\.|$)"
+_PARTICLES = rf"(?:(?:{'|'.join(PARTICLES)})[ -]|[dl]['’]){{1,2}}"
+_JOINT = rf"(?:-| (?:{_INITIALS}|{_PARTICLES})?)"
+_INVERTED = rf", {_OPENING}{_WORD}(?: \p{{Lu}}(?=\.(?! ?\p{{Lu}})))?(?= ?[;:(\n]|\.|$)"
 
 # A span is a whole run of capitalised words with its initials and particles, or "Surname, Given".
 SPAN = (
@@ -90,15 +97,15 @@ SPAN = (
 SPAN_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]*|\p{IsHan}+"
 # Within a span: all before a comma, all from a particle on, or else the last word.
 SURNAME = r"^[^,]+(?=,)|(?<![^ .])(?:\p{Ll}.*|[^ .]+)$"
-# The one or two words at the end of the text before a span.
-LEAD = r"(?<!\p{L})(?:\p{L}++ )?\p{L}++[.,:]?(?=\s{1,2}\z)"
+# The one or two words before a span, or before the particles with which its name begins.
+LEAD = rf"(?<!\p{{L}})(?:\p{{L}}++ )??\p{{L}}++[.,:]?(?=\s{{0,2}}(?:{_PARTICLES})?\z)"
 SENTENCE_END = r"""[.!?:\n]["'“” ]*\z"""
 CUE_AFTER = rf",? (?:{'|'.join(CUES_AFTER)}){WORD_END}"
 HAN_NAME = rf"[{''.join(HAN_FAMILY_NAMES)}]\p{{IsHan}}{{0,2}}?(?={_HAN_TITLE})"
 HAN_TITLE_NEXT = f"(?={_HAN_TITLE})"
 
 _TELLING_CAPITAL = (
-    rf"(?<=[\p{{L}}\p{{M}},:][\s-]{{1,2}})|[\p{{L}}\p{{M}}]{{1,31}}+{CUE_AFTER}"
+    rf"(?<=[\p{{L}}\p{{M}},:][\s'’-]{{1,2}})|[\p{{L}}\p{{M}}]{{1,31}}+{CUE_AFTER}"
     rf"|(?=\p{{L}}{{1,8}}+\.)(?:{_TITLE}|\p{{Lu}}\.)\s{{0,2}}\p{{Lu}}"
 )
 # A text without this has only single words that open sentences, which name nobody and do not vote.

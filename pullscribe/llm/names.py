@@ -32,18 +32,23 @@ WEIGHTS = {
     "cue_after": 2,
     "middle_initial": 2,
     "first_initial": 1,
+    "weak_cue_before": 1,
+    "verb_after": 1,
+    "pronoun_after": 1,
     "cue_against": -1,
     "single": -2,
     "overlong": -2,
     "thing": -8,
 }
-# What the words of a span add: a listed given name, and the sign of the votes in either role.
-LISTED, VOTED_GIVEN, VOTED_SURNAME = 3, 2, 1
+# What the words of a span add: a listed given name, the sign of the votes in either role, and a
+# surname that the text also uses on its own.
+LISTED, VOTED_GIVEN, VOTED_SURNAME, SURNAME_ALONE = 3, 2, 1, 1
 # The mean vote on a word counts if it is at least this far from 0. A title votes twice.
 CLEAR_VOTE = 0.25
 CONTEXT_CHARACTERS = 48
 
 _LONGEST_NAME = 4
+_JOINING = [" and ", " & "]
 
 
 def han_patterns(text: Column) -> Column:
@@ -102,12 +107,14 @@ def _weigh(spans: DataFrame) -> DataFrame:
     def comes_after(phrases: list[str]) -> Column:
         return is_among(F.lower(previous), phrases) | is_among(F.lower("lead"), phrases)
 
+    def has_pronoun(gender: str) -> Column:
+        return ~single & after.rlike(rf" (?i:{'|'.join(cues.PRONOUNS[gender])}) ")
+
     def shows(gender: str) -> Column:
         titled = is_among(previous, cues.TITLE_SPELLINGS[gender])
         titled |= is_among(F.left(after, F.lit(2)), cues.HAN_TITLES[gender])
-        pronoun = after.rlike(rf" (?i:{'|'.join(cues.PRONOUNS[gender])}) ")
         is_sure = titled | _listed(first, (gender,))
-        return F.when(is_sure, WEIGHTS["titled"]).otherwise((~single & pronoun).cast("int"))
+        return F.when(is_sure, WEIGHTS["titled"]).otherwise(has_pronoun(gender).cast("int"))
 
     first, last = (F.lower(F.element_at("words", end)) for end in (1, -1))
     single, is_han = ~span.rlike("[ .]"), span.rlike(r"^\p{IsHan}")
@@ -118,6 +125,9 @@ def _weigh(spans: DataFrame) -> DataFrame:
         "cue_after": after.rlike(f"^{cues.CUE_AFTER}"),
         "middle_initial": span.rlike(r"[^.] \p{Lu}\."),
         "first_initial": span.rlike(r"^.\."),
+        "weak_cue_before": comes_after(cues.WEAK_CUES_BEFORE),
+        "verb_after": ~single & after.rlike(r"^ [a-z]{2,}ed\b"),
+        "pronoun_after": has_pronoun("female") | has_pronoun("male"),
         "cue_against": comes_after(cues.CUES_AGAINST),
         "single": single,
         "overlong": F.regexp_count(span, F.lit(r"[^.] \p{Lu}")) >= _LONGEST_NAME,
@@ -132,7 +142,8 @@ def _weigh(spans: DataFrame) -> DataFrame:
                 "evidence": sum(F.col(sign).cast("int") * WEIGHTS[sign] for sign in signs),
                 "gender": shows("female") - shows("male"),
                 "opens": opens & ~F.col("titled") & ~F.col("introduced"),
-                "joined": before.isin(" and ", " & ") & ~F.col("single"),
+                "joins_last": before.isin(_JOINING) & ~F.col("single"),
+                "joins_next": after.isin(_JOINING) & ~F.col("single"),
                 "surname": F.regexp_extract(span, cues.SURNAME, 0),
             }
         )
@@ -143,7 +154,8 @@ def _into_words(weighed: DataFrame) -> DataFrame:
     """One row per word of each span, with its ``identity`` and its ``role`` there."""
     tails = F.slice(F.split("mention", cues.SPAN_WORD), 2, F.size("words"))
     parts = F.posexplode(F.arrays_zip(F.col("words").alias("mention"), tails.alias("tail")))
-    kept = ["number", "place", "evidence", "gender", "titled", "single", "thing", "joined", "opens"]
+    kept = ["number", "place", "evidence", "gender", "titled", "single", "thing", "opens"]
+    kept += ["joins_last", "joins_next", "surname"]
     word, small = F.col("mention"), F.lower("mention")
     role = (
         F.when(is_among(word, cues.HAN_FAMILY_NAMES), "surname")
@@ -156,8 +168,8 @@ def _into_words(weighed: DataFrame) -> DataFrame:
     # A hyphen stands for the ending of a Russian surname.
     stem = F.regexp_replace(small, cues.SURNAME_ENDING, "-")
     return (
-        weighed.select(*kept, "surname", parts.alias("part", "word"))
-        .select(*kept, "surname", "part", "word.*")
+        weighed.select(*kept, parts.alias("part", "word"))
+        .select(*kept, "part", "word.*")
         .withColumns({"role": role, "listed": _listed(small)})
         .withColumn("identity", F.when(F.col("listed"), small).otherwise(stem))
     )
@@ -185,21 +197,24 @@ def recognise(spans: DataFrame) -> DataFrame:
     """
     words = materialize(_into_words(_weigh(spans)), "capitalised-words")
     in_span, alike = (Window.partitionBy("number", name) for name in ("place", "identity"))
-    span_before = Window.partitionBy("number").orderBy("place").rangeBetween(-1, -1)
+    in_text = Window.partitionBy("number").orderBy("place")
 
     def best(role: str, worth: Column) -> Column:
         return F.coalesce(F.max(F.when(F.col("role") == role, worth)).over(in_span), F.lit(0))
 
     vote, score = F.coalesce("vote", F.lit(0)), F.col("score")
     as_given = best("given", F.when(F.col("listed"), LISTED).otherwise(vote * VOTED_GIVEN))
-    follows_person = F.col("joined") & (F.max(score).over(span_before) >= PERSON)
+    as_surname = best("surname", vote * VOTED_SURNAME + F.col("alone") * SURNAME_ALONE)
+    last, following = (F.max(score).over(in_text.rangeBetween(n, n)) >= PERSON for n in (-1, 1))
+    joins_person = F.col("joins_last") & last | F.col("joins_next") & following
     has_known_surname = F.max(F.col("is_known") & (F.col("role") == "surname")).over(in_span)
     is_name = F.col("is_person") | ~F.col("thing") & (F.col("is_known") | has_known_surname)
     judged = (
         look_up(words, _votes(words), ["identity", "role"])
         .repartition(shuffle_partitions(spans.sparkSession), "number")
-        .withColumn("score", F.col("evidence") + as_given + best("surname", vote * VOTED_SURNAME))
-        .withColumn("is_person", score + F.when(follows_person, PERSON).otherwise(0) >= PERSON)
+        .withColumn("alone", F.max("single").over(alike).cast("int"))
+        .withColumn("score", F.col("evidence") + as_given + as_surname)
+        .withColumn("is_person", score + F.when(joins_person, PERSON).otherwise(0) >= PERSON)
         .withColumn("is_known", F.max(F.expr("is_person AND role <> 'initial'")).over(alike))
         .withColumn("is_name", is_name)
     )

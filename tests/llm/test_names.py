@@ -27,6 +27,8 @@ EXAMPLES = {
     "John F. Kennedy and Mary Ann Smith": rf"{MAN} [A-EG-Z]\. \w{{7}} and {WOMAN} {WOMAN} \w{{5}}",
     "Mrs. Aisha Khan met Kevin Brown.": rf"Mrs\. {WOMAN} \w{{4}} met (?!Kevin){MAN} \w{{5}}\.",
     "San Diego Zoo": "San Diego Zoo",
+    "Mr. van Oakes Jr. and Dr.Vane saw Mme d'Arcy": r"Mr\. van \w+ Jr\. and Dr\.\w+ saw Mme d'\w+",
+    "Ueli Amrein visited Paris. Amrein was glad.": r"\w+ (\w{6}) visited Paris\. \1 was glad\.",
     "Mrs. Noor Khan": rf"Mrs\. {WOMAN} \w{{4}}",
     "JOHN SMITH; Smith, John": rf"([A-Z]+) ([A-Z]{{5}}); (?=[A-Z][a-z]+, {MAN})(?i:\2, \1)",
     "Maria de Souza": rf"{WOMAN} de \w{{5}}",
@@ -39,7 +41,7 @@ EXAMPLES = {
     "Jane Vane and Okon Bassey": rf"{WOMAN} \w{{4}} and {MAN} \w{{6}}",
 }
 REAL = """Smith Priya Raman Tobin Brown John Kennedy Mary Ann Noor Khan Maria Souza 王 小明 Quill
-    Olivia Stone Marsh Ravi Oakes Ingrid Jane Vane Okon Bassey Aisha""".split()
+    Olivia Stone Marsh Ravi Oakes Ingrid Jane Vane Okon Bassey Aisha Arcy Ueli Amrein""".split()
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +70,9 @@ def spans_of(text: str) -> list[SimpleNamespace]:
             "cue_after": regex.match(cues.CUE_AFTER, after),
             "middle_initial": any(token.endswith(".") for token in tokens[1:]),
             "first_initial": tokens[0].endswith("."),
+            "weak_cue_before": phrases & set(cues.WEAK_CUES_BEFORE),
+            "verb_after": not single and re.match(r" \w\w+ed\b", after),
+            "pronoun_after": not single and re.search(" (?i:he|she|his|her) ", after),
             "cue_against": phrases & set(cues.CUES_AGAINST),
             "single": single,
             "overlong": sum(token.istitle() for token in tokens) > 4,
@@ -78,7 +83,7 @@ def spans_of(text: str) -> list[SimpleNamespace]:
         surname = None if single and not signs["titled"] else words[0 if "," in match[0] else -1]
         roles = {word: "surname" if word == surname else "given" for word in words if word[1:]}
         evidence = sum(names.WEIGHTS[sign] for sign, holds in signs.items() if holds)
-        joined = before == " and " and not single
+        joined = [side for side, gap in ((-1, before), (1, after)) if gap == " and " and not single]
         spans.append(SimpleNamespace(**signs, roles=roles, evidence=evidence, joined=joined))
     return spans
 
@@ -100,12 +105,16 @@ def by_plain_python(texts: list[str]) -> list[list[str]]:
 
     results = []
     for spans in corpus:
-        known, score = set(), 0
+        known, alone = set(), {word for span in spans if span.single for word in span.roles}
         for span in spans:
-            bonus, score = names.PERSON * (span.joined and score >= names.PERSON), span.evidence
+            span.score = span.evidence
             for role in ("given", "surname"):
-                score += max((worth(w, r) for w, r in span.roles.items() if r == role), default=0)
-            span.is_person = score + bonus >= names.PERSON
+                own = [word for word in span.roles if span.roles[word] == role]
+                span.score += max((worth(word, role) for word in own), default=0)
+            span.score += names.SURNAME_ALONE * any(word in alone for word in own)
+        for place, span in enumerate(spans):
+            joins_person = any(spans[place + side].score >= names.PERSON for side in span.joined)
+            span.is_person = span.score + names.PERSON * joins_person >= names.PERSON
             known |= span.roles.keys() if span.is_person else set()
         results.append([])
         for span in spans:
@@ -117,6 +126,7 @@ def by_plain_python(texts: list[str]) -> list[list[str]]:
 
 ABOUT_PEOPLE = ["Dr. {} {} was late.", "We met {} {} there.", "Then {} {} said no."]
 ABOUT_PEOPLE += ["It was signed by {} {}.", "So {} Q. {} won.", "{0} {1} wrote it, and {1} left."]
+ABOUT_PEOPLE += ["{} {} visited us on her way.", "{0} {1} opened it. We thank {1}."]
 # These have no cue, so only the votes of other texts can tell.
 ABOUT_PEOPLE += ["A prize for {} {}.", "{} {} has left.", "Also: {1}, {0}.", "Jane Roe and {} {}"]
 ABOUT_PLACES = ["We live in {} {}.", "The road to {} {} is long.", "{} {} has a harbour."]
