@@ -32,7 +32,8 @@ def cut_pieces(
 
     Gives ``doc_id``, the ``piece`` from 0, its ``start`` in the document, its ``length`` and its
     packed ``ids``. A null or empty text is one piece that holds ``end_id``. Every row gives its own
-    pieces, also a repeated one or one without an id, and other columns are ignored.
+    pieces, also a repeated one or one without an id. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     width = PACKED_ID.itemsize
     ended = F.concat("ids", F.lit(np.array([end_id], PACKED_ID).tobytes()))
@@ -97,7 +98,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
 
 
 def gather_sequences(placed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` with its packed ``ids`` and the ``lengths`` of its pieces."""
+    """One row per ``sequence_id`` with its packed ``ids`` and the ``lengths`` of its pieces.
+
+    A piece without a sequence is left out, repeated pieces each keep their own place, other columns
+    are ignored, and an empty table gives no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     return (
         placed.dropna(subset=["sequence_id"])

@@ -43,6 +43,6 @@ def prose(random: Random, sentences: int) -> str:
 def sql_rows(data_dir: Path, sql: str) -> Counter:
     """The rows of DuckDB SQL over the corpus tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "pages", "labels", "embeddings"):
+        for name in ("documents", "pages", "labels", "embeddings", "conversations"):
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir / name}.parquet'")
         return Counter(connection.sql(sql).fetchall())

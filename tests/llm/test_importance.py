@@ -1,5 +1,6 @@
 """Importance resampling: held-out accuracy, the sampling law, and odd rows."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -25,6 +26,29 @@ def indifferent(session) -> ImportanceModel:
     return ImportanceModel.fit(nothing, nothing)
 
 
+def test_log_weights_equal_those_of_two_plainly_counted_models(spark):
+    def features(text: str) -> list[int]:
+        # Each word is hashed alone with the word before it, so no batching can matter.
+        said = text.split()
+        pairs = [" ".join(said[max(n - 1, 0) : n + 1]) for n in range(len(said))]
+        return [bucket for pair in pairs for bucket in hashed_ngrams(pa.array([pair]))[0][:, -1]]
+
+    random = Random(4)
+    good = [prose(random, 5) for _ in range(20)]
+    texts = good + [text.upper().replace(" ", "!! ") for text in good[:8]] + ["so so so", ""]
+    model = ImportanceModel.fit(documents(spark, texts), documents(spark, good))
+    raw, target = (Counter(f for text in some for f in features(text)) for some in (texts, good))
+
+    def log_ratio(feature: int) -> float:
+        in_raw = (raw[feature] + 1) / (raw.total() + len(model.log_ratios))
+        return np.log((target[feature] + 100_000 * in_raw) / (target.total() + 100_000) / in_raw)
+
+    ratios = {feature: log_ratio(feature) for feature in raw}
+    expected = [sum(map(ratios.get, features(text))) for text in texts]
+    _, weights = zip(*rows_of(resample(documents(spark, texts), model), "doc_id", "log_weight"))
+    assert weights == pytest.approx(expected, abs=1e-4) and min(weights[:20]) > max(weights[20:28])
+
+
 def test_held_out_labels_are_predicted(spark, data_root):
     corpus, labels = (load(spark, str(data_root / "sf0.01"), n) for n in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 2 == 0

@@ -1,12 +1,14 @@
 """The corpus pipeline, stage by stage. All texts and addresses are made up for the tests."""
 
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from pullscribe.llm.queries_sql import NEAR_COPY_GROUPS
 from pullscribe.sources.scratch import materialize
-from tests.llm.support import DOCUMENTS, prose, with_clashes
+from tests.llm.support import DOCUMENTS, prose, sql_rows, with_clashes
 from tests.support import frame, rows_of
 
 LABELS = "doc_id long, quality int"
@@ -44,6 +46,20 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, out):
     assert {doc_id for (doc_id,) in rows_of(pack(spark, docs, out), "doc_id")} == left
 
 
+def test_the_sample_documents_are_packed_without_gaps_copies_or_junk(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    pieces, filled = corpus_pipeline.run(spark, str(data_dir)), Counter()
+    for sequence, offset, length in rows_of(pieces, "sequence_id", "offset", "length"):
+        assert offset == filled[sequence] and offset + length <= 2048
+        filled[sequence] += length
+    kept = {doc_id for (doc_id,) in rows_of(pieces, "doc_id")}
+    groups = {doc_id: group for doc_id, _, group in sql_rows(data_dir, NEAR_COPY_GROUPS)}
+    labels = dict(list(sql_rows(data_dir, "SELECT doc_id, quality FROM labels")))
+    assert len({groups[doc_id] for doc_id in kept}) == len(kept)
+    assert all(labels.get(doc_id, 1) for doc_id in kept)
+    assert {groups[n] for n in labels if labels[n]} <= {groups[doc_id] for doc_id in kept}
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, out):
     frame(spark, DOCUMENTS, []).write.parquet(f"{out}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{out}/labels.parquet")
