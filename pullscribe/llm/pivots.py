@@ -2,8 +2,8 @@
 approximating and eliminating search algorithm with linear preprocessing", 1994).
 
 A point is at least as far from an entry as their distances to any *pivot* differ. Entries are tried
-in the order of that lower bound, and those whose bound exceeds the best distance so far are never
-evaluated. Everything is an integer, so no rounding can prune a nearest entry or upset a tie.
+in the order of that lower bound, a few at a time, until the next bound exceeds the best distance so
+far. Everything is an integer, so no rounding can prune a nearest entry or upset a tie.
 """
 
 from itertools import pairwise
@@ -17,7 +17,7 @@ MAX_ENTRIES = 256
 # Pivot distances are held at this value. That only lowers a bound, and leaves room for the byte.
 _FARTHEST = 2**22
 # After so many entries in the order of their bounds, the best distance prunes the rest anew.
-_WAVES = (0, 2, 8, 24, 56, 104, 168, MAX_ENTRIES)
+_WAVES = (0, 1, 2, 4, 8, *range(16, MAX_ENTRIES, 16))
 _VALUES_PER_STEP = 2**22
 
 
@@ -31,7 +31,8 @@ class Assignment(NamedTuple):
 
 def exact_type(limit: int) -> type:
     """The narrowest type that holds integers up to ``limit``; Python's own beyond 64 bits."""
-    return next((kind for kind in (np.int32, np.int64) if limit <= np.iinfo(kind).max), object)
+    kinds = (np.int16, np.int32, np.int64)
+    return next((kind for kind in kinds if limit <= np.iinfo(kind).max), object)
 
 
 def _widened(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -65,33 +66,37 @@ def nearest_entries(
     points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, from_pivots: np.ndarray
 ) -> Assignment:
     """Assign points to entries, given the pivot distances of both. Ties go to the lower entry."""
-    points, entries, beyond = _widened(points, entries)
-    nearest, errors = np.zeros(len(points), np.int64), np.full(len(points), beyond, points.dtype)
-    step, evaluations = _VALUES_PER_STEP // entries.size + 1, 0
+    step, found = _VALUES_PER_STEP // entries.size + 1, []
     for first in range(0, len(points), step):
-        bounds, order = _in_order_of_bounds(to_pivots[first : first + step], from_pivots)
-        best, least = nearest[first : first + step], errors[first : first + step]
-        for start, end in pairwise(_WAVES):
-            tried, wave = bounds[:, start:end] <= least[:, None], order[:, start:end]
-            if not tried.any():
-                break
-            asking = np.repeat(points[first : first + step], tried.sum(axis=1), axis=0)
-            found = np.full(tried.shape, beyond, points.dtype)
-            found[tried] = _squares(asking - entries.take(wave[tried], axis=0))
-            found, wave = np.column_stack([found, least]), np.column_stack([wave, best])
-            least[:] = found.min(axis=1)
-            best[:] = np.where(found == least[:, None], wave, MAX_ENTRIES).min(axis=1)
-            evaluations += len(asking)
-    return Assignment(nearest, errors, evaluations)
-
-
-def _in_order_of_bounds(
-    to_pivots: np.ndarray, from_pivots: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the rising lower bounds on its squared distances, and their entries."""
-    gaps = np.ones((len(to_pivots), len(from_pivots)), np.int32)
-    for own, theirs in zip(to_pivots.T, np.ascontiguousarray(from_pivots.T)):
+        ranked = _in_order_of_bounds(to_pivots[first : first + step], from_pivots)
+        found.append(_evaluate(points[first : first + step], entries, ranked))
+    nearest, errors, evaluations = zip(*found)
+    return Assignment(np.concatenate(nearest), np.concatenate(errors), sum(evaluations))
+
+
+def _in_order_of_bounds(to_pivots: np.ndarray, from_pivots: np.ndarray) -> np.ndarray:
+    """For each point, the rising lower bounds on its distances, with the entry as last byte."""
+    kind = exact_type(max(to_pivots.max(), from_pivots.max()))
+    gaps = np.ones((len(to_pivots), len(from_pivots)), kind)
+    for own, theirs in zip(to_pivots.T.astype(kind), from_pivots.T.astype(kind, order="C")):
         np.maximum(gaps, np.abs(own[:, None] - theirs), out=gaps)
     # Rounding both distances down may have widened their difference by almost 1.
-    ranked = np.sort((gaps - 1) << 8 | np.arange(len(from_pivots), dtype=np.int32), axis=1)
-    return (ranked >> 8).astype(np.int64) ** 2, ranked & 0xFF
+    return np.sort(gaps.astype(np.int32) - 1 << 8 | np.arange(len(from_pivots), dtype=np.int32))
+
+
+def _evaluate(points: np.ndarray, entries: np.ndarray, ranked: np.ndarray) -> Assignment:
+    """Try each point's ``ranked`` entries for as long as their bounds do not exceed its best."""
+    points, entries, beyond = _widened(points, entries)
+    # With its entry as last byte, the least squared distance also settles ties.
+    kind = exact_type(beyond << 9)
+    own, theirs = (_squares(rows).astype(kind) << 8 for rows in (points, entries))
+    theirs += np.arange(len(entries)).astype(kind)
+    best, asking, evaluations = np.full(len(points), beyond << 8, kind), np.arange(len(points)), 0
+    for start, end in pairwise([*(n for n in _WAVES if n < len(entries)), len(entries)]):
+        asking = asking[(ranked[asking, start] >> 8).astype(np.int64) ** 2 <= best[asking] >> 8]
+        wave = ranked[asking, start:end] & 0xFF
+        products = np.einsum("pei,pi->pe", entries.take(wave, axis=0), points[asking])
+        least = own[asking] + (theirs.take(wave) - (products.astype(kind) << 9)).min(axis=1)
+        best[asking] = np.minimum(best[asking], least)
+        evaluations += wave.size
+    return Assignment((best & 0xFF).astype(np.int64), best >> 8, evaluations)
