@@ -6,7 +6,7 @@ seldom link to bad ones. Distrust flows against them, so it falls on who links t
 no blocked host can smear another. Each host is then thresholded on the two scores.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -117,7 +117,7 @@ def _hop(nodes: DataFrame, lists: DataFrame) -> DataFrame:
     """Add each node's ``wave`` to its ``gain`` and send it on, in one shuffle of scores."""
     stay = _target(F.col("host"), F.col("relay"), F.lit(0.0))
     ways = F.posexplode(F.array_prepend(F.coalesce("targets", F.array()), stay))
-    kept = {"score": F.col("score"), "first": F.col("first"), "gain": F.expr("gain + wave")}
+    kept = {"first": F.col("first"), "gain": F.expr("gain + wave")}
     stays = (F.col("way") == 0).cast("double")
     return (
         nodes.hint("shuffle_hash")
@@ -145,14 +145,14 @@ def _sums(**terms: Column) -> list[Column]:
 
 
 def _pass(nodes: DataFrame, lists: DataFrame, leaps: bool) -> tuple[DataFrame, list[float]]:
-    """Spread for some hops. Gives each ``score`` and next ``wave``, and each graph's whole wave.
+    """Spread for some hops. Gives each met node's ``gain`` and next ``wave``, and both wave sums.
 
     The pass turned its first wave into its gain and its last wave. All is linear, so any multiple
     of that exchange leaves the limit as it is. If it ``leaps``, it takes the multiple that leaves
     the smallest wave, which ends at once a wave that only fades and keeps its shape.
     """
     first, wave, fit = F.col("first"), F.col("wave"), Observation()
-    nodes = nodes.withColumns({"first": wave, "gain": F.lit(0.0)})
+    nodes = nodes.where(wave != 0).withColumns({"first": wave, "gain": F.lit(0.0)})
     for _ in range(HOPS_PER_PASS):
         nodes = _hop(nodes, lists)
     squares = _sums(along=first * (first - wave), change=(first - wave) ** 2)
@@ -162,21 +162,28 @@ def _pass(nodes: DataFrame, lists: DataFrame, leaps: bool) -> tuple[DataFrame, l
     leapt = first - _by_graph(best) * (first - wave)
     plain, after_leap = nodes.agg(*_sums(plain=F.abs(wave), leapt=F.abs(leapt))).first()
     helps = _by_graph([a < b for a, b in zip(after_leap, plain)])
-    score = F.col("score") + F.col("gain") * F.when(helps, _by_graph(best)).otherwise(1.0)
+    gain = F.col("gain") * F.when(helps, _by_graph(best)).otherwise(1.0)
     left = F.when(helps, leapt).otherwise(wave).alias("wave")
-    return nodes.select(*_NODE, score.alias("score"), left), [*map(min, plain, after_leap)]
+    return nodes.select(*_NODE, gain.alias("gain"), left), [*map(min, plain, after_leap)]
 
 
-def _by_host(nodes: DataFrame, value: Column) -> DataFrame:
-    """Each host's greatest value, at least 0, in the graph of ``trust`` and of ``distrust``."""
-    trust, distrust = (F.when(F.col("trusts") == trusts, value) for trusts in (True, False))
-    greatest = [F.greatest(F.max(own), F.lit(0.0)) for own in (trust, distrust)]
-    return nodes.where("relay = 0").groupBy("host").agg(*greatest).toDF("host", "trust", "distrust")
+def _by_host(nodes: DataFrame, combine: Callable[[Column], Column], value: str) -> DataFrame:
+    """Each host's combined value, at least 0, in the graph of ``trust`` and of ``distrust``."""
+    trust, distrust = (F.when(F.col("trusts") == trusts, F.col(value)) for trusts in (True, False))
+    combined = [F.greatest(combine(own), F.lit(0.0)) for own in (trust, distrust)]
+    return nodes.where("relay = 0").groupBy("host").agg(*combined).toDF("host", "trust", "distrust")
 
 
-def _is_settled(scores: DataFrame, lists: DataFrame, to_come: Sequence, how: Propagation) -> bool:
-    """Whether no verdict can change. Of what is to come, a host gets at most one link's share."""
-    shares = _by_host(lists.select("trusts", F.inline("targets")), F.col("share"))
+def _is_settled(
+    scores: DataFrame, met: DataFrame, lists: DataFrame, to_come: Sequence, how: Propagation
+) -> bool:
+    """Whether no verdict can change. Of what is to come, a host gets at most one link's share.
+
+    Unless the last hop reached a new node, waves will only ever leave the nodes that its pass met.
+    """
+    if met.where("gain = 0").isEmpty():
+        lists = lists.join(met, _NODE, "left_semi")
+    shares = _by_host(lists.select("trusts", F.inline("targets")), F.max, "share")
     trust, distrust = F.col("trust"), F.col("distrust")
     more_trust = F.col("trusted") * to_come[True]
     more_distrust = F.col("distrusted") * to_come[False]
@@ -202,18 +209,20 @@ def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation
     if links.isEmpty():
         return materialize(seeds, "host-totals")
     both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
-    nodes = seeds.select("host", both.alias("trusts", "wave")).where(F.col("wave") > 0)
-    nodes = nodes.withColumns({"relay": F.lit(0).cast("bigint"), "score": F.lit(0.0)})
+    nodes = seeds.select("host", F.expr("0L AS relay"), both.alias("trusts", "wave"))
     with cached(_link_lists(links, how.damping)) as lists:
         # The seeds' own weights are never extrapolated, so those that no link reaches stay exact.
         nodes, waves = _pass(nodes, lists, leaps=False)
+        gains = nodes.drop("wave")
         while True:
             to_come = [weight / (1 - how.damping) for weight in waves]
             if max(to_come) <= how.tolerance * how.min_distrust:
-                scores = materialize(_by_host(nodes, F.expr("score + wave")), "host-totals")
-                if _is_settled(scores, lists, to_come, how):
+                scores = _by_host(gains.union(nodes.drop("gain")), F.sum, "gain")
+                scores = materialize(scores, "host-totals")
+                if _is_settled(scores, nodes, lists, to_come, how):
                     return scores
             nodes, waves = _pass(nodes, lists, leaps=True)
+            gains = gains.union(nodes.drop("wave"))
 
 
 def judge_urls(

@@ -28,10 +28,10 @@ def indifferent(session) -> ImportanceModel:
 
 def test_log_weights_equal_those_of_two_plainly_counted_models(spark):
     def features(text: str) -> list[int]:
-        # Each word is hashed alone with the word before it, so no batching can matter.
+        # Each word is hashed alone with the two before it, so no batching can matter.
         said = text.split()
-        pairs = [" ".join(said[max(n - 1, 0) : n + 1]) for n in range(len(said))]
-        return [bucket for pair in pairs for bucket in hashed_ngrams(pa.array([pair]))[0][:, -1]]
+        runs = [" ".join(said[max(n - 2, 0) : n + 1]) for n in range(len(said))]
+        return [bucket for run in runs for bucket in hashed_ngrams(pa.array([run]))[0][:, -1]]
 
     random = Random(4)
     good = [prose(random, 5) for _ in range(20)]

@@ -107,7 +107,8 @@ def test_a_well_linked_graph_settles_in_few_jobs_at_the_default_damping(spark):
     links = [(a, b) for a in range(300) for b in random.sample(range(300), 6) if a != b]
     matrix[tuple(zip(*links))] = 1
     seeds = np.array([[n % 10 == 0, n % 10 == 1] for n in range(300)], float)
-    # This host lies right at a threshold, and no link can move it.
+    # This host lies right at a threshold, and no wave can move it.
+    links += [("idle", "tied"), ("tied", "leaf")]
     seed_rows = [*((str(n), *row) for n, row in enumerate(seeds.tolist())), ("tied", 0.25, 0.5)]
     with measured(spark) as cost:
         scores = propagate(
@@ -123,6 +124,11 @@ def test_a_well_linked_graph_settles_in_few_jobs_at_the_default_damping(spark):
     assert (ours == theirs).all() and ours.any() and cost["jobs"] < 100
 
 
+def test_links_without_any_seed_block_nothing(spark):
+    judged = judge_urls(linked_pages(spark, {"a": ["b"], "b": ["a"]}), [])
+    assert rows_of(judged, "verdict", "trust", "distrust") == [(ALLOW, 0, 0)] * 2
+
+
 def test_the_sample_pages(spark, data_root):
     rows = rows_of(url_verdicts(spark, str(data_root / "sf0.01")))
     assert {row[4] for row in rows} == {ALLOW, BLOCK}
