@@ -29,6 +29,7 @@ from pullscribe.llm.routing import (
     nearest_centroids,
     visits,
 )
+from pullscribe.operators.hot_keys import in_few_tasks
 from pullscribe.operators.keyed import look_up
 from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import materialize
@@ -43,6 +44,8 @@ _MAX_CHILDREN = 256
 _SAMPLES_PER_CHILD = 64
 _SHARD_VALUES = 2**22
 _MIN_SHARD_ROWS = 1024
+# By its sample a shard is at most this full, which leaves room for chance.
+_SHARD_FILL = 0.75
 _BLOCK_VALUES = 2**14
 # Copying a shard is costly, so only one with over twice a task's share of the queries is copied.
 _SHARD_THRIFT = 16
@@ -75,28 +78,37 @@ def _at_the_root(usable: DataFrame, max_k: int) -> DataFrame:
     rows = usable.withColumn("digest", F.xxhash64("embedding"))
     rank = F.dense_rank().over(Window.partitionBy("digest").orderBy("vec_id"))
     ranked = rows.select("digest", F.col("vec_id").alias("last"), rank.alias("rank"))
-    crowds = materialize(ranked.where(F.col("rank") == max_k + 1).distinct(), "vector-copies")
+    crowds = in_few_tasks(ranked.where(F.col("rank") == max_k + 1).distinct())
+    crowds = materialize(crowds, "vector-copies")
     node = F.when(F.isnull("last") | F.expr("vec_id <= last"), F.lit(0).cast("bigint"))
     return look_up(rows, crowds, ["digest"]).select(*usable.columns, node.alias("node"))
 
 
 def _fit_children(rows: DataFrame, dimensions: int, shard_rows: int, max_samples: int) -> DataFrame:
-    """For each ``node`` of some rows, every ``child`` with its centroid as ``embedding``."""
+    """For each ``node`` of some rows, every ``child`` with its centroid as ``embedding``.
+
+    K-means does not part a tight crowd of near copies. A centroid that would get too many rows is
+    therefore repeated, and its rows spread over the copies.
+    """
     most = min(_MAX_CHILDREN, max(max_samples // 4, 2))
     children = F.least(F.ceil(2 * F.col("size") / shard_rows), F.lit(most))
     share = F.least(children * _SAMPLES_PER_CHILD, F.lit(max_samples)) / F.col("size")
+    largest = F.when(children < most, _SHARD_FILL * shard_rows / F.col("size")).otherwise(0.5)
 
     def fit(sample: pa.Table) -> pa.Table:
-        count = sample["children"][0].as_py()
-        centroids = fit_centroids(_points(sample.sort_by("draw"), dimensions), count)
-        parents = np.full(count, sample["node"][0].as_py())
-        names = arrays.mix((parents + np.arange(1, count + 1)).view(np.uint64)).view(np.int64)
-        vectors = arrays.list_array(centroids.ravel(), np.arange(count + 1) * dimensions)
-        return pa.table({"node": parents, "child": names, "embedding": vectors})
+        node, count, limit = (sample[name][0].as_py() for name in ("node", "children", "largest"))
+        points = _points(sample.sort_by("draw"), dimensions)
+        centroids = fit_centroids(points, count)
+        shares = np.bincount(nearest_centroids(points, centroids), minlength=count) / len(points)
+        centroids = np.repeat(centroids, np.ceil(shares / limit).astype(int), axis=0)
+        numbers = np.arange(len(centroids) + 1)
+        names = arrays.mix((node + numbers[1:]).view(np.uint64)).view(np.int64)
+        vectors = arrays.list_array(centroids.ravel(), numbers * dimensions)
+        return pa.table({"node": np.full(len(names), node), "child": names, "embedding": vectors})
 
     fitted = (
         rows.where(F.col("draw") <= F.greatest(share, "least_draw"))
-        .select("node", children.alias("children"), "draw", "embedding")
+        .select("node", children.alias("children"), largest.alias("largest"), "draw", "embedding")
         .distinct()
         .groupBy("node")
         .applyInArrow(fit, "node long, child long, embedding array<float>")
@@ -118,7 +130,8 @@ def _grow_tree(
 
     def sizes_of(rows: DataFrame) -> DataFrame:
         counted = rows.groupBy("node").agg(F.count("*"), F.count("*") <= shard_rows, F.min(draw))
-        return materialize(counted.toDF("node", "size", "is_shard", "least_draw"), "node-sizes")
+        named = counted.toDF("node", "size", "is_shard", "least_draw")
+        return materialize(in_few_tasks(named), "node-sizes")
 
     draw, shards, levels = uniform("vec_id", "embedding", "node", seed=seed), [], []
     sizes = sizes_of(rows)
@@ -280,7 +293,7 @@ class VectorIndex:
             yield pa.record_batch(nearest.found())
 
         compared = self.rows.select("vec_id", "embedding").mapInArrow(compare, _FOUND)
-        return materialize(_best(compared, k), "true-neighbours")
+        return materialize(in_few_tasks(_best(compared, k)), "true-neighbours")
 
     def margin_for(self, queries: DataFrame, truth: DataFrame, recall: float) -> float:
         """The least margin that reaches the lists of a ``recall`` share of the true neighbours."""
@@ -300,7 +313,8 @@ class VectorIndex:
         askers = F.broadcast(truth.select(F.col("query_id").alias("vec_id")))
         blocks = self.route(queries.join(askers, "vec_id", "left_semi"), 0, np.inf)
         homes = self.rows.join(F.broadcast(truth), "vec_id", "left_semi").select("node").distinct()
-        sides = (side.join(F.broadcast(homes), "node", "left_semi") for side in (self.rows, blocks))
+        homes = F.broadcast(in_few_tasks(homes))
+        sides = (side.join(homes, "node", "left_semi") for side in (self.rows, blocks))
         measured = at_nodes(*sides, measure, "detour double", _SHARD_THRIFT)
         return (measured.agg(F.percentile_approx("detour", recall)).first()[0] or 0) + 1e-9
 

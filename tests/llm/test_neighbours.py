@@ -56,11 +56,13 @@ def test_lists_follow_the_rows_and_a_query_reaches_few_shards(spark):
     vectors, queries = clustered(12_000, 32), np.arange(0, 12_000, 50)
     # No centroid can part multiples of one vector.
     vectors[1:1000:2] = -vectors.mean(axis=0) * np.arange(1, 501)[:, None]
+    # Nor does one gain by parting near copies.
+    vectors[1001:3000:2] = vectors[1001] + vectors[1001:3000:2] / 100
     table = frame(spark, EMBEDDINGS, list(enumerate(vectors.tolist())))
     index = VectorIndex.build(table, shard_rows=400, max_sample_values=100 * 32)
     shards = index.rows.groupBy("node").agg(F.count("*"), F.countDistinct("list")).collect()
     _, rows, lists = zip(*shards)
-    assert len(index.levels) > 1 and max(rows) <= 400 and sum(rows) == 12_000
+    assert 1 < len(index.levels) <= 3 and max(rows) <= 400 and sum(rows) == 12_000
     assert sum(lists) >= 12_000 / LIST_ROWS
 
     asked = table.where("vec_id % 50 = 0")
