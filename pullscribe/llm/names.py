@@ -108,7 +108,7 @@ def _weigh(spans: DataFrame) -> DataFrame:
         return is_among(F.lower(previous), phrases) | is_among(F.lower("lead"), phrases)
 
     def has_pronoun(gender: str) -> Column:
-        return ~single & after.rlike(rf" (?i:{'|'.join(cues.PRONOUNS[gender])}) ")
+        return F.col("in_full") & after.rlike(rf" (?i:{'|'.join(cues.PRONOUNS[gender])}) ")
 
     def shows(gender: str) -> Column:
         titled = is_among(previous, cues.TITLE_SPELLINGS[gender])
@@ -117,7 +117,10 @@ def _weigh(spans: DataFrame) -> DataFrame:
         return F.when(is_sure, WEIGHTS["titled"]).otherwise(has_pronoun(gender).cast("int"))
 
     first, last = (F.lower(F.element_at("words", end)) for end in (1, -1))
-    single, is_han = ~span.rlike("[ .]"), span.rlike(r"^\p{IsHan}")
+    different, is_han = F.array_distinct("words"), span.rlike(r"^\p{IsHan}")
+    single = ~span.rlike("[ .]") | (F.size(different) == 1)
+    # Weak signs count only where both a given name and a surname are spelled out.
+    in_full = ~single & (F.size(F.filter(different, lambda word: F.length(word) > 1)) > 1)
     signs = {
         "titled": is_among(previous, sum(cues.TITLE_SPELLINGS.values(), [])) | is_han,
         "introduced": comes_after(cues.INTRODUCTIONS),
@@ -126,7 +129,7 @@ def _weigh(spans: DataFrame) -> DataFrame:
         "middle_initial": span.rlike(r"[^.] \p{Lu}\."),
         "first_initial": span.rlike(r"^.\."),
         "weak_cue_before": comes_after(cues.WEAK_CUES_BEFORE),
-        "verb_after": ~single & after.rlike(r"^ [a-z]{2,}ed\b"),
+        "verb_after": F.col("in_full") & after.rlike(r"^ [a-z]{2,}ed\b"),
         "pronoun_after": has_pronoun("female") | has_pronoun("male"),
         "cue_against": comes_after(cues.CUES_AGAINST),
         "single": single,
@@ -136,6 +139,7 @@ def _weigh(spans: DataFrame) -> DataFrame:
     opens = (before == "") | before.rlike(cues.SENTENCE_END)
     return (
         spans.withColumns({"lead": F.regexp_extract(before, cues.LEAD, 0), "words": _words(span)})
+        .withColumn("in_full", in_full)
         .withColumns(signs)
         .withColumns(
             {
@@ -155,7 +159,7 @@ def _into_words(weighed: DataFrame) -> DataFrame:
     tails = F.slice(F.split("mention", cues.SPAN_WORD), 2, F.size("words"))
     parts = F.posexplode(F.arrays_zip(F.col("words").alias("mention"), tails.alias("tail")))
     kept = ["number", "place", "evidence", "gender", "titled", "single", "thing", "opens"]
-    kept += ["joins_last", "joins_next", "surname"]
+    kept += ["in_full", "joins_last", "joins_next", "surname"]
     word, small = F.col("mention"), F.lower("mention")
     role = (
         F.when(is_among(word, cues.HAN_FAMILY_NAMES), "surname")
@@ -212,7 +216,7 @@ def recognise(spans: DataFrame) -> DataFrame:
     judged = (
         look_up(words, _votes(words), ["identity", "role"])
         .repartition(shuffle_partitions(spans.sparkSession), "number")
-        .withColumn("alone", F.max("single").over(alike).cast("int"))
+        .withColumn("alone", (F.col("in_full") & F.max("single").over(alike)).cast("int"))
         .withColumn("score", F.col("evidence") + as_given + as_surname)
         .withColumn("is_person", score + F.when(joins_person, PERSON).otherwise(0) >= PERSON)
         .withColumn("is_known", F.max(F.expr("is_person AND role <> 'initial'")).over(alike))

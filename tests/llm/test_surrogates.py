@@ -33,6 +33,7 @@ SHAPES = {
 }
 CLEAN = [None, "", "Version 1.2.3.4.5 of 2025-03-09 costs 3.1415926535897932 in New York."]
 CLEAN += ["At 2025:12 or 12:30:45 call std::abs", "Herr Dr. med. kommt", "a" * 10**5]
+CLEAN += ["Pick plan A. Nobody liked what he said. Nobody.", "Go Go Go! Go, he shouted."]
 STORIES = [
     "Mary Quill met Peter Quill. Later Ms. Quill said that Mary and Quill, not Quills, agree.",
     "Mr Quill has (415) 555-0100, +1 415.555.0100 "
