@@ -1,5 +1,6 @@
 """Vectorised building blocks for the work inside tasks, on Arrow and numpy arrays."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -160,6 +161,13 @@ def hash_words(words: Words) -> np.ndarray:
     return hashes + lengths.view(np.uint64)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. An idle worker would keep it from later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def sum_vectors(
     rows: DataFrame, vectors_of: Callable[[Batches], Iterable[np.ndarray]], size: int
 ) -> np.ndarray:

@@ -150,6 +150,7 @@ def search_buckets(
                 yield pa.record_batch({"a": groups[moved], "b": groups[crowd.labels[moved]]})
             if compared is not None:
                 compared.add(crowd.compared)
+        arrays.release_memory()
 
     dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "bucket")
     weighed = dealt.sortWithinPartitions("bucket").withColumn("load", F.col("length") + 1)

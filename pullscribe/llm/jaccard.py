@@ -368,4 +368,5 @@ def _overlaps(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The sizes of the intersection and of the union of each two different sets of a tile."""
     sizes = tile["size"].to_numpy().astype(np.int64)
     both = intersections(arrays.flat(tile["core"]), arrays.list_lengths(tile["core"]))
+    arrays.release_memory()
     return both, sizes[:, None] + sizes - both

@@ -58,6 +58,7 @@ class PartEnum:
                 bands = np.concatenate([own, partner[partner > own]]).astype(np.int64)
                 for step in arrays.stretches(sizes[rows] + _MIN_GROUPS, _SHINGLES_PER_STEP):
                     yield self._sign(batch.take(rows[step]), bands[step])
+            arrays.release_memory()
 
         return cores.mapInArrow(sign_batches, "signature long, set_id long, private int, slack int")
 

@@ -193,6 +193,7 @@ def shared_cores(
             sets, sizes = digests[owners], sizes.astype(np.int32)[owners]
             homes = np.where(is_hot(shingles), sets, shingles) % buckets
             yield from _parcels(homes, shingles=shingles, sets=sets, sizes=sizes).to_batches()
+        arrays.release_memory()
 
     def keep_shared(parcels: pa.Table) -> pa.Table:
         shingles, sets, sizes = map(arrays.flat, parcels.columns[1:])
