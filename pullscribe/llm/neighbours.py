@@ -91,7 +91,7 @@ def _fit_children(rows: DataFrame, dimensions: int, shard_rows: int, max_samples
     therefore repeated, and its rows spread over the copies.
     """
     most = min(_MAX_CHILDREN, max(max_samples // 4, 2))
-    children = F.least(F.ceil(2 * F.col("size") / shard_rows), F.lit(most))
+    children = F.least(F.ceil(F.col("size") / shard_rows * 2), F.lit(most))
     share = F.least(children * _SAMPLES_PER_CHILD, F.lit(max_samples)) / F.col("size")
     largest = F.when(children < most, _SHARD_FILL * shard_rows / F.col("size")).otherwise(0.5)
 
@@ -128,24 +128,23 @@ def _grow_tree(
             nearest = nearest_centroids(_points(batch, dimensions), centroids, number)
             yield batch.append_column("node", children["child"].to_numpy()[nearest])
 
-    def sizes_of(rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy("node").agg(F.count("*"), F.count("*") <= shard_rows, F.min(draw))
-        named = counted.toDF("node", "size", "is_shard", "least_draw")
-        return materialize(in_few_tasks(named), "node-sizes")
-
     draw, shards, levels = uniform("vec_id", "embedding", "node", seed=seed), [], []
-    sizes = sizes_of(rows)
+    summary = F.count("*").alias("size"), F.min(draw).alias("least_draw")
+    size, least_draw = rows.agg(*summary).first()
+    large = rows.withColumns({"size": F.lit(size or 1), "least_draw": F.lit(least_draw)})
     while True:
-        sized = look_up(rows, sizes, ["node"], "inner").withColumn("draw", draw)
-        children = _fit_children(sized, dimensions, shard_rows, max_samples)
+        drawn = large.withColumn("draw", draw)
+        children = _fit_children(drawn, dimensions, shard_rows, max_samples)
         meet = at_nodes if levels else at_root
-        rows = materialize(meet(children, sized.select(rows.columns), assign, rows.schema), "nodes")
-        sizes = sizes_of(rows)
+        rows = materialize(meet(children, large.select(rows.columns), assign, rows.schema), "nodes")
+        sizes = rows.groupBy("node").agg(*summary, (F.count("*") <= shard_rows).alias("is_shard"))
+        sizes = materialize(in_few_tasks(sizes), "node-sizes")
         levels.append(children.join(sizes.withColumnRenamed("node", "child"), "child"))
-        shards.append(look_up(rows, sizes.where("is_shard"), ["node"], "left_semi"))
-        sizes = sizes.where("NOT is_shard")
-        if sizes.isEmpty():
-            return reduce(DataFrame.union, shards), levels
+        if sizes.where("NOT is_shard").isEmpty():
+            return reduce(DataFrame.union, shards, rows), levels
+        sized = look_up(rows, sizes, ["node"], "inner")
+        shards.append(sized.where("is_shard").select(rows.columns))
+        large = sized.where("NOT is_shard")
 
 
 def _unpacked(blocks: Batches) -> Batches:
@@ -204,7 +203,8 @@ class VectorIndex:
         spread = max(3 * count // tasks, _MIN_SHARD_ROWS)
         shard_rows = max(shard_rows or min(spread, _SHARD_VALUES // dimensions), LIST_ROWS)
         samples = max(max_sample_values // dimensions, _SAMPLES_PER_CHILD)
-        shards, levels = _grow_tree(rows.dropna(), dimensions, shard_rows, samples, seed)
+        placed = rows.where(F.isnotnull("node"))
+        shards, levels = _grow_tree(placed, dimensions, shard_rows, samples, seed)
 
         def into_lists(shard: pa.Table) -> pa.Table:
             shard = shard.sort_by("vec_id")
