@@ -26,7 +26,7 @@ LAYOUT = schema_of(key_hash=BIGINT, hash_prefix=INT)
 PAGE_ROWS = 128
 FILE_ROWS = 2**19
 FOLDER_ROWS = 2**24
-# This many keys are named in a filter. A backlog with more reads each range of the table once.
+# About this many keys are named in a filter. A backlog with more reads each range of hashes once.
 MAX_NAMED_KEYS = 2**13
 # A range has about this many of a backlog's keys, which fill a sixteenth of its bitmap.
 KEYS_PER_RANGE = 2**22
@@ -36,6 +36,7 @@ _HASH_BITS = 62
 _PREFIX_BITS = (0, 4, 8, 12, 16)
 # Parquet tests a longer list only by its least and greatest value, and nests a shorter one deeply.
 _HASHES_PER_LIST = 128
+_LISTS = MAX_NAMED_KEYS // _HASHES_PER_LIST
 _WRITE_OPTIONS = {
     "parquet.page.row.count.limit": PAGE_ROWS,
     # A reader loads the page index and dictionaries of every row group that it touches.
@@ -81,19 +82,20 @@ def fetch(table: DataFrame, wanted: DataFrame, since: str | None = None) -> Data
 
     ``table`` is any filter or union of folders read by :func:`read_by_key`. ``since`` names an
     integer column of both, such as a time: a key's rows below its least wanted value are not
-    needed. A key with a null part matches nothing. At most :data:`MAX_NAMED_KEYS` hashes are
+    needed. A key with a null part matches nothing. At most about :data:`MAX_NAMED_KEYS` hashes are
     collected, and one bitmap of bounded size is broadcast at a time.
     """
-    keys = wanted.dropna(subset=KEY).groupBy(_key_hash().alias("key_hash"))
-    hashes = keys.agg(F.min(since or F.lit(0)).alias("least"))
-    summary = hashes.agg(F.count("*"), F.min("least"))
+    lowest = F.col(since) if since else F.lit(0)
+    hashes = wanted.dropna(subset=KEY).select(_key_hash().alias("key_hash"), lowest.alias("least"))
+    summary = hashes.agg(F.approx_count_distinct("key_hash", 0.1), F.min("least"))
     count, least = summary.first() if table.inputFiles() else (0, None)
     if not count:
         return empty_table(table.sparkSession, table.drop(*LAYOUT.names).schema)
     if since:
         table = table.where(F.col(since) >= least)
     if count <= MAX_NAMED_KEYS:
-        found = [table.where(_naming(sorted(hashes.select("least", "key_hash").collect()), since))]
+        keys = hashes.groupBy("key_hash").agg(F.min("least").alias("least")).collect()
+        found = [table.where(_naming(sorted(keys, key=lambda key: key.least), since))]
     else:
         ranges = _ranges(count // KEYS_PER_RANGE + 1)
         found = [narrow(table.where(one), hashes.where(one), ["key_hash"]) for one in ranges]
@@ -113,7 +115,7 @@ def _naming(keys: list[Row], since: str | None) -> str:
 
     The keys come in the order of their least value, so those of one list want much the same rows.
     """
-    per_list = -(-len(keys) * _HASHES_PER_LIST // MAX_NAMED_KEYS) if since else _HASHES_PER_LIST
+    per_list = min(len(keys) // _LISTS + 1 if since else len(keys), _HASHES_PER_LIST)
     lists = []
     for first in range(0, len(keys), per_list):
         hashes = ",".join(f"{key.key_hash}L" for key in keys[first : first + per_list])
