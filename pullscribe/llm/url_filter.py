@@ -10,23 +10,18 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pullscribe.llm import waves
 from pullscribe.llm.columns import ascii_lower, or_empty
 from pullscribe.operators.keyed import look_up
-from pullscribe.session import shuffle_partitions
 from pullscribe.sources.scratch import cached, materialize
 
 ALLOW, BLOCK = "allow", "block"
-# A host's links are kept in lists of about this many, so those of a hub go to many tasks.
-LINKS_PER_LIST = 4096
-# This many hops make one plan. Waves that circle among 1, 2, 3 or 6 hosts keep their shape over it.
-HOPS_PER_PASS = 6
 
 # Trust and distrust each have their own copy of the graph, the second with its links reversed.
-# Relay 0 is the host itself; a hub reaches its targets through further relays, one per list.
-_NODE = ["trusts", "host", "relay"]
+_TRUST, _DISTRUST = range(waves.GRAPHS)
 # The host of an anchor's absolute or scheme-relative target. Other links stay on their own host.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
 
@@ -88,141 +83,79 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def _target(host: Column, relay: Column, share: Column) -> Column:
-    return F.struct(host.alias("host"), relay.alias("relay"), share.alias("share"))
+def _numbered(links: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each host's ``number``, and the edges and first wave of both graphs between their nodes."""
+    named = links.select(F.explode(F.array("source", "target")).alias("host"))
+    hosts = named.union(seeds.select("host")).distinct()
+    hosts = materialize(hosts.withColumn("number", F.monotonically_increasing_id()), "hosts")
+    pairs = links
+    for end in ("source", "target"):
+        pairs = look_up(pairs, hosts.toDF(end, f"{end}_number"), [end], "inner", like=links)
+    pairs = materialize(pairs.select("source_number", "target_number"), "numbered-links")
+    source, target, number = map(F.col, [*pairs.columns, "number"])
+    along = pairs.select(_node(source, _TRUST), _node(target, _TRUST))
+    against = pairs.select(_node(target, _DISTRUST), _node(source, _DISTRUST))
+    both = F.stack(F.lit(2), _node(number, _TRUST), "trust", _node(number, _DISTRUST), "distrust")
+    first_wave = seeds.join(hosts, "host").select(both.alias("node", "wave"))
+    return hosts, along.union(against).toDF("node", "target"), first_wave
 
 
-def _link_lists(links: DataFrame, damping: float) -> DataFrame:
-    """Each node's ``targets``, with the ``share`` of its wave that each gets."""
-    forward = links.select(F.lit(True).alias("trusts"), F.col("source").alias("host"), "target")
-    edges, host = forward.union(links.select(F.lit(False), "target", "source")), _NODE[:2]
-    itself, count, length = F.lit(0).cast("bigint"), F.col("count"), F.size("hosts")
-    spread = F.pmod(F.xxhash64("target"), F.ceil(count / LINKS_PER_LIST)) + 1
-    lists = (
-        look_up(edges, edges.groupBy(host).count(), host)
-        .withColumn("relay", F.when(count > LINKS_PER_LIST, spread).otherwise(itself))
-        .groupBy(*_NODE, "count")
-        .agg(F.collect_list("target").alias("hosts"))
-    )
-    lists, is_relay = materialize(lists, "link-lists"), F.col("relay") > 0
-    share = F.when(is_relay, 1.0).otherwise(damping) / length
-    targets = F.transform("hosts", lambda target: _target(target, itself, share))
-    relays = F.collect_list(_target(F.col("host"), F.col("relay"), damping * length / count))
-    hubs = lists.where(is_relay).groupBy(*host, itself).agg(relays)
-    every_node = lists.select(*_NODE, targets.alias("targets")).union(hubs)
-    return every_node.repartition(shuffle_partitions(links.sparkSession), *_NODE)
-
-
-def _hop(nodes: DataFrame, lists: DataFrame) -> DataFrame:
-    """Add each node's ``wave`` to its ``gain`` and send it on, in one shuffle of scores."""
-    stay = _target(F.col("host"), F.col("relay"), F.lit(0.0))
-    ways = F.posexplode(F.array_prepend(F.coalesce("targets", F.array()), stay))
-    kept = {"first": F.col("first"), "gain": F.expr("gain + wave")}
-    stays = (F.col("way") == 0).cast("double")
-    return (
-        nodes.hint("shuffle_hash")
-        .join(lists, _NODE, "left")
-        .select("trusts", *kept, "wave", ways.alias("way", "to"))
-        .groupBy("trusts", "to.host", "to.relay")
-        .agg(
-            *[F.sum(stays * value).alias(name) for name, value in kept.items()],
-            F.sum(F.col("wave") * F.col("to.share")).alias("wave"),
-        )
-    )
-
+def _node(number: Column, graph: int) -> Column:
+    return number * waves.GRAPHS + graph
 
-def _by_graph(values: Sequence) -> Column:
-    return F.when(F.col("trusts"), values[True]).otherwise(values[False])
 
+def _number_of(node: Column) -> Column:
+    return F.call_function("div", node, F.lit(waves.GRAPHS))
 
-def _sums(**terms: Column) -> list[Column]:
-    """Each term's sum as a pair: that over the graph of distrust, then of trust."""
-    graphs = [(F.col("trusts") == trusts).cast("double") for trusts in (False, True)]
-    return [
-        F.struct(*[F.coalesce(F.sum(term * graph), F.lit(0.0)) for graph in graphs]).alias(name)
-        for name, term in terms.items()
-    ]
 
+def _by_host(values: DataFrame, hosts: DataFrame, combine: Callable[[Column], Column]) -> DataFrame:
+    """Combine each node's ``value`` into the ``trust`` and ``distrust``, at least 0, of hosts."""
+    node = F.col("node")
+    own = [F.when(waves.graph_of(node) == graph, F.col("value")) for graph in (_TRUST, _DISTRUST)]
+    return (
+        values.where(node >= 0)
+        .withColumn("number", _number_of(node))
+        .join(hosts, "number", "left_semi")
+        .groupBy("number")
+        .agg(*[F.greatest(combine(value), F.lit(0.0)) for value in own])
+        .toDF("number", "trust", "distrust")
+    )
 
-def _pass(nodes: DataFrame, lists: DataFrame, leaps: bool) -> tuple[DataFrame, list[float]]:
-    """Spread for some hops. Gives each met node's ``gain`` and next ``wave``, and both wave sums.
 
-    The pass turned its first wave into its gain and its last wave. All is linear, so any multiple
-    of that exchange leaves the limit as it is. If it ``leaps``, it takes the multiple that leaves
-    the smallest wave, which ends at once a wave that only fades and keeps its shape.
-    """
-    first, wave, fit = F.col("first"), F.col("wave"), Observation()
-    nodes = nodes.where(wave != 0).withColumns({"first": wave, "gain": F.lit(0.0)})
-    for _ in range(HOPS_PER_PASS):
-        nodes = _hop(nodes, lists)
-    squares = _sums(along=first * (first - wave), change=(first - wave) ** 2)
-    nodes = materialize(nodes.observe(fit, *squares), "host-scores")
-
-    best = [a / b if leaps and b else 1.0 for a, b in zip(fit.get["along"], fit.get["change"])]
-    leapt = first - _by_graph(best) * (first - wave)
-    plain, after_leap = nodes.agg(*_sums(plain=F.abs(wave), leapt=F.abs(leapt))).first()
-    helps = _by_graph([a < b for a, b in zip(after_leap, plain)])
-    gain = F.col("gain") * F.when(helps, _by_graph(best)).otherwise(1.0)
-    left = F.when(helps, leapt).otherwise(wave).alias("wave")
-    return nodes.select(*_NODE, gain.alias("gain"), left), [*map(min, plain, after_leap)]
-
-
-def _by_host(nodes: DataFrame, combine: Callable[[Column], Column], value: str) -> DataFrame:
-    """Each host's combined value, at least 0, in the graph of ``trust`` and of ``distrust``."""
-    trust, distrust = (F.when(F.col("trusts") == trusts, F.col(value)) for trusts in (True, False))
-    combined = [F.greatest(combine(own), F.lit(0.0)) for own in (trust, distrust)]
-    return nodes.where("relay = 0").groupBy("host").agg(*combined).toDF("host", "trust", "distrust")
-
-
-def _is_settled(
-    scores: DataFrame, met: DataFrame, lists: DataFrame, to_come: Sequence, how: Propagation
-) -> bool:
-    """Whether no verdict can change. Of what is to come, a host gets at most one link's share.
-
-    Unless the last hop reached a new node, waves will only ever leave the nodes that its pass met.
-    """
-    if met.where("gain = 0").isEmpty():
-        lists = lists.join(met, _NODE, "left_semi")
-    shares = _by_host(lists.select("trusts", F.inline("targets")), F.max, "share")
+def _still_open(hosts: DataFrame, spread: waves.Spread, how: Propagation) -> DataFrame:
+    """Those of the hosts whose verdict the waves that are still to come could change."""
+    scores = _by_host(spread.arrived(), hosts, F.sum)
+    bounds = _by_host(spread.bounds(), hosts, F.max).toDF("number", "more_trust", "more_distrust")
     trust, distrust = F.col("trust"), F.col("distrust")
-    more_trust = F.col("trusted") * to_come[True]
-    more_distrust = F.col("distrusted") * to_come[False]
-    at_best = how.blocks(trust + more_trust, distrust - more_distrust)
-    at_worst = how.blocks(trust - more_trust, distrust + more_distrust)
-    reachable = scores.join(shares.toDF("host", "trusted", "distrusted"), "host")
-    return reachable.where(at_best != at_worst).isEmpty()
+    at_best = how.blocks(trust + F.col("more_trust"), distrust - F.col("more_distrust"))
+    at_worst = how.blocks(trust - F.col("more_trust"), distrust + F.col("more_distrust"))
+    undecided = scores.join(bounds, "number").where(at_best != at_worst)
+    return materialize(undecided.select("number"), "open-hosts")
 
 
 def propagate(links: DataFrame, seeds: DataFrame, how: Propagation = Propagation()) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of seed hosts; gives both for every host reached.
 
-    A score is the sum of the waves that arrive: first the seed's own weight, then ``damping`` times
-    each neighbour's last wave, divided by that neighbour's number of links. What reaches a host
-    without onward links goes no further. The links are laid out once, a hop shuffles only scores,
-    and after every few hops the scores are stored and extrapolated.
+    A score is the sum of the :mod:`waves <pullscribe.llm.waves>` that arrive: first the seed's own
+    weight, then ``damping`` times each neighbour's last wave, divided by that neighbour's number of
+    links. What reaches a host without onward links goes no further.
 
-    All later waves together weigh at most ``1 / (1 - damping)`` times the last. Spreading ends when
-    that much is within the tolerance and could change no host's verdict, so verdicts are those of
-    endless spreading, however many seeds there are.
+    Spreading ends when all that is still to come lies within the tolerance and could change no
+    host's verdict, so verdicts are those of endless spreading, however many seeds there are. A host
+    whose verdict is certain is not examined again.
     """
     links = materialize(links, "host-links")
     if links.isEmpty():
         return materialize(seeds, "host-totals")
-    both = F.stack(F.lit(2), F.lit(True), "trust", F.lit(False), "distrust")
-    nodes = seeds.select("host", F.expr("0L AS relay"), both.alias("trusts", "wave"))
-    with cached(_link_lists(links, how.damping)) as lists:
-        # The seeds' own weights are never extrapolated, so those that no link reaches stay exact.
-        nodes, waves = _pass(nodes, lists, leaps=False)
-        gains = nodes.drop("wave")
-        while True:
-            to_come = [weight / (1 - how.damping) for weight in waves]
-            if max(to_come) <= how.tolerance * how.min_distrust:
-                scores = _by_host(gains.union(nodes.drop("gain")), F.sum, "gain")
-                scores = materialize(scores, "host-totals")
-                if _is_settled(scores, nodes, lists, to_come, how):
-                    return scores
-            nodes, waves = _pass(nodes, lists, leaps=True)
-            gains = gains.union(nodes.drop("wave"))
+    hosts, edges, first_wave = _numbered(links, seeds)
+    with cached(waves.link_lists(edges, how.damping)) as lists:
+        spread, undecided = waves.Spread.start(first_wave, lists, how.damping), hosts
+        while max(spread.to_come) > how.tolerance * how.min_distrust:
+            spread = spread.advance()
+        while not (undecided := _still_open(undecided, spread, how)).isEmpty():
+            spread = spread.advance()
+    scores = hosts.join(_by_host(spread.arrived(), hosts, F.sum), "number")
+    return materialize(scores.drop("number"), "host-totals")
 
 
 def judge_urls(

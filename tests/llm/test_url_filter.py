@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from pullscribe.llm import url_filter
+from pullscribe.llm import waves
 from pullscribe.llm.queries import URL_RULES, url_verdicts
 from pullscribe.llm.queries_sql import RULED_URLS
 from pullscribe.llm.url_filter import ALLOW, BLOCK, Propagation, Rule, judge_urls, propagate
@@ -82,7 +82,7 @@ def test_spreading_goes_on_while_a_verdict_is_open(spark):
 
 @pytest.mark.parametrize("per_list", [4096, 3], ids=["one list per host", "split hubs"])
 def test_scores_equal_the_solution_of_the_linear_system(spark, monkeypatch, per_list):
-    monkeypatch.setattr(url_filter, "LINKS_PER_LIST", per_list)
+    monkeypatch.setattr(waves, "LINKS_PER_LIST", per_list)
     random = Random(0)
     links = {(random.randrange(12), random.choice([0, random.randrange(12)])) for _ in range(40)}
     matrix = np.zeros((12, 12))
