@@ -30,6 +30,8 @@ PACKED_ID = np.dtype("<u4")
 
 # The larger a portion, the fewer of its words are distinct and need merging.
 _PORTION_BYTES = 8 * 2**20
+# As Python objects, chunks and their words take some thirty times their bytes.
+_CHUNKS_PER_STEP = 2**12
 # The word pattern that a byte-level vocabulary implies unless it names its own.
 _BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Latin, Cyrillic, punctuation, kana and Han characters that NFC leaves alone and on whose case and
@@ -97,6 +99,11 @@ def _join_groups(lists: pa.Array, bounds: np.ndarray) -> pa.Array:
     return arrays.list_array(lists.values, lists.offsets.to_numpy()[bounds])
 
 
+def _distinct(values: pa.Array) -> pa.DictionaryArray:
+    """Dictionary-encode outside Arrow's own pool, which would keep every outgrown hash table."""
+    return pc.dictionary_encode(values, memory_pool=pa.system_memory_pool())
+
+
 class Codec:
     """A vocabulary, read once and sent to the tasks.
 
@@ -137,14 +144,8 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, none of which may be null."""
-        data, bounds = arrays.raw_bytes(texts)
-        cuts = self._safe_cuts(data, bounds)
-        chunks = arrays.binary_array(data, cuts).dictionary_encode()
-        split = self._split(chunks.dictionary.cast(pa.large_string()))
-        words = split.values.dictionary_encode()
-        per_word = self._encode_words(words.dictionary).take(words.indices)
-        per_chunk = _join_groups(per_word, split.offsets.to_numpy()).take(chunks.indices)
-        return _join_groups(per_chunk, np.searchsorted(cuts, bounds))
+        chunks, bounds = self._chunks(texts)
+        return _join_groups(self._encode_chunks(chunks.dictionary).take(chunks.indices), bounds)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids. Unknown ids are skipped; broken UTF-8 becomes U+FFFD."""
@@ -160,6 +161,19 @@ class Codec:
         """How many bytes of the text each token covers, if the vocabulary is lossless."""
         return pc.binary_length(self._spellings).fill_null(0).to_numpy()[ids]
 
+    def _chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The chunks of all texts, and the bounds of each text among them."""
+        data, bounds = arrays.raw_bytes(texts)
+        cuts = self._safe_cuts(data, bounds)
+        return _distinct(arrays.binary_array(data, cuts)), np.searchsorted(cuts, bounds)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        texts, starts = chunks.cast(pa.large_string()), range(0, len(chunks) + 1, _CHUNKS_PER_STEP)
+        split = pa.concat_arrays([self._split(texts.slice(n, _CHUNKS_PER_STEP)) for n in starts])
+        words = _distinct(split.values)
+        per_word = self._encode_words(words.dictionary).take(words.indices)
+        return _join_groups(per_word, split.offsets.to_numpy())
+
     def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Places at which the texts fall into chunks that encode independently."""
         is_cut = np.zeros(len(data) + 1, bool)
@@ -217,8 +231,7 @@ def encode_documents(documents: DataFrame, codec: Codec, packed: bool = False) -
                 values = ids.values.to_numpy().astype(PACKED_ID)
                 ids = arrays.binary_array(values, ids.offsets.to_numpy()).cast(pa.binary())
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-        # Spark keeps the worker for later stages, which need the memory that it has pooled.
-        pa.default_memory_pool().release_unused()
+        arrays.release_memory()
 
     schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
     return ids_and_texts(documents).mapInArrow(encode, schema)

@@ -8,6 +8,7 @@ they join the matrix of the next shorter words.
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,8 @@ from pullscribe.llm.arrays import bounds_of, list_array
 
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap.
 SHORT_WORD = 128
+# So many words are merged together, which keeps their matrices to a few megabytes.
+WORDS_PER_STEP = 2**15
 
 
 @dataclass(frozen=True)
@@ -39,14 +42,19 @@ class MergeTable:
 
     def merge(self, symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The token ids of each word, given as a non-empty segment of single-byte ``symbols``."""
+        steps = (bounds[n : n + WORDS_PER_STEP + 1] for n in range(0, len(bounds), WORDS_PER_STEP))
+        return pa.concat_arrays([self._merge_together(symbols, step) for step in steps])
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
+
+    def _merge_together(self, symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
         lengths = np.diff(bounds)
         finished = list(self._merge_short(symbols, bounds[:-1], lengths))
-        long_words = np.flatnonzero(lengths > SHORT_WORD)
-        if len(long_words):
-            rank_of = {pair: rank for rank, pair in enumerate(self.pairs.tolist())}
-            for word in long_words:
-                ids = self._merge_long(symbols[bounds[word] : bounds[word + 1]].tolist(), rank_of)
-                finished.append((np.array([word]), np.array([ids])))
+        for word in np.flatnonzero(lengths > SHORT_WORD):
+            ids = self._merge_long(symbols[bounds[word] : bounds[word + 1]].tolist())
+            finished.append((np.array([word]), np.array([ids])))
 
         counts = np.zeros(len(lengths), np.int64)
         for words, parts in finished:
@@ -92,9 +100,9 @@ class MergeTable:
             ranks[row, at] = self.ranks(parts[row, at], parts[row, at + 1])
         return parts, ranks
 
-    def _merge_long(self, parts: list[int], rank_of: dict[int, int]) -> list[int]:
+    def _merge_long(self, parts: list[int]) -> list[int]:
         """The same merges in the same order, with parts as a linked list; -1 marks a gap."""
-        end = len(parts)
+        end, rank_of = len(parts), self._rank_of
         parts.append(-1)
         before, after = list(range(-1, end)), list(range(1, end + 2))
 

@@ -98,3 +98,10 @@ def test_the_sample_documents(spark, data_root):
         digested = np.array(ids, "<u4").tobytes(), library.decode(ids, False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in digested)))
     assert rows_of(token_round_trips(spark, str(data_root / "sf0.001"))) == sorted(expected)
+
+
+@pytest.mark.parametrize("per_step", [1, 3])
+def test_the_size_of_the_steps_changes_no_id(pair, monkeypatch, per_step):
+    monkeypatch.setattr("pullscribe.llm.bpe._CHUNKS_PER_STEP", per_step)
+    monkeypatch.setattr("pullscribe.llm.merges.WORDS_PER_STEP", per_step)
+    assert_same(pair, ODD_TEXTS)
