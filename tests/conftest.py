@@ -23,6 +23,9 @@ def session():
             ),
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
+            # Costs are read from the record of stages. Once that is full, Spark drops the skipped
+            # stages first, however new they are.
+            "spark.ui.retainedStages": "100000",
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
