@@ -109,6 +109,20 @@ def test_long_texts_cut_characters_repeated_rows_and_no_rows(spark):
     assert remove_repeats(table.limit(0)).isEmpty()
 
 
+def test_bytes_decide_whether_a_passage_goes_and_the_size_is_that_of_the_input(spark, out):
+    # Made-up passages: 80 words in 399 bytes, 80 words in 400 bytes, and 40 words in 400 bytes.
+    short = " ".join(f"a{n:03}" for n in range(80))
+    enough = " ".join(f"b{n:03}" for n in range(80)) + "."
+    wide = " ".join(f"ééé{n:03}" for n in range(40)) + "."
+    texts = [f"{a}{passage}{b}" for passage in (short, enough, wide) for a, b in ("<>", "[]")]
+    frame(spark, DOCUMENTS, list(enumerate(texts))).write.parquet(f"{out}/documents.parquet")
+    counts = [(401, 0, 0)] * 2 + [(402, 400, 1)] * 4
+    kept = [*texts[:2], "<>", "[]", "<>", "[]"]
+    assert rows_of(repeated_passages(spark, out)) == [
+        (n, *counts[n], hashlib.sha256(kept[n].encode()).hexdigest()) for n in range(6)
+    ]
+
+
 def test_the_sample_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     ids, texts = zip(*rows_of(load(spark, data_dir, "documents"), "doc_id", "text"))
