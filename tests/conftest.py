@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from pullscribe import build_session, scratch_scope
+from tests.support import STARTUP_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -16,16 +17,7 @@ def session():
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             # The test times cover this zone's change to summer time, which must not matter.
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.retainedExecutions": "10",
-            # Costs are read from the record of stages. Once that is full, Spark drops the skipped
-            # stages first, however new they are.
-            "spark.ui.retainedStages": "100000",
+            **STARTUP_SETTINGS,
         },
     )
     spark.sparkContext.setLogLevel("ERROR")

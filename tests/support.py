@@ -19,6 +19,20 @@ from pullscribe import schemas
 # Ten minutes before an hour that does not exist in the test session's time zone.
 START = datetime(2025, 3, 9, 1, 50)
 
+# A running session ignores these, so every fixture that may be the first to start one passes them.
+STARTUP_SETTINGS = {
+    "spark.driver.memory": "4g",
+    # The tests run thousands of tiny jobs, which gain nothing from the optimising compiler.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.retainedExecutions": "10",
+    # Costs are read from the record of stages. Once that is full, Spark drops the skipped
+    # stages first, however new they are.
+    "spark.ui.retainedStages": "100000",
+}
+
 
 class Stop(Exception):
     """Stands for a job being killed at the point where it is raised."""
